@@ -1,0 +1,96 @@
+"""A sink for keyed results that costs a batch its own size, not a rewrite of the whole table."""
+
+import math
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidymill.sources.storage import join_path, list_names, path_exists
+from tidymill.sources.tables import empty_frame
+
+# Every this many folders of one size are merged into a folder of the next size.
+FAN_IN = 8
+_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
+
+
+@dataclass(frozen=True)
+class IncrementalTable:
+    """Parquet folders of changes, one per batch, that ``merge`` turns into the current table.
+
+    ``merge`` must give the same table however the changes are ordered or merged beforehand, as
+    "lowest line per id" and "sum per group" do. Old folders are merged in growing sizes, so both
+    the folders to read and the rewrites of a row grow only with the logarithm of the batches.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def _folder(self, batches: range) -> str:
+        return join_path(self.path, f"batches-{batches[0]:09d}-{batches[-1]:09d}")
+
+    def _stored(self) -> list[range]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
+        return [range(int(match[1]), int(match[2]) + 1) for match in matches]
+
+    def _current(self, before: float = math.inf) -> list[range]:
+        """Choose the largest finished folders that hold each batch below ``before`` once."""
+        chosen, covered = [], 0
+        for batches in sorted(self._stored(), key=lambda found: (found.start, -found.stop)):
+            is_wanted = batches.start >= covered and batches.stop <= before
+            if is_wanted and path_exists(self.spark, join_path(self._folder(batches), "_SUCCESS")):
+                chosen.append(batches)
+                covered = batches.stop
+        return chosen
+
+    def _read(self, stored: list[range]) -> DataFrame:
+        if not stored:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, stored))
+
+    def _write(self, rows: DataFrame, batches: range) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(batches), mode="overwrite")
+
+    def _compact(self, before: int) -> None:
+        size = 1
+        while before and before % (size * FAN_IN) == 0:
+            size *= FAN_IN
+        merged = range(before - size, before)
+        parts = [part for part in self._current(before) if part.start in merged] if size > 1 else []
+        if len(parts) > 1:
+            self._write(self.merge(self._read(parts)), merged)
+
+    def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changes and return them as stored.
+
+        A batch that is run again replaces its own folder, so nothing is lost or doubled.
+        """
+        self._compact(before=batch_id)
+        batch = range(batch_id, batch_id + 1)
+        self._write(changes, batch)
+        return self._read([batch])
+
+    def exists(self) -> bool:
+        """Tell whether any batch has been stored completely."""
+        return bool(self._current())
+
+    def changes(self, before: float = math.inf) -> DataFrame:
+        """Return the unmerged changes of the batches below ``before``, for filtering first."""
+        return self._read(self._current(before))
+
+    def read(self) -> DataFrame:
+        """Return the current table."""
+        return self.merge(self.changes())
+
+    def superseded(self) -> list[str]:
+        """List the folders that larger ones have replaced, for a retention policy to remove."""
+        current = self._current()
+        return [
+            self._folder(batches)
+            for batches in self._stored()
+            if any(batches.start in kept and len(batches) < len(kept) for kept in current)
+        ]
