@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidymill.functions.text import strip_text
+from tidymill.functions.text import padded
 
 ISO_DATE = "yyyy-MM-dd"
 ISO_SECONDS = "yyyy-MM-dd HH:mm:ss"
@@ -23,34 +23,36 @@ _FIELD_SHAPES = {
     "MM": r"\d\d",
     "MMM": "[A-Za-z]{3}",
     "MMMM": "[A-Za-z]{3,9}",
-    "yy": r"\d\d",
     "yyyy": r"(?!0000)\d{4}",
 }
-_OFFSET_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}\z"
+_FIELD = re.compile("d+|M+|y+")
+_OFFSET_TIME_SHAPE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}"
 
 
 def layout_shape(layout: str) -> str:
-    """Return the regular expression for text written in a date ``layout``."""
-    shape = ""
-    for part in re.findall("d+|M+|y+|.", layout):
-        if part.isalpha() and part not in _FIELD_SHAPES:
-            raise ValueError(f"unsupported field {part!r} in date layout {layout!r}")
-        shape += _FIELD_SHAPES.get(part) or re.escape(part)
-    return rf"\A{shape}\z"
+    """Return the regular expression for text in a date ``layout``, with a group per field."""
+    fields = _FIELD.findall(layout)
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_FIELD_SHAPES):
+        raise ValueError(f"date layout {layout!r} needs a day, a month and a four-digit year")
+    return _FIELD.sub(lambda field: f"({_FIELD_SHAPES[field[0]]})", re.escape(layout))
 
 
 def parse_date(text: Column, layouts: Sequence[str]) -> Column:
-    """Read stripped text by the first of ``layouts`` that gives a real day; null otherwise.
+    """Read text by the first of the all-digit ``layouts`` that fits; null if it is no real day.
 
-    A layout is only tried on text of its shape, because a failed attempt costs an exception.
+    One replacement puts the fields in ISO order, for a cast. Trying ``to_date`` layout by layout
+    would cost a Java exception for every miss.
     """
-    stripped = strip_text(text)
-    return F.coalesce(
-        *[
-            F.when(stripped.rlike(layout_shape(layout)), F.try_to_date(stripped, layout))
-            for layout in layouts
-        ]
+    if any("MMM" in layout for layout in layouts):
+        raise ValueError("layouts with month names cannot be rearranged into ISO dates")
+    fields = [field[0] for layout in layouts for field in _FIELD.findall(layout)]
+    # The groups of the layouts that do not fit are empty, and group 1 is the whole date.
+    iso = "-".join(
+        "".join(f"${group}" for group, field in enumerate(fields, 2) if field == wanted)
+        for wanted in "yMd"
     )
+    any_layout = padded("|".join(map(layout_shape, layouts)))
+    return F.regexp_replace(text, f"{any_layout}|(?s:.++)", iso).try_cast("date")
 
 
 def parse_date_dayfirst(text: Column) -> Column:
@@ -77,8 +79,7 @@ def utc_literal(moment: date | datetime) -> Column:
 
 def parse_timestamp_utc(text: Column) -> Column:
     """Read text like ``2025-01-01T01:00:00+0800`` as a zoneless UTC time; null otherwise."""
-    stripped = strip_text(text)
-    instant = F.when(stripped.rlike(_OFFSET_TIME_SHAPE), stripped.try_cast("timestamp_ltz"))
+    instant = F.regexp_extract(text, padded(_OFFSET_TIME_SHAPE), 1).try_cast("timestamp_ltz")
     return F.timestamp_add("SECOND", F.unix_seconds(instant), utc_literal(date(1970, 1, 1)))
 
 

@@ -42,10 +42,10 @@ def plain_lower(text: Column) -> Column:
 def fold_text(text: Column) -> Column:
     """Give the comparison key: equal for texts that differ only in case or accents.
 
-    Going through upper case also unites letters with two small forms (``ß`` and ``ss``); the
-    Greek final sigma, which lower-casing brings back, is mapped by hand.
+    Small letters that share their capitals are united too: ``ß`` with ``ss`` and ``ς`` with ``σ``.
     """
-    folded = F.translate(F.lower(F.upper(text)), "ς" + _ACCENTED, "σ" + _UNACCENTED)
+    lowered = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
+    folded = F.translate(lowered, "ς" + _ACCENTED, "σ" + _UNACCENTED)
     return F.when(_is_ascii(text), F.lower(text)).otherwise(folded)
 
 

@@ -5,25 +5,27 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidymill.functions.text import SPACE_PATTERN
+from tidymill.functions.text import padded
 
-_DECIMAL = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
-_WHOLE_PART = r"([+-]?\d++)(?:\.\d*+)?"
-_INTEGER = r"([+-]?\d++)"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?\d++)?"
+# Exact decimals are slow to scale by absurd exponents, so counts get four digits of exponent.
+_COUNT = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
 
 
-def _padded(pattern: str) -> str:
-    return rf"\A{SPACE_PATTERN}*+{pattern}{SPACE_PATTERN}*+\z"
+def _cast_match(text: Column, pattern: str, dtype: str) -> Column:
+    """Cast text that is ``pattern`` with only white space around it; null for any other."""
+    return F.regexp_extract(text, padded(pattern), 1).try_cast(dtype)
 
 
-def _cast_match(text: Column, pattern: str, dtype: str) -> Column:
-    """Cast the group of ``pattern`` if that, with white space around it, is the whole text."""
-    return F.nullif(F.regexp_extract(text, _padded(pattern), 1), F.lit("")).try_cast(dtype)
+def is_plain_digits(text: Column) -> Column:
+    """Tell whether text is nothing but digits that surely fit 64 bits, as most counts are."""
+    return text.rlike(r"\A\d{1,18}+\z")
 
 
 def looks_like_number(text: Column) -> Column:
     """Tell whether text has the shape of a decimal number, whatever its size."""
-    return text.rlike(_padded(_DECIMAL))
+    return text.rlike(padded(_DECIMAL))
 
 
 def finite_or_null(value: Column) -> Column:
@@ -41,22 +43,21 @@ def parse_number(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Read the text of a column that is declared double, where NaN and infinity are values."""
-    return _cast_match(text, rf"({_DECIMAL}|(?i:nan|[+-]?inf(?:inity)?))", "double")
+    return _cast_match(text, rf"{_DECIMAL}|(?i:nan|[+-]?inf(?:inity)?)", "double")
 
 
 def parse_integer(text: Column) -> Column:
     """Read digits with an optional sign that fit 64 bits; ``12.0`` is not such text."""
-    return _cast_match(text, _INTEGER, "bigint")
+    return _cast_match(text, r"[+-]?\d++", "decimal(38, 0)").try_cast("bigint")
 
 
 def parse_count(text: Column) -> Column:
     """Read any number text, truncated toward zero; null beyond 64 bits.
 
-    Plain digits never pass through a double, so long ids and counts keep every digit.
+    Nothing passes through a double, so long ids and counts keep every digit.
     """
-    number = _cast_match(text, _DECIMAL, "double")
-    truncated = F.when(F.abs(number) < 2.0**63, number.try_cast("bigint"))
-    return F.coalesce(_cast_match(text, _WHOLE_PART, "bigint"), truncated)
+    truncated = _cast_match(text, _COUNT, "decimal(38, 18)").try_cast("bigint")
+    return F.when(is_plain_digits(text), text.try_cast("bigint")).otherwise(truncated)
 
 
 def cast_number(text: Column, dtype: str = "double") -> Column:
@@ -72,12 +73,12 @@ def number_or_zero(text: Column, dtype: str = "double") -> Column:
 
 def parse_currency(text: Column) -> Column:
     """Read money such as ``$1,234.50``, rounded to cents."""
-    return round_half_even(parse_number(F.translate(text, "$,", "")))
+    return round_half_even(parse_number(F.replace(F.replace(text, F.lit("$")), F.lit(","))))
 
 
 def parse_accounting(text: Column) -> Column:
     """Read money that may be bracketed: ``($1,000.50)`` is -1000.5. Rounded to cents."""
-    return round_half_even(parse_number(F.translate(text, "($,)", "-")))
+    return parse_currency(F.replace(F.replace(text, F.lit("("), F.lit("-")), F.lit(")")))
 
 
 def postal_code_text(code: Column) -> Column:

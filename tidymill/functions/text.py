@@ -12,13 +12,30 @@ WHITE_SPACE = (
 )
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 
-# Text in which every run of letters is one capital followed by small letters.
-_ALREADY_TITLE_CASE = r"\A\P{L}*+(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"
+_WORD = r"\p{Lu}\p{Ll}*+(?!\p{L})"
+_OTHER = rf"[^\p{{L}}{SPACE_PATTERN}]"
+# Text that is already in title case, with single spaces between its words and none around them.
+_TIDY_LABEL = rf"\A(?! )(?:{_WORD}|{_OTHER}| (?! |\z))*+\z"
+
+
+def padded(pattern: str) -> str:
+    """Return the pattern for a whole cell that is ``pattern``, as group 1, amid white space."""
+    return rf"\A{SPACE_PATTERN}*+({pattern}){SPACE_PATTERN}*+\z"
+
+
+def _strip(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _is_bare(text: Column) -> Column:
+    """Tell whether text has visible ASCII at both ends: true of most, and far cheaper to see."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(b"!", b"~")
 
 
 def strip_text(text: Column) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_is_bare(text), text).otherwise(_strip(text))
 
 
 def trim_spaces(text: Column) -> Column:
@@ -31,20 +48,29 @@ def upper_text(text: Column) -> Column:
     return F.upper(text)
 
 
-def title_case(text: Column) -> Column:
-    """Capitalise every run of letters: ``o'neil mc-RAE 3d`` gives ``O'Neil Mc-Rae 3D``.
+def _title_unless_tidy(text: Column, prepared: Column) -> Column:
+    """Title-case ``prepared``, unless one match shows that the text needs no work, as most does.
 
-    ``initcap`` only starts a word after a space, so one is put before each run and taken out
-    again. Most labels need no change, which a single match finds out first.
+    ``initcap`` only starts a word after a space, so a dummy word is set before each run of letters
+    and taken out again.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    recased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(_ALREADY_TITLE_CASE), text).otherwise(recased)
+    recased = F.replace(F.initcap(F.regexp_replace(prepared, r"\p{L}+", " x $0")), F.lit(" X "))
+    return F.when(text.rlike(_TIDY_LABEL), text).otherwise(recased)
+
+
+def title_case(text: Column) -> Column:
+    """Capitalise every run of letters: ``o'neil mc-RAE 3d`` gives ``O'Neil Mc-Rae 3D``."""
+    return _title_unless_tidy(text, text)
+
+
+def strip_title(text: Column) -> Column:
+    """Strip and title-case; inner white space stays."""
+    return _title_unless_tidy(text, _strip(text))
 
 
 def normalize_label(text: Column) -> Column:
     """Strip, collapse inner white space to one space and title-case."""
-    return title_case(F.trim(F.regexp_replace(text, f"{SPACE_PATTERN}+", " ")))
+    return _title_unless_tidy(text, F.trim(F.regexp_replace(text, f"{SPACE_PATTERN}+", " ")))
 
 
 def initcap_trim(text: Column) -> Column:
@@ -59,7 +85,9 @@ def capitalize_first(text: Column) -> Column:
 
 def clean_nullable_text(text: Column, case: Callable[[Column], Column] | None = None) -> Column:
     """Strip and keep nulls. A label is put in ``case``; free text that is empty becomes null."""
-    return case(strip_text(text)) if case else empty_to_null(strip_text(text))
+    if case:
+        return case(strip_text(text))
+    return F.when(_is_bare(text), text).otherwise(empty_to_null(_strip(text)))
 
 
 def fill_text(value: Column) -> Column:
@@ -79,7 +107,7 @@ def empty_to_null(text: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Turn text that is empty or only white space into null; other text is unchanged."""
-    return F.when(has_text(text), text)
+    return F.when(text.rlike(f"[^{SPACE_PATTERN}]"), text)
 
 
 def markers_to_null(text: Column, markers: Collection[str]) -> Column:

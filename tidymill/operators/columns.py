@@ -140,6 +140,7 @@ def compute_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     parsed date would parse three times. It does not do so with the output of a generator.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    computed = frame.withColumn("_computed", F.explode(F.array(values)))
+    projected = frame.withColumn("_computed", values)
+    computed = projected.withColumn("_computed", F.explode(F.array("_computed")))
     unpacked = {name: F.col("_computed").getField(name) for name in columns}
     return computed.withColumns(unpacked).drop("_computed")

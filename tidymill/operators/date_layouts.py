@@ -10,55 +10,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.aggregates import sum_or_zero
-from tidymill.functions.dates import layout_shape, parse_date
-from tidymill.functions.text import has_text, strip_text
+from tidymill.functions.dates import layout_shape
+from tidymill.functions.text import has_text, padded, strip_text
 from tidymill.operators.columns import column, columns_of_type, stack_cells
 from tidymill.operators.merge import append_labelled
 
-# The layouts tried: those that need an order of day and month, and those that show their own.
-ORDERED_LAYOUTS = {
-    "day_first": ("d/M/yyyy", "d-M-yyyy", "d.M.yyyy"),
-    "month_first": ("M/d/yyyy", "M-d-yyyy", "M.d.yyyy"),
-}
+# Layouts that show the order of day and month themselves.
 PLAIN_LAYOUTS = (
-    "yyyy-M-d",
-    "yyyy/M/d",
-    "yyyy.M.d",
-    "d MMM yyyy",
-    "d-MMM-yyyy",
-    "d MMMM yyyy",
-    "MMM d, yyyy",
-    "MMMM d, yyyy",
+    *("yyyy-M-d", "yyyy/M/d", "yyyy.M.d"),
+    *("d MMM yyyy", "d-MMM-yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy"),
 )
+# The layouts by which a column is read, for each verdict on its order.
+LAYOUTS = {
+    "day_first": ("d/M/yyyy", "d-M-yyyy", "d.M.yyyy", *PLAIN_LAYOUTS),
+    "month_first": ("M/d/yyyy", "M-d-yyyy", "M.d.yyyy", *PLAIN_LAYOUTS),
+    "undecided": PLAIN_LAYOUTS,
+}
 MIN_DATE_SHARE = 0.5
 
-_ANY_SHAPE = "|".join(map(layout_shape, ORDERED_LAYOUTS["day_first"] + PLAIN_LAYOUTS))
+# Three fields of which the last is a number: a quick test that nearly all other text fails.
+_THREE_FIELDS = padded(r"\w++[-/. ]\w++,?+[-/. ]\d++")
+_ANY_SHAPE = padded("|".join(map(layout_shape, LAYOUTS["day_first"])))
 
 
-def _reading(text: Column, layouts: tuple[str, ...]) -> Column:
-    """Give the ``layout`` that reads the text and the ``day`` it finds; null if none does."""
-    readings = []
-    for layout in layouts:
-        day = parse_date(text, [layout])
-        found = F.struct(F.lit(layout).alias("layout"), day.alias("day"))
-        readings.append(F.when(day.isNotNull(), found))
-    return F.coalesce(*readings)
+def _layout_of(text: Column, order: str) -> Column:
+    """Name the layout that has the shape of the text."""
+    shapes = {layout: padded(layout_shape(layout)) for layout in LAYOUTS[order]}
+    return F.coalesce(*[F.when(text.rlike(shape), layout) for layout, shape in shapes.items()])
 
 
-def _with_readings(values: DataFrame) -> DataFrame:
-    """Read each ``raw_value`` in every way; done on distinct values, which are few."""
-    ways = {**ORDERED_LAYOUTS, "plain": PLAIN_LAYOUTS}
-    text = F.col("raw_value")
-    return values.withColumns({way: _reading(text, layouts) for way, layouts in ways.items()})
+def _read_by(text: Column, layout: Column) -> Column:
+    return F.call_function("try_to_date", strip_text(text), layout)
 
 
-def _cells(frames: Mapping[str, DataFrame], names: Mapping[str, list[str]]) -> DataFrame:
-    """Stack the named text columns as ``dataset, column_name, raw_value``."""
-    cells = {
-        dataset: stack_cells(frame, {name: column(name) for name in names[dataset]})
-        for dataset, frame in frames.items()
-    }
-    return append_labelled(cells, "dataset").filter(has_text(F.col("raw_value")))
+def _filled_cells(frame: DataFrame, names: list[str]) -> DataFrame:
+    cells = stack_cells(frame, {name: column(name) for name in names})
+    return cells.filter(has_text(F.col("raw_value")))
 
 
 def date_evidence(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,27 +55,36 @@ def date_evidence(frames: Mapping[str, DataFrame]) -> DataFrame:
     count decides ``day_month_order``; equal counts give ``undecided``. ``ambiguous_cells`` are
     the ones whose day depends on that decision, and no layout reads ``unreadable_cells``.
     """
-    texts = {dataset: columns_of_type(frame, "string") for dataset, frame in frames.items()}
-    stripped = strip_text(F.col("raw_value"))
-    # Text without a date's shape is counted under null, so only dates are shuffled one by one.
-    shaped = F.when(stripped.rlike(rf"\A(?:{_ANY_SHAPE})"), stripped).alias("raw_value")
-    values = _with_readings(_cells(frames, texts).groupBy("dataset", "column_name", shaped).count())
+    text = F.col("raw_value")
+    cells = {
+        dataset: _filled_cells(frame, columns_of_type(frame, "string"))
+        for dataset, frame in frames.items()
+    }
+    # All other text is counted under null, so the calendar bounds what is shuffled and parsed.
+    shaped = F.when(text.rlike(_THREE_FIELDS) & text.rlike(_ANY_SHAPE), text).alias("raw_value")
+    orders = ("day_first", "month_first")
+    values = (
+        append_labelled(cells, "dataset")
+        .groupBy("dataset", "column_name", shaped)
+        .count()
+        .withColumns({order: _read_by(text, _layout_of(text, order)) for order in orders})
+    )
 
-    def cells(condition: Column) -> Column:
+    def cells_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))
 
-    by_day, by_month, plain = (F.col(f"{way}.day") for way in (*ORDERED_LAYOUTS, "plain"))
+    by_day, by_month = map(F.col, orders)
     votes = values.groupBy("dataset", "column_name").agg(
         F.sum("count").alias("filled_cells"),
-        cells(by_day.isNotNull() & by_month.isNull()).alias("day_first_cells"),
-        cells(by_month.isNotNull() & by_day.isNull()).alias("month_first_cells"),
-        cells(by_day != by_month).alias("ambiguous_cells"),
-        cells(F.coalesce(by_day, by_month, plain).isNull()).alias("unreadable_cells"),
+        cells_where(by_day.isNotNull() & by_month.isNull()).alias("day_first_cells"),
+        cells_where(by_month.isNotNull() & by_day.isNull()).alias("month_first_cells"),
+        cells_where(by_day != by_month).alias("ambiguous_cells"),
+        cells_where(by_day.isNull() & by_month.isNull()).alias("unreadable_cells"),
     )
     lead = F.col("day_first_cells") - F.col("month_first_cells")
-    order = F.when(lead > 0, "day_first").when(lead < 0, "month_first").otherwise("undecided")
+    verdict = F.when(lead > 0, "day_first").when(lead < 0, "month_first").otherwise("undecided")
     is_dates = F.col("unreadable_cells") < F.col("filled_cells") * (1 - MIN_DATE_SHARE)
-    return votes.filter(is_dates).withColumn("day_month_order", order)
+    return votes.filter(is_dates).withColumn("day_month_order", verdict)
 
 
 def _discover_orders(frames: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
@@ -99,49 +95,38 @@ def _discover_orders(frames: Mapping[str, DataFrame]) -> dict[str, dict[str, str
     return orders
 
 
-def _parse_in_order(text: Column, order: str) -> Column:
-    if order != "undecided":
-        return parse_date(text, ORDERED_LAYOUTS[order] + PLAIN_LAYOUTS)
-    by_day, by_month = (parse_date(text, layouts) for layouts in ORDERED_LAYOUTS.values())
-    return F.coalesce(F.when(by_day == by_month, by_day), parse_date(text, PLAIN_LAYOUTS))
-
-
 def parse_discovered_dates(frame: DataFrame) -> DataFrame:
-    """Turn the text columns that hold dates into date columns.
+    """Add ``<name>_parsed``, a date, for each text column that holds dates.
 
-    A cell that contradicts its column's order becomes null. So does, in an undecided column, any
-    cell that needs an order: nothing is guessed.
+    A cell that contradicts its column's order gives null. So does, in an undecided column, any cell
+    that needs an order: nothing is guessed, and the text stays for someone to look at.
     """
     orders = _discover_orders({"file": frame})["file"]
-    parsed = {name: _parse_in_order(column(name), order) for name, order in orders.items()}
-    return frame.withColumns(parsed) if parsed else frame
+    parsed = [
+        _read_by(column(name), _layout_of(column(name), orders[name])).alias(f"{name}_parsed")
+        for name in frame.columns
+        if name in orders
+    ]
+    return frame.select("*", *parsed)
 
 
 def date_readings(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Show how :func:`parse_discovered_dates` reads each distinct text of each date column.
 
-    ``layout`` and ``parsed_date`` are null for text that stays unreadable.
+    ``layout`` is null for text without a date's shape, ``parsed_date`` also for impossible days.
     """
-    orders = _discover_orders(frames)
-    order = F.lit(None).cast("string")
-    for dataset, columns in orders.items():
-        for name, found in columns.items():
-            is_column = (F.col("dataset") == dataset) & (F.col("column_name") == name)
-            order = F.when(is_column, found).otherwise(order)
-    cells = _cells(frames, {dataset: list(columns) for dataset, columns in orders.items()})
-    values = cells.groupBy("dataset", "column_name", "raw_value").count()
-    by_day, by_month, decided = F.col("day_first"), F.col("month_first"), F.col("day_month_order")
-    ordered = (
-        F.when(decided == "month_first", by_month)
-        .when((decided == "day_first") | (by_day.day == by_month.day), by_day)
-    )
-    reading = F.coalesce(ordered, "plain")
-    return _with_readings(values.withColumn("day_month_order", order)).select(
-        "dataset",
-        "column_name",
-        "day_month_order",
-        "raw_value",
-        reading.layout.alias("layout"),
-        reading.day.alias("parsed_date"),
-        F.col("count").alias("cell_count"),
+    cells = {}
+    for dataset, orders in _discover_orders(frames).items():
+        found = [F.when(F.col("column_name") == name, order) for name, order in orders.items()]
+        order_of_column = F.coalesce(*found, F.lit(None).cast("string"))
+        dates = _filled_cells(frames[dataset], list(orders))
+        cells[dataset] = dates.withColumn("day_month_order", order_of_column)
+    text = F.col("raw_value")
+    layouts = [F.when(F.col("day_month_order") == way, _layout_of(text, way)) for way in LAYOUTS]
+    return (
+        append_labelled(cells, "dataset")
+        .groupBy("dataset", "column_name", "day_month_order", "raw_value")
+        .agg(F.count("*").alias("cell_count"))
+        .withColumn("layout", F.coalesce(*layouts))
+        .withColumn("parsed_date", _read_by(text, F.col("layout")))
     )

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.functions.numbers import looks_like_number, parse_integer, parse_number
+from tidymill.functions.numbers import (
+    is_plain_digits,
+    looks_like_number,
+    parse_integer,
+    parse_number,
+)
 from tidymill.functions.text import has_text
 from tidymill.operators.columns import column, rewrite_columns
-from tidymill.operators.profile import figure_rows
 
 _KINDS = ("missing", "whole", "decimal", "text")
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
@@ -15,7 +19,7 @@ _PARSERS = {"bigint": parse_integer, "double": parse_number}
 def _cell_kind(text: Column) -> Column:
     """Classify a cell. The commonest kinds are told by their shape, without parsing."""
     return (
-        F.when(text.rlike(r"\A\d{1,18}\z"), "whole")
+        F.when(is_plain_digits(text), "whole")
         .when(~has_text(text), "missing")
         .when(~looks_like_number(text), "text")
         .when(parse_integer(text).isNotNull(), "whole")
@@ -30,19 +34,23 @@ def infer_types(frame: DataFrame) -> DataFrame:
     One text cell makes a column ``string``, as does having no filled cell. Otherwise one decimal
     cell makes it ``double``, and whole cells alone make it ``bigint``.
     """
-    kinds = frame.select([_cell_kind(column(name)).alias(name) for name in frame.columns])
-    rows = [
-        {"column_name": name, "position": position}
-        | {f"{kind}_cells": F.count_if(column(name) == kind) for kind in _KINDS}
-        for position, name in enumerate(frame.columns, 1)
-    ]
+    cells = frame.select(F.posexplode(F.array(*map(column, frame.columns))).alias("index", "cell"))
+    kinds = cells.select("index", _cell_kind(F.col("cell")).alias("kind"))
+    # A row of no kind for each column keeps the columns of an empty table in the result.
+    every_column = frame.sparkSession.range(len(frame.columns), numPartitions=1).toDF("index")
+    counts = (
+        kinds.unionByName(every_column, allowMissingColumns=True)
+        .groupBy((F.col("index") + 1).cast("int").alias("position"))
+        .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}_cells") for kind in _KINDS])
+    )
     inferred = (
         F.when(F.col("text_cells") > 0, "string")
         .when(F.col("decimal_cells") > 0, "double")
         .when(F.col("whole_cells") > 0, "bigint")
         .otherwise("string")
     )
-    return figure_rows(kinds, rows).withColumn("inferred_type", inferred)
+    name = F.element_at(F.lit(frame.columns), F.col("position"))
+    return counts.select(name.alias("column_name"), "*", inferred.alias("inferred_type"))
 
 
 def apply_inferred_types(frame: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Finding the queries of all subjects by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,15 @@ from tidymill.plans.ledger import queries as ledger
 from tidymill.plans.sales import queries as sales
 from tidymill.plans.social import queries as social
 
+Query = Callable[[SparkSession, str], DataFrame]
+QUERY_MODULES = (admissions, intake, layoffs, ledger, sales, social)
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
     """Map the name of every public function of a ``queries`` module to that function."""
     return {
         name: query
-        for module in (admissions, intake, layoffs, ledger, sales, social)
+        for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,6 +5,7 @@ ascends in file order. Unreadable dates and amounts become null. Cleaning needs
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from tidymill.functions.dates import parse_date_lenient
 from tidymill.functions.numbers import parse_accounting
 from tidymill.functions.text import (
     blank_to_null,
-    empty_to_null,
+    clean_nullable_text,
     split_account,
     strip_text,
-    title_case,
+    strip_title,
     upper_text,
 )
-from tidymill.operators.columns import null_markers, rewrite_columns, update_columns
+from tidymill.operators.columns import null_markers, rewrite_columns
 from tidymill.operators.dedup import dedup_keep_first
 from tidymill.operators.filters import all_of, any_filled, delete_where
 from tidymill.operators.profile import row_attrition
@@ -56,15 +57,15 @@ _PARSERS = {
     "amount": parse_accounting,
     "balance": parse_accounting,
 }
-# What happens to each text cell after stripping. ``num`` is a key and is never touched.
+# How each text cell is tidied. ``num`` is a key and is never touched.
 _TEXT_STYLES = {
-    "category": title_case,
-    "transaction_type": title_case,
-    "name": title_case,
-    "territory": upper_text,
-    "class_full_name": title_case,
-    "memo_description": empty_to_null,
-    "item_split_account": empty_to_null,
+    "category": strip_title,
+    "transaction_type": strip_title,
+    "name": strip_title,
+    "territory": partial(clean_nullable_text, case=upper_text),
+    "class_full_name": strip_title,
+    "memo_description": clean_nullable_text,
+    "item_split_account": clean_nullable_text,
 }
 
 
@@ -101,7 +102,7 @@ def keep_rules() -> dict[str, Column]:
 
 def tidy_text(lines: DataFrame) -> DataFrame:
     """Strip the text cells and put the labels in their standard case."""
-    return rewrite_columns(update_columns(lines, _TEXT_STYLES, strip_text), _TEXT_STYLES)
+    return rewrite_columns(lines, _TEXT_STYLES)
 
 
 def _first_per_transaction(lines: DataFrame) -> DataFrame:

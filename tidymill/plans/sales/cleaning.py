@@ -17,7 +17,7 @@ from tidymill.functions.numbers import (
     postal_code_text,
     round_half_even,
 )
-from tidymill.functions.text import normalize_label, strip_text, title_case
+from tidymill.functions.text import normalize_label, strip_title
 from tidymill.operators.columns import (
     null_empty_text,
     null_non_finite,
@@ -132,14 +132,13 @@ def clean_store_lines(raw: DataFrame) -> DataFrame:
     hides a later, corrected one.
     """
     usable = _typed_store_lines(raw).filter(all_of(_store_rules().values()))
-    stripped = update_columns(first_per_row_id(usable), _STORE_LABELS, strip_text)
+    labelled = update_columns(first_per_row_id(usable), _STORE_LABELS, strip_title)
     ordered_on = F.col("order_date")
     derived = {f"order_{part}": value for part, value in date_parts(ordered_on).items()} | {
         "days_to_ship": days_between(ordered_on, F.col("ship_date")),
         "postal_code": postal_code_text(F.col("postal_code")),
         "sales": round_half_even(F.col("sales")),
     }
-    labelled = update_columns(stripped, _STORE_LABELS, title_case)
     return labelled.withColumns(derived).select("line_id", *STORE_HEADERS)
 
 

@@ -242,3 +242,5 @@ SOCIAL_TRANSFORM_ALL = union_all(
     f"SELECT '{name}' AS output, count(*) AS row_count FROM ({rows})"
     for name, rows in _OUTPUTS.items()
 )
+
+POSTS_CSV_ROUND_TRIP = "SELECT nullif(COLUMNS(*), '') FROM posts"

@@ -1,5 +1,7 @@
 """The Spark session of the command line. Library functions work on any session."""
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -11,3 +13,16 @@ def get_session(app_name: str = "tidymill") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

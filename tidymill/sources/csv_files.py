@@ -46,7 +46,7 @@ def read_csv_strings(
     headers = [header or f"column_{index}" for index, header in enumerate(first_record, 1)]
     names = normalized_names(headers)
     schema = StructType([StructField(header, StringType()) for header in headers])
-    has_unnamed = None in first_record
+    has_unnamed = not all(first_record)
     cells = spark.read.options(**options).csv(path, schema=schema, enforceSchema=has_unnamed)
     return null_markers(cells.toDF(*names), null_tokens)
 

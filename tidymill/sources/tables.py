@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.operators.columns import column, quoted, select_columns
+from tidymill.session import session_settings
 from tidymill.sources.guards import require_replaceable
 from tidymill.sources.storage import join_path, path_exists, qualified_path, scratch_folder
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -47,7 +50,9 @@ class CatalogTable:
             self.replace(rows)
             return
         aligned = select_columns(rows, self.read().columns)
-        aligned.write.option("partitionOverwriteMode", "static").insertInto(self.name, True)
+        # A dynamic overwrite would keep the partitions that have lost all their rows.
+        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
+            aligned.write.insertInto(self.name, overwrite=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
