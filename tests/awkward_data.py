@@ -13,7 +13,7 @@ from tests.support import RAW_TABLES, dataset
 NOTHING = [None, "", " ", "    ", "\t", "\xa0"]
 LABELS = [
     *NOTHING,
-    *("Café", "CAFE", "cafe ", " café", "o'neil  mc-RAE", "70% dark 3d", "\tnew zealand\n"),
+    *("Café", "CAFE", "cafe ", " café", "o'neil  mc-RAE", "70% dark 3d", "\tnew\u2003zealand\n"),
     *("x X x", "A", "Ångström", "Nan", "N/A", " N/A", "a,b", 'say "hi"', "back\\", "two\r\nlines"),
 ]
 DATES = [
@@ -35,14 +35,16 @@ TIMES = [
     *("2024-01-01T00:00:00+0000", "2024-01-01T07:59:59+0800", "2023-12-31T19:00:00-0500"),
     *("2025-12-31T00:00:00+0000", "2025-12-31T00:00:01+0000", "2024-03-10T02:30:00+0000"),
     *(" 2024-11-03T14:00:00+0530\t", "2024-06-01T00:10:00-0030", "2024-02-30T10:00:00+0000"),
-    *("2024-06-01T25:00:00+0000", "2024-06-01T10:00:00Z", "2024-06-01T10:00:00+08:00", "2024-06-01"),
+    *("2024-06-01T25:00:00+0000", "2024-06-01T10:00:00Z", "2024-06-01T10:00:00+08:00"),
+    "2024-06-01",
 ]
 IDS = [None, "", " ", "7", "007", "7 ", "EFT", "eft", *map(str, range(20, 60))]
 ACCOUNTS = [*NOTHING, "Cash", "cash", "A:B:C", " A : B ", "A::B", ":A", "A:", ":", "A:B\n:C"]
 COMPANIES = [
     *NOTHING,
     *("Lodgequil", " LODGEQUIL", "lodgéquil", "Lodgequill", "Lodgeqil", "\tLodgequil", "Vapelörn"),
-    *("Zindrel", "zindrél labs", "Azindrel", "abcde", "abcdef", "abcdeg", "abcdefg", "Acme", "ACME"),
+    *("Zindrel", "zindrél labs", "Azindrel", "abcde", "abcdef", "abcdeg", "abcdefg"),
+    *("Acme", "ACME"),
 ]
 _LEDGER_TEXT = {
     "category": [None, "-", "    ", "rent", "Rent ", "WAGES", "Total for rent"],
@@ -148,7 +150,7 @@ def _json_body(rng: random.Random) -> str | None:
     text = json.dumps(page, ensure_ascii=rng.random() < 0.5)
     harmless = ["{}", '{"data": "x"}', '{"data": {"id": 1}}', json.dumps(page | {"error": None})]
     errors = [json.dumps(page | {"error": e}) for e in ({"message": "slow down"}, {}, "x", False)]
-    broken = [None, "", "null", "[]", "7", "<html>", text[:-1], text + " x", text + text, "{'a': 1}"]
+    broken = [None, "", "null", "[]", "7", "<html>", "{'a': 1}", text[:-1], text + " x", text * 2]
     return rng.choice([text, f" {text}\n"] * 50 + harmless + errors + broken)
 
 

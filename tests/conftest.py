@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_dataset
 from tests.support import dataset
-from tidymill.operators import joins
+from tidymill.operators import skew
 from tidymill.session import session_settings
 
 
@@ -41,8 +41,8 @@ def folders(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: salting, no broadcast and many tasks."""
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

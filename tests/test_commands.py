@@ -61,7 +61,9 @@ def test_shipments_are_cleaned_sorted_validated_and_quarantined(run, tmp_path):
             ["O'Neil", "New Zealand", "70% Dark", "", "5.0", "1"],
         ],
     )
-    assert read_output(tmp_path / "out_rejected")[1] == [["ann lee", "UK", "mint", "31/2/2022", " oops ", "3"]]
+    assert read_output(tmp_path / "out_rejected")[1] == [
+        ["ann lee", "UK", "mint", "31/2/2022", " oops ", "3"]
+    ]
     assert ["label", "Uk", "2"] in read_output(report["validation"])[1]
 
 
@@ -77,11 +79,15 @@ def test_a_strict_run_fails_before_writing_anything(run, tmp_path):
 def test_online_sales_from_csv_equal_those_from_the_table(spark, run, folders, tmp_path):
     write_csv(read_dataset(spark, folders["awkward"], "online_sales"), f"{tmp_path}/raw")
     run("clean-online-sales", tmp_path / "raw", tmp_path / "out")
-    assert_output_is(spark, tmp_path / "out", QUERIES["online_sales_clean"](spark, folders["awkward"]))
+    assert_output_is(
+        spark, tmp_path / "out", QUERIES["online_sales_clean"](spark, folders["awkward"])
+    )
 
 
 def test_store_orders_from_latin_1_files_equal_those_from_the_table(spark, run, folders, tmp_path):
-    raw = read_dataset(spark, folders["supplied"], "store_orders").orderBy("line_id").drop("line_id")
+    raw = read_dataset(spark, folders["supplied"], "store_orders").orderBy("line_id").drop(
+        "line_id"
+    )
     lines = raw.withColumnsRenamed(STORE_HEADERS).toPandas()
     # The later file is the larger one, which Spark would read first.
     for name, part in {"orders_9.csv": lines[:1000], "orders_10.csv": lines[1000:]}.items():
@@ -92,16 +98,23 @@ def test_store_orders_from_latin_1_files_equal_those_from_the_table(spark, run,
     assert_output_is(spark, tmp_path / "out", expected.withColumnsRenamed(STORE_HEADERS))
 
     run("group-customers", tmp_path / "raw", tmp_path / "customers")
-    assert_output_is(spark, tmp_path / "customers", QUERIES["customer_identity_groups"](spark, folders["supplied"]))
+    assert_output_is(
+        spark,
+        tmp_path / "customers",
+        QUERIES["customer_identity_groups"](spark, folders["supplied"]),
+    )
     errors = run("forecast-sales", tmp_path / "raw", tmp_path / "forecast", 2024)
     assert 0 < errors["forecast_error"] < errors["baseline_error"]
 
 
 def test_files_and_tables_are_profiled_and_imported(spark, run, tmp_path, table_name):
-    source = write_file(tmp_path / "a.csv", "Day,Boxes\n25/1/2024,1\n3/4/2024,\n3/4/2024,\nsoon,2\n")
+    source = write_file(
+        tmp_path / "a.csv", "Day,Boxes\n25/1/2024,1\n3/4/2024,\n3/4/2024,\nsoon,2\n"
+    )
     profile = run("profile", source)
     assert (profile["rows"], profile["duplicate_rows"], len(profile["sample"])) == (4, 1, 3)
     assert profile["columns"]["boxes"] == {"type": "bigint", "nulls": 2}
+    assert [column["text_cells"] for column in run("infer-types", source)["columns"]] == [4, 0]
     run("import-csv", source, table_name("days"))
     imported = run("profile", table_name("days"), "--is-table")
     assert imported["columns"]["day_parsed"] == {"type": "date", "nulls": 1}
@@ -112,13 +125,19 @@ def test_landed_pages_become_flat_files_and_then_reports(spark, run, folders, tm
     assert all(run("extract-feeds", landing, tmp_path / "flat")["written"].values())
     for name, columns in FLAT_FILES.items():
         assert read_output(tmp_path / "flat" / name)[0] == list(columns)
-    assert_output_is(spark, tmp_path / "flat/failed_requests", QUERIES["feed_failed_requests"](spark, landing))
+    assert_output_is(
+        spark, tmp_path / "flat/failed_requests", QUERIES["feed_failed_requests"](spark, landing)
+    )
 
     report = run("transform-feeds", tmp_path / "flat", tmp_path / "reports")
     run("summarize-pages", landing, tmp_path / "direct")
     assert len(list((tmp_path / "reports").iterdir())) == 12
     assert report["contacts"]["steps"][0]["rows_removed"] > 0
-    assert_output_is(spark, tmp_path / "reports/contacts_transform", QUERIES["contacts_transform"](spark, landing))
+    assert_output_is(
+        spark,
+        tmp_path / "reports/contacts_transform",
+        QUERIES["contacts_transform"](spark, landing),
+    )
     for folder in ("reports", "direct"):
         summary = tmp_path / folder / "page_posts_summary"
         assert_output_is(spark, summary, QUERIES["feed_to_page_summary"](spark, landing))
@@ -126,20 +145,39 @@ def test_landed_pages_become_flat_files_and_then_reports(spark, run, folders, tm
 
 def test_missing_flat_files_are_skipped_and_empty_ones_keep_their_outputs(run, tmp_path, caplog):
     write_file(tmp_path / "flat/own_posts.csv", ",".join(FLAT_FILES["own_posts"]) + "\n")
-    posts = [f'Page,1,{day},"hello,\n""you""",2020-05-0{day}T00:00:00+0000,5,x,1' for day in (1, 2, 3)]
-    write_file(tmp_path / "flat/page_posts.csv", "\n".join([",".join(FLAT_FILES["page_posts"]), *posts]))
+    posts = [
+        f'Page,1,{day},"hello,\n""you""",2020-05-0{day}T00:00:00+0000,5,x,1' for day in (1, 2, 3)
+    ]
+    write_file(
+        tmp_path / "flat/page_posts.csv", "\n".join([",".join(FLAT_FILES["page_posts"]), *posts])
+    )
     window = ("--date-from", "2020-05-02", "--date-to", "2020-05-03")
     report = run("transform-feeds", tmp_path / "flat", tmp_path / "out", *window)
 
-    assert report["own_posts"]["outputs"] == {"own_posts_transform": 0, "own_posts_daily_summary": 0}
+    assert report["own_posts"]["outputs"] == {
+        "own_posts_transform": 0,
+        "own_posts_daily_summary": 0,
+    }
     assert set(report) == {"own_posts", "page_posts"} and "campaigns.csv is missing" in caplog.text
     (step,) = report["page_posts"]["steps"]
     assert (step["rows_before"], step["rows_after"]) == (3, 2)
     assert read_output(tmp_path / "out/own_posts_transform")[0][-2:] == ["has_text", "date"]
-    assert read_output(tmp_path / "out/page_posts_summary")[1] == [["Page", "2", "10", "0", "2", "6.0"]]
+    assert read_output(tmp_path / "out/page_posts_summary")[1] == [
+        ["Page", "2", "10", "0", "2", "6.0"]
+    ]
+
+
+def test_the_pivot_can_take_every_metric_in_the_file(run, tmp_path):
+    reading = "page_name,metric,value,end_time\nPage,page_views,3,2024-05-01T07:00:00+0000\n"
+    write_file(tmp_path / "flat/page_insights.csv", reading)
+    run("transform-feeds", tmp_path / "flat", tmp_path / "out", "--all-metrics")
+    header, records = read_output(tmp_path / "out/insights_pivot")
+    assert (header[2:], records) == (["page_views"], [["Page", "2024-05-01", "3.0"]])
 
 
-def test_admissions_go_from_the_raw_table_to_the_dashboard(spark, run, folders, tmp_path, table_name):
+def test_admissions_go_from_the_raw_table_to_the_dashboard(
+    spark, run, folders, tmp_path, table_name
+):
     folder = folders["supplied"]
     raw, clean, standard = map(table_name, ("raw", "clean", "standard"))
     open_table(spark, raw).replace(read_dataset(spark, folder, "admissions"))
@@ -149,15 +187,26 @@ def test_admissions_go_from_the_raw_table_to_the_dashboard(spark, run, folders,
         run("clean-admissions", raw, clean)
         run("standardize-admissions", clean, standard)
     assert_same_rows(open_table(spark, raw).read(), read_dataset(spark, folder, "admissions"))
-    assert_same_rows(open_table(spark, standard).read(), QUERIES["admissions_standardize"](spark, folder))
+    assert_same_rows(
+        open_table(spark, standard).read(), QUERIES["admissions_standardize"](spark, folder)
+    )
 
-    run("admissions-dashboard", standard, tmp_path / "acute", "--admission-types", "emergency", "URGENT")
+    run(
+        "admissions-dashboard",
+        standard,
+        tmp_path / "acute",
+        "--admission-types",
+        "emergency",
+        "URGENT",
+    )
     acute = QUERIES["admission_kpis_sliced"](spark, folder).filter("selection = 'acute'")
     assert_output_is(spark, tmp_path / "acute/kpis", acute.drop("selection"))
     assert run("score-risk", standard, tmp_path / "risk", "2024-01-01")["auc"] > 0.6
 
 
-def test_layoffs_are_staged_and_cleaned_by_the_callers_rules(spark, run, folders, tmp_path, table_name):
+def test_layoffs_are_staged_and_cleaned_by_the_callers_rules(
+    spark, run, folders, tmp_path, table_name
+):
     raw, clean = map(table_name, ("raw", "clean"))
     open_table(spark, raw).replace(read_dataset(spark, folders["awkward"], "layoffs"))
     staged = run("stage-layoffs", raw, table_name("staging"))
@@ -165,7 +214,9 @@ def test_layoffs_are_staged_and_cleaned_by_the_callers_rules(spark, run, folders
     assert open_table(spark, clean).read().filter("company = 'ACME'").first().industry == "Anvils"
     cleaned = run("clean-layoffs", raw, clean)
     assert cleaned["clean_rows"] == staged["rows"] - staged["surplus_copies"]
-    assert_same_rows(open_table(spark, clean).read(), QUERIES["layoffs_clean"](spark, folders["awkward"]))
+    assert_same_rows(
+        open_table(spark, clean).read(), QUERIES["layoffs_clean"](spark, folders["awkward"])
+    )
     assert run("cluster-companies", clean, tmp_path / "names") == {"names": 12}
 
 

@@ -24,7 +24,13 @@ def as_pair(function):
 
 
 TEXT_CASES = {
-    text.strip_text: {"\t a b\xa0\n": "a b", "‎a ": "‎a", "é　": "é", " ": "", "~~": "~~"},
+    text.strip_text: {
+        "\t a b\xa0\n": "a b",
+        "\u200ea ": "\u200ea",
+        "é\u3000": "é",
+        " ": "",
+        "~~": "~~",
+    },
     text.trim_spaces: {" a\t ": "a\t"},
     text.upper_text: {"née": "NÉE"},
     text.title_case: {
@@ -72,7 +78,12 @@ TEXT_CASES = {
     numbers.parse_integer: {" +007": 7, "12.0": None, "9223372036854775808": None},
     numbers.parse_currency: {"$1,234.505 ": 1234.51, "-$5": -5.0, "(45.00)": None, "$": None},
     numbers.parse_accounting: {"($1,000.50)": -1000.5, "$12": 12.0, "(-5)": None, "12 CR": None},
-    folding.fold_text: {"CAFÉ ": "cafe ", "café": "cafe", "Straße": "strasse", "ΟΔΌΣ": "οδοσ"},
+    folding.fold_text: {
+        "CAFÉ ": "cafe ",
+        "cafe\u0301": "cafe",
+        "Straße": "strasse",
+        "ΟΔΌΣ": "οδοσ",
+    },
     folding.plain_lower: {"Großé": "große"},
 }
 
@@ -87,12 +98,18 @@ def test_text_gives_the_worked_answer_and_null_gives_null(spark, function):
     "function, cases",
     [
         (text.fill_text, {None: "", " a\n": "a"}),
-        (text.has_text, {None: False, " \xa0": False, "‎": True}),
+        (text.has_text, {None: False, " \xa0": False, "\u200e": True}),
         (numbers.number_or_zero, {None: 0.0, "1.2K": 0.0, "2.5": 2.5}),
         (partial(numbers.cast_number, dtype="int"), {"12.9": 12, "3000000000": None}),
         (partial(text.markers_to_null, markers=["N/A"]), {"N/A": None, " N/A": " N/A"}),
-        (as_pair(text.split_person_name), {"Ann": ["Ann"] * 2, "a  b\xa0c": ["a", "c"], "": [None] * 2}),
-        (as_pair(text.split_account), {"A : B:C": ["A", "B:C"], "A": ["A", None], ":B": [None, "B"]}),
+        (
+            as_pair(text.split_person_name),
+            {"Ann": ["Ann"] * 2, "a  b\xa0c": ["a", "c"], "": [None] * 2},
+        ),
+        (
+            as_pair(text.split_account),
+            {"A : B:C": ["A", "B:C"], "A": ["A", None], ":B": [None, "B"]},
+        ),
         (partial(folding.starts_with, prefix="é_%"), {"E_%x": True, "ex%": False, None: None}),
         (partial(folding.equals_any, values=["café"]), {"CAFE": True, "cafe ": False}),
     ],
@@ -102,7 +119,7 @@ def test_functions_with_defaults_or_parameters(spark, function, cases):
 
 
 @FEW_EXAMPLES
-@given(texts("aBxX éÖ'-3\t\n\xa0 "))
+@given(texts("aBxX éÖ'-3\t\n\xa0\u2003"))
 def test_labels_agree_with_python(spark, values):
     assert evaluate(spark, text.strip_text, values) == [value.strip() for value in values]
     assert evaluate(spark, text.strip_title, values) == [value.strip().title() for value in values]
@@ -122,7 +139,11 @@ def test_numbers_agree_with_python(spark, values):
 
 def test_very_long_text_is_processed_whole(spark):
     tidy, gap = "Word-3 " * 200_000 + "End", " " * 500_000
-    assert evaluate(spark, text.normalize_label, [tidy, tidy.lower(), f"a{gap}b"]) == [tidy, tidy, "A B"]
+    assert evaluate(spark, text.normalize_label, [tidy, tidy.lower(), f"a{gap}b"]) == [
+        tidy,
+        tidy,
+        "A B",
+    ]
     assert evaluate(spark, numbers.parse_count, [f"{gap}7{gap}", "1" * 5_000]) == [7, None]
     assert evaluate(spark, dates.parse_date_dayfirst, [f"{gap}x{gap}"]) == [None]
 
@@ -137,7 +158,9 @@ def test_calendar_functions(spark):
     def derived(day):
         starts = [dates.period_start(day, grain) for grain in ("day", "month", "quarter", "year")]
         behind = dates.days_between(day, F.lit(date(2024, 5, 1)))
-        return F.struct(*dates.date_parts(day).values(), behind, dates.format_datetime(day), *starts)
+        return F.struct(
+            *dates.date_parts(day).values(), behind, dates.format_datetime(day), *starts
+        )
 
     (found,) = evaluate(spark, derived, [date(2024, 5, 9)], "date")
     assert found[:5] == (2024, 5, 2, -8, "2024-05-09")
@@ -185,14 +208,28 @@ def test_sums_are_exact_in_any_partitioning_and_never_overflow(spark, values, to
 def test_fingerprints_keep_cells_apart(spark):
     rows = [("aS", "b"), ("a", "Sb"), ("N", ""), (None, ""), ("", None), ("", ""), ("ÁS", "B")]
     frame = make_frame(spark, "a string, b string", rows)
-    keys = [bytes(row[0]) for row in frame.select(folding.fingerprint([frame.a, frame.b])).collect()]
+    keys = [
+        bytes(row[0]) for row in frame.select(folding.fingerprint([frame.a, frame.b])).collect()
+    ]
     assert len(set(keys)) == 6 and keys[0] == keys[-1]
 
 
 def test_only_one_whole_json_object_is_a_document(spark):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},2', "{'a': 1}", "[{}]", "null", "", None]
-    found = evaluate(spark, lambda body: documents.parse_object(body).isNotNull(), [" {} ", *broken])
+    broken = [
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}{}',
+        '{"a": 1},2',
+        "{'a': 1}",
+        "[{}]",
+        "null",
+        "",
+        None,
+    ]
+    found = evaluate(
+        spark, lambda body: documents.parse_object(body).isNotNull(), [" {} ", *broken]
+    )
     assert found == [True] + [False] * len(broken)
 
 

@@ -53,11 +53,23 @@ def test_copies_can_be_judged_on_some_columns(spark):
 def test_numbering_a_huge_set_of_copies_is_spread_over_tasks(spark, as_if_large):
     spelling = F.when(F.col("id") % 2 == 0, "hot").otherwise("HOT").alias("name")
     numbered = dedup.number_duplicates(spark.range(400_000).select(spelling))
-    ranges = numbered.groupBy("name").agg(F.min("row_num"), F.max("row_num"), F.count_distinct("row_num"))
+    ranges = numbered.groupBy("name").agg(
+        F.min("row_num"), F.max("row_num"), F.count_distinct("row_num")
+    )
     assert_same_rows(ranges, [("HOT", 1, 200_000, 200_000), ("hot", 200_001, 400_000, 200_000)])
     assert largest_task_share(numbered) < 0.25
 
 
+def test_a_set_with_countless_spellings_is_numbered_in_many_tasks(spark, as_if_large):
+    letters = [F.when(F.getbit("id", F.lit(bit)) == 1, "a").otherwise("A") for bit in range(15)]
+    spellings = spark.range(2**15).select(F.concat(*reversed(letters)).alias("name"))
+    numbered = dedup.number_duplicates(spellings.union(spellings))
+    place = F.conv(F.translate("name", "Aa", "01"), 2, 10).cast("bigint")
+    offsets = numbered.groupBy(F.col("row_num") - 2 * place).count()
+    assert_same_rows(offsets, [(1, 2**15), (2, 2**15)])
+    assert largest_task_share(numbered) < 0.5
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
@@ -113,13 +125,17 @@ def test_one_merge_of_many_batches_equals_loading_them_in_turn(spark):
 def test_a_batch_without_dates_has_no_span(spark):
     def spans(days):
         batch = make_frame(spark, "day date", zip(days))
-        return {row.export_date for row in merge.stamp_batch(batch, "day", datetime.now()).collect()}
+        return {
+            row.export_date for row in merge.stamp_batch(batch, "day", datetime.now()).collect()
+        }
 
     assert spans([date(2024, 12, 31), None, date(2024, 1, 1)]) == {"2024-01-01 to 2024-12-31"}
     assert spans([None]) == {None}
 
 
-@pytest.mark.parametrize("spread", [2**12, 2**20, 2**44, 2**63], ids=lambda n: f"{n.bit_length()}-bit")
+@pytest.mark.parametrize(
+    "spread", [2**12, 2**20, 2**44, 2**63], ids=lambda n: f"{n.bit_length()}-bit"
+)
 def test_looking_back_by_blocks_equals_one_window(spark, spread):
     rng = random.Random(spread)
     positions = {rng.randrange(-spread, spread) for _ in range(600)}
@@ -129,7 +145,9 @@ def test_looking_back_by_blocks_equals_one_window(spark, spread):
     filled = F.last("value", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     arguments = (frame, ["key"], "at", F.col("value"), "found")
     assert_same_rows(sequence.with_last_filled(*arguments), frame.select("*", filled))
-    assert_same_rows(sequence.with_previous(*arguments), frame.select("*", F.lag("value").over(in_order)))
+    assert_same_rows(
+        sequence.with_previous(*arguments), frame.select("*", F.lag("value").over(in_order))
+    )
 
 
 def test_filling_down_one_long_file_is_spread_over_tasks(spark, as_if_large):
@@ -149,7 +167,9 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_equal_brute_force_when_edges_are_scattered(spark, as_if_large, monkeypatch, shape):
+def test_components_equal_brute_force_when_edges_are_scattered(
+    spark, as_if_large, monkeypatch, shape
+):
     monkeypatch.setattr(components, "CHUNK_BATCHES", 2)
     links = GRAPHS[shape]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
@@ -180,4 +200,6 @@ def test_spelling_clusters_equal_comparing_all_pairs(spark):
     ]
     written = [f" {name.upper().replace('A', 'Á')}\t" for name in names] + [None, " "]
     assert len(links) > 100
-    assert_same_rows(spelling_clusters(make_frame(spark, "firm string", zip(written)), "firm"), expected)
+    assert_same_rows(
+        spelling_clusters(make_frame(spark, "firm string", zip(written)), "firm"), expected
+    )

@@ -19,7 +19,8 @@ MORNING, EVENING = datetime(2026, 1, 15, 6), datetime(2026, 1, 15, 18)
 
 
 def line(num: str, amount: str, day: int = 2, category: str = "rent") -> str:
-    return f'{category},1/{day}/2025,bill,{num}, none ,east,N/A,"two\nlines",Bank:Main:Till,"{amount}",'
+    details = ' none ,east,N/A,"two\nlines",Bank:Main:Till'
+    return f'{category},1/{day}/2025,bill,{num},{details},"{amount}",'
 
 
 def write_export(path: Path, *lines: str) -> str:
@@ -33,7 +34,9 @@ def amounts(spark, table: str) -> list[tuple]:
 def test_precleaned_files_are_cleaned_in_line_order(spark, tmp_path):
     heading, total = "rent,,,,,,,,,,", "Total for rent,,,,,,,,,$5,"
     write_export(tmp_path / "raw/books-10.csv", line("9", "1", category=""), line("8", "oops"))
-    raw = write_export(tmp_path / "raw/books-9.csv", heading, line("007", "($1,000.50)", 3, "-"), HEADER, total)
+    raw = write_export(
+        tmp_path / "raw/books-9.csv", heading, line("007", "($1,000.50)", 3, "-"), HEADER, total
+    )
     before = Path(raw).read_bytes()
     assert jobs.preclean_ledger_files(spark, f"{tmp_path}/raw", f"{tmp_path}/pre") == {"rows": 5}
     report = jobs.clean_ledger_files(spark, f"{tmp_path}/pre", f"{tmp_path}/clean")
@@ -51,28 +54,47 @@ def test_precleaned_files_are_cleaned_in_line_order(spark, tmp_path):
 
 
 def test_cleaning_options_and_own_markers(spark, tmp_path):
-    path = write_export(tmp_path / "books.csv", line("1", "5"), line("1", "6"), line("?", "7"), line("?", "8"))
-    jobs.clean_ledger_files(spark, path, f"{tmp_path}/out", ("?",), drop_repeats=True, split_accounts=True)
+    path = write_export(
+        tmp_path / "books.csv", line("1", "5"), line("1", "6"), line("?", "7"), line("?", "8")
+    )
+    jobs.clean_ledger_files(
+        spark, path, f"{tmp_path}/out", ("?",), drop_repeats=True, split_accounts=True
+    )
     header, records = read_output(tmp_path / "out")
     assert header[-4:] == ["acct_level1", "acct_level2", "amount", "balance"]
-    assert [record[-4:-1] for record in records] == [["Bank", "Main:Till", n] for n in ("5.0", "7.0", "8.0")]
+    assert [record[-4:-1] for record in records] == [
+        ["Bank", "Main:Till", n] for n in ("5.0", "7.0", "8.0")
+    ]
 
 
 def test_absent_optional_columns_are_skipped_and_required_ones_are_not(spark, tmp_path, caplog):
-    path = write_file(tmp_path / "a.csv", "Transaction Type,Note,Category,Transaction Date\nbill,x,rent,\n")
+    path = write_file(
+        tmp_path / "a.csv", "Transaction Type,Note,Category,Transaction Date\nbill,x,rent,\n"
+    )
     assert jobs.clean_ledger_files(spark, path, f"{tmp_path}/out")["rows_kept"] == 1
-    assert read_output(tmp_path / "out")[0][2:] == ["transaction_type", "note", "category", "transaction_date"]
+    assert read_output(tmp_path / "out")[0][2:] == [
+        "transaction_type",
+        "note",
+        "category",
+        "transaction_date",
+    ]
     assert "lacks the columns num, name" in caplog.text
     with pytest.raises(ValueError, match="category"):
-        jobs.clean_ledger_files(spark, write_file(tmp_path / "b.csv", "Num\n1\n"), f"{tmp_path}/out")
+        jobs.clean_ledger_files(
+            spark, write_file(tmp_path / "b.csv", "Num\n1\n"), f"{tmp_path}/out"
+        )
     with pytest.raises(ValueError, match="num"):
         jobs.load_ledger_batch(spark, f"{tmp_path}/out", f"{tmp_path}/ledger")
 
 
 def test_batches_are_created_upserted_and_exported(spark, tmp_path, table_name):
     def load(name, run_time, *lines, **options):
-        jobs.clean_ledger_files(spark, write_export(tmp_path / f"{name}.csv", *lines), f"{tmp_path}/{name}")
-        report = jobs.load_ledger_batch(spark, f"{tmp_path}/{name}", table, run_time=run_time, **options)
+        jobs.clean_ledger_files(
+            spark, write_export(tmp_path / f"{name}.csv", *lines), f"{tmp_path}/{name}"
+        )
+        report = jobs.load_ledger_batch(
+            spark, f"{tmp_path}/{name}", table, run_time=run_time, **options
+        )
         return tuple(report.values())
 
     table = table_name("ledger")
@@ -93,7 +115,9 @@ def test_batches_are_created_upserted_and_exported(spark, tmp_path, table_name):
         [("02", 3.0, "2025-01-02 to 2025-01-09", MORNING)]
         + [(*row, *new_stamp) for row in [("01", 5.0), ("1", 6.0), ("1", 6.0), (None, 7.0)]],
     )
-    assert rows_of(ledger.select("name", "transaction_date").distinct()) == [("None", date(2025, 1, 2))]
+    assert rows_of(ledger.select("name", "transaction_date").distinct()) == [
+        ("None", date(2025, 1, 2))
+    ]
 
     sql = f"SELECT num, run_timestamp FROM {Path(table).name} WHERE amount = 3"
     export = jobs.export_ledger(spark, table, f"{tmp_path}/exports", "old", sql)
@@ -102,7 +126,9 @@ def test_batches_are_created_upserted_and_exported(spark, tmp_path, table_name):
 
 
 def test_an_unreadable_target_is_never_taken_for_an_absent_one(spark, tmp_path):
-    jobs.clean_ledger_files(spark, write_export(tmp_path / "a.csv", line("1", "1")), f"{tmp_path}/batch")
+    jobs.clean_ledger_files(
+        spark, write_export(tmp_path / "a.csv", line("1", "1")), f"{tmp_path}/batch"
+    )
     # A deliberately corrupted table, made up for the test.
     damaged = write_file(tmp_path / "ledger/part-0.parquet", "not parquet")
     with pytest.raises(Exception, match="CANNOT_READ_FILE_FOOTER"):
@@ -125,7 +151,9 @@ def test_a_replay_survives_a_stop_at_any_moment(spark, tmp_path, table_name, mon
     table = table_name("ledger")
 
     def replay():
-        return jobs.replay_ledger_backlog(spark, f"{tmp_path}/in", table, f"{tmp_path}/out", MORNING, 1)
+        return jobs.replay_ledger_backlog(
+            spark, f"{tmp_path}/in", table, f"{tmp_path}/out", MORNING, 1
+        )
 
     # Where the load of the second export is stopped: a function, and which of its calls.
     owner, name, fatal_call = {

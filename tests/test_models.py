@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, dataset, make_frame, rows_of
+from tidymill.operators import sketches
 from tidymill.plans.admissions import queries as admissions
 from tidymill.plans.admissions.risk import TRAITS, abnormal_risk, ranking_quality
 from tidymill.plans.intake import queries as intake
@@ -36,7 +37,10 @@ def test_distinct_estimates_are_within_three_percent(spark, folder):
     figures = [F.count("*"), *map(F.count_distinct, columns)]
     exact = ledger.ledger_clean(spark, folder).rollup("export_no").agg(*figures)
     truth = {export: counts for export, *counts in exact.collect()}
-    estimates = {export: counts for export, *counts in ledger.ledger_distinct_estimates(spark, folder).collect()}
+    estimates = {
+        export: counts
+        for export, *counts in ledger.ledger_distinct_estimates(spark, folder).collect()
+    }
     assert estimates.keys() == truth.keys()
     for export, (rows, *distinct) in truth.items():
         assert estimates[export] == [rows, *[pytest.approx(n, rel=0.03) for n in distinct]]
@@ -46,13 +50,26 @@ def test_frequent_values_miss_nothing_common_and_show_nothing_rare(spark, folder
     columns = ("num", "name", "territory", "memo_description", "item_split_account")
     lines = ledger.ledger_clean(spark, folder).select(*columns).collect()
     truth = Counter(cell for line in lines for cell in zip(columns, line) if cell[1] is not None)
-    found = {(r.column_name, r.value): r for r in ledger.ledger_frequent_values(spark, folder).collect()}
+    found = {
+        (r.column_name, r.value): r for r in ledger.ledger_frequent_values(spark, folder).collect()
+    }
     assert {cell for cell, rows in truth.items() if rows >= 0.01 * len(lines)} <= set(found)
     for cell, row in found.items():
         assert row.total_rows == len(lines) and truth[cell] >= 0.007 * len(lines)
         assert abs(row.approx_rows - truth[cell]) <= 0.001 * len(lines)
 
 
+def test_sketches_of_many_tasks_are_merged_in_two_steps(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+    value = F.when(F.col("id") % 100 == 0, "").otherwise(F.col("id").cast("string"))
+    frame = spark.range(200_000, numPartitions=10).select(F.lit(1).alias("key"), value.alias("v"))
+    ((name, found, rows, total),) = sketches.frequent_values(frame, ["v"]).collect()
+    assert (name, found, rows, total) == ("v", "", pytest.approx(2000, abs=200), 200_000)
+    stored = sketches.distinct_sketches(frame, "key", {"values": "v"})
+    estimate = stored.agg(sketches.merged_distinct_estimate(F.col("values"))).first()[0]
+    assert estimate == pytest.approx(198_001, rel=0.03)
+
+
 def test_billing_quantiles_are_close_in_rank(spark, folder):
     billed = admissions.admissions_standardize(spark, folder).groupBy("medical_condition")
     truth = dict(billed.agg(F.sort_array(F.collect_list("billing_amount"))).collect())
@@ -91,9 +108,17 @@ def test_the_forecast_continues_a_clean_season_and_trend(spark):
 
 
 def test_the_forecast_copes_with_odd_series_and_ignores_the_future(spark):
-    past = [("old", "", 1, 5, 9.0), ("returns", "West", 2023, 2, -50.0), ("one", "West", 2023, 7, 120.0)]
+    past = [
+        ("old", "", 1, 5, 9.0),
+        ("returns", "West", 2023, 2, -50.0),
+        ("one", "West", 2023, 7, 120.0),
+    ]
     past += [(None, "West", 2023, 7, 5.0), ("undated", "West", None, None, 5.0)]
-    future = [("one", "West", 2024, 7, 1e6), ("one", "West", 2025, 1, 1e6), ("new", "West", 2024, 1, 1.0)]
+    future = [
+        ("one", "West", 2024, 7, 1e6),
+        ("one", "West", 2025, 1, 1e6),
+        ("new", "West", 2024, 1, 1.0),
+    ]
     blind, informed = (
         forecast_sales(make_frame(spark, ORDERS_SCHEMA, rows), 2024).drop("actual_sales")
         for rows in (past, past + future)
@@ -117,9 +142,15 @@ def test_risks_rank_held_out_patients_well(spark):
 def test_risks_ignore_held_out_results_and_partitioning(spark, folders):
     rows = admissions.admissions_standardize(spark, folders["supplied"])
     is_late = (F.col("date_of_admission") >= HELD_OUT_FROM) & (F.col("test_results") == "Normal")
-    altered = rows.withColumn("test_results", F.when(is_late, "Abnormal").otherwise(F.col("test_results")))
-    first, second = (abnormal_risk(frame, HELD_OUT_FROM) for frame in (rows, altered.repartition(7)))
-    assert Counter(rows_of(first.select(*TRAITS, "risk"))) == Counter(rows_of(second.select(*TRAITS, "risk")))
+    altered = rows.withColumn(
+        "test_results", F.when(is_late, "Abnormal").otherwise(F.col("test_results"))
+    )
+    first, second = (
+        abnormal_risk(frame, HELD_OUT_FROM) for frame in (rows, altered.repartition(7))
+    )
+    assert Counter(rows_of(first.select(*TRAITS, "risk"))) == Counter(
+        rows_of(second.select(*TRAITS, "risk"))
+    )
 
 
 def test_unseen_profiles_get_the_base_rate_and_no_training_gives_null(spark):
@@ -127,7 +158,10 @@ def test_unseen_profiles_get_the_base_rate_and_no_training_gives_null(spark):
     training = [(40, "Male", "Anemia", "Urgent", date(2023, 12, 31), "Abnormal")] * 4
 
     def risks(rows):
-        return [r.risk for r in abnormal_risk(make_frame(spark, RISK_SCHEMA, rows), HELD_OUT_FROM).collect()]
+        return [
+            r.risk
+            for r in abnormal_risk(make_frame(spark, RISK_SCHEMA, rows), HELD_OUT_FROM).collect()
+        ]
 
     assert risks(held_out + training) == [0.9]
     assert risks(held_out) == [None]
@@ -145,7 +179,9 @@ def test_suggestions_ignore_held_out_categories_and_partitioning(spark, folders)
     raw = read_dataset(spark, folders["supplied"], "ledger_exports")
     is_latest = F.col("export_no") == raw.agg(F.max("export_no")).first()[0]
     altered = raw.withColumn("category", F.when(is_latest, "Leak").otherwise(F.col("category")))
-    first, second = (suggest_categories(lines).drop("actual_category") for lines in (raw, altered.repartition(5)))
+    first, second = (
+        suggest_categories(lines).drop("actual_category") for lines in (raw, altered.repartition(5))
+    )
     assert_same_rows(first, second)
 
 
@@ -175,6 +211,8 @@ def test_discovery_finds_the_date_columns_and_reads_them_like_the_declared_layou
             ("ledger_exports", "transaction_date", "month_first"),
         ],
     )
-    discovered = readings.filter("dataset = 'online_sales'").groupBy("parsed_date").sum("cell_count")
+    discovered = readings.filter("dataset = 'online_sales'").groupBy("parsed_date").sum(
+        "cell_count"
+    )
     declared = sales.online_sales_clean(spark, folders["supplied"]).groupBy("order_date").count()
     assert_same_rows(discovered.dropna(), declared.dropna())

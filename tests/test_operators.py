@@ -22,7 +22,9 @@ def test_headers_are_normalised_and_collisions_fail(spark):
 
 def test_columns_are_chosen_by_their_literal_names(spark):
     frame = make_frame(spark, "`a.b` string, c string", [("x", "2024-01-02")])
-    assert rows_of(columns.update_columns(frame, ["a.b", "absent"], F.upper)) == [("X", "2024-01-02")]
+    assert rows_of(columns.update_columns(frame, ["a.b", "absent"], F.upper)) == [
+        ("X", "2024-01-02")
+    ]
     assert columns.select_columns(frame, ["c", "a.b"]).columns == ["c", "a.b"]
     assert columns.drop_columns(frame, ["a.b", "absent"]).columns == ["c"]
     assert columns.retype_column(frame, "c", "date").first().c == date(2024, 1, 2)
@@ -55,7 +57,9 @@ def test_slicers_without_values_pass_everything(spark):
 
 
 def test_range_checks_pass_limits_and_nulls(spark):
-    frame = make_frame(spark, "age int, bill double", [(0, 0.0), (120, None), (121, None), (-1, -0.5)])
+    frame = make_frame(
+        spark, "age int, bill double", [(0, 0.0), (120, None), (121, None), (-1, -0.5)]
+    )
     rules = {"bad_age": filters.Bounds("age", 0, 120), "bad_bill": filters.Bounds("bill", low=0)}
     expected = [(121, None, True, False), (-1, -0.5, True, True)]
     assert_same_rows(filters.find_out_of_range(frame, rules), expected)
@@ -71,7 +75,15 @@ def test_overrides_can_be_a_mapping_or_a_table(spark):
 
 
 def test_backfill_lets_spellings_vote_together(spark):
-    rows = [("a", "retail"), ("A", "Rétail"), ("a", "Food"), ("á", ""), ("a", " "), ("", "X"), ("", None)]
+    rows = [
+        ("a", "retail"),
+        ("A", "Rétail"),
+        ("a", "Food"),
+        ("á", ""),
+        ("a", " "),
+        ("", "X"),
+        ("", None),
+    ]
     frame = make_frame(spark, "company string, industry string", rows)
     expected = [("á", "Rétail", True) if row == ("á", "") else (*row, False) for row in rows]
     assert_same_rows(repairs.backfill_from_peers(frame, "company", "industry"), expected)
@@ -112,7 +124,10 @@ def test_share_of_total_is_null_without_a_total(spark):
 def test_small_profiles(spark):
     day = date(2024, 1, 1)
     frame = make_frame(spark, "a string, day date", [(None, day), (None, day), ("", None)])
-    assert rows_of(profile.profile_shape(frame)) == [("a", 1, "string", 3, 2), ("day", 2, "date", 3, 2)]
+    assert rows_of(profile.profile_shape(frame)) == [
+        ("a", 1, "string", 3, 2),
+        ("day", 2, "date", 3, 2),
+    ]
     assert rows_of(profile.null_counts(frame)) == [(3, 2, 1)]
     assert rows_of(profile.null_audit(frame)) == [("a", 2, 1), ("day", 1, 2)]
     assert rows_of(profile.duplicate_count(frame)) == [(1,)]
@@ -141,9 +156,16 @@ def test_date_layouts_are_discovered_per_column(spark):
         ("26.4.2022", "4/26/2022", None, "26-Apr-2022", "note"),
         ("4.27.2022", "pending", " ", "31 Feb 2022", "12"),
     ]
-    frame = make_frame(spark, "eu string, us string, unsure string, named string, other string", rows)
+    frame = make_frame(
+        spark, "eu string, us string, unsure string, named string, other string", rows
+    )
     orders = {row.column_name: row.day_month_order for row in date_evidence({"f": frame}).collect()}
-    assert orders == {"eu": "day_first", "us": "month_first", "unsure": "undecided", "named": "undecided"}
+    assert orders == {
+        "eu": "day_first",
+        "us": "month_first",
+        "unsure": "undecided",
+        "named": "undecided",
+    }
 
     parsed = parse_discovered_dates(frame)
     assert parsed.columns[5:] == ["eu_parsed", "us_parsed", "unsure_parsed", "named_parsed"]
@@ -153,6 +175,8 @@ def test_date_layouts_are_discovered_per_column(spark):
         (date(2022, 4, 26), date(2022, 4, 26), None, date(2022, 4, 26)),
         (None,) * 4,
     ]
-    listed = {(r.column_name, r.raw_value): r.parsed_date for r in date_readings({"f": frame}).collect()}
+    listed = {
+        (r.column_name, r.raw_value): r.parsed_date for r in date_readings({"f": frame}).collect()
+    }
     for row in parsed.collect():
         assert all(listed.get((name, row[name])) == row[f"{name}_parsed"] for name in orders)

@@ -63,9 +63,8 @@ def test_plan_stays_in_compiled_jvm_code_and_pairs_no_rows(spark, folders, name)
     result = QUERIES[name](spark, folders["awkward"])
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         execution = result.select("*")._jdf.queryExecution()
-        plan, code = (
-            spark._jvm.PythonSQLUtils.explainString(execution, mode) for mode in ("simple", "codegen")
-        )
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plan, code = explain(execution, "simple"), explain(execution, "codegen")
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) < JIT_LIMIT
 

@@ -56,9 +56,18 @@ def test_sales_reports_take_their_grain_and_measure(spark):
 
 def test_without_a_list_every_metric_found_gets_a_column(spark):
     day = date(2024, 1, 1)
-    readings = [("a.b", 1.0), ("reach", 2.0), ("reach", 3.0), ("Reach", 4.0), ("", 6.0), ("date", 7.0)]
+    readings = [
+        ("a.b", 1.0),
+        ("reach", 2.0),
+        ("reach", 3.0),
+        ("Reach", 4.0),
+        ("", 6.0),
+        ("date", 7.0),
+    ]
     rows = [("Page", day, *reading) for reading in readings] + [("Other", day, "a.b", 8.0)]
-    wide = insights.pivot_metrics(make_frame(spark, "page_name string, date date, metric string, value double", rows))
+    wide = insights.pivot_metrics(
+        make_frame(spark, "page_name string, date date, metric string, value double", rows)
+    )
     assert wide.columns == ["page_name", "date", "unnamed", "Reach", "a.b", "date_2", "reach_2"]
     assert_same_rows(wide, [("Page", day, 6, 4, 1, 7, 5), ("Other", day, 0, 0, 8, 0, 0)])
 
@@ -71,7 +80,10 @@ def test_posts_stop_at_the_first_failed_page_and_fall_back_to_their_story(spark)
         '{"error": {"message": "slow down"}}',
         '{"data": [{"message": "too late"}]}',
     ]
-    rows = [(1, "page_posts", "p", page, datetime(2026, 3, 1), body) for page, body in enumerate(bodies, 1)]
+    rows = [
+        (1, "page_posts", "p", page, datetime(2026, 3, 1), body)
+        for page, body in enumerate(bodies, 1)
+    ]
     pages = make_frame(spark, RESPONSES_SCHEMA, rows * 2)
     owners = make_frame(spark, OWNERS_SCHEMA, [("p", "page", None)])
     posts = flatten_posts(read_response_pages(pages, owners))

@@ -13,7 +13,20 @@ from tidymill.sources.positions import with_source_order
 
 
 def test_free_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "a\nb", '"', '""', 'a,"b"', "x\\", " 007 ", "#x", "NULL", "🎉‎", "y" * 99_999]
+    texts = [
+        "a\r\nb",
+        "\r",
+        "a\nb",
+        '"',
+        '""',
+        'a,"b"',
+        "x\\",
+        " 007 ",
+        "#x",
+        "NULL",
+        "🎉\u200e",
+        "y" * 99_999,
+    ]
     frame = make_frame(spark, "a string, b string", [(text, text) for text in [*texts, "", None]])
     assert csv_files.write_csv(frame.repartition(9), f"{tmp_path}/out") == len(texts) + 2
     expected = [(text, text) for text in [*texts, None, None]]
@@ -23,7 +36,7 @@ def test_free_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_cells_are_read_as_text_under_normalised_headers(spark, tmp_path):
-    path = write_file(tmp_path / "a.csv", '﻿ Row ID ,No.\r\n007,N/A\r\n"1,5", N/A\r\n')
+    path = write_file(tmp_path / "a.csv", '\ufeff Row ID ,No.\r\n007,N/A\r\n"1,5", N/A\r\n')
     cells = csv_files.read_csv_strings(spark, path, null_tokens=["N/A"])
     assert cells.columns == ["row_id", "no."]
     assert rows_of(cells) == [("007", None), ("1,5", " N/A")]
@@ -146,6 +159,14 @@ def test_a_failure_while_staging_leaves_the_table_unchanged(spark, table_name):
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_a_journal_without_its_table_is_not_believed(spark):
+    table = tables.open_table(spark, "dropped")
+    staging.replace_table(spark.range(1), table, [1])
+    spark.sql("DROP TABLE dropped")
+    with pytest.raises(ValueError, match="drop dropped_loads"):
+        staging.loaded_batches(table)
+
+
 def test_refilling_keeps_a_catalog_table_partitioned_and_drops_old_partitions(spark):
     spark.sql("CREATE TABLE by_part (n int, part int) USING parquet PARTITIONED BY (part)")
     table = tables.open_table(spark, "by_part")

@@ -25,12 +25,14 @@ from tidymill.streaming.store_orders import StoreOrdersStream
 
 def deliver(stream, rows, tmp_path) -> None:
     """Land one file and run the stream over it."""
-    make_frame(stream.spark, stream.schema, rows).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+    make_frame(stream.spark, stream.schema, rows).coalesce(1).write.parquet(
+        f"{tmp_path}/in", "append"
+    )
     stream.run(f"{tmp_path}/in")
 
 
 def deliver_with_a_crash(stream, table, tmp_path, monkeypatch) -> None:
-    """Land a table as four shuffled files, and crash after the second batch has been stored."""
+    """Land a table as four shuffled files, and crash after the third batch has been stored."""
     table.repartition(4).write.parquet(f"{tmp_path}/in")
     monkeypatch.setattr(incremental, "FAN_IN", 2)
     store = stream.store
@@ -52,11 +54,15 @@ def test_store_orders_equal_the_batch_job(spark, folders, tmp_path, monkeypatch)
     stream = StoreOrdersStream(spark, f"{tmp_path}/state")
     deliver_with_a_crash(stream, raw, tmp_path, monkeypatch)
     assert_same_rows(stream.read(), clean_store_lines(raw))
-    assert_same_rows(stream.quarantine.read().select("line_id"), STORE_SCREEN.rejected(raw).select("line_id"))
+    assert_same_rows(
+        stream.quarantine.read().select("line_id"), STORE_SCREEN.rejected(raw).select("line_id")
+    )
 
 
 def test_the_ledger_equals_loading_the_exports_in_order(spark, folders, tmp_path, monkeypatch):
-    raw, target = (read_dataset(spark, folders["awkward"], f"ledger_{t}") for t in ("exports", "target"))
+    raw, target = (
+        read_dataset(spark, folders["awkward"], f"ledger_{t}") for t in ("exports", "target")
+    )
     stream = LedgerStream(spark, f"{tmp_path}/state")
     stream.start_from(target)
     deliver_with_a_crash(stream, raw, tmp_path, monkeypatch)
@@ -85,7 +91,11 @@ def test_admission_cards_equal_the_batch_cards(spark, folders, tmp_path, monkeyp
 def test_a_late_smaller_copy_moves_an_admission_to_its_own_spelling(spark, tmp_path):
     stream = AdmissionsStream(spark, f"{tmp_path}/state")
     assert rows_of(stream.read()) == []
-    for spelling, counted_under in [("anémia", "Anémia"), ("ANEMIA", "Anemia"), ("Anémia", "Anemia")]:
+    for spelling, counted_under in [
+        ("anémia", "Anémia"),
+        ("ANEMIA", "Anemia"),
+        ("Anémia", "Anemia"),
+    ]:
         deliver(stream, [{"medical_condition": spelling, "billing_amount": -5.0}], tmp_path)
         assert rows_of(stream.read()) == [(counted_under, 1, 5.0, None, 0.0)]
 
@@ -106,16 +116,18 @@ def test_a_late_failure_withdraws_the_pages_after_it(spark, tmp_path):
     assert_same_rows(stream.read(), [(1, 3, 2, "slow down", 1, 2, datetime(2026, 3, 4)), other])
 
 
-def test_merged_folders_replace_their_parts_and_unfinished_ones_are_ignored(spark, tmp_path, monkeypatch):
+def test_merged_folders_replace_their_parts_and_unfinished_ones_are_ignored(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(incremental, "FAN_IN", 2)
     table = incremental.IncrementalTable(
         spark, str(tmp_path), "n bigint", lambda rows: rows.agg(F.sum("n").alias("n"))
     )
     for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
         table.commit(make_frame(spark, "n bigint", [(10**batch_id,)]), batch_id)
-    spark.range(7, 8).toDF("n").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{tmp_path}/batches-000000006-000000006"
-    )
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    unfinished = spark.range(7, 8).toDF("n").write.options(**unmarked)
+    unfinished.parquet(f"{tmp_path}/batches-000000006-000000006")
     assert rows_of(table.read()) == [(111_111,)]
     assert_same_rows(table.changes(), [(1111,), (10_000,), (100_000,)])
     assert_same_rows(table.changes(before=5), [(1111,), (10_000,)])

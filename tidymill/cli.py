@@ -33,6 +33,7 @@ def run_query(spark: SparkSession, name: str, folder: str, output_path: str) ->
 
 COMMANDS: dict[str, Callable[..., dict]] = {
     "profile": intake.profile_input,
+    "infer-types": intake.infer_csv_types,
     "import-csv": intake.import_csv,
     "clean-shipments": sales.clean_shipments_file,
     "clean-online-sales": sales.clean_online_sales_file,
@@ -84,7 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             options = _argument_options(parameter.annotation)

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.functions.folding import fingerprint
-from tidymill.operators.columns import column, quoted
+from tidymill.operators import skew
+from tidymill.operators.columns import column, columns_of_type, quoted, select_columns
+from tidymill.operators.ordering import running_total, running_total_by_ranges
 
 # The most identical rows that are written out from one counted row.
 RUN_LENGTH = 4096
+# The share of the rows that is looked at to find a set with very many spellings.
+_PROBE_SHARE = 0.002
 
 
 def copy_key(frame: DataFrame, names: Sequence[str] | None = None) -> Column:
@@ -51,29 +55,49 @@ def dedup_rows(frame: DataFrame, names: Sequence[str] | None = None) -> DataFram
     return dedup_keep_first(keyed, ["_copy_key"], order).drop("_copy_key")
 
 
+def survivor_columns(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Give some columns of :func:`dedup_rows` without shuffling the whole rows.
+
+    Copies differ only in their text, and text after the last one wanted only breaks ties between
+    rows that look the same in the result.
+    """
+    deciding = columns_of_type(frame, "string")
+    while deciding and deciding[-1] not in wanted:
+        deciding.pop()
+    keyed = frame.withColumn("_copy_key", copy_key(frame))
+    order = [quoted(name) for name in deciding or wanted]
+    return select_columns(dedup_keep_first(keyed, ["_copy_key"], order), wanted)
+
+
+def _has_many_spellings(frame: DataFrame, key: Column) -> bool:
+    """Tell whether a set has too many spellings for one task; this only chooses the plan."""
+    if skew.is_small(frame):
+        return False
+    per_set = frame.sample(_PROBE_SHARE, seed=0).distinct().groupBy(key).count()
+    return not per_set.filter(F.col("count") > skew.MIN_PIECE_ROWS * _PROBE_SHARE).isEmpty()
+
+
 def _numbered_runs(frame: DataFrame, names: Sequence[str] | None) -> DataFrame:
     """Give each distinct row the range ``_first`` to ``_last`` of its numbers among its copies.
 
-    Identical rows are counted first, so the window sees a set's spellings and not its rows.
+    Identical rows are counted first, so only a set's spellings have to be put in order.
     """
-    order = [quoted(name) for name in frame.columns]
-    spellings = frame.groupBy(order).agg(F.count("*").alias("_rows"))
-    copies = Window.partitionBy(copy_key(frame, names)).orderBy(order)
-    last = F.sum("_rows").over(copies.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = spellings.withColumn("_last", last)
-    return runs.withColumn("_first", F.col("_last") - F.col("_rows") + 1).drop("_rows")
+    key, order = copy_key(frame, names), [quoted(name) for name in frame.columns]
+    spellings = frame.groupBy(order).agg(F.count("*").alias("_rows")).withColumn("_copy_key", key)
+    accumulate = running_total_by_ranges if _has_many_spellings(frame, key) else running_total
+    runs = accumulate(spellings, "_copy_key", order, "_rows", "_last")
+    return runs.withColumn("_first", F.col("_last") - F.col("_rows") + 1).drop("_rows", "_copy_key")
 
 
 def _write_out(runs: DataFrame) -> DataFrame:
     """Turn number ranges back into rows. Long ranges are cut up and spread over the cluster."""
     first, last = F.col("_first"), F.col("_last")
     is_long = last - first >= RUN_LENGTH
-    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
         runs.filter(is_long)
         .withColumn("_first", F.explode(F.sequence(first, last, F.lit(RUN_LENGTH))))
         .withColumn("_last", F.least(last, first + RUN_LENGTH - 1))
-        .repartition(partitions, "_first")
+        .repartition(skew.shuffle_partitions(runs), "_first")
     )
     return (
         runs.filter(~is_long)

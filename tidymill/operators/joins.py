@@ -1,48 +1,13 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.operators.columns import column
 from tidymill.operators.filters import all_of
-from tidymill.sources.storage import file_size
-
-# No task is slowed by a key with fewer rows than this, or by an input smaller than this.
-MIN_PIECE_ROWS = 50_000
-SMALL_INPUT_BYTES = 8 << 20
-_SMALL_INPUT_FILES = 64
-_BUCKETS_PER_PARTITION = 8
-
-
-def _is_small(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _SMALL_INPUT_FILES:
-        return False
-    return sum(file_size(rows.sparkSession, unquote(file)) for file in files) <= SMALL_INPUT_BYTES
-
-
-def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Give the number of pieces to cut each key's rows into; ``None`` if no key needs cutting.
-
-    Rows are counted per hash bucket, not per key. The count combines on the map side, and its
-    size follows the number of shuffle partitions, whatever the number of keys.
-    """
-    if _is_small(rows):
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * _BUCKETS_PER_PARTITION
-    bucket = F.pmod(F.xxhash64(*map(column, keys)), F.lit(buckets)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    piece = max(MIN_PIECE_ROWS, sum(sizes.values()) // (2 * partitions))
-    hot = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece}
-    if not hot:
-        return None
-    pieces_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(pieces_of, bucket), F.lit(1))
+from tidymill.operators.skew import pieces_per_key
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise ValueError(f"keys {list(keys)} must have the same types on both sides")
-    pieces = _pieces(rows, keys)
+    pieces = pieces_per_key(rows, [column(key) for key in keys])
     if pieces is not None:
         rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -16,6 +16,7 @@ from tidymill.functions.aggregates import exact_sum, sum_or_zero
 from tidymill.functions.dates import format_datetime, utc_literal
 from tidymill.functions.numbers import round_half_even
 from tidymill.operators.columns import column, select_columns
+from tidymill.operators.filters import delete_where
 from tidymill.operators.joins import lookup
 
 
@@ -61,9 +62,18 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def latest_versions(batches: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Keep, for each key, all rows of its highest version; null is the oldest version."""
-    newest = batches.groupBy(*map(column, keys)).agg(F.max(column(version)).alias(version))
-    return lookup(batches, newest, [*keys, version], "left_semi")
+    """Keep, for each key, all rows of its highest version.
+
+    Only the keys that come in several versions are looked up, and those are usually few.
+    """
+    number = column(version)
+    resent = (
+        batches.groupBy(*map(column, keys))
+        .agg(F.max(number).alias("_newest"), F.min(number).alias("_oldest"))
+        .filter(F.col("_oldest") < F.col("_newest"))
+        .drop("_oldest")
+    )
+    return delete_where(lookup(batches, resent, keys), number < F.col("_newest")).drop("_newest")
 
 
 def upsert_in_order(

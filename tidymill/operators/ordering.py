@@ -1,4 +1,4 @@
-"""Sorting, taking the first rows and ranking."""
+"""Sorting, taking the first rows, ranking and running totals."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.operators.columns import column
+from tidymill.sources.storage import materialize
 
 
 def _sort_keys(keys: Sequence[str]) -> list[Column]:
@@ -15,11 +16,11 @@ def _sort_keys(keys: Sequence[str]) -> list[Column]:
 def sort_by_date(frame: DataFrame, name: str) -> DataFrame:
     """Sort by a date, nulls last.
 
-    The other columns break ties. That makes the order repeatable, and lets Spark's range
-    partitioning cut through a day that holds a large share of the rows.
+    The other columns break ties, which makes the order repeatable. Together with the input
+    partition they also let Spark cut through a day, or a row's copies, too large for one task.
     """
     others = [column(other) for other in frame.columns if other != name]
-    return frame.orderBy(column(name).asc_nulls_last(), *others)
+    return frame.orderBy(column(name).asc_nulls_last(), *others, F.spark_partition_id())
 
 
 def order_report(frame: DataFrame, *keys: str) -> DataFrame:
@@ -47,3 +48,36 @@ def rank_by_count(counts: DataFrame, count: str, name: str) -> DataFrame:
     at_least = F.sum("_groups").over(Window.orderBy(F.desc(count)))
     ranks = sizes.select(count, (at_least - F.col("_groups") + 1).cast("int").alias(name))
     return counts.join(F.broadcast(ranks), count).select(*map(column, counts.columns), name)
+
+
+def _sum_so_far(value: str, keys: Sequence[str], order: Sequence[str], up_to: int = 0) -> Column:
+    rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
+    return F.sum(value).over(rows)
+
+
+def running_total(
+    frame: DataFrame, key: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` up to each row of its key, for keys that fit one task."""
+    return frame.withColumn(name, _sum_so_far(value, [key], order))
+
+
+def running_total_by_ranges(
+    frame: DataFrame, key: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Give :func:`running_total` for non-null keys of any size.
+
+    The rows are cut into sorted ranges, and stored so that the cuts cannot move. Each range sums
+    its own rows and adds what its first key carries over, which is one broadcast row per range.
+    """
+    cut = frame.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(cut, "ranges")
+    carried = (
+        ranges.groupBy(key, "_range")
+        .agg(F.sum(value).alias(value))
+        .select(key, "_range", _sum_so_far(value, [key], ["_range"], up_to=-1).alias("_carried"))
+        .dropna()
+    )
+    total = _sum_so_far(value, [key, "_range"], order) + F.coalesce("_carried", F.lit(0))
+    joined = ranges.join(F.broadcast(carried), [key, "_range"], "left")
+    return joined.select(*map(column, frame.columns), total.alias(name))

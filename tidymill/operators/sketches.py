@@ -1,25 +1,42 @@
 """Estimates from summaries of a fixed size: one pass, and no shuffle of the values themselves."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.operators.columns import column
-from tidymill.operators.profile import figure_rows
+from tidymill.operators.columns import column, quoted
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
+# Sketches are merged in groups of this many tasks first, so no task receives them all.
+TASKS_PER_MERGE = 512
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values into a HyperLogLog sketch that can be stored and merged.
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
 
-    Values are hashed first because the sketch itself would ignore ``''``.
+
+def distinct_sketches(frame: DataFrame, key: str, sketched: Mapping[str, str]) -> DataFrame:
+    """Give each group's ``row_count`` and named HyperLogLog sketches of columns, fit for storing.
+
+    Nulls are skipped. Values are hashed first because the sketch itself would also skip ``''``.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+    hashes = [
+        F.when(column(source).isNotNull(), F.xxhash64(column(source))).alias(name)
+        for name, source in sketched.items()
+    ]
+    built = [F.hll_sketch_agg(name, _REGISTER_BITS).alias(name) for name in sketched]
+    merged = [F.hll_union_agg(name).alias(name) for name in sketched]
+    return (
+        frame.select(key, _merge_group().alias("_group"), *hashes)
+        .groupBy(key, "_group")
+        .agg(F.count("*").alias("row_count"), *built)
+        .groupBy(key)
+        .agg(F.sum("row_count").alias("row_count"), *merged)
+    )
 
 
 def merged_distinct_estimate(sketch: Column) -> Column:
@@ -43,16 +60,24 @@ def frequent_values(frame: DataFrame, names: Sequence[str], min_share: float = 0
     A frequent-items sketch per column miscounts by less than a tenth of that share. Values are
     reported from 80% of it on, so none that reaches the share is missed and none far below shows.
     """
-    slots = round(2 / min_share)
-    summaries = [
-        {
-            "column_name": name,
-            "top": F.call_function("approx_top_k", column(name), F.lit(slots), F.lit(20 * slots)),
-            "total_rows": F.count("*"),
-        }
+    listed, tracked = F.lit(round(2 / min_share)), F.lit(round(30 / min_share))
+    sketches = [
+        F.call_function("approx_top_k_accumulate", column(name), tracked).alias(name)
         for name in names
     ]
-    counted = figure_rows(frame, summaries).select("column_name", F.inline("top"), "total_rows")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    counted = (
+        frame.withColumn("_group", _merge_group())
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", [quoted(name) for name in names], "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
+            F.sum("_rows").alias("total_rows"),
+        )
+        .select("column_name", F.inline("top"), "total_rows")
+    )
     is_frequent = F.col("count") >= F.col("total_rows") * (0.8 * min_share)
     return counted.filter(F.col("item").isNotNull() & is_frequent).withColumnsRenamed(
         {"item": "value", "count": "approx_rows"}

@@ -1,14 +1,16 @@
 """From the raw admissions table to the clean one, and on to the one that reports read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.dates import days_between, parse_date_format
 from tidymill.functions.numbers import repair_sign, round_half_even
 from tidymill.functions.text import capitalize_first, initcap_trim, upper_text
-from tidymill.operators.columns import rewrite_columns
+from tidymill.operators.columns import compute_once, rewrite_columns
 from tidymill.operators.dedup import dedup_rows
-from tidymill.operators.filters import Bounds
+from tidymill.operators.filters import Bounds, find_date_inversions, find_out_of_range
 
 ADMISSIONS_SCHEMA = (
     "name string, age int, gender string, blood_type string, medical_condition string, "
@@ -45,13 +47,35 @@ def clean_admissions(raw: DataFrame) -> DataFrame:
 
 
 def standardize_admissions(clean: DataFrame) -> DataFrame:
-    """Give clean admissions standard labels, typed dates, a length of stay and an age bracket."""
+    """Give clean admissions standard labels, typed dates, a length of stay and an age bracket.
+
+    A report may pass only the columns it needs; what depends on the others is skipped.
+    """
     rewrites = dict.fromkeys(_LABELS, initcap_trim) | dict.fromkeys(_DATES, parse_date_format)
-    derived = {
-        "admission_days": days_between(*map(F.col, _DATES)),
-        "age_bracket": age_bracket(F.col("age")),
-    }
-    return rewrite_columns(clean, rewrites).withColumns(derived)
+    admissions = rewrite_columns(clean, rewrites)
+    if set(_DATES) <= set(clean.columns):
+        admissions = admissions.withColumn("admission_days", days_between(*map(F.col, _DATES)))
+    if "age" in clean.columns:
+        admissions = admissions.withColumn("age_bracket", age_bracket(F.col("age")))
+    return admissions
+
+
+def date_inversions(raw: DataFrame) -> DataFrame:
+    """Give the standardised admissions that end before they begin.
+
+    Copies agree in their dates, so only the findings need cleaning.
+    """
+    typed = {f"_{name}": parse_date_format(F.col(name)) for name in _DATES}
+    findings = find_date_inversions(compute_once(raw, typed), *typed).drop(*typed)
+    return standardize_admissions(clean_admissions(findings))
+
+
+def out_of_range(raw: DataFrame, rules: Mapping[str, Bounds] = RANGE_RULES) -> DataFrame:
+    """Give the deduplicated admissions that break a rule, before repairs hide a wrong sign.
+
+    Copies agree in their numbers, so only the findings need deduplicating.
+    """
+    return dedup_rows(find_out_of_range(raw, rules))
 
 
 def preview_repairs(survivors: DataFrame) -> DataFrame:

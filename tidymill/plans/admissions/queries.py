@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.columns import retype_column
-from tidymill.operators.dedup import dedup_rows, list_duplicates
-from tidymill.operators.filters import Bounds, Selection, find_date_inversions, find_out_of_range
+from tidymill.operators.dedup import dedup_rows, list_duplicates, survivor_columns
+from tidymill.operators.filters import Bounds, Selection
 from tidymill.operators.profile import null_counts
 from tidymill.plans.admissions import cards, cleaning, reports
 from tidymill.plans.admissions.risk import abnormal_risk
@@ -33,11 +33,17 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, folder, "admissions")
 
 
+def _standardized(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Give only some raw columns of the standardised admissions, and what derives from them."""
+    survivors = survivor_columns(_raw(spark, folder), columns)
+    return cleaning.standardize_admissions(cleaning.repair_admissions(survivors))
+
+
 def admissions_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the raw rows and the nulls in the four essential columns."""
     essential = ["name", "age", "medical_condition", "billing_amount"]
-    short_names = {"null_medical_condition": "null_condition", "null_billing_amount": "null_billing"}
-    return null_counts(_raw(spark, folder), essential).withColumnsRenamed(short_names)
+    counts = null_counts(_raw(spark, folder), essential)
+    return counts.toDF("total_rows", "null_name", "null_age", "null_condition", "null_billing")
 
 
 def admissions_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +55,7 @@ def admissions_out_of_range(
     spark: SparkSession, folder: str, rules: Mapping[str, Bounds] = cleaning.RANGE_RULES
 ) -> DataFrame:
     """Find admissions with an impossible age or negative billing, before repairs hide the sign."""
-    # Copies agree in their numbers, so testing first leaves only the findings to deduplicate.
-    return dedup_rows(find_out_of_range(_raw(spark, folder), rules))
+    return cleaning.out_of_range(_raw(spark, folder), rules)
 
 
 def admissions_repair_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,63 +75,67 @@ def admissions_standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 def admissions_date_inversions(spark: SparkSession, folder: str) -> DataFrame:
     """Find admissions whose discharge lies before their admission."""
-    admissions = admissions_standardize(spark, folder)
-    return find_date_inversions(admissions, "date_of_admission", "discharge_date")
+    return cleaning.date_inversions(_raw(spark, folder))
 
 
 def admissions_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Count admissions per year."""
-    return reports.admissions_by_year(admissions_standardize(spark, folder))
+    return reports.admissions_by_year(_standardized(spark, folder, "date_of_admission"))
 
 
 def billing_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Compare mean billing across conditions."""
-    return reports.billing_by_condition(admissions_standardize(spark, folder))
+    admissions = _standardized(spark, folder, "medical_condition", "billing_amount")
+    return reports.billing_by_condition(admissions)
 
 
 def billing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the median and tails of billing per condition."""
-    return reports.billing_quantiles(admissions_standardize(spark, folder))
+    admissions = _standardized(spark, folder, "medical_condition", "billing_amount")
+    return reports.billing_quantiles(admissions)
 
 
 def abnormal_rate_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Report the percentage of abnormal test results per condition."""
-    return reports.abnormal_rate_by_condition(admissions_standardize(spark, folder))
+    admissions = _standardized(spark, folder, "medical_condition", "test_results")
+    return reports.abnormal_rate_by_condition(admissions)
 
 
 def outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Give the fractions of abnormal, normal and inconclusive test results."""
-    return reports.outcome_rates(admissions_standardize(spark, folder))
+    return reports.outcome_rates(_standardized(spark, folder, "test_results"))
 
 
 def patients_by_age_bracket(spark: SparkSession, folder: str) -> DataFrame:
     """Segment admissions into age brackets."""
-    return reports.patients_by_age_bracket(admissions_standardize(spark, folder))
+    return reports.patients_by_age_bracket(_standardized(spark, folder, "age"))
 
 
 def admissions_by_type_and_age(spark: SparkSession, folder: str) -> DataFrame:
     """Count admissions by admission type and age bracket."""
-    return reports.admissions_by_type_and_age(admissions_standardize(spark, folder))
+    admissions = _standardized(spark, folder, "admission_type", "age")
+    return reports.admissions_by_type_and_age(admissions)
 
 
 def admissions_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Count admissions by gender."""
-    return reports.admissions_by_gender(admissions_standardize(spark, folder))
+    return reports.admissions_by_gender(_standardized(spark, folder, "gender"))
 
 
 def insurer_share(spark: SparkSession, folder: str) -> DataFrame:
     """Show each insurer's number and percentage of all admissions."""
-    return reports.insurer_share(admissions_clean(spark, folder))
+    return reports.insurer_share(_standardized(spark, folder, "insurance_provider"))
 
 
 def admission_type_share(spark: SparkSession, folder: str) -> DataFrame:
     """Break each condition down by admission type."""
-    return reports.admission_type_share(admissions_standardize(spark, folder))
+    admissions = _standardized(spark, folder, "medical_condition", "admission_type")
+    return reports.admission_type_share(admissions)
 
 
 def condition_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the conditions by their number of patients."""
-    return reports.rank_conditions(admissions_standardize(spark, folder))
+    return reports.rank_conditions(_standardized(spark, folder, "medical_condition"))
 
 
 def admission_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ def _log_odds(rate: Column) -> Column:
 def _by_trait(profiles: DataFrame) -> DataFrame:
     """Give each profile a row per ``trait`` with its ``value``; impossible ages are unknown."""
     band = F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS
-    values = {name: F.col(name) for name in TRAITS} | {"age": F.when(~PLAUSIBLE_AGE.violated(), band)}
+    values = {name: F.col(name) for name in TRAITS}
+    values["age"] = F.when(~PLAUSIBLE_AGE.violated(), band)
     pairs = [
         F.struct(F.lit(name).alias("trait"), value.cast("string").alias("value"))
         for name, value in values.items()

@@ -1,10 +1,10 @@
 """The queries across raw tables in DuckDB's SQL."""
 
-from tidymill.functions.duckdb_sql import filled, number, union_all, utc_time
+from tidymill.functions.duckdb_sql import filled, number, union_all
 from tidymill.plans.ledger.duckdb_sql import LEDGER_CLEAN, PARSED_LINES
 from tidymill.plans.sales.cleaning import SHIPMENT_COLUMNS
 from tidymill.plans.sales.duckdb_sql import COMPLETE_STORE_LINES, READABLE_STORE_LINES, STORE_LINES
-from tidymill.plans.social.duckdb_sql import CAMPAIGNS_TRANSFORM, IN_WINDOW, REPORTED_STATUS
+from tidymill.plans.social.duckdb_sql import CAMPAIGNS_TRANSFORM, PAGE_POSTS, REPORTED_STATUS
 from tidymill.plans.social.flatten import FLAT_FILES
 
 _TEXT_FILES = {
@@ -13,7 +13,8 @@ _TEXT_FILES = {
     "campaigns": FLAT_FILES["campaigns"],
 }
 _KIND = f"""CASE WHEN cell = '' THEN 'missing'
-    WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL THEN 'whole'
+    WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
+        THEN 'whole'
     WHEN {number("cell")} IS NOT NULL THEN 'decimal' ELSE 'text' END"""
 
 CSV_SCHEMA_INFERENCE = union_all(
@@ -50,7 +51,7 @@ _STEPS = {
     },
     "page_posts_transform": {
         "start": "posts WHERE feed = 'page_posts'",
-        "date_window": f"posts WHERE feed = 'page_posts' AND {utc_time('created_time')} {IN_WINDOW}",
+        "date_window": f"({PAGE_POSTS})",
     },
 }
 

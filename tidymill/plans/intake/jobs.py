@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.date_layouts import parse_discovered_dates
-from tidymill.operators.inference import apply_inferred_types
+from tidymill.operators.inference import apply_inferred_types, infer_types
 from tidymill.operators.profile import profile_table
 from tidymill.sources.csv_files import read_csv_strings
 from tidymill.sources.storage import materialize
@@ -34,6 +34,12 @@ def profile_input(
     }
 
 
+def infer_csv_types(spark: SparkSession, input_path: str, encoding: str = "UTF-8") -> dict:
+    """Report the type of each column of CSV files, with the cells that stand against a number."""
+    columns = infer_types(read_csv_strings(spark, input_path, encoding=encoding))
+    return {"columns": [column.asDict() for column in columns.orderBy("position").collect()]}
+
+
 def import_csv(spark: SparkSession, input_path: str, table: str, encoding: str = "UTF-8") -> dict:
     """Store CSV files that have no schema as a table, finding number and date columns in them."""
     typed = parse_discovered_dates(_read_typed(spark, input_path, encoding))

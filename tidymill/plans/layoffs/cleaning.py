@@ -1,13 +1,15 @@
 """From the raw layoffs table to the clean one. All matching ignores case and accents."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidymill.functions.dates import parse_date_format
 from tidymill.functions.text import trim_spaces
 from tidymill.operators.columns import rewrite_columns
 from tidymill.operators.dedup import dedup_rows, number_duplicates
+from tidymill.operators.filters import find_missing
 from tidymill.operators.repairs import canonicalize_prefix, override_by_key
 from tidymill.sources.tables import Table, clone_table, load_typed_table, require_distinct
 
@@ -45,6 +47,24 @@ def clean_layoffs(
     return override_by_key(records, "company", "industry", company_industries)
 
 
+def search_layoffs(
+    raw: DataFrame, name: str, search: Callable[..., DataFrame], *terms: str
+) -> DataFrame:
+    """Search a column of the clean records with a filter that ignores case and accents.
+
+    Copies agree on their company, so a search by company cleans only its own findings.
+    """
+    if name == "company":
+        trimmed = raw.withColumn("_trimmed", trim_spaces(F.col("company")))
+        return clean_layoffs(search(trimmed, "_trimmed", *terms).drop("_trimmed"))
+    return search(clean_layoffs(raw), name, *terms)
+
+
+def lacking_industry(raw: DataFrame) -> DataFrame:
+    """Give the clean records without an industry; cleaning fills some gaps but makes none."""
+    return find_missing(clean_layoffs(find_missing(raw, "industry")), "industry")
+
+
 def stage_numbered(source: Table, staging: Table) -> DataFrame:
     """Copy the raw table to ``staging``, and from there to ``<staging>_numbered`` with ``row_num``.
 

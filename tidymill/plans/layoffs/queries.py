@@ -7,29 +7,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidymill.operators.filters import filter_equals_ci, filter_prefix_ci, find_missing
+from tidymill.operators.filters import filter_equals_ci, filter_prefix_ci
 from tidymill.operators.profile import distinct_values
 from tidymill.operators.repairs import backfill_from_peers
 from tidymill.operators.spelling import spelling_clusters
-from tidymill.plans.layoffs.cleaning import clean_layoffs, stage_numbered
+from tidymill.plans.layoffs import cleaning
 from tidymill.sources.tables import dataset_table, read_dataset, scratch_table
 
 
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_dataset(spark, folder, "layoffs")
+
+
 def layoffs_stage_numbered(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the raw layoffs in scratch space and give the table that numbers each row's copies."""
-    return stage_numbered(dataset_table(spark, folder, "layoffs"), scratch_table(spark, "layoffs"))
+    source = dataset_table(spark, folder, "layoffs")
+    return cleaning.stage_numbered(source, scratch_table(spark, "layoffs"))
 
 
 def layoffs_distinct_values(
     spark: SparkSession, folder: str, columns: Sequence[str] = ("location", "industry", "country")
 ) -> DataFrame:
     """List the raw values of label columns, to spot variants that need one spelling."""
-    return distinct_values(read_dataset(spark, folder, "layoffs"), columns)
+    return distinct_values(_raw(spark, folder), columns)
 
 
 def layoffs_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Give the layoffs without copies, with unified labels and a typed date."""
-    return clean_layoffs(read_dataset(spark, folder, "layoffs"))
+    return cleaning.clean_layoffs(_raw(spark, folder))
 
 
 def layoffs_company_lookup(
@@ -39,19 +44,19 @@ def layoffs_company_lookup(
     values: Sequence[str] = ("lodgequil", "MOTRAVUND", "Vapelörn"),
 ) -> DataFrame:
     """Fetch the clean records of named companies, however they are cased or accented."""
-    return filter_equals_ci(layoffs_clean(spark, folder), column, *values)
+    return cleaning.search_layoffs(_raw(spark, folder), column, filter_equals_ci, *values)
 
 
 def layoffs_prefix_search(
     spark: SparkSession, folder: str, column: str = "company", prefix: str = "zindrél"
 ) -> DataFrame:
     """Find the clean records whose company starts with given letters."""
-    return filter_prefix_ci(layoffs_clean(spark, folder), column, prefix)
+    return cleaning.search_layoffs(_raw(spark, folder), column, filter_prefix_ci, prefix)
 
 
 def layoffs_missing_industry(spark: SparkSession, folder: str) -> DataFrame:
     """List the clean records that still lack an industry."""
-    return find_missing(layoffs_clean(spark, folder), "industry")
+    return cleaning.lacking_industry(_raw(spark, folder))
 
 
 def layoffs_industry_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +66,4 @@ def layoffs_industry_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group the mistyped spellings of each company and propose one canonical name."""
-    return spelling_clusters(read_dataset(spark, folder, "layoffs"), "company")
+    return spelling_clusters(_raw(spark, folder), "company")

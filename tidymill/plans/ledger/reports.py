@@ -10,7 +10,7 @@ from tidymill.operators.columns import add_absent_columns
 from tidymill.operators.filters import all_of, require_all
 from tidymill.operators.profile import null_audit, unparsed_date_count
 from tidymill.operators.sequence import with_previous
-from tidymill.operators.sketches import distinct_sketch, merged_distinct_estimate
+from tidymill.operators.sketches import distinct_sketches, merged_distinct_estimate
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, keep_rules, tidy_text
 
 # The columns whose distinct values are estimated, by the name of the estimate.
@@ -108,8 +108,7 @@ def balance_breaks(lines: DataFrame) -> DataFrame:
 
 def export_sketches(lines: DataFrame) -> DataFrame:
     """Summarise each export in one small row that can be stored and combined with others."""
-    sketches = [distinct_sketch(F.col(column)).alias(name) for name, column in _SKETCHED.items()]
-    return lines.groupBy("export_no").agg(F.count("*").alias("row_count"), *sketches)
+    return distinct_sketches(lines, "export_no", _SKETCHED)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

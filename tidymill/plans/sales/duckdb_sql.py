@@ -32,7 +32,9 @@ _RAW_TYPES = {
 
 def _accepted(table: str) -> str:
     parsed = _PARSED[table].items()
-    readable = " AND ".join(f"(coalesce({name}, '') = '' OR {sql} IS NOT NULL)" for name, sql in parsed)
+    readable = " AND ".join(
+        f"(coalesce({name}, '') = '' OR {sql} IS NOT NULL)" for name, sql in parsed
+    )
     typed = ", ".join(f"{sql} AS {name}" for name, sql in parsed)
     return f"SELECT * REPLACE ({typed}) FROM (SELECT * FROM {table} WHERE {readable})"
 
@@ -58,7 +60,10 @@ def _validation(table: str, cleaned: str, day: str, place: str) -> str:
             f"SELECT 'first_date', min({day})::VARCHAR, NULL FROM cleaned",
             f"SELECT 'last_date', max({day})::VARCHAR, NULL FROM cleaned",
             f"SELECT 'label', {place}, count(*) FROM cleaned WHERE {place} IS NOT NULL GROUP BY 2",
-            *[f"SELECT 'nulls', '{c}', count(*) - count({c}) FROM cleaned" for c in _RAW_TYPES[table]],
+            *[
+                f"SELECT 'nulls', '{c}', count(*) - count({c}) FROM cleaned"
+                for c in _RAW_TYPES[table]
+            ],
         ]
     )
     return f"WITH cleaned AS ({cleaned}) SELECT '{table}' AS dataset, * FROM ({measures})"
@@ -153,7 +158,8 @@ SELECT region, category, {_TOTALS} FROM ({ONLINE_SALES_CLEAN}) GROUP BY region,
 
 TOP_PRODUCTS = f"""
 SELECT (row_number() OVER (ORDER BY total_sales DESC, product_name))::INT AS position, *
-FROM (SELECT product_name, {_TOTALS} FROM ({ONLINE_SALES_CLEAN}) WHERE product_name <> '' GROUP BY 1)
+FROM (SELECT product_name, {_TOTALS} FROM ({ONLINE_SALES_CLEAN}) GROUP BY 1)
+WHERE product_name <> ''
 ORDER BY 1 LIMIT 10
 """
 

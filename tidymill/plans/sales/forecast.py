@@ -27,7 +27,9 @@ GROWTH_LIMITS = (0.75, 1.35)
 
 def _yearly_growth(history: DataFrame) -> float:
     store = history.groupBy("age", "month").agg(exact_sum(F.col("sales")).alias("sales"))
-    year_before = store.select((F.col("age") - 1).alias("age"), "month", store.sales.alias("before"))
+    year_before = store.select(
+        (F.col("age") - 1).alias("age"), "month", store.sales.alias("before")
+    )
     weight = F.pow(F.lit(YEAR_WEIGHT), "age")
     now, before = (
         store.join(year_before, ["age", "month"])
@@ -49,7 +51,9 @@ def _store_forecast(grown: DataFrame) -> tuple[list[float], float]:
         .agg(exact_sum(F.col("grown")), F.sum(F.pow(F.lit(YEAR_WEIGHT), "age")))
         .collect()
     )
-    expected = {month: round(total / weight, 2) for month, total, weight in sorted(months) if weight}
+    expected = {
+        month: round(total / weight, 2) for month, total, weight in sorted(months) if weight
+    }
     average = sum(expected.values()) / max(len(expected), 1)
     forecast = [expected.get(month, average) for month in range(1, 13)]
     return forecast, round(sum(total for _, total, _ in months), 2)

@@ -109,7 +109,9 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY friend_id ORDER BY {_POSITION}) = 1
 """
 
-CONTACTS_SUMMARY = f"SELECT 'Total Friends' AS metric, count(*) AS value FROM ({CONTACTS_TRANSFORM})"
+CONTACTS_SUMMARY = f"""
+SELECT 'Total Friends' AS metric, count(*) AS value FROM ({CONTACTS_TRANSFORM})
+"""
 
 
 def _posts(records: str, feed: str) -> str:
@@ -141,7 +143,9 @@ FROM ({_OWN_POSTS}) GROUP BY 1
 """
 
 _SHARE = "total_interactions / nullif(sum(total_interactions) OVER (), 0) * 100"
-PAGE_POSTS_TRANSFORM = f"SELECT {_DETAIL}, {rounded(_SHARE, 4)} AS engagement_rate FROM ({PAGE_POSTS})"
+PAGE_POSTS_TRANSFORM = f"""
+SELECT {_DETAIL}, {rounded(_SHARE, 4)} AS engagement_rate FROM ({PAGE_POSTS})
+"""
 
 PAGE_POSTS_SUMMARY = f"SELECT page_name, {PAGE_TOTALS} FROM ({PAGE_POSTS}) GROUP BY 1"
 

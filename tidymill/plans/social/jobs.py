@@ -58,14 +58,17 @@ def transform_feeds(
     date_from: date = DEFAULT_WINDOW.start,
     date_to: date = DEFAULT_WINDOW.end,
     files: tuple[str, ...] = tuple(FLAT_FILES),
+    all_metrics: bool = False,
 ) -> dict:
     """Transform the flat CSV files into their twelve outputs, replacing those of an earlier run.
 
-    A missing file is skipped with a warning; any other failure to read stops the job.
+    A missing file is skipped with a warning; any other failure to read stops the job. With
+    ``all_metrics``, the insights pivot gets a column for every metric found.
     """
     found = {name: read_flat_file(spark, input_folder, name) for name in files}
     present = {name: records for name, records in found.items() if records is not None}
-    return write_transformations(spark, present, output_folder, DateWindow(date_from, date_to))
+    window = DateWindow(date_from, date_to)
+    return write_transformations(spark, present, output_folder, window, all_metrics)
 
 
 def summarize_landed_pages(

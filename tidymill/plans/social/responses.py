@@ -27,7 +27,7 @@ ITEM_KEY = [*PAGE_KEY, "item_no"]
 def _with_document(pages: DataFrame) -> DataFrame:
     # An object that repeats a member is valid JSON, but Spark refuses it unless told otherwise.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return pages.withColumn("document", parse_object(F.col("body"))).drop("body")
+    return compute_once(pages, {"document": parse_object(F.col("body"))}).drop("body")
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
         "error_message": text_at(document, "$.error.message"),
         "items": F.coalesce(F.array_size(elements_at(document, "$.data")), F.lit(0)),
     }
-    return compute_once(_with_document(pages), verdict).drop("document")
+    return _with_document(pages).withColumns(verdict).drop("document")
 
 
 def first_failures(verdicts: DataFrame) -> DataFrame:

@@ -67,13 +67,19 @@ def transform_page_posts(raw: DataFrame, window: DateWindow) -> Transformation:
     return Transformation(parsed, window_attrition(parsed, "created_time", window), outputs)
 
 
-def transform_insights(raw: DataFrame, window: DateWindow) -> Transformation:
-    """Give the page metrics in the window: as read, per page and day, and totalled per day."""
+def transform_insights(
+    raw: DataFrame, window: DateWindow, all_metrics: bool = False
+) -> Transformation:
+    """Give the page metrics in the window: as read, per page and day, and totalled per day.
+
+    The wide table has the standard metrics, or with ``all_metrics`` every one found in the data.
+    """
+    metrics = None if all_metrics else insights.STANDARD_METRICS
     parsed = insights.parse_insights(raw)
     kept = insights.insights_in_window(parsed, window)
     outputs = {
         "insights_transform": insights.insight_detail(kept),
-        "insights_pivot": insights.pivot_metrics(kept, insights.STANDARD_METRICS),
+        "insights_pivot": insights.pivot_metrics(kept, metrics),
         "insights_daily_totals": insights.daily_metric_totals(kept),
     }
     return Transformation(parsed, window_attrition(parsed, "end_time", window), outputs)
@@ -96,17 +102,22 @@ def transform_contacts(raw: DataFrame) -> Transformation:
     parsed = contacts.parse_contacts(raw)
     kept = contacts.contact_list(parsed)
     outputs = {"contacts_transform": kept, "contacts_summary": contacts.contacts_summary(kept)}
-    return Transformation(parsed, row_attrition(parsed, {}, ("repeated_id", ["friend_id"])), outputs)
+    attrition = row_attrition(parsed, {}, dedup=("repeated_id", ["friend_id"]))
+    return Transformation(parsed, attrition, outputs)
 
 
 def write_transformations(
-    spark: SparkSession, flat_files: Mapping[str, DataFrame], output_folder: str, window: DateWindow
+    spark: SparkSession,
+    flat_files: Mapping[str, DataFrame],
+    output_folder: str,
+    window: DateWindow,
+    all_metrics: bool = False,
 ) -> dict[str, dict]:
     """Transform the flat files given, side by side, and report each one's steps and outputs."""
     transforms = {
         "own_posts": partial(transform_own_posts, window=window),
         "page_posts": partial(transform_page_posts, window=window),
-        "page_insights": partial(transform_insights, window=window),
+        "page_insights": partial(transform_insights, window=window, all_metrics=all_metrics),
         "campaigns": partial(transform_campaigns, window=window),
         "contacts": transform_contacts,
     }

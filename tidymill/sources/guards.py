@@ -4,7 +4,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidymill.sources.storage import list_names, qualified_path
+from tidymill.sources.storage import list_names, path_exists, qualified_path
 
 # How the files begin that Spark's writers and committers leave in an output folder.
 _OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
@@ -17,18 +17,22 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"output {output} overlaps its input {source}")
 
 
+def require_earlier_output(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the files of an earlier Spark write."""
+    for name in list_names(spark, path):
+        if not name.startswith(_OUTPUT_PREFIXES):
+            raise FileExistsError(f"{path} holds {name!r}, which is not earlier output")
+
+
 def require_replaceable(frame: DataFrame, path: str) -> None:
     """Refuse to replace ``path`` if it holds foreign files, or files that ``frame`` reads.
 
     Spark empties the folder before it computes anything, so either would be lost for good.
     """
     spark = frame.sparkSession
-    names = list_names(spark, path)
-    if not names:
+    if not path_exists(spark, path):
         return
-    foreign = [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not earlier output")
+    require_earlier_output(spark, path)
     folder = urlsplit(qualified_path(spark, path))
     for source in map(urlsplit, frame.inputFiles()):
         if source.netloc == folder.netloc and unquote(source.path).startswith(folder.path + "/"):

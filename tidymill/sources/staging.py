@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidymill.sources.guards import require_earlier_output
 from tidymill.sources.storage import discard_scratch, scratch_folder
 from tidymill.sources.tables import FolderTable, Table
 
@@ -58,6 +59,8 @@ def _loads(target: Table) -> dict[StagedLoad, bool]:
 
 def stage(rows: DataFrame, target: Table, batches: Sequence[int] = ()) -> StagedLoad:
     """Write the next contents of ``target`` to a staging table without touching the target."""
+    if isinstance(target, FolderTable):
+        require_earlier_output(target.spark, target.path)
     load = StagedLoad(scratch_folder(target.spark, "staging", keep=True), tuple(batches))
     try:
         FolderTable(target.spark, load.staging).append(rows)
@@ -86,6 +89,8 @@ def recover(target: Table) -> None:
 def loaded_batches(target: Table) -> set[int]:
     """Return the numbers of the batches that published loads have added to the target."""
     finished = [load for load, published in _loads(target).items() if published]
+    if finished and not target.exists():
+        raise ValueError(f"{target} is gone; drop {_journal(target)} to load it from the start")
     return {batch for load in finished for batch in load.batches}
 
 

@@ -47,7 +47,9 @@ def run_stream(
     return {"stream": name, "state_folder": state_folder}
 
 
-def export_stream(spark: SparkSession, name: StreamName, state_folder: str, output_path: str) -> dict:
+def export_stream(
+    spark: SparkSession, name: StreamName, state_folder: str, output_path: str
+) -> dict:
     """Write a stream's current result as CSV."""
     require_apart(spark, state_folder, output_path)
     return {"rows": write_csv(STREAMS[name](spark, state_folder).read(), output_path)}

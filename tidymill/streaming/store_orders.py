@@ -5,18 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tidymill.plans.sales.cleaning import STORE_SCREEN, clean_store_lines, first_per_row_id
 from tidymill.streaming.base import FileStream
 
-_BUYER = (
-    "ship_mode string, customer_id string, customer_name string, segment string, country string, "
-    "city string, state string"
-)
-_PRODUCT = (
-    "region string, product_id string, category string, sub_category string, product_name string, "
-    "sales double"
-)
-_IDS = "line_id bigint, row_id bigint, order_id string"
 _CLEAN_SCHEMA = (
-    f"{_IDS}, order_date date, order_year int, order_month int, order_quarter int, "
-    f"ship_date date, days_to_ship int, {_BUYER}, postal_code string, {_PRODUCT}"
+    "line_id bigint, row_id bigint, order_id string, order_date date, order_year int, "
+    "order_month int, order_quarter int, ship_date date, days_to_ship int, ship_mode string, "
+    "customer_id string, customer_name string, segment string, country string, city string, "
+    "state string, postal_code string, region string, product_id string, category string, "
+    "sub_category string, product_name string, sales double"
 )
 
 
@@ -27,7 +21,12 @@ class StoreOrdersStream(FileStream):
     its first-come rule, could not do.
     """
 
-    schema = f"{_IDS}, order_date string, ship_date string, {_BUYER}, postal_code double, {_PRODUCT}"
+    schema = (
+        "line_id bigint, row_id bigint, order_id string, order_date string, ship_date string, "
+        "ship_mode string, customer_id string, customer_name string, segment string, "
+        "country string, city string, state string, postal_code double, region string, "
+        "product_id string, category string, sub_category string, product_name string, sales double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
