@@ -20,7 +20,7 @@ DATES = [
     *NOTHING,
     *("3/4/2022", "03/04/2024", "12/12/2023", "1/13/2024", "13/1/2024", "2/29/2024", "29/2/2023"),
     *("4-3-2022", "2024-03-10", " 2023-11-05\xa0", "2024-3-1", "3/4/22", "3/4-2022", "1/1/0000"),
-    *("1/1/1500", "12/31/9999", "003/4/2022", "44927", "soon", "3/4/2022 10:00", "٣/٤/٢٠٢٢"),
+    *("1/1/0150", "12/31/9999", "003/4/2022", "44927", "soon", "3/4/2022 10:00", "٣/٤/٢٠٢٢"),
 ]
 NUMBERS = [
     *NOTHING,

@@ -190,6 +190,7 @@ def test_spelling_clusters_equal_comparing_all_pairs(spark):
     rng = random.Random(5)
     names = ["".join(rng.choices("ab星🎉", k=rng.randrange(5, 9))) for _ in range(700)]
     names += ["x" * 400 + ending for ending in ("", "y", "yy", "zzzz")] + names[:100]
+    names += ["w" * length for length in (62, 63, 64, 65, 67)]
     mentions = Counter(names)
     long_enough = [name for name in mentions if len(name) >= 6]
     links = [pair for pair in combinations(long_enough, 2) if is_one_edit_apart(*pair)]

@@ -183,6 +183,16 @@ def test_a_replay_survives_a_stop_at_any_moment(spark, tmp_path, table_name, mon
     assert spans["a"] == "2025-01-02 to 2025-01-09"
 
 
+def test_a_replay_does_not_read_loaded_exports_again(spark, tmp_path):
+    arguments = (spark, f"{tmp_path}/in", f"{tmp_path}/ledger", f"{tmp_path}/out")
+    write_export(tmp_path / "in/books-1.csv", line("a", "1"))
+    jobs.replay_ledger_backlog(*arguments)
+    # Deliberately spoiled for the test: reading this file would fail on its surplus cell.
+    write_export(tmp_path / "in/books-1.csv", line("a", "1") + ",surplus")
+    write_export(tmp_path / "in/books-2.csv", line("b", "2"))
+    assert jobs.replay_ledger_backlog(*arguments) == {"exports_loaded": [2], "final_rows": 2}
+
+
 def test_a_replay_refuses_an_export_older_than_the_loaded_ones(spark, tmp_path):
     arguments = (spark, f"{tmp_path}/in", f"{tmp_path}/ledger", f"{tmp_path}/out")
     write_export(tmp_path / "in/books-2.csv", line("a", "2"))

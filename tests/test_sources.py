@@ -62,6 +62,21 @@ def test_a_file_with_other_columns_is_not_read_into_the_wrong_ones(spark, tmp_pa
         csv_files.read_csv_strings(spark, str(tmp_path)).collect()
 
 
+def test_short_records_are_padded_and_long_ones_fail(spark, tmp_path):
+    short = write_file(tmp_path / "short.csv", 'a,b\n"x,\ny,z"\n1,2,\n')
+    assert rows_of(csv_files.read_csv_strings(spark, short)) == [("x,\ny,z", None), ("1", "2")]
+    assert csv_files.read_csv_strings(spark, short).count() == 2
+    long = write_file(tmp_path / "long.csv", "item,price\npen,$1,200\n")
+    with pytest.raises(Exception, match="more cells than its header: pen"):
+        csv_files.read_csv_strings(spark, long).collect()
+
+
+def test_a_single_column_keeps_its_null_rows(spark, tmp_path):
+    frame = make_frame(spark, "n int", [(1,), (None,), (None,)])
+    csv_files.write_csv(frame, f"{tmp_path}/out")
+    assert_same_rows(csv_files.read_csv_typed(spark, f"{tmp_path}/out", "n int"), frame)
+
+
 def test_only_a_missing_file_is_optional(spark, tmp_path, caplog):
     assert csv_files.read_optional(spark, f"{tmp_path}/absent.csv") is None
     assert "absent.csv is missing" in caplog.text

@@ -11,7 +11,7 @@ from tidymill.operators.merge import upsert_in_order
 from tidymill.plans.admissions import cards
 from tidymill.plans.admissions.cleaning import clean_admissions, standardize_admissions
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, clean_ledger
-from tidymill.plans.ledger.loading import KEYS, as_batch
+from tidymill.plans.ledger.loading import KEYS
 from tidymill.plans.sales.cleaning import STORE_SCREEN, clean_store_lines
 from tidymill.plans.social import posts
 from tidymill.sources.tables import read_dataset
@@ -67,7 +67,7 @@ def test_the_ledger_equals_loading_the_exports_in_order(spark, folders, tmp_path
     stream.start_from(target)
     deliver_with_a_crash(stream, raw, tmp_path, monkeypatch)
     stream.start_from(target.limit(0))
-    lines = as_batch(clean_ledger(raw), KEYS, *POSITION_COLUMNS)
+    lines = clean_ledger(raw).replace("", None)
     expected = upsert_in_order(target, lines, KEYS, "export_no")
     assert_same_rows(stream.read(), expected.select(*POSITION_COLUMNS, *FILE_COLUMNS))
 

@@ -45,11 +45,16 @@ def normalize_headers(frame: DataFrame) -> DataFrame:
     return frame.toDF(*normalized_names(frame.columns))
 
 
-def select_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep exactly these columns in this order; fail naming all that are absent."""
+def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
+    """Fail, naming all of the columns that are absent."""
     absent = [name for name in names if name not in frame.columns]
     if absent:
         raise ValueError(f"columns {absent} are absent; found {frame.columns}")
+
+
+def select_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep exactly these columns in this order."""
+    require_columns(frame, names)
     return frame.select([quoted(name) for name in names])
 
 

@@ -68,9 +68,17 @@ def with_previous(
 def fill_down(frame: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
     """Fill blank text from the nearest filled cell above, as for a spreadsheet's merged cells.
 
-    ``<name>_filled`` marks those rows. Blank text with nothing above it becomes null.
+    ``<name>_filled`` marks those rows. Blank text with nothing above it becomes null. Only blank
+    rows are shuffled whole; of the others, just the position and the text.
     """
     own, above = blank_to_null(column(name)), F.col("_above")
-    repairs = {name: F.coalesce(own, above), f"{name}_filled": own.isNull() & above.isNotNull()}
-    found = with_last_filled(frame, keys, position, own, "_above")
-    return found.withColumns(repairs).drop("_above")
+    gap = F.when(own.isNull(), F.struct(*map(column, frame.columns))).alias("_gap")
+    slim = frame.select(*map(column, [*keys, position]), own.alias("_own"), gap)
+    filled = (
+        with_last_filled(slim, keys, position, F.col("_own"), "_above")
+        .filter(F.col("_gap").isNotNull())
+        .select("_gap.*", above)
+        .withColumn(name, above)
+    )
+    rows = frame.filter(own.isNotNull()).unionByName(filled, allowMissingColumns=True)
+    return rows.withColumn(f"{name}_filled", above.isNotNull()).drop("_above")

@@ -1,6 +1,6 @@
 """Finding names that are one typing mistake apart, without comparing names in pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.functions.folding import plain_lower
@@ -12,8 +12,13 @@ from tidymill.operators.shares import count_by
 from tidymill.sources.storage import materialize
 
 
-def one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
-    """Connect all distinct ``name`` values that one inserted, deleted or replaced character parts.
+def _key(text: Column) -> Column:
+    """Stand a digest in for long text, so that shuffles grow with its length and not its square."""
+    return F.when(F.length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
+def _one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
+    """Link the keys of distinct names that differ by one inserted, deleted or replaced character.
 
     Each name is filed under itself and under every *stem* left by deleting one character. Names
     that lost the same position of a stem differ by a replacement, and any of them differs from
@@ -22,27 +27,29 @@ def one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
     A stem can be completed in at most (its length + 1) x (alphabet) ways, so the windows are
     bounded whatever the number of names.
     """
-    name, cut = F.col("name"), F.col("cut")
-    filed = names.filter(F.length(name) >= min_length).select(
-        name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("cut")
+    name, key, cut = F.col("name"), F.col("key"), F.col("cut")
+    stem = F.concat(F.left(name, cut - 1), F.substr(name, cut + 1))
+    filed = (
+        names.filter(F.length(name) >= min_length)
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .select(key, cut, _key(stem).alias("stem"))
     )
-    stems = filed.withColumn("stem", F.concat(F.left(name, cut - 1), F.substr(name, cut + 1)))
     stem_as_name = F.when(F.min(cut).over(Window.partitionBy("stem")) == 0, F.col("stem"))
-    partner = F.coalesce(stem_as_name, F.min(name).over(Window.partitionBy("stem", "cut")))
-    return stems.select(name, partner.alias("partner")).filter(name != F.col("partner"))
+    partner = F.coalesce(stem_as_name, F.min(key).over(Window.partitionBy("stem", "cut")))
+    return filed.select(key, partner.alias("partner")).filter(key != F.col("partner"))
 
 
 def spelling_clusters(frame: DataFrame, name: str, min_length: int = 6) -> DataFrame:
     """Cluster the spellings in a column: ``name, mentions, canonical_name, cluster_size``.
 
     Names are stripped, lower-cased and freed of accents. Those of at least ``min_length``
-    characters are chained by :func:`one_edit_links`; shorter ones too easily differ by intent. The
-    canonical name is the most mentioned of its cluster, and the smallest among equals.
+    characters are chained by single edits; shorter ones too easily differ by intent. The canonical
+    name is the most mentioned of its cluster, and the smallest among equals.
     """
     spelled = frame.select(plain_lower(strip_text(column(name))).alias("name"))
     counted = count_by(spelled, "name", name="mentions").filter(F.col("name") != "")
-    names = materialize(counted, "names")
-    members = with_component(names, "name", one_edit_links(names, min_length))
+    names = materialize(counted.withColumn("key", _key(F.col("name"))), "names")
+    members = with_component(names, "key", _one_edit_links(names, min_length)).drop("key")
     clusters = members.groupBy("component").agg(
         F.min(F.struct(-F.col("mentions"), "name")).getField("name").alias("canonical_name"),
         F.count("*").alias("cluster_size"),

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Collection
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidymill.operators.columns import conform, select_columns
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, REQUIRED_COLUMNS
 from tidymill.sources.csv_files import read_csv_strings
-from tidymill.sources.positions import source_files, with_source_order
+from tidymill.sources.positions import skip_files, source_files, with_source_order
 from tidymill.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def export_numbers(files: list[str], require_numbers: bool = False) -> list[int]
     """
     paths = [PurePosixPath(unquote(file)) for file in files]
     names = [path.parent.name if re.match(r"part-\d+-", path.name) else path.name for path in paths]
-    digits = {name: re.sub("[^0-9]", "", name.removesuffix(".bz2")) for name in names}
+    digits = {name: re.sub("[^0-9]", "", name.partition(".csv")[0]) for name in names}
     numbers = {name: int(found) for name, found in digits.items() if 0 < len(found) < 10}
     if len(set(numbers.values())) < len(digits):
         if require_numbers:
@@ -36,21 +37,27 @@ def export_numbers(files: list[str], require_numbers: bool = False) -> list[int]
     return [numbers[name] for name in names]
 
 
-def read_exports(spark: SparkSession, path: str, require_numbers: bool = False) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str, require_numbers: bool = False, skip: Collection[int] = ()
+) -> DataFrame:
     """Read export files as raw lines: all cells text, with ``line_id`` and ``export_no``.
 
     Files that already have those two columns, like this package's own outputs, keep them. Absent
-    optional columns are reported and left out. The text is parsed once, into scratch space.
+    optional columns are reported and left out. The files of the exports in ``skip`` are not read,
+    and the others are parsed once, into scratch space.
     """
-    cells = read_csv_strings(spark, path)
+    cells = read_csv_strings(spark, path, REQUIRED_COLUMNS)
     optional = [name for name in FILE_COLUMNS if name not in REQUIRED_COLUMNS]
     absent = [name for name in optional if name not in cells.columns]
     if absent:
         log.warning("%s lacks the columns %s; skipping them", path, ", ".join(absent))
     if set(POSITION_COLUMNS) <= set(cells.columns):
         lines = conform(cells, "line_id bigint, export_no int")
+        lines = lines.filter(~lines.export_no.isin(*skip))
     else:
-        numbers = pa.array(export_numbers(source_files(cells), require_numbers), pa.int32())
-        lines = with_source_order(cells, per_file={"export_no": numbers})
-    in_file_order = dict.fromkeys([*POSITION_COLUMNS, *cells.columns, *REQUIRED_COLUMNS])
-    return materialize(select_columns(lines, list(in_file_order)), "ledger-lines")
+        files = source_files(cells)
+        numbers = export_numbers(files, require_numbers)
+        wanted = skip_files(cells, [file for file, n in zip(files, numbers) if n in skip])
+        lines = with_source_order(wanted, per_file={"export_no": pa.array(numbers, pa.int32())})
+    in_file_order = list(dict.fromkeys([*POSITION_COLUMNS, *cells.columns]))
+    return materialize(select_columns(lines, in_file_order), "ledger-lines")

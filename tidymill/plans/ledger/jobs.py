@@ -89,7 +89,10 @@ def replay_ledger_backlog(
     """
     require_apart(spark, export_folder, output_path)
     target = open_table(spark, table)
-    lines = cleaning.clean_ledger(read_exports(spark, export_folder, require_numbers=True))
+    staging.recover(target)
+    done = staging.loaded_batches(target)
+    raw = read_exports(spark, export_folder, require_numbers=True, skip=done)
+    lines = materialize(cleaning.clean_ledger(raw), "ledger-backlog")
     loaded = loading.replay_exports(lines, target, _or_now(run_time), exports_per_load)
     rows = write_csv(read_or_empty(target, loading.TARGET_SCHEMA), output_path)
     return {"exports_loaded": loaded, "final_rows": rows}

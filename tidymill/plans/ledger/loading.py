@@ -36,13 +36,13 @@ LINE_SCHEMA = (
 TARGET_SCHEMA = f"{LINE_SCHEMA}, export_date string, run_timestamp timestamp_ntz"
 
 
-def as_batch(lines: DataFrame, keys: Sequence[str] = KEYS, *extra: str) -> DataFrame:
-    """Give cleaned lines the ledger's columns, with empty text made null.
+def _as_batch(lines: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Give cleaned lines the ledger's columns and the ``carried`` ones, with empty text as null.
 
     The keys must be there: made up as nulls, they would replace every row without a key.
     """
     complete = add_absent_columns(lines, [name for name in FILE_COLUMNS if name not in keys])
-    return null_empty_text(select_columns(complete, [*extra, *FILE_COLUMNS]))
+    return null_empty_text(select_columns(complete, [*carried, *FILE_COLUMNS]))
 
 
 def load_ledger(
@@ -55,7 +55,7 @@ def load_ledger(
     """
     staging.recover(target)
     current = read_or_empty(target, TARGET_SCHEMA)
-    batch = conform(as_batch(lines, keys), current.schema)
+    batch = conform(_as_batch(lines, keys), current.schema)
     counts = upsert_counts(current, batch, keys).first().asDict()
     log.info("loading into %s: %s", target, counts)
     if counts["batch_rows"] or not target.exists():
@@ -88,7 +88,7 @@ def stage_exports(
         "run_timestamp": utc_literal(run_time),
     }
     current = read_or_empty(target, TARGET_SCHEMA)
-    chosen = as_batch(filter_in(lines, "export_no", spans), KEYS, "export_no")
+    chosen = _as_batch(filter_in(lines, "export_no", spans), KEYS, carried=["export_no"])
     batches = conform(chosen.withColumns(stamps), current.schema)
     merged = upsert_in_order(current, batches, KEYS, "export_no")
     return staging.stage(merged.drop("export_no"), target, list(spans))
@@ -102,6 +102,8 @@ def replay_exports(
     A transaction ends up with the lines of the last export that holds it, so many exports can
     share one rewrite of the table. ``exports_per_load`` trades the number of rewrites against the
     work lost in a stop. A load that an earlier run left half done is finished first.
+
+    ``lines`` is read several times, so it should be stored rather than cleaned on the fly.
     """
     staging.recover(target)
     pending = list(pending_exports(lines, target).items())

@@ -3,14 +3,14 @@
 One series has too few orders a month to show its own season, so the forecast is made top-down:
 
 1. yearly growth is measured on the whole store, between months that both have sales;
-2. past sales are grown to the forecast year's level, each year weighing less than the next;
-3. their weighted mean per calendar month is the store's forecast;
-4. each series gets its share of that.
+2. past sales become *evidence*: grown to the forecast year's level, and weighted by recency;
+3. the weighted mean per calendar month is the store's forecast;
+4. each series gets the share of it that it has of the evidence.
 
 Everything after the first aggregate works on monthly totals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.aggregates import exact_sum
@@ -25,38 +25,48 @@ YEAR_WEIGHT = 0.7
 GROWTH_LIMITS = (0.75, 1.35)
 
 
+def _weight() -> Column:
+    return F.pow(F.lit(YEAR_WEIGHT), "years_back")
+
+
+def _store_totals(monthly: DataFrame, name: str) -> DataFrame:
+    return monthly.groupBy("years_back", "month").agg(exact_sum(F.col(name)).alias(name))
+
+
 def _yearly_growth(history: DataFrame) -> float:
-    store = history.groupBy("age", "month").agg(exact_sum(F.col("sales")).alias("sales"))
+    """Return the factor by which the store's months outsell the same months a year before."""
+    store = _store_totals(history, "sales")
     year_before = store.select(
-        (F.col("age") - 1).alias("age"), "month", store.sales.alias("before")
-    )
-    weight = F.pow(F.lit(YEAR_WEIGHT), "age")
-    now, before = (
-        store.join(year_before, ["age", "month"])
-        .agg(exact_sum(weight * F.col("sales"), 4), exact_sum(weight * F.col("before"), 4))
-        .first()
+        (F.col("years_back") - 1).alias("years_back"), "month", F.col("sales").alias("before")
     )
+    weighted = [exact_sum(_weight() * F.col(name)) for name in ("sales", "before")]
+    now, before = store.join(year_before, ["years_back", "month"]).agg(*weighted).first()
     lowest, highest = GROWTH_LIMITS
     return round(min(max(now / before, lowest), highest), 4) if before > 0 else 1.0
 
 
-def _store_forecast(grown: DataFrame) -> tuple[list[float], float]:
-    """Return the store's forecast for each calendar month, and the sum of its grown sales.
+def _store_forecast(evidence: DataFrame) -> tuple[list[float], float]:
+    """Return the store's forecast for the twelve months, and the sum of all its evidence.
 
     A month that has never had sales is expected to be average.
     """
-    past_months = grown.groupBy("age", "month").agg(exact_sum(F.col("grown")).alias("grown"))
-    months = (
-        past_months.groupBy("month")
-        .agg(exact_sum(F.col("grown")), F.sum(F.pow(F.lit(YEAR_WEIGHT), "age")))
-        .collect()
-    )
-    expected = {
-        month: round(total / weight, 2) for month, total, weight in sorted(months) if weight
-    }
+    per_month = _store_totals(evidence, "evidence").groupBy("month")
+    months = sorted(per_month.agg(exact_sum(F.col("evidence")), F.sum(_weight())).collect())
+    expected = {month: round(total / weight, 2) for month, total, weight in months if weight}
     average = sum(expected.values()) / max(len(expected), 1)
     forecast = [expected.get(month, average) for month in range(1, 13)]
-    return forecast, round(sum(total for _, total, _ in months), 2)
+    return forecast, float(sum(total for _, total, _ in months))
+
+
+def _monthly_sales(store_orders: DataFrame, year: int) -> DataFrame:
+    """Total each series per ``month`` and ``years_back``, which is 0 in the forecast year."""
+    calendar = {"years_back": year - F.col("order_year"), "month": F.col("order_month")}
+    totals = (
+        store_orders.withColumns(calendar)
+        .groupBy(*SERIES, *calendar)
+        .agg(exact_sum(F.col("sales")).alias("sales"))
+    )
+    return require_all(materialize(totals, "monthly-sales"), [*SERIES, *calendar])
 
 
 def forecast_sales(store_orders: DataFrame, year: int) -> DataFrame:
@@ -65,25 +75,21 @@ def forecast_sales(store_orders: DataFrame, year: int) -> DataFrame:
     Beside ``forecast_sales`` stand ``actual_sales`` and, as the figure to beat, ``baseline_sales``:
     a twelfth of the series' sales in the year before.
     """
-    dated = require_all(store_orders, ["order_year"])
-    age, month, sales = F.col("age"), F.col("month"), F.col("sales")
-    monthly = dated.groupBy(
-        *SERIES, (year - F.col("order_year")).alias("age"), F.col("order_month").alias("month")
-    ).agg(exact_sum(sales).alias("sales"))
-    monthly = require_all(materialize(monthly, "monthly-sales"), SERIES)
-
-    history = monthly.filter(age > 0)
-    carried = F.pow(F.lit(YEAR_WEIGHT * _yearly_growth(history)), age)
-    grown = history.withColumn("grown", round_half_even(sales * carried))
-    store_months, store_total = _store_forecast(grown)
-    series = grown.groupBy(*SERIES).agg(
-        F.try_divide(exact_sum(F.col("grown")), F.lit(float(store_total))).alias("share"),
-        (exact_sum(F.when(age == 1, sales)) / 12).alias("baseline_sales"),
+    years_back, month, sales = F.col("years_back"), F.col("month"), F.col("sales")
+    monthly = _monthly_sales(store_orders, year)
+    history, actual = monthly.filter(years_back > 0), monthly.filter(years_back == 0)
+
+    grown = sales * F.pow(F.lit(_yearly_growth(history) * YEAR_WEIGHT), years_back)
+    evidence = history.withColumn("evidence", round_half_even(grown))
+    store_months, all_evidence = _store_forecast(evidence)
+    series = evidence.groupBy(*SERIES).agg(
+        F.try_divide(exact_sum(F.col("evidence")), F.lit(all_evidence)).alias("share"),
+        (exact_sum(F.when(years_back == 1, sales)) / 12).alias("baseline_sales"),
     )
 
     months = series.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     forecast = round_half_even(F.col("share") * F.element_at(F.lit(store_months), month))
-    return months.join(monthly.filter(age == 0), [*SERIES, "month"], "left").select(
+    return months.join(actual, [*SERIES, "month"], "left").select(
         *SERIES,
         F.make_date(F.lit(year), month, F.lit(1)).alias("month_start"),
         F.coalesce(sales, F.lit(0.0)).alias("actual_sales"),
@@ -94,10 +100,9 @@ def forecast_sales(store_orders: DataFrame, year: int) -> DataFrame:
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """Give one row with the summed absolute error of the forecast and of the baseline."""
-    errors = [
-        round_half_even(exact_sum(F.abs(F.col(f"{name}_sales") - F.col("actual_sales")))).alias(
-            f"{name}_error"
-        )
-        for name in ("forecast", "baseline")
-    ]
-    return forecast.agg(*errors)
+
+    def error(name: str) -> Column:
+        miss = F.abs(F.col(f"{name}_sales") - F.col("actual_sales"))
+        return round_half_even(exact_sum(miss)).alias(f"{name}_error")
+
+    return forecast.agg(error("forecast"), error("baseline"))

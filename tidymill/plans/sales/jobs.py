@@ -3,8 +3,6 @@
 Next to its output, a cleaning job writes the rejected rows, unchanged, to ``<output>_rejected``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.columns import select_columns
@@ -32,21 +30,11 @@ def _quarantine(raw: DataFrame, screen: Screen, output_path: str, strict: bool)
     return write_csv(screen.rejected(raw), beside(output_path, "rejected"))
 
 
-def _clean_dated_file(
-    raw: DataFrame,
-    output_path: str,
-    strict: bool,
-    screen: Screen,
-    clean: Callable[[DataFrame], DataFrame],
-    validate: Callable[[DataFrame], DataFrame],
-    date_name: str,
-) -> dict:
-    rejected = _quarantine(raw, screen, output_path, strict)
-    cleaned = materialize(clean(raw), "sales")
-    validation_path = beside(output_path, "validation")
-    write_csv(order_report(validate(cleaned), "measure", "item"), validation_path)
-    rows = write_csv(sort_by_date(cleaned, date_name), output_path)
-    return {"rows": rows, "rejected_rows": rejected, "validation": validation_path}
+def _write_dated(cleaned: DataFrame, validation: DataFrame, date_name: str, path: str) -> dict:
+    validation_path = beside(path, "validation")
+    write_csv(order_report(validation, "measure", "item"), validation_path)
+    rows = write_csv(sort_by_date(cleaned, date_name), path)
+    return {"rows": rows, "validation": validation_path}
 
 
 def clean_shipments_file(
@@ -57,15 +45,11 @@ def clean_shipments_file(
     With ``strict``, any unreadable cell fails the job before it writes anything.
     """
     require_apart(spark, input_path, output_path)
-    return _clean_dated_file(
-        read_csv_strings(spark, input_path),
-        output_path,
-        strict,
-        cleaning.SHIPMENT_SCREEN,
-        cleaning.clean_shipments,
-        reports.validate_shipments,
-        "date",
-    )
+    raw = read_csv_strings(spark, input_path, cleaning.SHIPMENT_COLUMNS)
+    rejected = _quarantine(raw, cleaning.SHIPMENT_SCREEN, output_path, strict)
+    cleaned = materialize(cleaning.clean_shipments(raw), "shipments")
+    report = _write_dated(cleaned, reports.validate_shipments(cleaned), "date", output_path)
+    return report | {"rejected_rows": rejected}
 
 
 def clean_online_sales_file(
@@ -76,15 +60,12 @@ def clean_online_sales_file(
     With ``strict``, any unreadable cell fails the job before it writes anything.
     """
     require_apart(spark, input_path, output_path)
-    return _clean_dated_file(
-        read_csv_strings(spark, input_path),
-        output_path,
-        strict,
-        cleaning.ONLINE_SCREEN,
-        cleaning.clean_online_sales,
-        reports.validate_online_sales,
-        "order_date",
-    )
+    raw = read_csv_strings(spark, input_path, cleaning.ONLINE_COLUMNS)
+    rejected = _quarantine(raw, cleaning.ONLINE_SCREEN, output_path, strict)
+    cleaned = materialize(cleaning.clean_online_sales(raw), "online-sales")
+    validation = reports.validate_online_sales(cleaned)
+    report = _write_dated(cleaned, validation, "order_date", output_path)
+    return report | {"rejected_rows": rejected}
 
 
 def read_store_orders(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions work on any session."""
+"""Spark sessions. Only the command line makes one; library functions work on any."""
 
 from contextlib import contextmanager
 
@@ -11,6 +11,8 @@ def get_session(app_name: str = "tidymill") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # The JVM only interprets longer methods; with this limit Spark splits the stage instead.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
 

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidymill.functions.dates import ISO_DATE, ISO_SECONDS
-from tidymill.operators.columns import normalized_names, null_markers, select_columns
+from tidymill.operators.columns import (
+    column,
+    normalized_names,
+    null_markers,
+    require_columns,
+    select_columns,
+)
 from tidymill.operators.inference import apply_inferred_types
 from tidymill.sources.guards import require_replaceable
 from tidymill.sources.storage import join_path, list_names, path_exists
@@ -26,17 +32,32 @@ DIALECT = {"header": True, "escape": '"', "dateFormat": ISO_DATE, "timestampNTZF
 LATIN_1 = "ISO-8859-1"
 
 
+def _refuse_surplus_cells(scan: DataFrame) -> DataFrame:
+    """Fail on a record with more cells than the header, which Spark would silently cut short.
+
+    ``_misfit`` holds the text of records of any other length. Short ones pass, padded with nulls.
+    """
+    cells = [f"cell_{index}" for index in range(len(scan.columns))]
+    reread = F.from_csv("_misfit", ", ".join(f"{cell} string" for cell in cells), {"escape": '"'})
+    failure = F.raise_error(F.concat(F.lit("a record has more cells than its header: "), "_misfit"))
+    first = scan.columns[0]
+    checked = F.when(reread[cells[-1]].isNotNull(), failure).otherwise(column(first))
+    return scan.withColumn(first, checked).drop("_misfit")
+
+
 def read_csv_strings(
     spark: SparkSession,
     path: str,
+    declared: Collection[str] = (),
     null_tokens: Collection[str] = (),
     encoding: str = "UTF-8",
     multiline: bool = True,
 ) -> DataFrame:
     """Read a file or folder with every cell as text, under normalised headers.
 
-    Empty cells and ``null_tokens`` become null. Colliding headers fail, and so does a file whose
-    header differs from that of the others, instead of being read into the wrong columns.
+    Nothing is inferred, so leading zeros stay and there is no extra pass. Empty cells and
+    ``null_tokens`` become null. The read fails if a ``declared`` column is absent, if headers
+    collide or differ between files, or if a record is too long: all would misplace cells.
     """
     encoding = LATIN_1 if re.fullmatch("latin[-_]?1", encoding, re.IGNORECASE) else encoding
     options = {**DIALECT, "encoding": encoding, "multiLine": multiline}
@@ -45,10 +66,14 @@ def read_csv_strings(
         raise ValueError(f"{path} has no header line")
     headers = [header or f"column_{index}" for index, header in enumerate(first_record, 1)]
     names = normalized_names(headers)
-    schema = StructType([StructField(header, StringType()) for header in headers])
-    has_unnamed = not all(first_record)
-    cells = spark.read.options(**options).csv(path, schema=schema, enforceSchema=has_unnamed)
-    return null_markers(cells.toDF(*names), null_tokens)
+    schema = StructType([StructField(header, StringType()) for header in [*headers, "_misfit"]])
+    # Spark checks each file's header unless told to enforce the schema, as unnamed columns need.
+    scan = spark.read.options(**options).csv(
+        path, schema, enforceSchema=not all(first_record), columnNameOfCorruptRecord="_misfit"
+    )
+    cells = _refuse_surplus_cells(scan.toDF(*names, "_misfit"))
+    require_columns(cells, declared)
+    return null_markers(cells, null_tokens)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -96,11 +121,15 @@ def write_csv(frame: DataFrame, path: str, overwrite: bool = True) -> int:
     """
     if overwrite:
         require_replaceable(frame, path)
+    # A record of one empty cell has to be quoted, or it would be a blank line and get lost.
+    empty_cell = '""' if len(frame.columns) == 1 else ""
+    if empty_cell:
+        frame = frame.select(F.coalesce(frame[0].cast("string"), F.lit("")).alias(frame.columns[0]))
     written = Observation()
     frame.observe(written, F.count("*").alias("rows")).write.options(**DIALECT).csv(
         path,
         mode="overwrite" if overwrite else "errorifexists",
-        emptyValue="",
+        emptyValue=empty_cell,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -1,15 +1,16 @@
 """Where a row stood in its source files, for steps in which "first" means file order."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _ROWS_PER_SLOT = 1 << 33
 _SLOTS = 1 << 30
+# ``inputFiles`` and ``_metadata`` write different numbers of slashes after a scheme.
 _SCHEME = "^[^/]*/+"
 
 
@@ -22,6 +23,19 @@ def source_files(scan: DataFrame) -> list[str]:
     return sorted(scan.inputFiles(), key=_natural_order)
 
 
+def _without_scheme(files: Iterable[str]) -> list[str]:
+    return [re.sub(_SCHEME, "", file) for file in files]
+
+
+def _file_of_row() -> Column:
+    return F.regexp_replace("_metadata.file_path", _SCHEME, "")
+
+
+def skip_files(scan: DataFrame, files: Iterable[str]) -> DataFrame:
+    """Leave some of :func:`source_files` out of a scan; no task is started for them."""
+    return scan.filter(~_file_of_row().isin(_without_scheme(files)))
+
+
 def with_source_order(
     scan: DataFrame, name: str = "line_id", per_file: Mapping[str, list] | None = None
 ) -> DataFrame:
@@ -34,7 +48,7 @@ def with_source_order(
     Spark may split the files differently in another action, which keeps the order but changes
     the numbers: materialise the result if it is used twice.
     """
-    paths = [re.sub(_SCHEME, "", path) for path in source_files(scan)]
+    paths = _without_scheme(source_files(scan))
     files = scan.sparkSession.createDataFrame(
         pa.table({"_path": paths, "_file": range(len(paths)), **(per_file or {})})
     )
@@ -42,7 +56,7 @@ def with_source_order(
     fraction = F.col("_metadata.file_block_start") / F.col("_metadata.file_size")
     located = scan.withColumns(
         {
-            "_path": F.regexp_replace("_metadata.file_path", _SCHEME, ""),
+            "_path": _file_of_row(),
             "_slot": F.floor(fraction * slots_per_file),
             "_row": F.monotonically_increasing_id() % _ROWS_PER_SLOT,
         }

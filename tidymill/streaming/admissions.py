@@ -15,7 +15,7 @@ from tidymill.plans.admissions.cleaning import (
 )
 from tidymill.streaming.base import FileStream
 
-_SURVIVORS_SCHEMA = f"{ADMISSIONS_SCHEMA}, copy_key binary, month date"
+_SURVIVORS_SCHEMA = f"{ADMISSIONS_SCHEMA}, copy_key binary, month int"
 _TALLIES_SCHEMA = (
     "medical_condition string, admissions bigint, billed bigint, billing double, stays bigint, "
     "stay_days bigint, abnormal bigint"
@@ -47,9 +47,8 @@ class AdmissionsStream(FileStream):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         admitted_on = parse_date_format(fold_text(F.col("date_of_admission")))
-        return arriving.withColumns(
-            {"copy_key": copy_key(arriving), "month": F.trunc(admitted_on, "month")}
-        )
+        month = F.year(admitted_on) * 100 + F.month(admitted_on)
+        return arriving.withColumns({"copy_key": copy_key(arriving), "month": month})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         month, seen = F.col("month"), Observation()

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidymill.operators.columns import null_empty_text
 from tidymill.operators.merge import latest_versions, upsert_in_order
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, clean_ledger
-from tidymill.plans.ledger.loading import KEYS, LINE_SCHEMA, as_batch
+from tidymill.plans.ledger.loading import KEYS, LINE_SCHEMA
 from tidymill.streaming.base import FileStream
 
 _POSITIONS = "line_id bigint, export_no int"
@@ -35,11 +36,12 @@ class LedgerStream(FileStream):
             self.opening.commit(ledger.select(*FILE_COLUMNS), batch_id=0)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return as_batch(clean_ledger(arriving), KEYS, *POSITION_COLUMNS)
+        return clean_ledger(arriving)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.lines.commit(batch, batch_id)
 
     def read(self) -> DataFrame:
-        ledger = upsert_in_order(self.opening.read(), self.lines.changes(), KEYS, "export_no")
+        arrived = null_empty_text(self.lines.changes())
+        ledger = upsert_in_order(self.opening.read(), arrived, KEYS, "export_no")
         return ledger.select(*POSITION_COLUMNS, *FILE_COLUMNS)
