@@ -4,6 +4,7 @@ import importlib
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_matches_sql, executed_plan
 from tidymill.plans.catalog import named_queries
@@ -40,15 +41,30 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"{package}.duckdb_sql"), name.upper())
 
 
+def assert_plan_is_sound(result: DataFrame) -> None:
+    """Check that a plan stays in JVM code that gets compiled, and never pairs all rows."""
+    spark = result.sparkSession
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = result.select("*")._jdf.queryExecution()
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plan, code = explain(execution, "simple"), explain(execution, "codegen")
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) < JIT_LIMIT
+
+
 @pytest.mark.parametrize("data", ["supplied", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
 def test_query_matches_its_sql(spark, folders, name, data):
-    assert_matches_sql(QUERIES[name](spark, folders[data]), sql_of(name), folders[data])
+    result = QUERIES[name](spark, folders[data])
+    assert_matches_sql(result, sql_of(name), folders[data])
+    if data == "supplied":
+        assert_plan_is_sound(result)
 
 
+@pytest.mark.parametrize("data", ["supplied", "awkward"])
 @pytest.mark.parametrize("name", WITH_SALTED_JOINS)
-def test_query_matches_its_sql_on_the_paths_for_large_data(spark, folders, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, folders["awkward"]), sql_of(name), folders["awkward"])
+def test_query_matches_its_sql_on_the_paths_for_large_data(spark, folders, as_if_large, name, data):
+    assert_matches_sql(QUERIES[name](spark, folders[data]), sql_of(name), folders[data])
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
@@ -56,17 +72,7 @@ def test_query_without_sql_keeps_its_columns_on_odd_data(spark, folders, name):
     awkward, empty = (QUERIES[name](spark, folders[data]) for data in ("awkward", "empty"))
     assert awkward.dtypes == empty.dtypes
     assert len(awkward.collect()) > 1 >= len(empty.collect())
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_plan_stays_in_compiled_jvm_code_and_pairs_no_rows(spark, folders, name):
-    result = QUERIES[name](spark, folders["awkward"])
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        execution = result.select("*")._jdf.queryExecution()
-        explain = spark._jvm.PythonSQLUtils.explainString
-        plan, code = explain(execution, "simple"), explain(execution, "codegen")
-    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) < JIT_LIMIT
+    assert_plan_is_sound(awkward)
 
 
 @pytest.mark.parametrize("name", ["admissions_clean", "store_orders_clean", "contacts_transform"])

@@ -12,6 +12,7 @@ WHITE_SPACE = (
 )
 SPACE_PATTERN = r"\p{IsWhite_Space}"
 
+_VISIBLE = f"[^{SPACE_PATTERN}]"
 _WORD = r"\p{Lu}\p{Ll}*+(?!\p{L})"
 _OTHER = rf"[^\p{{L}}{SPACE_PATTERN}]"
 # Text that is already in title case, with single spaces between its words and none around them.
@@ -97,7 +98,7 @@ def fill_text(value: Column) -> Column:
 
 def has_text(text: Column) -> Column:
     """Tell whether there is anything but white space; false for null."""
-    return F.coalesce(text.rlike(f"[^{SPACE_PATTERN}]"), F.lit(False))
+    return F.coalesce(text.between("!", "~") | text.rlike(_VISIBLE), F.lit(False))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -107,7 +108,7 @@ def empty_to_null(text: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Turn text that is empty or only white space into null; other text is unchanged."""
-    return F.when(text.rlike(f"[^{SPACE_PATTERN}]"), text)
+    return F.when(text.rlike(_VISIBLE), text)
 
 
 def markers_to_null(text: Column, markers: Collection[str]) -> Column:
@@ -117,7 +118,7 @@ def markers_to_null(text: Column, markers: Collection[str]) -> Column:
 
 def split_person_name(name: Column) -> tuple[Column, Column]:
     """Return the first and the last word. One word fills both; blank text gives nulls."""
-    words = F.regexp_extract_all(name, F.lit(f"[^{SPACE_PATTERN}]+"), 0)
+    words = F.regexp_extract_all(name, F.lit(f"{_VISIBLE}+"), 0)
     return F.get(words, 0), F.try_element_at(words, F.lit(-1))
 
 

@@ -1,6 +1,7 @@
 """Telling whether a frame has keys that are too large for one task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -41,8 +42,12 @@ def pieces_per_key(frame: DataFrame, keys: Sequence[Column]) -> Column | None:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     sizes = dict(frame.groupBy(bucket).count().collect())
     piece = max(MIN_PIECE_ROWS, sum(sizes.values()) // (2 * partitions))
-    hot = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece}
+    # Rounding up to powers of two leaves a few set lookups per row, however many buckets are hot.
+    hot = defaultdict(list)
+    for number, size in sizes.items():
+        if size > piece:
+            hot[2 ** math.ceil(math.log2(size / piece))].append(number)
     if not hot:
         return None
-    pieces_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(pieces_of, bucket), F.lit(1))
+    cuts = [F.when(bucket.isin(numbers), pieces) for pieces, numbers in hot.items()]
+    return F.coalesce(*cuts, F.lit(1))

@@ -14,6 +14,7 @@ from tidymill.functions.documents import elements_at, parse_object, text_at
 from tidymill.operators.columns import compute_once
 from tidymill.operators.filters import delete_where, filter_in
 from tidymill.operators.joins import attach_parent, lookup
+from tidymill.operators.skew import is_small
 
 RESPONSES_SCHEMA = (
     "request_id bigint, feed string, parent_id string, page_no int, "
@@ -58,6 +59,16 @@ def failed_requests(pages: DataFrame) -> DataFrame:
     return first_failures(page_verdicts(pages))
 
 
+def _pages_that_matter(pages: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """Leave out the other feeds' pages, unless some request mixes them with the wanted ones."""
+    if is_small(pages):
+        return pages
+    is_wanted = F.col("feed").isin(*feeds)
+    is_mixed = (F.bool_or(is_wanted) & ~F.bool_and(is_wanted)).alias("is_mixed")
+    mixed = pages.groupBy("request_id").agg(is_mixed).filter("is_mixed")
+    return pages.filter(is_wanted) if mixed.isEmpty() else pages
+
+
 def accepted_pages(
     pages: DataFrame,
     owners: DataFrame | None = None,
@@ -72,7 +83,8 @@ def accepted_pages(
     Requests and owners can be hot keys, so both are looked up on the page numbers alone. The bodies
     are shuffled once, by page, and joined on that same unique key.
     """
-    failures = failed_requests(pages) if failures is None else failures
+    if failures is None:
+        failures = failed_requests(pages if feeds is None else _pages_that_matter(pages, feeds))
     wanted = pages if feeds is None else filter_in(pages, "feed", feeds)
     listed = wanted.select(*PAGE_KEY, "parent_id").distinct()
     if owners is not None:
