@@ -27,6 +27,7 @@ RAW_TABLES = (
     "page_insights",
     "campaigns",
 )
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def dataset(name: str) -> str:
@@ -74,12 +75,13 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """Compare a frame's columns and rows with DuckDB's answer over the raw tables of a folder."""
+    """Compare a frame's schema and rows with DuckDB's answer over the raw tables of a folder."""
     with duckdb.connect() as connection:
         for table in RAW_TABLES:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         answer = connection.sql(sql)
-        assert frame.columns == answer.columns
+        types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in answer.types]
+        assert frame.dtypes == list(zip(answer.columns, types))
         assert_same_rows(frame, answer.fetchall())
 
 

@@ -85,10 +85,8 @@ def test_online_sales_from_csv_equal_those_from_the_table(spark, run, folders, t
 
 
 def test_store_orders_from_latin_1_files_equal_those_from_the_table(spark, run, folders, tmp_path):
-    raw = read_dataset(spark, folders["supplied"], "store_orders").orderBy("line_id").drop(
-        "line_id"
-    )
-    lines = raw.withColumnsRenamed(STORE_HEADERS).toPandas()
+    raw = read_dataset(spark, folders["supplied"], "store_orders").orderBy("line_id")
+    lines = raw.drop("line_id").withColumnsRenamed(STORE_HEADERS).toPandas()
     # The later file is the larger one, which Spark would read first.
     for name, part in {"orders_9.csv": lines[:1000], "orders_10.csv": lines[1000:]}.items():
         write_file(tmp_path / "raw" / name, part.to_csv(index=False), "latin-1")

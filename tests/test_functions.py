@@ -139,11 +139,8 @@ def test_numbers_agree_with_python(spark, values):
 
 def test_very_long_text_is_processed_whole(spark):
     tidy, gap = "Word-3 " * 200_000 + "End", " " * 500_000
-    assert evaluate(spark, text.normalize_label, [tidy, tidy.lower(), f"a{gap}b"]) == [
-        tidy,
-        tidy,
-        "A B",
-    ]
+    labels = evaluate(spark, text.normalize_label, [tidy, tidy.lower(), f"a{gap}b"])
+    assert labels == [tidy, tidy, "A B"]
     assert evaluate(spark, numbers.parse_count, [f"{gap}7{gap}", "1" * 5_000]) == [7, None]
     assert evaluate(spark, dates.parse_date_dayfirst, [f"{gap}x{gap}"]) == [None]
 

@@ -148,9 +148,8 @@ def test_risks_ignore_held_out_results_and_partitioning(spark, folders):
     first, second = (
         abnormal_risk(frame, HELD_OUT_FROM) for frame in (rows, altered.repartition(7))
     )
-    assert Counter(rows_of(first.select(*TRAITS, "risk"))) == Counter(
-        rows_of(second.select(*TRAITS, "risk"))
-    )
+    shown = [*TRAITS, "risk"]
+    assert Counter(rows_of(first.select(shown))) == Counter(rows_of(second.select(shown)))
 
 
 def test_unseen_profiles_get_the_base_rate_and_no_training_gives_null(spark):

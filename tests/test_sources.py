@@ -1,5 +1,6 @@
 """CSV files, tables, staged replacement and scratch space."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -35,6 +36,17 @@ def test_free_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read_output(tmp_path / "out")[1], [(text, text) for text in [*texts, "", ""]])
 
 
+def test_random_mixes_of_special_characters_survive_a_csv_round_trip(spark, tmp_path):
+    rng, alphabet = random.Random(7), '""",,\r\n\\ \t#a\x00\ufeff'
+    rows = [
+        tuple("".join(rng.choices(alphabet, k=rng.choice([1, 2, 3, 8, 200]))) for _ in range(3))
+        for _ in range(20_000)
+    ]
+    frame = make_frame(spark, "a string, b string, c string", rows)
+    csv_files.write_csv(frame, f"{tmp_path}/nested/out")
+    assert_same_rows(csv_files.read_csv_strings(spark, str(tmp_path)), rows)
+
+
 def test_cells_are_read_as_text_under_normalised_headers(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", '\ufeff Row ID ,No.\r\n007,N/A\r\n"1,5", N/A\r\n')
     cells = csv_files.read_csv_strings(spark, path, null_tokens=["N/A"])

@@ -25,10 +25,15 @@ from tidymill.streaming import jobs as streaming
 
 def run_query(spark: SparkSession, name: str, folder: str, output_path: str) -> dict:
     """Write the result of a named query over a folder of raw Parquet tables as CSV."""
-    queries = named_queries()
-    if name not in queries:
-        raise ValueError(f"no query {name!r}; choose from {', '.join(sorted(queries))}")
-    return {"rows": write_csv(queries[name](spark, folder), output_path)}
+    query = named_queries().get(name)
+    if query is None:
+        raise ValueError(f"there is no query {name!r}; 'query --help' lists them")
+    return {"rows": write_csv(query(spark, folder), output_path)}
+
+
+def _query_list() -> str:
+    lines = [f"  {name}: {inspect.getdoc(query)}" for name, query in named_queries().items()]
+    return "\n".join(["queries:", *lines])
 
 
 COMMANDS: dict[str, Callable[..., dict]] = {
@@ -85,8 +90,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             options = _argument_options(parameter.annotation)

@@ -21,6 +21,8 @@ from tidymill.sources.storage import materialize
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at once.
 CHUNK_BATCHES = 100
+# As the graph shrinks its tasks are kept this full, since fuller tasks find longer chains.
+MIN_NODES_PER_TASK = 200_000
 
 
 def _star_maker(chunk_batches: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
@@ -65,16 +67,23 @@ def _relabel(frame: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
+def _contract(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give the distinct edges that are left when every node has merged into its label."""
+    merged = _relabel(_relabel(stars, "centre", labels), "node", labels)
+    ends = F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+    return merged.filter(F.col("node") != F.col("centre")).select(*ends).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``node, component`` for every node of a two-column frame of non-null links.
 
     A component is named after one of its nodes. Each pass is written to the shared folder, so the
     plan stays short and a lost executor costs only its current tasks.
     """
-    edges = edges.toDF("a", "b")
+    edges = edges.toDF("a", "b").distinct()
     passes = []
     for seed in count():
-        stars = materialize(_local_stars(edges.distinct(), seed), "stars")
+        stars = materialize(_local_stars(edges, seed), "stars")
         lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "centre"), "centre")).getField("centre")
         labels = stars.groupBy("node").agg(
             lowest.alias("component"), (F.min("centre") != F.max("centre")).alias("is_torn")
@@ -85,10 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         labels = materialize(labels.drop("is_torn"), "labels")
         passes.append(labels)
-        merged = _relabel(_relabel(stars, "centre", labels), "node", labels)
-        edges = merged.filter(F.col("node") != F.col("centre")).select(
-            F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
-        )
+        edges = _contract(stars, labels).coalesce(labels.count() // MIN_NODES_PER_TASK + 1)
     for labels in reversed(passes):
         components = materialize(_relabel(labels, "component", components), "components")
     return components

@@ -10,7 +10,8 @@ from tidymill.functions.text import trim_spaces
 from tidymill.operators.columns import rewrite_columns
 from tidymill.operators.dedup import dedup_rows, number_duplicates
 from tidymill.operators.filters import find_missing
-from tidymill.operators.repairs import canonicalize_prefix, override_by_key
+from tidymill.operators.repairs import backfill_from_peers, canonicalize_prefix, override_by_key
+from tidymill.sources.storage import materialize
 from tidymill.sources.tables import Table, clone_table, load_typed_table, require_distinct
 
 LAYOFFS_SCHEMA = (
@@ -65,6 +66,11 @@ def lacking_industry(raw: DataFrame) -> DataFrame:
     return find_missing(clean_layoffs(find_missing(raw, "industry")), "industry")
 
 
+def backfill_industries(clean: DataFrame) -> DataFrame:
+    """Fill missing industries from the company's other records, marked ``industry_filled``."""
+    return backfill_from_peers(materialize(clean, "layoffs"), "company", "industry")
+
+
 def stage_numbered(source: Table, staging: Table) -> DataFrame:
     """Copy the raw table to ``staging``, and from there to ``<staging>_numbered`` with ``row_num``.
 

@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.operators.repairs import backfill_from_peers
 from tidymill.operators.spelling import spelling_clusters
 from tidymill.plans.layoffs.cleaning import (
     COMPANY_INDUSTRIES,
     PREFIX_RULES,
+    backfill_industries,
     clean_layoffs,
     stage_numbered,
 )
@@ -40,7 +40,7 @@ def clean_layoffs_table(
     require_distinct(raw, staging, clean)
     staged = clone_table(raw, staging)
     records = clean_layoffs(staged, prefix_rules, company_industries)
-    clean.replace(backfill_from_peers(records, "company", "industry") if backfill else records)
+    clean.replace(backfill_industries(records) if backfill else records)
     return {"raw_rows": staged.count(), "clean_rows": clean.read().count()}
 
 

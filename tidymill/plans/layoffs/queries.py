@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.filters import filter_equals_ci, filter_prefix_ci
 from tidymill.operators.profile import distinct_values
-from tidymill.operators.repairs import backfill_from_peers
 from tidymill.operators.spelling import spelling_clusters
 from tidymill.plans.layoffs import cleaning
 from tidymill.sources.tables import dataset_table, read_dataset, scratch_table
@@ -61,7 +60,7 @@ def layoffs_missing_industry(spark: SparkSession, folder: str) -> DataFrame:
 
 def layoffs_industry_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing industries from the same company's other records."""
-    return backfill_from_peers(layoffs_clean(spark, folder), "company", "industry")
+    return cleaning.backfill_industries(layoffs_clean(spark, folder))
 
 
 def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:

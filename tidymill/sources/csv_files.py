@@ -28,7 +28,9 @@ from tidymill.sources.storage import join_path, list_names, path_exists
 
 log = logging.getLogger(__name__)
 
-DIALECT = {"header": True, "escape": '"', "dateFormat": ISO_DATE, "timestampNTZFormat": ISO_SECONDS}
+# Left unset, the second option is the NUL character, which then vanishes before a quote.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+DIALECT = {**_QUOTING, "header": True, "dateFormat": ISO_DATE, "timestampNTZFormat": ISO_SECONDS}
 LATIN_1 = "ISO-8859-1"
 
 
@@ -38,7 +40,7 @@ def _refuse_surplus_cells(scan: DataFrame) -> DataFrame:
     ``_misfit`` holds the text of records of any other length. Short ones pass, padded with nulls.
     """
     cells = [f"cell_{index}" for index in range(len(scan.columns))]
-    reread = F.from_csv("_misfit", ", ".join(f"{cell} string" for cell in cells), {"escape": '"'})
+    reread = F.from_csv("_misfit", ", ".join(f"{cell} string" for cell in cells), _QUOTING)
     failure = F.raise_error(F.concat(F.lit("a record has more cells than its header: "), "_misfit"))
     first = scan.columns[0]
     checked = F.when(reread[cells[-1]].isNotNull(), failure).otherwise(column(first))
@@ -53,14 +55,14 @@ def read_csv_strings(
     encoding: str = "UTF-8",
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a file or folder with every cell as text, under normalised headers.
+    """Read a file, or all files under a folder, as text cells under normalised headers.
 
     Nothing is inferred, so leading zeros stay and there is no extra pass. Empty cells and
     ``null_tokens`` become null. The read fails if a ``declared`` column is absent, if headers
     collide or differ between files, or if a record is too long: all would misplace cells.
     """
     encoding = LATIN_1 if re.fullmatch("latin[-_]?1", encoding, re.IGNORECASE) else encoding
-    options = {**DIALECT, "encoding": encoding, "multiLine": multiline}
+    options = {**DIALECT, "encoding": encoding, "multiLine": multiline, "recursiveFileLookup": True}
     first_record = spark.read.options(**options).csv(path, header=False).first()
     if first_record is None:
         raise ValueError(f"{path} has no header line")

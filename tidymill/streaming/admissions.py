@@ -26,6 +26,16 @@ def _smallest_copies(rows: DataFrame) -> DataFrame:
     return dedup_keep_first(rows, ["copy_key"], rows.columns)
 
 
+def _outranked(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each set on both sides, give the larger of its earlier survivor and its arrival."""
+    row = F.struct(*arrived.columns)
+    rivals = earlier.select("copy_key", row.alias("earlier")).join(
+        arrived.select("copy_key", row.alias("arrived")), "copy_key"
+    )
+    larger = F.greatest(F.min("earlier"), F.min("arrived"))
+    return rivals.groupBy("copy_key").agg(larger.alias("row")).select("row.*")
+
+
 def _per_condition(tallies: DataFrame) -> DataFrame:
     return cards.add_up(tallies, "medical_condition")
 
@@ -34,8 +44,8 @@ class AdmissionsStream(FileStream):
     """Keeps the ``survivors`` of each set of copies and the ``tallies`` behind the cards.
 
     A late copy can be smaller than its set's survivor and, spelled with another accent, belong to
-    another condition. So each batch takes the earlier survivors of the sets it touches out of the
-    tallies and puts the present ones in. Untouched admissions are never tallied again.
+    another condition. So each batch tallies its own survivors and, where a set was already known,
+    takes the larger of the two rivals back out. Untouched admissions are never tallied again.
     """
 
     schema = ADMISSIONS_SCHEMA
@@ -58,9 +68,7 @@ class AdmissionsStream(FileStream):
         earlier = self.survivors.changes(before=batch_id).filter(
             month.isNull() | month.isin(seen.get["months"])
         )
-        before = _smallest_copies(earlier.join(arrived, "copy_key", "left_semi"))
-        after = _smallest_copies(before.unionByName(arrived))
-        signed = append_labelled({1: after, -1: before}, "weight")
+        signed = append_labelled({1: arrived, -1: _outranked(earlier, arrived)}, "weight")
         admissions = standardize_admissions(repair_admissions(signed))
         change = cards.tally(admissions, "medical_condition", weight=F.col("weight"))
         self.tallies.commit(change, batch_id)
