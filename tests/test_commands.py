@@ -84,6 +84,17 @@ def test_online_sales_from_csv_equal_those_from_the_table(spark, run, folders, t
     )
 
 
+def test_the_sales_dashboard_takes_its_grain_and_ranking(spark, run, folders, tmp_path):
+    folder = folders["supplied"]
+    run("query", "online_sales_clean", folder, tmp_path / "clean")
+    options = ("--grain", "year", "--top", 3, "--rank-by", "profit")
+    run("sales-dashboard", tmp_path / "clean", tmp_path / "out", *options)
+    trend = QUERIES["sales_trend"](spark, folder, "year")
+    assert_output_is(spark, tmp_path / "out/sales_trend", trend)
+    best = QUERIES["top_products"](spark, folder, 3, "profit")
+    assert_output_is(spark, tmp_path / "out/top_products", best)
+
+
 def test_store_orders_from_latin_1_files_equal_those_from_the_table(spark, run, folders, tmp_path):
     raw = read_dataset(spark, folders["supplied"], "store_orders").orderBy("line_id")
     lines = raw.drop("line_id").withColumnsRenamed(STORE_HEADERS).toPandas()
@@ -181,6 +192,9 @@ def test_admissions_go_from_the_raw_table_to_the_dashboard(
     open_table(spark, raw).replace(read_dataset(spark, folder, "admissions"))
     with pytest.raises(ValueError, match="untouched"):
         run("clean-admissions", raw, raw)
+    findings = run("check-admissions", raw, tmp_path / "findings", "--max-age", 90)
+    assert findings["duplicates"] == QUERIES["admissions_duplicates"](spark, folder).count()
+    assert findings["out_of_range"] > QUERIES["admissions_out_of_range"](spark, folder).count()
     for _ in range(2):
         run("clean-admissions", raw, clean)
         run("standardize-admissions", clean, standard)
@@ -215,6 +229,14 @@ def test_layoffs_are_staged_and_cleaned_by_the_callers_rules(
     assert_same_rows(
         open_table(spark, clean).read(), QUERIES["layoffs_clean"](spark, folders["awkward"])
     )
+    searches = {
+        "layoffs_company_lookup": ["--equals", "Lodgequil", "vapelorn"],
+        "layoffs_prefix_search": ["--prefix", "ZINDREL"],
+        "layoffs_missing_industry": ["--column", "industry", "--missing"],
+    }
+    for query, options in searches.items():
+        assert run("search-layoffs", clean, tmp_path / "found", *options)["rows"] > 0
+        assert_output_is(spark, tmp_path / "found", QUERIES[query](spark, folders["awkward"]))
     assert run("cluster-companies", clean, tmp_path / "names") == {"names": 12}
 
 

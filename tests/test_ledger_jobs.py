@@ -125,6 +125,20 @@ def test_batches_are_created_upserted_and_exported(spark, tmp_path, table_name):
     assert read_output(export["path"])[1] == [["02", "2026-01-15 06:00:00"]]
 
 
+def test_an_audit_previews_a_load_and_the_statement_reads_the_table(spark, tmp_path):
+    table = f"{tmp_path}/ledger"
+    first = write_export(tmp_path / "1.csv", line("a", "1.10"), line("b", "2.20"))
+    jobs.replay_ledger_backlog(spark, first, table, f"{tmp_path}/export")
+    second = write_export(tmp_path / "2.csv", line("b", "5") + "5", line("c", "1") + "7")
+    report = jobs.audit_ledger_batch(spark, second, table, f"{tmp_path}/audit")
+    assert (report["balance_breaks"], report["account_rollup"]) == (1, 3)
+    changes = read_output(tmp_path / "audit/key_changes")[1]
+    assert dict(change[:2] for change in changes) == {"a": "keep", "b": "update", "c": "insert"}
+
+    jobs.write_ledger_statement(spark, table, f"{tmp_path}/statement")
+    assert read_output(tmp_path / "statement")[1] == [["Rent", "2025-01-01", "2", "3.3", "3.3"]]
+
+
 def test_an_unreadable_target_is_never_taken_for_an_absent_one(spark, tmp_path):
     jobs.clean_ledger_files(
         spark, write_export(tmp_path / "a.csv", line("1", "1")), f"{tmp_path}/batch"
@@ -176,6 +190,9 @@ def test_a_replay_survives_a_stop_at_any_moment(spark, tmp_path, table_name, mon
         patch.setattr(owner, name, stop)
         replay()
 
+    if moment == "overwriting":
+        with pytest.raises(ValueError, match="has not finished"):
+            jobs.export_ledger(spark, table, str(tmp_path), "partial")
     assert replay()["exports_loaded"] == ([2, 10] if moment == "staging" else [10])
     assert replay() == {"exports_loaded": [], "final_rows": 4}
     assert_same_rows(amounts(spark, table), [("a", 1.0), ("b", 2.0), ("b", 2.0), ("c", 10.0)])

@@ -186,6 +186,14 @@ def test_a_failure_while_staging_leaves_the_table_unchanged(spark, table_name):
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_a_load_that_another_has_overtaken_is_never_restored(spark, table_name):
+    table = tables.open_table(spark, table_name("numbers"))
+    staging.stage(spark.range(1), table, [1])
+    staging.replace_table(spark.range(5, 6), table, [2])
+    staging.recover(table)
+    assert (rows_of(table.read()), staging.loaded_batches(table)) == ([(5,)], {2})
+
+
 def test_a_journal_without_its_table_is_not_believed(spark):
     table = tables.open_table(spark, "dropped")
     staging.replace_table(spark.range(1), table, [1])

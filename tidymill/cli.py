@@ -42,25 +42,30 @@ COMMANDS: dict[str, Callable[..., dict]] = {
     "import-csv": intake.import_csv,
     "clean-shipments": sales.clean_shipments_file,
     "clean-online-sales": sales.clean_online_sales_file,
+    "sales-dashboard": sales.write_sales_dashboard,
     "clean-store-orders": sales.clean_store_orders_file,
     "group-customers": sales.group_store_customers,
     "forecast-sales": sales.forecast_store_sales,
     "preclean-ledger": ledger.preclean_ledger_files,
     "clean-ledger": ledger.clean_ledger_files,
+    "audit-ledger": ledger.audit_ledger_batch,
     "load-ledger": ledger.load_ledger_batch,
     "replay-ledger": ledger.replay_ledger_backlog,
     "export-ledger": ledger.export_ledger,
+    "ledger-statement": ledger.write_ledger_statement,
     "sketch-ledger": ledger.estimate_ledger_distincts,
     "suggest-categories": ledger.suggest_ledger_categories,
     "extract-feeds": social.extract_feeds,
     "transform-feeds": social.transform_feeds,
     "summarize-pages": social.summarize_landed_pages,
+    "check-admissions": admissions.check_admissions_table,
     "clean-admissions": admissions.clean_admissions_table,
     "standardize-admissions": admissions.standardize_admissions_table,
     "admissions-dashboard": admissions.write_admissions_dashboard,
     "score-risk": admissions.score_abnormal_risk,
     "stage-layoffs": layoffs.stage_layoffs_table,
     "clean-layoffs": layoffs.clean_layoffs_table,
+    "search-layoffs": layoffs.search_layoffs_table,
     "cluster-companies": layoffs.cluster_company_names,
     "stream": streaming.run_stream,
     "export-stream": streaming.export_stream,

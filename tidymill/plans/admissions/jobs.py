@@ -1,21 +1,15 @@
 """Entry points for the admissions tables. A table is a catalog name or a Parquet folder."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tidymill.concurrency import run_together
-from tidymill.operators.filters import apply_slicers
-from tidymill.plans.admissions import cards, reports
-from tidymill.plans.admissions.cleaning import (
-    ADMISSIONS_SCHEMA,
-    clean_admissions,
-    standardize_admissions,
-)
+from tidymill.operators.dedup import dedup_rows, list_duplicates
+from tidymill.operators.filters import Bounds, apply_slicers
+from tidymill.operators.profile import null_counts
+from tidymill.plans.admissions import cards, cleaning, reports
 from tidymill.plans.admissions.risk import abnormal_risk, ranking_quality
-from tidymill.sources.csv_files import write_csv
-from tidymill.sources.storage import join_path
+from tidymill.sources.csv_files import write_csv, write_reports
 from tidymill.sources.tables import load_typed_table, open_table, require_distinct
 
 DASHBOARD = {
@@ -35,6 +29,22 @@ DASHBOARD = {
 }
 
 
+def check_admissions_table(
+    spark: SparkSession, source: str, output_folder: str, max_age: int = cleaning.PLAUSIBLE_AGE.high
+) -> dict:
+    """Write what is wrong with the raw table and what cleaning would do; no table changes."""
+    raw = open_table(spark, source).read()
+    rules = cleaning.RANGE_RULES | {"bad_age": Bounds("age", low=0, high=max_age)}
+    findings = {
+        "null_counts": null_counts(raw),
+        "duplicates": list_duplicates(raw),
+        "out_of_range": cleaning.out_of_range(raw, rules),
+        "date_inversions": cleaning.date_inversions(raw),
+        "repair_preview": cleaning.preview_repairs(dedup_rows(raw)),
+    }
+    return write_reports(spark, findings, output_folder)
+
+
 def clean_admissions_table(spark: SparkSession, source: str, target: str) -> dict:
     """Build the clean admissions table from the raw one, which stays untouched.
 
@@ -44,8 +54,8 @@ def clean_admissions_table(spark: SparkSession, source: str, target: str) -> dic
     raw, clean = open_table(spark, source), open_table(spark, target)
     staging = clean.sibling("_staging")
     require_distinct(raw, staging, clean)
-    staged = load_typed_table(raw.read(), staging, ADMISSIONS_SCHEMA)
-    clean.replace(clean_admissions(staged))
+    staged = load_typed_table(raw.read(), staging, cleaning.ADMISSIONS_SCHEMA)
+    clean.replace(cleaning.clean_admissions(staged))
     return {"raw_rows": staged.count(), "clean_rows": clean.read().count()}
 
 
@@ -53,7 +63,7 @@ def standardize_admissions_table(spark: SparkSession, source: str, target: str)
     """Build the table that reports read from the clean one, replacing it on a rerun."""
     clean, standardized = open_table(spark, source), open_table(spark, target)
     require_distinct(clean, standardized)
-    standardized.replace(standardize_admissions(clean.read()))
+    standardized.replace(cleaning.standardize_admissions(clean.read()))
     return {"rows": standardized.read().count()}
 
 
@@ -68,11 +78,8 @@ def write_admissions_dashboard(
     """Write every dashboard report over the standardised table as CSV, optionally sliced."""
     selection = dict(zip(cards.SLICERS, (conditions, admission_types, insurers)))
     admissions = apply_slicers(open_table(spark, table).read(), selection)
-    writes = {
-        name: partial(write_csv, report(admissions), join_path(output_folder, name))
-        for name, report in DASHBOARD.items()
-    }
-    return run_together(spark, writes)
+    charts = {name: report(admissions) for name, report in DASHBOARD.items()}
+    return write_reports(spark, charts, output_folder)
 
 
 def score_abnormal_risk(

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tidymill.operators.filters import filter_equals_ci, filter_prefix_ci, find_missing
 from tidymill.operators.spelling import spelling_clusters
 from tidymill.plans.layoffs.cleaning import (
     COMPANY_INDUSTRIES,
@@ -44,6 +45,29 @@ def clean_layoffs_table(
     return {"raw_rows": staged.count(), "clean_rows": clean.read().count()}
 
 
+def search_layoffs_table(
+    spark: SparkSession,
+    table: str,
+    output_path: str,
+    column: str = "company",
+    equals: tuple[str, ...] = (),
+    prefix: str | None = None,
+    missing: bool = False,
+) -> dict:
+    """Write the records whose column has given values, starts with a prefix or is missing.
+
+    Case and accents are ignored.
+    """
+    records = open_table(spark, table).read()
+    if equals:
+        records = filter_equals_ci(records, column, *equals)
+    if prefix is not None:
+        records = filter_prefix_ci(records, column, prefix)
+    if missing:
+        records = find_missing(records, column)
+    return {"rows": write_csv(records, output_path)}
+
+
 def cluster_company_names(spark: SparkSession, table: str, output_path: str) -> dict:
     """Write every spelling of a company with the canonical name proposed for it."""
     clusters = spelling_clusters(open_table(spark, table).read(), "company")

@@ -8,21 +8,27 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.columns import add_absent_columns, conform
-from tidymill.operators.merge import upsert, upsert_counts
+from tidymill.operators.merge import key_changes, upsert, upsert_counts
 from tidymill.plans.ledger import cleaning, loading, reports
 from tidymill.plans.ledger.files import read_exports
 from tidymill.plans.ledger.suggestions import suggest_categories, suggestion_accuracy
 from tidymill.sources import staging
-from tidymill.sources.csv_files import export_snapshot, read_csv_strings, write_csv
+from tidymill.sources.csv_files import export_snapshot, read_csv_strings, write_csv, write_reports
 from tidymill.sources.guards import require_apart
 from tidymill.sources.storage import materialize
-from tidymill.sources.tables import open_table, read_or_empty, scan_table
+from tidymill.sources.tables import Table, open_table, read_or_empty, scan_table
 
 
 def _or_now(run_time: datetime | None) -> datetime:
     return run_time or datetime.now(timezone.utc).replace(microsecond=0)
 
 
+def _for_reading(spark: SparkSession, name: str) -> Table:
+    table = open_table(spark, name)
+    staging.require_settled(table)
+    return table
+
+
 def _write_in_line_order(lines: DataFrame, path: str) -> int:
     return write_csv(lines.orderBy("export_no", "line_id"), path)
 
@@ -55,6 +61,26 @@ def clean_ledger_files(
     return summary | {"rows_written": written, "nulls": nulls}
 
 
+def audit_ledger_batch(
+    spark: SparkSession, input_path: str, table: str, output_folder: str
+) -> dict:
+    """Write what to look at before loading exports into a table; no table changes.
+
+    That is breaks in the running balance, totals per account, dominant values, and the transactions
+    that the load would replace, add or leave alone.
+    """
+    raw = add_absent_columns(read_exports(spark, input_path), cleaning.FILE_COLUMNS)
+    lines = cleaning.clean_ledger(raw)
+    current = read_or_empty(_for_reading(spark, table), loading.TARGET_SCHEMA)
+    findings = {
+        "balance_breaks": reports.balance_breaks(lines),
+        "account_rollup": reports.account_rollup(lines),
+        "dominant_values": reports.dominant_values(lines),
+        "key_changes": key_changes(current, lines, loading.KEYS, "amount"),
+    }
+    return write_reports(spark, findings, output_folder)
+
+
 def load_ledger_batch(
     spark: SparkSession,
     batch_path: str,
@@ -67,11 +93,10 @@ def load_ledger_batch(
 
     With ``dry_run`` the figures of the load are reported and no table changes.
     """
-    target = open_table(spark, table)
     lines = materialize(read_csv_strings(spark, batch_path), "ledger-batch")
     if not dry_run:
-        return loading.load_ledger(lines, target, _or_now(run_time), keys)
-    current = read_or_empty(target, loading.TARGET_SCHEMA)
+        return loading.load_ledger(lines, open_table(spark, table), _or_now(run_time), keys)
+    current = read_or_empty(_for_reading(spark, table), loading.TARGET_SCHEMA)
     return upsert_counts(current, conform(lines, current.schema), keys).first().asDict()
 
 
@@ -111,10 +136,16 @@ def export_ledger(
     With ``overwrite`` the previous export of that name is replaced; without, each run adds a
     numbered snapshot.
     """
-    rows = scan_table(open_table(spark, table), sql)
+    rows = scan_table(_for_reading(spark, table), sql)
     return export_snapshot(rows, folder, name, overwrite)._asdict()
 
 
+def write_ledger_statement(spark: SparkSession, table: str, output_path: str) -> dict:
+    """Write the table's monthly profit-and-loss lines per category, with year-to-date totals."""
+    statement = reports.monthly_statement(_for_reading(spark, table).read())
+    return {"rows": write_csv(statement.orderBy("category", "month_start"), output_path)}
+
+
 def estimate_ledger_distincts(spark: SparkSession, input_path: str, table: str) -> dict:
     """Store a sketch of each export in a table and estimate the distinct values of all stored.
 

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators import merge
-from tidymill.operators.sketches import frequent_values
 from tidymill.plans.ledger import cleaning, reports
 from tidymill.plans.ledger.jobs import export_ledger
 from tidymill.plans.ledger.loading import KEYS, TARGET_SCHEMA, load_ledger
@@ -85,8 +84,7 @@ def ledger_distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_frequent_values(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Find dominant values, such as a placeholder number that would replace unrelated rows."""
-    watched = ["num", "name", "territory", "memo_description", "item_split_account"]
-    return frequent_values(ledger_clean(spark, folder), watched, min_share)
+    return reports.dominant_values(ledger_clean(spark, folder), min_share)
 
 
 def ledger_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:

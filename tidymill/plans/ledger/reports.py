@@ -10,7 +10,7 @@ from tidymill.operators.columns import add_absent_columns
 from tidymill.operators.filters import all_of, require_all
 from tidymill.operators.profile import null_audit, unparsed_date_count
 from tidymill.operators.sequence import with_previous
-from tidymill.operators.sketches import distinct_sketches, merged_distinct_estimate
+from tidymill.operators.sketches import distinct_sketches, frequent_values, merged_distinct_estimate
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, keep_rules, tidy_text
 
 # The columns whose distinct values are estimated, by the name of the estimate.
@@ -106,6 +106,12 @@ def balance_breaks(lines: DataFrame) -> DataFrame:
     )
 
 
+def dominant_values(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Find dominant values, such as a placeholder number that would replace unrelated rows."""
+    watched = ["num", "name", "territory", "memo_description", "item_split_account"]
+    return frequent_values(lines, watched, min_share)
+
+
 def export_sketches(lines: DataFrame) -> DataFrame:
     """Summarise each export in one small row that can be stored and combined with others."""
     return distinct_sketches(lines, "export_no", _SKETCHED)

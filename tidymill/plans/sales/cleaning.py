@@ -35,6 +35,10 @@ SHIPMENT_SCREEN = Screen(
 )
 
 ONLINE_COLUMNS = ("order_date", "product_name", "category", "region", "quantity", "sales", "profit")
+CLEAN_ONLINE_SCHEMA = (
+    "order_date date, product_name string, category string, region string, quantity bigint, "
+    "sales double, profit double"
+)
 ONLINE_SCREEN = Screen(
     {
         "order_date": parse_date_dayfirst,

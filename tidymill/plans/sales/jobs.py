@@ -1,8 +1,10 @@
-"""Entry points that clean the sales files from CSV to CSV, and build on the cleaned store file.
+"""Entry points that clean the sales files from CSV to CSV, and report on them.
 
 Next to its output, a cleaning job writes the rejected rows, unchanged, to ``<output>_rejected``.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.columns import select_columns
@@ -11,7 +13,13 @@ from tidymill.operators.screening import Screen
 from tidymill.plans.sales import cleaning, reports
 from tidymill.plans.sales.customers import customer_groups
 from tidymill.plans.sales.forecast import forecast_errors, forecast_sales
-from tidymill.sources.csv_files import LATIN_1, read_csv_strings, write_csv
+from tidymill.sources.csv_files import (
+    LATIN_1,
+    read_csv_strings,
+    read_csv_typed,
+    write_csv,
+    write_reports,
+)
 from tidymill.sources.guards import require_apart
 from tidymill.sources.positions import with_source_order
 from tidymill.sources.storage import beside, materialize
@@ -68,6 +76,24 @@ def clean_online_sales_file(
     return report | {"rejected_rows": rejected}
 
 
+def write_sales_dashboard(
+    spark: SparkSession,
+    clean_path: str,
+    output_folder: str,
+    grain: Literal["day", "month", "quarter", "year"] = "month",
+    top: int = 10,
+    rank_by: Literal["sales", "profit", "quantity"] = "sales",
+) -> dict:
+    """Write the web shop's trend, regions and categories and top products from its cleaned file."""
+    orders = read_csv_typed(spark, clean_path, cleaning.CLEAN_ONLINE_SCHEMA)
+    charts = {
+        "sales_trend": reports.sales_trend(orders, grain),
+        "sales_by_region_category": reports.sales_by_region_category(orders),
+        "top_products": reports.top_products(orders, top, rank_by),
+    }
+    return write_reports(spark, charts, output_folder)
+
+
 def read_store_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read the store's raw Latin-1 files, with each line's file position in ``line_id``."""
     lines = with_source_order(read_csv_strings(spark, path, encoding=LATIN_1))

@@ -6,7 +6,8 @@ pass ``multiline=False`` for very large files that hold no free text.
 
 import logging
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidymill.concurrency import run_together
 from tidymill.functions.dates import ISO_DATE, ISO_SECONDS
 from tidymill.operators.columns import (
     column,
@@ -140,6 +142,17 @@ def write_csv(frame: DataFrame, path: str, overwrite: bool = True) -> int:
     return rows
 
 
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
+) -> dict[str, int]:
+    """Write named frames side by side, each into its own subfolder, and return their rows."""
+    writes = {
+        name: partial(write_csv, report, join_path(folder, name))
+        for name, report in reports.items()
+    }
+    return run_together(spark, writes)
+
+
 def write_records(
     frame: DataFrame, path: str, fields: Sequence[str], skip_empty: bool = False
 ) -> bool:

@@ -24,13 +24,14 @@ from tidymill.sources.tables import FolderTable, Table
 
 log = logging.getLogger(__name__)
 
-_JOURNAL_SCHEMA = "staging string, batches array<int>, published boolean"
+_JOURNAL_SCHEMA = "number int, staging string, batches array<int>, published boolean"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class StagedLoad:
-    """The complete next contents of a table, and the numbers of the batches they add."""
+    """The complete contents of a table after its ``number``-th load, and the batches it adds."""
 
+    number: int
     staging: str
     batches: tuple[int, ...] = ()
 
@@ -41,6 +42,7 @@ def _journal(target: Table) -> Table:
 
 def _note(target: Table, load: StagedLoad, published: bool) -> None:
     entry = target.spark.range(1, numPartitions=1).select(
+        F.lit(load.number).alias("number"),
         F.lit(load.staging).alias("staging"),
         F.lit(list(load.batches)).cast("array<int>").alias("batches"),
         F.lit(published).alias("published"),
@@ -48,25 +50,32 @@ def _note(target: Table, load: StagedLoad, published: bool) -> None:
     _journal(target).append(entry)
 
 
-def _loads(target: Table) -> dict[StagedLoad, bool]:
-    """Tell for every load in the journal, which has two short rows each, if it was published."""
+def _read_journal(target: Table) -> tuple[set[StagedLoad], set[StagedLoad]]:
+    """Return the loads that were staged and those that were published, from two short rows each."""
     journal = _journal(target)
-    if not journal.exists():
-        return {}
-    entries = sorted(journal.read(_JOURNAL_SCHEMA).collect(), key=lambda entry: entry.published)
-    return {StagedLoad(entry.staging, tuple(entry.batches)): entry.published for entry in entries}
+    staged, published = set(), set()
+    for entry in journal.read(_JOURNAL_SCHEMA).collect() if journal.exists() else []:
+        load = StagedLoad(entry.number, entry.staging, tuple(entry.batches))
+        (published if entry.published else staged).add(load)
+    return staged, published
+
+
+def _next_number(published: set[StagedLoad]) -> int:
+    return max((load.number for load in published), default=0) + 1
 
 
 def stage(rows: DataFrame, target: Table, batches: Sequence[int] = ()) -> StagedLoad:
     """Write the next contents of ``target`` to a staging table without touching the target."""
     if isinstance(target, FolderTable):
         require_earlier_output(target.spark, target.path)
-    load = StagedLoad(scratch_folder(target.spark, "staging", keep=True), tuple(batches))
+    _, published = _read_journal(target)
+    folder = scratch_folder(target.spark, "staging", keep=True)
     try:
-        FolderTable(target.spark, load.staging).append(rows)
+        FolderTable(target.spark, folder).append(rows)
     except Exception:
-        discard_scratch(target.spark, load.staging)
+        discard_scratch(target.spark, folder)
         raise
+    load = StagedLoad(_next_number(published), folder, tuple(batches))
     _note(target, load, published=False)
     return load
 
@@ -78,20 +87,32 @@ def publish(load: StagedLoad, target: Table) -> None:
     discard_scratch(target.spark, load.staging)
 
 
+def _unfinished(target: Table) -> StagedLoad | None:
+    """Find a staged load to publish. One whose number another has published is out of date."""
+    staged, published = _read_journal(target)
+    expected = _next_number(published)
+    return min((load for load in staged if load.number == expected), default=None)
+
+
 def recover(target: Table) -> None:
     """Finish a load that stopped half way. Call it before reading the target for a new load."""
-    for load, published in _loads(target).items():
-        if not published:
-            log.warning("restoring %s from the staging table of an unfinished load", target)
-            publish(load, target)
+    if load := _unfinished(target):
+        log.warning("restoring %s from the staging table of an unfinished load", target)
+        publish(load, target)
+
+
+def require_settled(target: Table) -> None:
+    """Refuse to report on a table that an unfinished load may have left half replaced."""
+    if _unfinished(target):
+        raise ValueError(f"a load into {target} has not finished; let it, or run it again")
 
 
 def loaded_batches(target: Table) -> set[int]:
     """Return the numbers of the batches that published loads have added to the target."""
-    finished = [load for load, published in _loads(target).items() if published]
-    if finished and not target.exists():
+    _, published = _read_journal(target)
+    if published and not target.exists():
         raise ValueError(f"{target} is gone; drop {_journal(target)} to load it from the start")
-    return {batch for load in finished for batch in load.batches}
+    return {batch for load in published for batch in load.batches}
 
 
 def replace_table(rows: DataFrame, target: Table, batches: Sequence[int] = ()) -> None:

@@ -46,17 +46,19 @@ class CatalogTable:
 
     def refill(self, rows: DataFrame) -> None:
         """Replace all rows, keeping the location, partitioning and grants of an existing table."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        aligned = select_columns(rows, self.read().columns)
         # A dynamic overwrite would keep the partitions that have lost all their rows.
         with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-            aligned.write.insertInto(self.name, overwrite=True)
+            self._insert(rows, overwrite=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        rows.write.saveAsTable(self.name, format="parquet", mode="append")
+        self._insert(rows, overwrite=False)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # Creating before writing means that a stop cannot leave files that no table owns.
+        if not self.exists():
+            self.spark.catalog.createTable(self.name, source="parquet", schema=rows.schema)
+        select_columns(rows, self.read().columns).write.insertInto(self.name, overwrite)
 
     def sibling(self, suffix: str) -> CatalogTable:
         """Return the table next to this one whose name ends in ``suffix``."""
