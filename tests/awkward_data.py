@@ -200,5 +200,5 @@ def write_awkward_dataset(folder: Path, rows: int, seed: int = 1) -> str:
     for table in RAW_TABLES:
         schema = pq.read_schema(f"{dataset('sf0.001')}/{table}.parquet")
         records = pa.Table.from_pylist(_rows(table, schema.names, rows, rng), schema)
-        pq.write_table(records, folder / f"{table}.parquet")
+        pq.write_table(records, folder / f"{table}.parquet", row_group_size=100)
     return str(folder)

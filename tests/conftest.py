@@ -47,6 +47,7 @@ def as_if_large(spark, monkeypatch):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "16k",
     }
     with session_settings(spark, settings):
         yield

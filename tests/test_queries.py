@@ -2,11 +2,12 @@
 
 import importlib
 import re
+from itertools import islice
 
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 from tidymill.plans.catalog import named_queries
 from tidymill.session import session_settings
 
@@ -32,6 +33,14 @@ WITH_SALTED_JOINS = (
     "ledger_rows_to_update",
     "ledger_upsert",
 )
+ENDING_IN_A_SHUFFLE = (
+    "admissions_duplicates",
+    "customer_identity_groups",
+    "feed_posts_flatten",
+    "ledger_preclean",
+    "ledger_rows_to_update",
+    "online_sales_clean",
+)
 # The largest method, in bytes, that the JVM compiles; it interprets anything longer.
 JIT_LIMIT = 8000
 
@@ -67,6 +76,19 @@ def test_query_matches_its_sql_on_the_paths_for_large_data(spark, folders, as_if
     assert_matches_sql(QUERIES[name](spark, folders[data]), sql_of(name), folders[data])
 
 
+@pytest.mark.parametrize("name", ENDING_IN_A_SHUFFLE)
+def test_losing_an_executors_shuffle_output_half_way_changes_nothing(
+    spark, folders, as_if_large, name
+):
+    result = QUERIES[name](spark, folders["awkward"])
+    expected = result.collect()
+    remaining = result.toLocalIterator()
+    first_half = list(islice(remaining, len(expected) // 2))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows([*first_half, *remaining], expected)
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_query_without_sql_keeps_its_columns_on_odd_data(spark, folders, name):
     awkward, empty = (QUERIES[name](spark, folders[data]) for data in ("awkward", "empty"))

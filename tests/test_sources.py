@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
@@ -212,6 +213,12 @@ def test_refilling_keeps_a_catalog_table_partitioned_and_drops_old_partitions(sp
     assert rows_of(spark.sql("SHOW PARTITIONS by_part")) == [("part=2",)]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_space_is_in_the_shared_folder_and_only_own_folders_are_removed(spark, tmp_path):
     own = storage.scratch_folder(spark, "test")
     assert own.startswith(storage.shared_folder(spark))

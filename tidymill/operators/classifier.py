@@ -39,9 +39,11 @@ class Classifier:
         """
         mentions = rows.select(*keys, F.explode_outer(features).alias("feature"))
         votes = F.concat(F.coalesce("votes", F.array()), F.array(self.fallback))
+        # Votes are unpacked only once a row's features lie together, so scoring needs no shuffle.
         scores = (
             lookup(mentions, self.votes, ["feature"])
             .repartition(*keys)
+            .sortWithinPartitions(*keys)
             .select(*keys, F.inline(votes))
             .groupBy(*keys, "label")
             .agg((F.max("prior") + F.sum("points")).alias("score"))

@@ -17,8 +17,14 @@ from tidymill.operators.merge import append_labelled
 
 # Layouts that show the order of day and month themselves.
 PLAIN_LAYOUTS = (
-    *("yyyy-M-d", "yyyy/M/d", "yyyy.M.d"),
-    *("d MMM yyyy", "d-MMM-yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy"),
+    "yyyy-M-d",
+    "yyyy/M/d",
+    "yyyy.M.d",
+    "d MMM yyyy",
+    "d-MMM-yyyy",
+    "d MMMM yyyy",
+    "MMM d, yyyy",
+    "MMMM d, yyyy",
 )
 # The layouts by which a column is read, for each verdict on its order.
 LAYOUTS = {

@@ -23,7 +23,8 @@ RANGE_RULES = {"bad_age": PLAUSIBLE_AGE, "bad_billing": Bounds("billing_amount",
 
 _LABELS = ("gender", "medical_condition", "admission_type", "test_results")
 _DATES = ("date_of_admission", "discharge_date")
-_AGE_BRACKETS = [(1, 20), *((first, first + 9) for first in range(21, 80, 10))]
+# The youngest and oldest age of each bracket on the dashboard.
+_AGE_BRACKETS = ((1, 20), (21, 30), (31, 40), (41, 50), (51, 60), (61, 70), (71, 80))
 
 
 def age_bracket(age: Column) -> Column:

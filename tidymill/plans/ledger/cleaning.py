@@ -44,10 +44,30 @@ REQUIRED_COLUMNS = ("category", "transaction_date", "transaction_type")
 
 # What people and spreadsheets write in a cell that has no value.
 MISSING_MARKERS = (
-    *("", " ", "  ", "   ", "-"),
-    *("N/A", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA"),
-    *("NULL", "null", "None", "none"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    " ",
+    "  ",
+    "   ",
+    "-",
+    "N/A",
+    "n/a",
+    "NA",
+    "NULL",
+    "null",
+    "None",
+    "none",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "NaN",
+    "nan",
 )
 
 _PARSERS = {

@@ -27,7 +27,10 @@ FLAT_FILES = {
     "page_posts": ("page_name", "page_id", *_POST_FIELDS),
     "page_insights": ("page_name", "page_id", "metric", "value", "end_time"),
     "campaigns": (
-        *("account_name", "account_id", "campaign_id", "campaign_name"),
+        "account_name",
+        "account_id",
+        "campaign_id",
+        "campaign_name",
         *_CAMPAIGN_SETTINGS,
         *_CAMPAIGN_FIGURES,
     ),

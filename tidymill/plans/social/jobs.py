@@ -22,8 +22,14 @@ from tidymill.sources.tables import dataset_table
 
 # Columns that no figure depends on, so a flat file may lack them.
 _OPTIONAL_COLUMNS = (
-    *("page_id", "account_id", "campaign_name"),
-    *("daily_budget", "lifetime_budget", "stop_time", "ctr", "cpc"),
+    "page_id",
+    "account_id",
+    "campaign_name",
+    "daily_budget",
+    "lifetime_budget",
+    "stop_time",
+    "ctr",
+    "cpc",
 )
 
 
