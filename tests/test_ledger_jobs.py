@@ -125,6 +125,15 @@ def test_batches_are_created_upserted_and_exported(spark, tmp_path, table_name):
     assert read_output(export["path"])[1] == [["02", "2026-01-15 06:00:00"]]
 
 
+def test_a_load_can_be_keyed_by_several_typed_columns(spark, tmp_path):
+    table, keys = f"{tmp_path}/ledger", ("num", "transaction_date")
+    batches = ["a,2025-01-02,1\na,2025-01-03,2\na,,3\n", "a,2025-01-03,20\na,,30\n"]
+    for number, records in enumerate(batches):
+        batch = write_file(tmp_path / f"{number}.csv", "Num,Transaction Date,Amount\n" + records)
+        jobs.load_ledger_batch(spark, batch, table, keys)
+    assert_same_rows(amounts(spark, table), [("a", 1.0), ("a", 20.0), ("a", 30.0)])
+
+
 def test_an_audit_previews_a_load_and_the_statement_reads_the_table(spark, tmp_path):
     table = f"{tmp_path}/ledger"
     first = write_export(tmp_path / "1.csv", line("a", "1.10"), line("b", "2.20"))
