@@ -190,7 +190,7 @@ def test_a_line_with_nothing_known_gets_the_commonest_category(spark):
         {"export_no": 1, "category": "wages", "name": "staff"},
         {"export_no": 1, "category": "wages", "name": "staff"},
         {"export_no": 1, "memo_description": "x " * 50_000 + "OFFICE LEASE"},
-        {"export_no": 2, "category": "travel"},
+        {"export_no": 2, "category": "travel", "amount": "1e308"},
     ]
     rows = [{"line_id": at, "transaction_date": "1/2/2025"} | row for at, row in enumerate(cells)]
     raw = make_frame(spark, LedgerStream.schema, rows)

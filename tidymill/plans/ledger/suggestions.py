@@ -11,7 +11,7 @@ def line_features() -> Column:
     """Describe a line by its own cells: payee, type, account, size of amount and memo words."""
     amount = F.col("amount")
     # Amounts fall into signed bands that each span a doubling.
-    band = (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).cast("int")
+    band = (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).try_cast("int")
     cells = {
         "name": F.col("name"),
         "type": F.col("transaction_type"),
