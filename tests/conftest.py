@@ -43,7 +43,6 @@ def folders(tmp_path_factory) -> dict[str, str]:
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: salting, no broadcast and many tasks."""
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidymill.operators.columns import column
 from tidymill.operators.joins import lookup
-from tidymill.sources.storage import materialize
+from tidymill.sources.storage import ScratchTables
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at once.
 CHUNK_BATCHES = 100
@@ -82,22 +82,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b").distinct()
     passes = []
-    for seed in count():
-        stars = materialize(_local_stars(edges, seed), "stars")
-        lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "centre"), "centre")).getField("centre")
-        labels = stars.groupBy("node").agg(
-            lowest.alias("component"), (F.min("centre") != F.max("centre")).alias("is_torn")
-        )
-        # Stars that share no node are whole components.
-        if labels.filter("is_torn").isEmpty():
-            components = labels.drop("is_torn")
-            break
-        labels = materialize(labels.drop("is_torn"), "labels")
-        passes.append(labels)
-        edges = _contract(stars, labels).coalesce(labels.count() // MIN_NODES_PER_TASK + 1)
-    for labels in reversed(passes):
-        components = materialize(_relabel(labels, "component", components), "components")
-    return components
+    with ScratchTables(edges.sparkSession) as scratch:
+        for seed in count():
+            stars = scratch.store(_local_stars(edges, seed), "stars")
+            lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "centre"), "centre")).getField("centre")
+            labels = stars.groupBy("node").agg(
+                lowest.alias("component"), (F.min("centre") != F.max("centre")).alias("is_torn")
+            )
+            labels = scratch.store(labels, "labels")
+            nodes, torn = labels.select(F.count("node"), F.count_if("is_torn")).first()
+            passes.append(labels.drop("is_torn"))
+            # Stars that share no node are whole components.
+            if not torn:
+                break
+            edges = _contract(stars, passes[-1]).coalesce(nodes // MIN_NODES_PER_TASK + 1)
+        components = passes.pop()
+        for labels in reversed(passes):
+            components = _relabel(labels, "component", components)
+        return scratch.result(components, "components")
 
 
 def links_by_shared_key(frame: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:

@@ -71,8 +71,6 @@ def survivor_columns(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 def _has_many_spellings(frame: DataFrame, key: Column) -> bool:
     """Tell whether a set has too many spellings for one task; this only chooses the plan."""
-    if skew.is_small(frame):
-        return False
     per_set = frame.sample(_PROBE_SHARE, seed=0).distinct().groupBy(key).count()
     return not per_set.filter(F.col("count") > skew.MIN_PIECE_ROWS * _PROBE_SHARE).isEmpty()
 

@@ -9,6 +9,8 @@ from tidymill.operators.columns import column
 from tidymill.operators.filters import all_of
 from tidymill.operators.skew import pieces_per_key
 
+_SALT_TYPES = ("int", "bigint", "double", "string", "date", "timestamp", "timestamp_ntz")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; null matches null.
@@ -17,15 +19,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     types on both sides. Spark broadcasts the table if it finds it small. For when it is not, the
     rows of hot keys are salted and the table's rows for those keys repeated once per salt.
 
-    The salt is the number of the partition that a row comes from. Unlike a random salt it is the
-    same when a task is run again, and unlike a hash of the row it also spreads exact copies.
+    The salt hashes a row's plain cells, which splits a key that lies in one partition, and the
+    number of its partition, which spreads exact copies. It is the same when a task is run again.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise ValueError(f"keys {list(keys)} must have the same types on both sides")
     pieces = pieces_per_key(rows, [column(key) for key in keys])
     if pieces is not None:
-        rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        cells = [column(name) for name, dtype in rows.dtypes if dtype in _SALT_TYPES]
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *cells), pieces))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}

@@ -3,17 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.sources.storage import file_size
-
-# No task is slowed by a key with fewer rows than this, or by an input smaller than this.
+# No task is slowed by a key with fewer rows than this.
 MIN_PIECE_ROWS = 50_000
-SMALL_INPUT_BYTES = 4 << 20
-_SMALL_INPUT_FILES = 64
 _BUCKETS_PER_PARTITION = 8
 
 
@@ -22,22 +17,12 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Tell from the size of its files that a frame is not worth searching for hot keys."""
-    files = frame.inputFiles()
-    if not 0 < len(files) <= _SMALL_INPUT_FILES:
-        return False
-    return sum(file_size(frame.sparkSession, unquote(file)) for file in files) <= SMALL_INPUT_BYTES
-
-
 def pieces_per_key(frame: DataFrame, keys: Sequence[Column]) -> Column | None:
     """Give the number of pieces to cut each key's rows into; ``None`` if no key needs cutting.
 
     This runs a job over the key columns. It counts rows per hash bucket and not per key, so the
     counts combine on the map side and their number follows the shuffle partitions, not the data.
     """
-    if is_small(frame):
-        return None
     partitions = shuffle_partitions(frame)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     sizes = dict(frame.groupBy(bucket).count().collect())

@@ -14,7 +14,6 @@ from tidymill.functions.documents import elements_at, parse_object, text_at
 from tidymill.operators.columns import compute_once
 from tidymill.operators.filters import delete_where, filter_in
 from tidymill.operators.joins import attach_parent, lookup
-from tidymill.operators.skew import is_small
 
 RESPONSES_SCHEMA = (
     "request_id bigint, feed string, parent_id string, page_no int, "
@@ -61,8 +60,6 @@ def failed_requests(pages: DataFrame) -> DataFrame:
 
 def _pages_that_matter(pages: DataFrame, feeds: Collection[str]) -> DataFrame:
     """Leave out the other feeds' pages, unless some request mixes them with the wanted ones."""
-    if is_small(pages):
-        return pages
     is_wanted = F.col("feed").isin(*feeds)
     is_mixed = (F.bool_or(is_wanted) & ~F.bool_and(is_wanted)).alias("is_mixed")
     mixed = pages.groupBy("request_id").agg(is_mixed).filter("is_mixed")

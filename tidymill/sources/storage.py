@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidymill.session import session_settings
+
 log = logging.getLogger(__name__)
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Scratch folders made by this process: the only paths that the library ever removes.
 _own_folders: set[str] = set()
 
@@ -40,10 +44,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """Return the length of a file in bytes."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; one that exists already is an error."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -103,3 +111,36 @@ def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None)
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class ScratchTables:
+    """Intermediate tables of a job of several steps, removed when the ``with`` block ends.
+
+    A step's shuffle files are freed as soon as its table is written, so the job needs the disk of
+    its largest step and not of all steps.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for folder in self._folders:
+            discard_scratch(self._spark, folder)
+
+    def store(self, frame: DataFrame, purpose: str) -> DataFrame:
+        """Write a frame and read it back, for use within the block."""
+        self._folders.append(scratch_folder(self._spark, purpose))
+        return self._write(frame, self._folders[-1])
+
+    def result(self, frame: DataFrame, purpose: str) -> DataFrame:
+        """Write a frame and read it back, for use until the application ends."""
+        return self._write(frame, scratch_folder(self._spark, purpose))
+
+    def _write(self, frame: DataFrame, path: str) -> DataFrame:
+        with session_settings(self._spark, _FREE_SHUFFLE_FILES):
+            frame.write.parquet(path, mode="append")
+        return self._spark.read.schema(frame.schema).parquet(path)
