@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tidymill.llm.kernels.arrays import connect, offsets_of
 from tidymill.llm.kernels.hnsw import WAVE, Hnsw, RangeSearch
+from tidymill.llm.support.corpus import CallerColumns
 from tidymill.llm.support.groups import smallest_reachable
 from tidymill.llm.support.tasks import Columns, map_groups, numbers
 from tidymill.llm.support.vectors import as_matrix, is_finite_vector
-from tidymill.operators.columns import require_columns
 from tidymill.operators.joins import lookup
 from tidymill.sources.storage import ScratchTables
 
@@ -175,15 +175,12 @@ def dedup_embeddings(
     """
     if not -1 <= threshold <= 1 or settings.degree < 2 or settings.beam < 1:
         raise ValueError("threshold must lie in [-1, 1], degree be at least 2 and beam at least 1")
-    names = embeddings.columns
-    require_columns(embeddings, filter(None, [id_column, vector_column, label_column]))
-    aliases = [f"_{place}" for place in range(len(names))]
-    row_id = F.col(aliases[names.index(id_column)]).cast("long")
-    vector = F.col(aliases[names.index(vector_column)])
-    label = F.col(aliases[names.index(label_column)]) if label_column else F.lit(0)
+    caller = CallerColumns(embeddings)
+    row_id, vector = caller[id_column].cast("long"), caller[vector_column]
+    label = caller[label_column] if label_column else F.lit("")
     is_usable = row_id.isNotNull() & label.isNotNull() & is_finite_vector(vector)
     is_usable &= F.exists(vector, lambda value: value != 0)
-    rows = embeddings.toDF(*aliases).withColumns(
+    rows = caller.rows.withColumns(
         {
             name: F.when(is_usable, F.xxhash64(F.lit(seed), label, vector))
             for seed, name in enumerate(_DIGEST)
@@ -210,5 +207,4 @@ def dedup_embeddings(
         component_id.eqNullSafe(row_id).alias("kept"),
         F.col("recall").alias("audited_recall"),
     )
-    own = [F.col(a).alias(n) for a, n in zip(aliases, names) if n.lower() != output.lower()]
-    return lookup(rows, verdicts, _DIGEST).select(*own, result.alias(output))
+    return caller.restore(lookup(rows, verdicts, _DIGEST), {output: result})

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tidymill.llm.kernels import arrays
 from tidymill.llm.kernels.grouping_ga import PackingProblem
+from tidymill.llm.support.corpus import CallerColumns
 from tidymill.llm.support.tasks import Columns, map_groups, map_texts, numbers
 from tidymill.llm.support.tokens import Vocabulary, shared_encoder
 from tidymill.operators.columns import column
 from tidymill.sources.storage import materialize
 
-_PLACEMENT = ("sequence_id", "offset")
 # A packing's ``lengths`` and ``bins`` are packed 32-bit integers, one per piece of its pool.
 _PACKING_FIELDS = "pool long, island int, n_bins int, evenness long, lengths binary, bins binary"
 _FOUNDER_NOISE = 0.1
@@ -171,18 +171,17 @@ def pack_pieces(
     """
     if min(evolution.pool_size, evolution.islands, evolution.epochs, evolution.population) < 1:
         raise ValueError(f"{evolution} leaves nothing to search with")
-    aliases = [f"_{place}" for place in range(len(pieces.columns))]
-    length = F.col(aliases[pieces.columns.index(length_column)]).cast("long").alias("length")
+    caller = CallerColumns(pieces)
+    length = caller[length_column].cast("long").alias("length")
     # Storing the pieces fixes their keys and spares a second run of the tokenizer.
-    keyed = pieces.toDF(*aliases).withColumn("key", F.monotonically_increasing_id())
-    keyed = materialize(keyed, "pieces")
+    keyed = materialize(caller.rows.withColumn("key", F.monotonically_increasing_id()), "pieces")
     placements = _placements(keyed.select("key", length), capacity, evolution)
-    own = zip(aliases, pieces.columns)
-    return keyed.join(placements, "key", "left").select(
-        *(F.col(alias).alias(name) for alias, name in own if name.lower() not in _PLACEMENT),
-        F.coalesce("sequence_id", "key").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
-    )
+    # A full piece is a sequence of its own.
+    place = {
+        "sequence_id": F.coalesce("sequence_id", "key"),
+        "offset": F.coalesce("offset", F.lit(0)),
+    }
+    return caller.restore(keyed.join(placements, "key", "left"), place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,34 +1,49 @@
-"""A caller's documents under fixed column names, and the way back to the caller's own."""
+"""A caller's rows under fixed column names, and the way back to the caller's own."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.operators.columns import require_columns
-
 # ``variant`` hashes the text, so that positions found in one text are never applied to another
 # that has the same id.
 DOCUMENT_KEY = ["doc_id", "variant"]
 DOCUMENT_KEY_FIELDS = "doc_id long, variant int"
 
 
+class CallerColumns:
+    """A frame's ``rows`` with the columns renamed by position, so no working name can clash."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self._names = frame.columns
+        self.rows = frame.toDF(*(f"_{place}" for place in range(len(self._names))))
+
+    def __getitem__(self, name: str) -> Column:
+        if name not in self._names:
+            raise ValueError(f"column {name!r} is absent; found {self._names}")
+        return F.col(f"_{self._names.index(name)}")
+
+    def restore(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Give the caller's columns under their names, with ``values`` replacing or following."""
+        own = [values.get(name, F.col(f"_{place}")) for place, name in enumerate(self._names)]
+        added = {name: value for name, value in values.items() if name not in self._names}
+        return rows.select(*own, *added.values()).toDF(*self._names, *added)
+
+
 class Corpus:
     """Documents with an integer id and a text. Their other columns may have any names.
 
-    ``rows`` has every row with ``doc_id``, ``variant`` and ``text`` beside the caller's columns,
-    which are renamed by position. ``texts`` has those three columns of the rows that have an id.
+    ``texts`` has ``doc_id``, ``variant`` and ``text`` of the rows that have an id.
     """
 
     def __init__(self, documents: DataFrame, id_column: str, text_column: str) -> None:
-        require_columns(documents, [id_column, text_column])
         self.spark = documents.sparkSession
-        self._names = documents.columns
-        self._aliases = [f"_{place}" for place in range(len(self._names))]
-        self._aliases[self._names.index(text_column)] = "text"
-        doc_id = F.col(self._aliases[self._names.index(id_column)]).cast("long")
-        self.rows = documents.toDF(*self._aliases).withColumns(
-            {"doc_id": doc_id, "variant": F.hash("text"), "text": F.col("text").cast("string")}
+        self._caller, self._text_column = CallerColumns(documents), text_column
+        text = self._caller[text_column].cast("string")
+        self._rows = self._caller.rows.withColumns(
+            {"doc_id": self._caller[id_column].cast("long"), "variant": F.hash(text), "text": text}
         )
-        self.texts = self.rows.filter(F.col("doc_id").isNotNull()).select(*DOCUMENT_KEY, "text")
+        self.texts = self._rows.filter(F.col("doc_id").isNotNull()).select(*DOCUMENT_KEY, "text")
 
     def annotate(self, findings: DataFrame, output: str, result: Column) -> DataFrame:
         """Give the caller's rows with ``result`` as column ``output``, replacing any of that name.
@@ -36,9 +51,6 @@ class Corpus:
         ``result`` may use ``text`` and the columns of ``findings``, which has at most one row per
         document key.
         """
-        own = [
-            F.col(alias).alias(name)
-            for alias, name in zip(self._aliases, self._names)
-            if name.lower() != output.lower()
-        ]
-        return self.rows.join(findings, DOCUMENT_KEY, "left").select(*own, result.alias(output))
+        # Taking the caller's text from ``text`` keeps a second copy of it out of the join.
+        values = {self._text_column: F.col("text"), output: result}
+        return self._caller.restore(self._rows.join(findings, DOCUMENT_KEY, "left"), values)
