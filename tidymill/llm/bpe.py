@@ -79,9 +79,6 @@ class CompiledBpe:
 
     def encode_chunks(self, chunks: list[str]) -> pa.Array:
         """Give the packed ids of each piece of text."""
-        tokenizer = self._vocabulary.tokenizer
-        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
         words, first_words, special_words, special_ids = [], [0], [], []
         for chunk in chunks:
             for place, part in enumerate(self._special.split(chunk)):
@@ -90,7 +87,7 @@ class CompiledBpe:
                     special_ids.append(self._special_ids[part])
                     words.append("")
                 else:
-                    words += [word for word, _ in split(normalise(part))]
+                    words += self._vocabulary.words(part)
             first_words.append(len(words))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         offsets = offsets_of(lengths)

@@ -6,8 +6,10 @@ without looking at each id, and ``numpy.frombuffer(ids, "<u4")`` reads them.
 
 import json
 import os
+import re
+from array import array
 from functools import cached_property
-from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import Protocol
 
@@ -18,11 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidymill.llm.kernels.arrays import binary_array, flat_bytes, offsets_of
+from tidymill.llm.kernels.arrays import binary_array, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
-_ENCODE_BATCH = 2_000
+# Latin, Greek and Cyrillic letters, none of which combines with the letter before it.
+_ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _PUNCTUATION = ".,;:!?"
 # The last two bytes of each Unicode white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -128,8 +131,7 @@ class Vocabulary:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, on one thread, since a task has one core."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        """The library's tokenizer."""
         tokenizer = Tokenizer.from_str(self._source)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -143,17 +145,47 @@ class Vocabulary:
         """Give one more than the highest id."""
         return max(self.tokenizer.get_vocab().values()) + 1
 
+    def _split(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    @cached_property
+    def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """Learn from the library how it spells a space and letters that together are one word.
+
+        Most chunks are such words, and splitting them costs the library twice as much as encoding.
+        The pattern matches nothing if the vocabulary does not treat them letter by letter.
+        """
+        found = {letter: self._split(f"a{letter}a") for letter in _ALPHABETS}
+        table = {ord(letter): words[0][1:-1] for letter, words in found.items() if len(words) == 1}
+        letters = "".join(map(chr, table))
+        table[ord(" ")] = self._split(" a")[0][:-1]
+        pattern = re.compile(f" ?[{letters}a]+")
+        probes = [letters, " " + letters[::-1], *letters]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        is_regular = all(self._split(probe) == [probe.translate(table)] for probe in probes)
+        if is_regular and not any(pattern.fullmatch(token.content) for token in added):
+            return pattern, table
+        return re.compile("(?!)"), {}
+
+    def words(self, text: str) -> list[str]:
+        """Normalise and split a text without added tokens into the words that the model encodes."""
+        plain, table = self._plain_words
+        return [text.translate(table)] if plain.fullmatch(text) else self._split(text)
+
     def encode_chunks(self, chunks: list[str]) -> pa.Array:
         """Encode each chunk with the library, adding no special tokens."""
-        encoded = [
-            encoding.ids
-            for first in range(0, len(chunks), _ENCODE_BATCH)
-            for encoding in self.tokenizer.encode_batch_fast(
-                chunks[first : first + _ENCODE_BATCH], add_special_tokens=False
-            )
-        ]
-        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
-        return binary_array(ids, offsets_of(np.fromiter(map(len, encoded), np.int64)))
+        (plain, table), tokenizer = self._plain_words, self.tokenizer
+        encode_word, id_of = tokenizer.model.tokenize, attrgetter("id")
+        ids, offsets = array("I"), array("q", [0])
+        for chunk in chunks:
+            if plain.fullmatch(chunk):
+                ids.extend(map(id_of, encode_word(chunk.translate(table))))
+            else:
+                ids.extend(tokenizer.encode(chunk, add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return binary_array(np.asarray(ids, TOKEN_ID), np.asarray(offsets))
 
 
 def shared_encoder(spark: SparkSession, model: ChunkModel) -> Broadcast:
