@@ -58,10 +58,14 @@ _RESULT_FIELDS = (
 )
 
 
+def _anchor_bytes(length: int) -> int:
+    return min(_MAX_ANCHOR_BYTES, (length + 2) // 3)
+
+
 def _anchors(rows: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     """Give a record for each run of windows that choose the same anchor."""
     data, offsets = arrays.flat_bytes(rows["text"])
-    anchor_bytes = min(_MAX_ANCHOR_BYTES, (length + 2) // 3)
+    anchor_bytes = _anchor_bytes(length)
     found = [np.zeros((3, 0), np.int64)]
     for begin in range(0, len(data) - length + 1, _SCAN_WINDOWS):
         hashes = byte_window_hashes(data[begin : begin + _SCAN_WINDOWS + length - 1], anchor_bytes)
@@ -85,17 +89,24 @@ def _anchors(rows: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     return {name: values[starts < ends] for name, values in records.items()}
 
 
-def _anchors_by_document(anchors: DataFrame, scratch: ScratchTables) -> DataFrame:
+def _repeated_anchors(texts: DataFrame, length: int, scratch: ScratchTables) -> DataFrame:
     """Gather each document's repeated anchors, marking those whose bucket must be split."""
+    anchors = repeated_records(texts, partial(_anchors, length=length), _ANCHOR_FIELDS)
+    anchors = scratch.store(anchors, "anchors")
     fair_share = anchors.count() // shuffle_partitions(anchors)
     limit = min(max(fair_share, MIN_SPLIT_CONTEXTS), MAX_BUCKET_CONTEXTS)
     sizes = anchors.groupBy("fingerprint").agg((F.count("*") > limit).alias("is_crowded"))
     crowded = scratch.store(sizes.filter("is_crowded"), "crowded-anchors")
     marked = lookup(anchors, crowded, ["fingerprint"]).fillna({"is_crowded": False})
-    anchor = F.struct("fingerprint", "start", "count", "anchor", "is_crowded")
+    anchor = F.struct("start", "count", "anchor", "is_crowded")
     return marked.groupBy(*DOCUMENT_KEY).agg(F.collect_list(anchor).alias("anchors"))
 
 
+def _fingerprints(strings: pa.Array) -> np.ndarray:
+    digests = map(xxh3_64_digest, strings.to_numpy(zero_copy_only=False))
+    return np.frombuffer(b"".join(digests), np.int64)
+
+
 def _context_batch(columns: Columns) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in _CONTEXT.names}).cast(_CONTEXT)
 
@@ -138,8 +149,7 @@ class _SortedContexts:
             windows = earliest[begin : begin + BLOCK_CONTEXTS]
             starts = self._offsets[self._owners[windows]] + self._shifts[windows]
             contexts = arrays.excerpts(self._data, starts, np.full(len(starts), self._length))
-            digests = b"".join(map(xxh3_64_digest, contexts.to_numpy(zero_copy_only=False)))
-            own = {"fingerprint": np.frombuffer(digests, np.int64), "context": contexts}
+            own = {"fingerprint": _fingerprints(contexts), "context": contexts}
             yield _context_batch(self._places(windows) | own | {"count": np.ones_like(windows)})
 
     def still_needed(self, fingerprint: int) -> pa.RecordBatch:
@@ -157,6 +167,9 @@ def _contexts(batches: Batches, length: int) -> Iterator[Columns]:
         owners, fields = arrays.flat_fields(rows["anchors"])
         fields |= {name: rows[name].to_numpy()[owners] for name in DOCUMENT_KEY}
         fields["begin"] = offsets[owners] + fields["start"]
+        sizes = np.full(len(owners), _anchor_bytes(length))
+        strings = arrays.excerpts(data, fields["begin"] + fields["anchor"], sizes)
+        fields["fingerprint"] = _fingerprints(strings)
         by_bucket = np.lexsort([fields["begin"], fields["fingerprint"], fields["is_crowded"]])
         for first in range(0, len(owners), BLOCK_CONTEXTS):
             chosen = by_bucket[first : first + BLOCK_CONTEXTS]
@@ -231,9 +244,10 @@ def dedup_suffixes(
         raise ValueError("min_length must be at least 1")
     corpus = Corpus(documents, id_column, text_column)
     with ScratchTables(corpus.spark) as scratch:
-        anchors = partial(_anchors, length=min_length)
-        anchors = scratch.store(repeated_records(corpus.texts, anchors, _ANCHOR_FIELDS), "anchors")
-        marked = corpus.texts.join(_anchors_by_document(anchors, scratch), DOCUMENT_KEY)
+        # The counts are let go before the largest shuffle begins.
+        with ScratchTables(corpus.spark) as counts:
+            anchors = scratch.store(_repeated_anchors(corpus.texts, min_length, counts), "marks")
+        marked = corpus.texts.join(anchors, DOCUMENT_KEY)
         # In a fixed order, a task that is run again settles the same repeats locally.
         contexts = tasks.map_batches(
             marked.sortWithinPartitions(*DOCUMENT_KEY),
