@@ -120,6 +120,13 @@ POOLS = {
         "status": [None, "ACTIVE", " PAUSED\t", "COMPLETED", "active", "DELETED"],
         "start_time": TIMES,
     },
+    "vendor_bills": {
+        "issued": [*DATES, "24.03.2024", "3.24.2024", "3.4.2024", "31.2.2024", "1.2/2024"],
+        "due": [*NOTHING, "Jan 2, 2025", "2 JANUARY 2025", "june 31, 2024", "Sept 2, 2025"],
+        "posted": [*DATES, "2025-01-02 23:59:59", "2025-01-02 24:00:00", "2025-01-02 00:00:60"],
+        "paid": [*DATES, "1/2/25", "12/31/99", "2/29/00", "2/29/01", "1/2/025"],
+        "received_at": [*TIMES, "2024-03-10T02:30:00", "2024-06-01T10:00:00z"],
+    },
 }
 
 

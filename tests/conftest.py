@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import write_awkward_dataset
 from tests.support import dataset
 from tidymill.operators import skew
-from tidymill.session import session_settings
+from tidymill.session import SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,13 +16,13 @@ def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, so that any reliance on UTC shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

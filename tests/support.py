@@ -26,12 +26,15 @@ RAW_TABLES = (
     "posts",
     "page_insights",
     "campaigns",
+    "vendor_bills",
 )
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def dataset(name: str) -> str:
     """Return the folder of one of the test datasets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

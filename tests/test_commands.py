@@ -1,6 +1,7 @@
 """The other jobs, run through the command line from real files. Inline records are made up."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, read_output, write_file
 from tidymill import cli
 from tidymill.plans.catalog import named_queries
+from tidymill.plans.layoffs.queries import COMPANY_INDUSTRIES
 from tidymill.plans.sales.cleaning import STORE_HEADERS
 from tidymill.plans.sales.jobs import UnreadableCellsError
 from tidymill.plans.social.flatten import FLAT_FILES
@@ -76,6 +78,95 @@ def test_a_strict_run_fails_before_writing_anything(run, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["shipments.csv"]
 
 
+def test_an_overlong_record_is_quarantined_unless_the_run_is_strict(run, tmp_path):
+    wide = "bo,uk,mint,3/4/2022,$1,234,7"
+    header, *records = SHIPMENTS.splitlines()
+    source = write_file(tmp_path / "in.csv", "\r\n".join([header, records[0], wide, records[1]]))
+    with pytest.raises(UnreadableCellsError, match="surplus"):
+        run("clean-shipments", source, tmp_path / "out", "--strict")
+    assert [path.name for path in tmp_path.iterdir()] == ["in.csv"]
+    report = run("clean-shipments", source, tmp_path / "out")
+    assert (report["rows"], report["rejected_rows"]) == (2, 1)
+    assert read_output(tmp_path / "out_malformed") == (["raw_record"], [[wide]])
+
+
+def test_any_command_can_refuse_files_that_cannot_be_split(run, tmp_path):
+    source = write_file(tmp_path / "notes.csv", 'id,note\n1,"two\nlines"\n')
+    with pytest.raises(ValueError, match="notes.csv has a line break"):
+        run("--line-breaks", "refuse", "infer-types", source)
+    assert run("infer-types", source)["columns"][0]["whole_cells"] == 1
+
+
+def test_sales_ledger_and_social_jobs_take_the_callers_layouts(run, tmp_path):
+    layouts = ("--date-layouts", "MMM d, yyyy", "M/d/yy")
+    shipments = SHIPMENTS.replace("25/12/2022", '"Dec 25, 2022"').replace("3/4/2022", "3/4/22")
+    run("clean-shipments", write_file(tmp_path / "a.csv", shipments), tmp_path / "a", *layouts)
+    assert [row[3] for row in read_output(tmp_path / "a")[1]] == ["2022-03-04", "2022-12-25", ""]
+
+    ledger = "Category,Transaction type,Transaction date\nrent,bill,1/2/25\nrent,bill,1/2/2025\n"
+    run("clean-ledger", write_file(tmp_path / "b.csv", ledger), tmp_path / "b", *layouts)
+    assert [row[-1] for row in read_output(tmp_path / "b")[1]] == ["2025-01-02", ""]
+
+    reading = "page_name,metric,value,end_time\nPage,page_fans,3,2024-05-01T01:00:00+02:00\n"
+    write_file(tmp_path / "c/page_insights.csv", reading)
+    run("transform-feeds", tmp_path / "c", tmp_path / "d", "--time-layouts", "yyyy-MM-ddTHH:mm:ssX")
+    totals = read_output(tmp_path / "d/insights_daily_totals")[1]
+    assert totals == [["2024-04-30", "page_fans", "3.0"]]
+
+
+def test_declared_dates_are_typed_and_the_unread_cells_reported(spark, run, tmp_path):
+    source = write_file(tmp_path / "bills.csv", "No,Due\n1,13.2.2024\n2,2.13.2024\n3,soon\n4, \n")
+    table, dates = f"{tmp_path}/bills", '{"due": ["d.M.yyyy", "M.d.yyyy"]}'
+    span = dict.fromkeys(["first_date", "last_date"], "2024-02-13")
+    assert run("parse-dates", source, table, "--dates", dates)["due"] == span | {"unread_cells": 1}
+    day = date(2024, 2, 13)
+    expected = [("1", day, 0), ("2", day, 0), ("3", None, 1), ("4", None, 0)]
+    assert_same_rows(open_table(spark, table).read(), expected)
+
+
+def test_an_import_numbers_all_records_and_types_only_those_that_fit(spark, run, tmp_path):
+    write_file(tmp_path / "in/9.csv", 'Name,Size\n"Zoë\nB",1\nwide,big,\n', "latin-1")
+    write_file(tmp_path / "in/10.csv", "Name,Size\n Muñoz ,2.5\n", "latin-1")
+    arguments = ("import-csv", tmp_path / "in", tmp_path / "people", "--encoding", "latin-1")
+    with pytest.raises(ValueError, match="record 2 has surplus cells"):
+        run(*arguments, "--strict")
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+    for _ in range(2):
+        report = run(*arguments)
+    assert [report[name] for name in ("records_read", "rows", "rejected_records")] == [3, 2, 1]
+    people = [(1, "Zoë\nB", 1.0), (3, " Muñoz ", 2.5)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/people"), people)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/people_rejected"), [(2, "wide,big,")])
+
+
+@pytest.mark.parametrize(
+    "accounts, warning",
+    [
+        (None, "is missing"),
+        ({"error": {"message": "no access"}}, "failed at page 1 (no access)"),
+        ({"data": []}, "is empty"),
+    ],
+)
+def test_an_unusable_listing_skips_only_its_own_feeds(run, tmp_path, caplog, accounts, warning):
+    def land(folder, *responses):
+        lines = [
+            dict(request_id=n, feed=feed, parent_id="7", page_no=1, body=json.dumps(body))
+            for n, (feed, body) in enumerate(responses)
+        ]
+        write_file(tmp_path / "in" / folder / "1.json", "\n".join(map(json.dumps, lines)))
+
+    item = {"id": "1", "created_time": "2024-05-01T07:00:00+0000", "shares": {"count": 4}}
+    land("responses", ("page_posts", {"data": [item]}), ("campaigns", {"data": [item]}))
+    land("pages", (None, {"data": [{"id": "7", "name": "Seven"}] * 2}))
+    if accounts is not None:
+        land("ad_accounts", (None, accounts))
+    report = run("social-flow", tmp_path / "in", tmp_path / "out")
+    assert set(report["reports"]) == {"own_posts", "page_posts"}
+    assert f"ad_accounts {warning}; skipping campaigns" in caplog.text
+    summary = read_output(tmp_path / "out/reports/page_posts_summary")[1]
+    assert summary == [["Seven", "1", "0", "0", "4", "4.0"]]
+
+
 def test_online_sales_from_csv_equal_those_from_the_table(spark, run, folders, tmp_path):
     write_csv(read_dataset(spark, folders["awkward"], "online_sales"), f"{tmp_path}/raw")
     run("clean-online-sales", tmp_path / "raw", tmp_path / "out")
@@ -224,7 +315,8 @@ def test_layoffs_are_staged_and_cleaned_by_the_callers_rules(
     staged = run("stage-layoffs", raw, table_name("staging"))
     run("clean-layoffs", raw, clean, "--company-industries", '{"acme": "Anvils"}', "--backfill")
     assert open_table(spark, clean).read().filter("company = 'ACME'").first().industry == "Anvils"
-    cleaned = run("clean-layoffs", raw, clean)
+    known = json.dumps(COMPANY_INDUSTRIES)
+    cleaned = run("clean-layoffs", raw, clean, "--company-industries", known)
     assert cleaned["clean_rows"] == staged["rows"] - staged["surplus_copies"]
     assert_same_rows(
         open_table(spark, clean).read(), QUERIES["layoffs_clean"](spark, folders["awkward"])

@@ -3,6 +3,8 @@
 import re
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -83,6 +85,8 @@ TEXT_CASES = {
         "cafe\u0301": "cafe",
         "Straße": "strasse",
         "ΟΔΌΣ": "οδοσ",
+        "Łódź, Søren, Đặng": "lodz, soren, dang",
+        "Æther\nŒuf Tæt": "aether\noeuf taet",
     },
     folding.plain_lower: {"Großé": "große"},
 }
@@ -211,6 +215,37 @@ def test_fingerprints_keep_cells_apart(spark):
     assert len(set(keys)) == 6 and keys[0] == keys[-1]
 
 
+def test_folding_agrees_with_the_unicode_collation_on_latin_letters(spark):
+    latin = filter(str.isalpha, map(chr, [*range(0x41, 0x250), *range(0x1E00, 0x1F00)]))
+    pairs = map("".join, product(ascii_lowercase, repeat=2))
+    letters = make_frame(spark, "text string", zip([*latin, *pairs]))
+    folded, collated = (
+        {frozenset(same) for _, same in letters.groupBy(key).agg(F.collect_list("text")).collect()}
+        for key in (folding.fold_text(letters.text), F.collate("text", "UNICODE_CI_AI"))
+    )
+    assert folded == collated
+
+
+def test_a_count_may_have_an_exponent_of_any_length(spark):
+    cases = {"1e-10000": 0, "0e99999": 0, "1e10000": None, f"0.{'0' * 9999}7e10000": 7}
+    assert evaluate(spark, numbers.parse_count, cases) == list(cases.values())
+
+
+def test_declared_layouts_are_tried_until_one_gives_a_real_time(spark):
+    layouts = ["d.M.yyyy", "M.d.yyyy", "d MMM yy", "yyyy-MM-ddTHH:mm:ssX"]
+    cases = {
+        "\xa03.4.2024 ": datetime(2024, 4, 3),
+        "3.24.2024": datetime(2024, 3, 24),
+        "2 sEPTEMBER 99": datetime(2099, 9, 2),
+        "31 May 25": datetime(2025, 5, 31),
+        "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
+        "2024-01-01T00:00:00+05:30": datetime(2023, 12, 31, 18, 30),
+        "2024-01-01T00:00:00-0030": datetime(2024, 1, 1, 0, 30),
+    } | dict.fromkeys([None, "", "30.2.2024", "2 Sept 25", "2024-01-01T24:00:00Z", "2024-01-01"])
+    found = evaluate(spark, partial(dates.parse_declared_time, layouts=layouts), cases)
+    assert dict(zip(cases, found)) == cases
+
+
 def test_only_one_whole_json_object_is_a_document(spark):
     # Deliberately broken JSON, made up for the test.
     broken = [
@@ -218,6 +253,11 @@ def test_only_one_whole_json_object_is_a_document(spark):
         '{"a": 1} x',
         '{"a": 1}{}',
         '{"a": 1},2',
+        '{"a": 1},"end of document"] junk',
+        '{"a": 1},{"end mark": "guess"}] junk',
+        "{1.5: 2}",
+        '{"a": 01.5}',
+        '{"a": NaN}',
         "{'a': 1}",
         "[{}]",
         "null",

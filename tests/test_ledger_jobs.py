@@ -229,10 +229,60 @@ def test_a_replay_refuses_an_export_older_than_the_loaded_ones(spark, tmp_path):
     assert amounts(spark, f"{tmp_path}/ledger") == [("a", 2.0)]
 
 
+@pytest.mark.parametrize("names", [("2024-12", "2025-1"), ("20241231235959", "20250101060000")])
+def test_a_replay_keeps_the_line_of_the_newer_file(spark, tmp_path, names):
+    for amount, name in enumerate(names):
+        write_export(tmp_path / f"in/ledger-{name}.csv", line("a", str(amount)))
+    jobs.replay_ledger_backlog(spark, f"{tmp_path}/in", f"{tmp_path}/ledger", f"{tmp_path}/out")
+    assert amounts(spark, f"{tmp_path}/ledger") == [("a", 1.0)]
+
+
+def test_a_load_rewrites_only_the_months_that_lose_or_gain_a_line(spark, tmp_path):
+    def load(name: str, records: str) -> dict:
+        batch = write_file(tmp_path / name, "Num,Transaction Date\n" + records)
+        jobs.load_ledger_batch(spark, batch, f"{tmp_path}/ledger")
+        return {part.parent.name[-2:]: part.name for part in tmp_path.glob("ledger/*/*.parquet")}
+
+    before = load("1.csv", "a,2025-01-02\nb,2025-02-02\nc,2025-03-02\nd,2025-03-02\n")
+    after = load("2.csv", "b,2025-04-02\nc,2025-04-02\n")
+    assert [month for month in before if before[month] == after[month]] == ["01"]
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/ledger").selectExpr("num", "month(transaction_date)"),
+        [("a", 1), ("b", 4), ("c", 4), ("d", 3)],
+    )
+
+
+def test_a_new_column_joins_the_table_and_survives_loads_that_lack_it(spark, tmp_path, table_name):
+    table = table_name("ledger")
+    batches = ["Num,Amount\na,1\n", "Cost Centre,Amount,Num\n07,2,b\n08,3,c\n", "Num\nc\n"]
+    for number, batch in enumerate(batches):
+        jobs.load_ledger_batch(spark, write_file(tmp_path / f"{number}.csv", batch), table)
+    ledger = open_table(spark, table).read()
+    assert ", ".join(map(" ".join, ledger.dtypes)) == f"{TARGET_SCHEMA}, cost_centre string"
+    expected = [("a", 1.0, None), ("b", 2.0, "07"), ("c", None, None)]
+    assert_same_rows(ledger.select("num", "amount", "cost_centre"), expected)
+
+
+def test_the_history_gives_the_ledger_after_any_export(spark, tmp_path):
+    table, history = f"{tmp_path}/ledger", f"{tmp_path}/history"
+    jobs.load_ledger_batch(spark, write_file(tmp_path / "0.csv", "Num,Amount\na,0\n,0\n"), table)
+    write_export(tmp_path / "in/1.csv", line("a", "1"), line("a", "1"), line("b", "1"))
+    write_export(tmp_path / "in/3.csv", line("a", "3"), line("", "3"), line("b", "3", category=""))
+    for _ in range(2):
+        assert jobs.write_ledger_history(spark, f"{tmp_path}/in", table, history) == {"rows": 7}
+    for export_no, expected in {0: "0 a0", 2: "0 a1 a1 b1", 3: "3 a3 b1"}.items():
+        jobs.export_ledger_as_of(spark, history, export_no, f"{tmp_path}/out")
+        found = sorted(record[5] + record[11][0] for record in read_output(tmp_path / "out")[1])
+        assert found == expected.split()
+    assert_same_rows(amounts(spark, table), [("a", 0.0), (None, 0.0)])
+
+
 def test_exports_are_numbered_by_their_names():
     parts = ["file:///in/books%207/part-00000-9f3.csv", "file:///in/books%207/part-00001-9f3.csv"]
     assert export_numbers([*parts, "file:///in/books-2025-03.csv"]) == [7, 7, 202503]
     assert export_numbers(["file:///in/early.csv", "file:///in/late.csv"]) == [1, 2]
+    with pytest.raises(ValueError, match="by name, but after it by number"):
+        export_numbers(["file:///in/2025-01-15.csv", "file:///in/2025-02.csv"])
     with pytest.raises(ValueError, match="own number"):
         export_numbers(["file:///in/a1.csv", "file:///in/b1.csv"], require_numbers=True)
 

@@ -75,13 +75,32 @@ def test_a_file_with_other_columns_is_not_read_into_the_wrong_ones(spark, tmp_pa
         csv_files.read_csv_strings(spark, str(tmp_path)).collect()
 
 
-def test_short_records_are_padded_and_long_ones_fail(spark, tmp_path):
-    short = write_file(tmp_path / "short.csv", 'a,b\n"x,\ny,z"\n1,2,\n')
+def test_short_records_are_padded(spark, tmp_path):
+    short = write_file(tmp_path / "short.csv", 'a,b\n"x,\ny,z"\n1,2\n')
     assert rows_of(csv_files.read_csv_strings(spark, short)) == [("x,\ny,z", None), ("1", "2")]
     assert csv_files.read_csv_strings(spark, short).count() == 2
-    long = write_file(tmp_path / "long.csv", "item,price\npen,$1,200\n")
-    with pytest.raises(Exception, match="more cells than its header: pen"):
-        csv_files.read_csv_strings(spark, long).collect()
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("record", ["pen,$1,200", "pen,2,,lost", "pen,2,", 'pen,"a"",b",c'])
+def test_long_records_fail_whichever_columns_are_used(spark, tmp_path, record, multiline):
+    path = write_file(tmp_path / "long.csv", f"item,price\n{record}\n")
+    cells = csv_files.read_csv_strings(spark, path, multiline=multiline)
+    for action in (cells.collect, cells.select("price").collect, cells.count):
+        with pytest.raises(Exception, match="more cells than its header: pen"):
+            action()
+
+
+def test_a_file_is_split_between_tasks_unless_a_cell_spans_lines(spark, tmp_path):
+    records = "".join(f'{n},5" nail,"say ""{n}"", twice"\n' for n in range(999))
+    plain = write_file(tmp_path / "plain.csv", "a,b,c\n" + records)
+    spanning = write_file(tmp_path / "spanning.csv", f'a,b,c\n{records}1,2,"3\n4,5,6"\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        frames = [csv_files.read_csv_strings(spark, path) for path in (plain, spanning)]
+        assert [frame.rdd.getNumPartitions() for frame in frames] == [9, 1]
+        assert [frame.count() for frame in frames] == [999, 1000]
+    with pytest.raises(ValueError, match="spanning.csv has a line break"):
+        csv_files.read_csv_strings(spark, spanning, multiline=False)
 
 
 def test_a_single_column_keeps_its_null_rows(spark, tmp_path):
@@ -177,6 +196,17 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, table_name):
     assert not storage.path_exists(spark, load.staging)
 
 
+def test_another_process_recovers_a_load_from_beside_the_table(spark, table_name, monkeypatch):
+    table = tables.open_table(spark, table_name("numbers"))
+    load = staging.stage(spark.range(3), table)
+    assert load.staging.startswith(f"{table.location()}_staging")
+    assert storage.shared_folder(spark) not in load.staging
+    table.replace(spark.range(1))
+    monkeypatch.setattr(storage, "_own_folders", set())
+    staging.recover(table)
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+
+
 def test_a_failure_while_staging_leaves_the_table_unchanged(spark, table_name):
     table = tables.open_table(spark, table_name("numbers"))
     table.replace(spark.range(3))
@@ -225,3 +255,11 @@ def test_scratch_space_is_in_the_shared_folder_and_only_own_folders_are_removed(
     for path in (own, str(tmp_path)):
         storage.discard_scratch(spark, path)
     assert not storage.path_exists(spark, own) and tmp_path.exists()
+
+
+def test_scratch_tables_go_with_their_block_and_its_result_stays(spark):
+    with storage.ScratchTables(spark) as scratch:
+        step = scratch.store(spark.range(3), "step")
+        result = scratch.result(step.filter("id > 1"), "result")
+    assert not any(storage.path_exists(spark, file) for file in step.inputFiles())
+    assert rows_of(result) == [(2,)]

@@ -14,8 +14,9 @@ from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, clean
 from tidymill.plans.ledger.loading import KEYS
 from tidymill.plans.sales.cleaning import STORE_SCREEN, clean_store_lines
 from tidymill.plans.social import posts
-from tidymill.sources.tables import read_dataset
-from tidymill.streaming import incremental
+from tidymill.plans.social.responses import read_response_pages
+from tidymill.sources.tables import FolderTable, read_dataset
+from tidymill.streaming import feed_status, store_orders
 from tidymill.streaming.admissions import AdmissionsStream
 from tidymill.streaming.engagement import EngagementStream
 from tidymill.streaming.feed_status import FeedStatusStream
@@ -32,25 +33,36 @@ def deliver(stream, rows, tmp_path) -> None:
 
 
 def deliver_with_a_crash(stream, table, tmp_path, monkeypatch) -> None:
-    """Land a table as four shuffled files, and crash after the third batch has been stored."""
+    """Land a table as four shuffled files, and crash twice.
+
+    The second batch stops with its partitions half replaced, and the third once it is all stored.
+    """
     table.repartition(4).write.parquet(f"{tmp_path}/in")
-    monkeypatch.setattr(incremental, "FAN_IN", 2)
-    store = stream.store
+    store, refill, attempts = stream.store, FolderTable.refill, []
+
+    def refill_in_part(folder, rows, partitions):
+        refill(folder, rows.limit(1), partitions)
 
     def store_and_crash(batch, batch_id):
-        store(batch, batch_id)
-        if batch_id == 2:
+        attempts.append(batch_id)
+        with monkeypatch.context() as damage:
+            if attempts == [0, 1]:
+                damage.setattr(FolderTable, "refill", refill_in_part)
+            store(batch, batch_id)
+        if attempts in ([0, 1], [0, 1, 1, 2]):
             raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch:
         patch.setattr(stream, "store", store_and_crash)
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            stream.run(f"{tmp_path}/in", files_per_batch=1)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                stream.run(f"{tmp_path}/in", files_per_batch=1)
     type(stream)(stream.spark, stream.folder).run(f"{tmp_path}/in", files_per_batch=1)
 
 
 def test_store_orders_equal_the_batch_job(spark, folders, tmp_path, monkeypatch):
     raw = read_dataset(spark, folders["awkward"], "store_orders")
+    monkeypatch.setattr(store_orders, "ROW_ID_BITS", 6)
     stream = StoreOrdersStream(spark, f"{tmp_path}/state")
     deliver_with_a_crash(stream, raw, tmp_path, monkeypatch)
     assert_same_rows(stream.read(), clean_store_lines(raw))
@@ -116,19 +128,37 @@ def test_a_late_failure_withdraws_the_pages_after_it(spark, tmp_path):
     assert_same_rows(stream.read(), [(1, 3, 2, "slow down", 1, 2, datetime(2026, 3, 4)), other])
 
 
-def test_merged_folders_replace_their_parts_and_unfinished_ones_are_ignored(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(incremental, "FAN_IN", 2)
-    table = incremental.IncrementalTable(
-        spark, str(tmp_path), "n bigint", lambda rows: rows.agg(F.sum("n").alias("n"))
-    )
-    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
-        table.commit(make_frame(spark, "n bigint", [(10**batch_id,)]), batch_id)
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    unfinished = spark.range(7, 8).toDF("n").write.options(**unmarked)
-    unfinished.parquet(f"{tmp_path}/batches-000000006-000000006")
-    assert rows_of(table.read()) == [(111_111,)]
-    assert_same_rows(table.changes(), [(1111,), (10_000,), (100_000,)])
-    assert_same_rows(table.changes(before=5), [(1111,), (10_000,)])
-    assert len(table.superseded()) == 5
+def test_request_statuses_equal_those_of_all_pages(spark, folders, tmp_path, monkeypatch):
+    raw = read_dataset(spark, folders["awkward"], "feed_responses")
+    monkeypatch.setattr(feed_status, "REQUEST_ID_BITS", 7)
+    stream = FeedStatusStream(spark, f"{tmp_path}/state")
+    deliver_with_a_crash(stream, raw, tmp_path, monkeypatch)
+    items = F.coalesce(F.array_size("items"), F.lit(0))
+    pages = read_response_pages(raw).parsed.withColumn("items", items).drop("landing").distinct()
+    expected = feed_status.request_status(pages).select(*stream.read().columns)
+    assert_same_rows(stream.read(), expected)
+
+
+def test_the_stored_orders_are_current_and_other_id_ranges_stay_untouched(spark, tmp_path):
+    def order(line_id, row_id):
+        return dict(line_id=line_id, row_id=row_id, order_id="o", customer_id="c", sales=1.0)
+
+    stream, far = StoreOrdersStream(spark, f"{tmp_path}/state"), 1 << store_orders.ROW_ID_BITS
+    deliver(stream, [order(5, 1), order(6, 2), order(7, far)], tmp_path)
+    far_files = list(tmp_path.glob("state/orders/*=1/*.parquet"))
+    deliver(stream, [order(3, 1), order(9, 2)], tmp_path)
+    assert far_files and all(file.exists() for file in far_files)
+    stored = spark.read.parquet(f"{tmp_path}/state/orders").select("line_id", "row_id")
+    assert_same_rows(stored, [(3, 1), (6, 2), (7, far)])
+
+
+def test_a_batch_of_admissions_reads_no_other_months(spark, tmp_path):
+    january, march = ({"date_of_admission": day} for day in ("1/2/2024", "3/2/2024"))
+    stream = AdmissionsStream(spark, f"{tmp_path}/state")
+    deliver(stream, [january, march, {}], tmp_path)
+    # Deliberately spoiled for the test: reading January or the undated rows would fail.
+    for month in (202401, 0):
+        (file,) = tmp_path.glob(f"state/survivors/*={month}/*/*.parquet")
+        file.write_text("spoiled")
+    deliver(stream, [march, march | {"age": 40}], tmp_path)
+    assert stream.read().first().total_admissions == 4

@@ -18,8 +18,8 @@ from tidymill.plans.layoffs import jobs as layoffs
 from tidymill.plans.ledger import jobs as ledger
 from tidymill.plans.sales import jobs as sales
 from tidymill.plans.social import jobs as social
-from tidymill.session import get_session
-from tidymill.sources.csv_files import write_csv
+from tidymill.session import get_session, session_settings
+from tidymill.sources.csv_files import LINE_BREAK_MODES, LINE_BREAKS_SETTING, write_csv
 from tidymill.streaming import jobs as streaming
 
 
@@ -40,6 +40,7 @@ COMMANDS: dict[str, Callable[..., dict]] = {
     "profile": intake.profile_input,
     "infer-types": intake.infer_csv_types,
     "import-csv": intake.import_csv,
+    "parse-dates": intake.parse_declared_dates,
     "clean-shipments": sales.clean_shipments_file,
     "clean-online-sales": sales.clean_online_sales_file,
     "sales-dashboard": sales.write_sales_dashboard,
@@ -51,12 +52,15 @@ COMMANDS: dict[str, Callable[..., dict]] = {
     "audit-ledger": ledger.audit_ledger_batch,
     "load-ledger": ledger.load_ledger_batch,
     "replay-ledger": ledger.replay_ledger_backlog,
+    "ledger-history": ledger.write_ledger_history,
+    "ledger-as-of": ledger.export_ledger_as_of,
     "export-ledger": ledger.export_ledger,
     "ledger-statement": ledger.write_ledger_statement,
     "sketch-ledger": ledger.estimate_ledger_distincts,
     "suggest-categories": ledger.suggest_ledger_categories,
     "extract-feeds": social.extract_feeds,
     "transform-feeds": social.transform_feeds,
+    "social-flow": social.run_social_flow,
     "summarize-pages": social.summarize_landed_pages,
     "check-admissions": admissions.check_admissions_table,
     "clean-admissions": admissions.clean_admissions_table,
@@ -92,6 +96,12 @@ def _argument_options(annotation: type) -> dict:
 def build_parser() -> argparse.ArgumentParser:
     """Make a job's required parameters positional and the others options."""
     parser = argparse.ArgumentParser(prog="tidymill", description="Clean, load and report on data.")
+    parser.add_argument(
+        "--line-breaks",
+        choices=LINE_BREAK_MODES,
+        help="line breaks inside quotes keep a CSV file from being split: search for them (the "
+        "default), fail on them, or skip the search and read each file whole",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
@@ -116,8 +126,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its report as JSON."""
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, line_breaks = arguments.pop("command"), arguments.pop("line_breaks")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tidymill").setLevel(logging.INFO)
-    report = COMMANDS[command](get_session(f"tidymill {command}"), **arguments)
+    spark = get_session(f"tidymill {command}")
+    with session_settings(spark, {LINE_BREAKS_SETTING: line_breaks} if line_breaks else {}):
+        report = COMMANDS[command](spark, **arguments)
     print(json.dumps(report, indent=2, ensure_ascii=False, default=str))

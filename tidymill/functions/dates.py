@@ -27,6 +27,19 @@ _FIELD_SHAPES = {
 }
 _FIELD = re.compile("d+|M+|y+")
 _OFFSET_TIME_SHAPE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}"
+# Declared layouts also know any month name, two-digit years, times of day and a zone offset.
+_DECLARED_SHAPES = _FIELD_SHAPES | {
+    "MMM": "[A-Za-z]{3,9}",
+    "yy": r"\d\d",
+    "HH": r"[01]\d|2[0-3]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "X": r"Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d",
+}
+_DECLARED_FIELD = re.compile("d+|M+|y+|H+|m+|s+|X+")
+_MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
 
 
 def layout_shape(layout: str) -> str:
@@ -83,6 +96,53 @@ def parse_timestamp_utc(text: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), utc_literal(date(1970, 1, 1)))
 
 
+def _read_layout(text: Column, layout: str, in_utc: bool) -> Column:
+    """Read text in one declared layout as a zoneless time, as written or moved to UTC."""
+    found = _DECLARED_FIELD.findall(layout)
+    fields = {field[0]: field for field in found}
+    if len(fields) < len(found) or set("yMd") - set(fields) or set(found) - set(_DECLARED_SHAPES):
+        raise ValueError(f"{layout!r} needs a day, a month and a year, of {list(_DECLARED_SHAPES)}")
+    shape = _DECLARED_FIELD.sub(lambda field: f"({_DECLARED_SHAPES[field[0]]})", re.escape(layout))
+
+    def moment(cells: Column) -> Column:
+        parts = dict.fromkeys("Hms", F.lit(0)) | {key: cells[at] for at, key in enumerate(fields)}
+        if fields["y"] == "yy":
+            parts["y"] = F.concat(F.lit("20"), parts["y"])
+        if len(fields["M"]) > 2:
+            names = F.lit(",".join(f"{month},{month[:3]}" for month in _MONTHS))
+            parts["M"] = (F.find_in_set(F.lower(parts["M"]), names) + 1) / 2
+        local = F.try_make_timestamp_ntz(*(parts[key].cast("int") for key in "yMdHms"))
+        if "X" not in fields or not in_utc:
+            return local
+        hhmm = F.translate(parts["X"], "Z:", "0").cast("int")
+        return F.timestamp_add("MINUTE", -((hhmm / 100).cast("int") * 60 + hhmm % 100), local)
+
+    groups = " ".join(f"${group}" for group in range(2, len(fields) + 2))
+    cells = F.split(F.regexp_replace(text, padded(shape), groups), " ")
+    return F.when(text.rlike(padded(shape)), F.transform(F.array(cells), moment)[0])
+
+
+def parse_declared_time(text: Column, layouts: Sequence[str]) -> Column:
+    """Read text by the first layout under which it is a real time, as zoneless UTC; else null.
+
+    ``d`` and ``M`` are one or two digits, and ``dd``, ``MM``, ``yyyy``, ``HH``, ``mm`` and ``ss``
+    exactly as many as letters. ``yy`` is a year from 2000, ``MMM`` an English month name or its
+    first three letters in any case, and ``X`` is ``Z``, ``+HH:MM`` or ``+HHMM``. A time without an
+    offset is UTC. Everything else in a layout stands for itself.
+    """
+    return F.coalesce(*(_read_layout(text, layout, in_utc=True) for layout in layouts))
+
+
+def parse_declared_date(text: Column, layouts: Sequence[str]) -> Column:
+    """Read text like :func:`parse_declared_time`, and give the day as it is written."""
+    return to_day(F.coalesce(*(_read_layout(text, layout, in_utc=False) for layout in layouts)))
+
+
+def format_offset_time(moment: Column) -> Column:
+    """Write a zoneless UTC time in the form that :func:`parse_timestamp_utc` reads."""
+    return F.concat(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), F.lit("+0000"))
+
+
 def date_parts(day: Column) -> dict[str, Column]:
     """Return the ``year``, ``month`` and ``quarter`` of a date."""
     return {"year": F.year(day), "month": F.month(day), "quarter": F.quarter(day)}

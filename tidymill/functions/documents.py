@@ -1,25 +1,57 @@
 """Reading JSON documents whose members may be absent or of an unexpected type.
 
 Documents are parsed into Spark's ``VARIANT``, which keeps each value's JSON type. One odd member
-then costs only itself, where a typed ``from_json`` would lose the whole list around it.
+then costs only itself, where a typed schema would lose the whole list around it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# An object that repeats a member is valid JSON, but Spark parses it only under this setting.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": "2147483647",
+    "maxStringLen": "2147483647",
+}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A number that would come back spelt otherwise: a fraction, an exponent, -0 or a very long integer.
+_FRAGILE_NUMBER = (
+    r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0|-?[1-9]\d{19,}+)(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:{_STRING}|[^"\d-]++|(?!{_FRAGILE_NUMBER})[\d-][\d.eE+-]*+)*+)({_FRAGILE_NUMBER})'
+)
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, name: Column | str = "a document") -> Column:
     """Parse text that is exactly one JSON object; null for anything else.
 
+    Numbers other than plain integers become strings, so that they keep their spelling. A valid
+    object that Spark cannot hold, one of over 128 MiB, fails the query under its ``name`` and is
+    never taken for invalid. Run the query under ``PARSER_SETTINGS``.
+
     Spark's parser stops after the first value and would overlook whatever follows it. So the text
-    is parsed as a member of a list, where the next member has to be the end mark.
+    is parsed as a member of a list that has to end with the text's own hash, which no text holds.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    document = member_at(listed, "$[0]")
-    is_whole = document.isNotNull() & (text_at(listed, "$[1]") == _END_MARK)
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), document)
+    end_mark = F.sha2(text, 256)
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+
+    def parsed(member: Column, member_type: str) -> Column:
+        listed = F.concat(F.lit("["), member, F.lit(',{"end mark":"'), end_mark, F.lit('"}]'))
+        return F.from_json(listed, f"array<{member_type}>", _STRICT)
+
+    def checked(members: Column) -> Column:
+        is_whole = text_at(F.get(members, 1), "$['end mark']") == end_mark
+        # This second parse only skips over the content, and runs only where the first has failed.
+        is_valid = F.get(parsed(text, "struct<`end mark`: string>"), 1)["end mark"] == end_mark
+        too_large = F.raise_error(F.concat(F.lit(name), F.lit(" is valid but cannot be parsed")))
+        return F.when(is_whole, members[0]).when(is_valid, too_large)
+
+    # Passing the list through a lambda parses it once, however often it is looked at.
+    document = F.transform(F.array(parsed(quoted, "variant")), checked)[0]
+    return F.when(text.rlike(r"\A\s*\{"), document)
 
 
 def member_at(document: Column, path: str) -> Column:

@@ -28,6 +28,12 @@ _BASE_LETTERS = _base_letters()
 _ACCENTED = "".join(_BASE_LETTERS) + _ACCENTS
 _UNACCENTED = "".join(_BASE_LETTERS.values())
 
+# Letters without a canonical decomposition, each followed by the one or two letters that Unicode's
+# default collation equates it with.
+_VARIANTS = dict("ªa ðd đd ħh ŀl łl ºo øo ſs ςσ".split())
+_LIGATURES = "æae ȸdb ǆdz ǳdz ĳij ǉlj ỻll ǌnj œoe ȹqp ßss ƾts ƍzw".split()
+_FOLDS = {letter: _VARIANTS.get(base, base) for letter, base in _BASE_LETTERS.items()} | _VARIANTS
+
 
 def _is_ascii(text: Column) -> Column:
     return F.octet_length(text) == F.length(text)
@@ -39,14 +45,23 @@ def plain_lower(text: Column) -> Column:
     return F.when(_is_ascii(text), lowered).otherwise(F.translate(lowered, _ACCENTED, _UNACCENTED))
 
 
+def _fold_lowered(text: Column) -> Column:
+    """Fold the letters beyond ASCII in text that has been lower-cased and so has no ``T``."""
+    plain = F.translate(text, "".join(_FOLDS) + _ACCENTS, "".join(_FOLDS.values()))
+    # One replacement spells out all ligatures, by looking ahead into a table put after a ``T``.
+    ligature = f"([{''.join(entry[0] for entry in _LIGATURES)}])"
+    with_table = F.concat(plain, F.lit("T" + "".join(_LIGATURES)))
+    folded = F.regexp_replace(with_table, rf"{ligature}(?=[^T]*+T.*?\1(..))|T.*", "$2")
+    return F.when(_is_ascii(text), text).otherwise(folded)
+
+
 def fold_text(text: Column) -> Column:
     """Give the comparison key: equal for texts that differ only in case or accents.
 
-    Small letters that share their capitals are united too: ``ß`` with ``ss`` and ``ς`` with ``σ``.
+    As in Unicode's default collation, ``ø`` and ``ł`` count as accented, ``ς`` as ``σ``, and
+    ligatures such as ``ß`` and ``æ`` as their two letters.
     """
-    lowered = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
-    folded = F.translate(lowered, "ς" + _ACCENTED, "σ" + _UNACCENTED)
-    return F.when(_is_ascii(text), F.lower(text)).otherwise(folded)
+    return _fold_lowered(F.lower(text))
 
 
 def equals_any(text: Column, values: Iterable[str]) -> Column:
@@ -59,12 +74,11 @@ def starts_with(text: Column, prefix: str) -> Column:
     return fold_text(text).startswith(fold_text(F.lit(prefix)))
 
 
-def fingerprint(texts: Iterable[Column], ascii_texts: Iterable[Column] = ()) -> Column:
+def fingerprint(texts: Iterable[Column]) -> Column:
     """Give a 32-byte SHA-256 key for a row of texts, ignoring case and accents.
 
-    ``ascii_texts``, such as printed numbers, skip the search for accents. Folded text holds no
-    capitals, so capitals can separate the cells and stand for null without any escaping.
+    Lower-cased text holds no capitals, so capitals can separate the cells and stand for null
+    without any escaping, and the row can be folded as one text.
     """
-    folded = [*map(fold_text, texts), *map(F.lower, ascii_texts)]
-    cells = [F.coalesce(text, F.lit("N")) for text in folded]
-    return F.unhex(F.sha2(F.concat_ws("S", *cells), 256))
+    cells = [F.coalesce(F.lower(text), F.lit("N")) for text in texts]
+    return F.unhex(F.sha2(_fold_lowered(F.concat_ws("S", *cells)), 256))

@@ -9,8 +9,9 @@ from tidymill.functions.text import padded
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?\d++)?"
-# Exact decimals are slow to scale by absurd exponents, so counts get four digits of exponent.
+# Exact decimals are slow to scale by absurd exponents, so those are left to doubles.
 _COUNT = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
+_LONG_EXPONENT = rf"{_MANTISSA}[eE][+-]?0*+\d{{5,}}+"
 
 
 def _cast_match(text: Column, pattern: str, dtype: str) -> Column:
@@ -57,7 +58,8 @@ def parse_count(text: Column) -> Column:
     Nothing passes through a double, so long ids and counts keep every digit.
     """
     truncated = _cast_match(text, _COUNT, "decimal(38, 18)").try_cast("bigint")
-    return F.when(is_plain_digits(text), text.try_cast("bigint")).otherwise(truncated)
+    far_scaled = _cast_match(text, _LONG_EXPONENT, "double").try_cast("bigint")
+    return F.coalesce(F.when(is_plain_digits(text), text.try_cast("bigint")), truncated, far_scaled)
 
 
 def cast_number(text: Column, dtype: str = "double") -> Column:

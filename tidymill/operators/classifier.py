@@ -26,7 +26,7 @@ def _points(score: Column) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``votes`` lists per ``feature`` the labels it speaks for; ``fallback`` is the commonest."""
+    """``votes`` has a row per feature and label seen with it; ``fallback`` is the commonest."""
 
     votes: DataFrame
     fallback: Column
@@ -35,21 +35,24 @@ class Classifier:
         """Give each row's unique ``keys`` and its ``label``, null only if nothing was trained.
 
         Only labels that share a feature with the row are scored, and the commonest one, which
-        beats all the rest on its prior.
+        beats all the rest on its prior. Each distinct set of features is scored once, and its votes
+        are added up in the tasks that look them up.
         """
-        mentions = rows.select(*keys, F.explode_outer(features).alias("feature"))
-        votes = F.concat(F.coalesce("votes", F.array()), F.array(self.fallback))
-        # Votes are unpacked only once a row's features lie together, so scoring needs no shuffle.
+        described = rows.select(*keys, F.sort_array(features).alias("_features"))
+        digest = F.unhex(F.md5(F.to_json("_features")))
+        described = materialize(described.withColumn("_set", digest), "feature-sets")
+        # Every set also mentions the null feature, which finds no vote and so takes the fallback.
+        feature = F.explode(F.array_append("_features", F.lit(None).cast("string")))
+        mentions = described.select("_set", "_features").distinct().select("_set", feature)
         scores = (
-            lookup(mentions, self.votes, ["feature"])
-            .repartition(*keys)
-            .sortWithinPartitions(*keys)
-            .select(*keys, F.inline(votes))
-            .groupBy(*keys, "label")
-            .agg((F.max("prior") + F.sum("points")).alias("score"))
+            lookup(mentions.toDF("_set", "feature"), self.votes, ["feature"])
+            .select("_set", F.coalesce("vote", self.fallback).alias("vote"))
+            .groupBy("_set", "vote.label")
+            .agg((F.max("vote.prior") + F.sum("vote.points")).alias("score"))
         )
         best = F.min(F.struct(-F.col("score"), "label")).getField("label")
-        return scores.groupBy(*keys).agg(best.alias("label"))
+        labels = scores.groupBy("_set").agg(best.alias("label"))
+        return lookup(described.drop("_features"), labels, ["_set"]).drop("_set")
 
 
 def train_classifier(examples: DataFrame, features: Column, label: Column) -> Classifier:
@@ -68,10 +71,9 @@ def train_classifier(examples: DataFrame, features: Column, label: Column) -> Cl
         return F.struct(name.alias("label"), _points(F.log(share)).alias("prior"), points)
 
     shares = labels.select("label", (F.col("n") / F.lit(total)).alias("share"))
-    votes = (
-        lookup(counts.filter(F.col("feature").isNotNull()), shares, ["label"], "inner")
-        .groupBy("feature")
-        .agg(F.collect_list(vote(F.col("label"), F.col("share"), F.col("n"))).alias("votes"))
-    )
+    seen = lookup(counts.filter(F.col("feature").isNotNull()), shares, ["label"], "inner")
+    votes = seen.select("feature", vote(F.col("label"), F.col("share"), F.col("n")).alias("vote"))
+    # Stored, so that Spark knows the model's true size and broadcasts it only if it is small.
+    votes = materialize(votes, "votes")
     top_share = F.lit(most / total if total else 1.0)
     return Classifier(votes, vote(F.lit(commonest).cast("string"), top_share, F.lit(0)))

@@ -29,11 +29,7 @@ def copy_key(frame: DataFrame, names: Sequence[str] | None = None) -> Column:
         is_float = types[name] in ("float", "double")
         return (column(name) + 0.0 if is_float else column(name)).cast("string")
 
-    names = names or frame.columns
-    return fingerprint(
-        [column(name) for name in names if types[name] == "string"],
-        [exact_text(name) for name in names if types[name] != "string"],
-    )
+    return fingerprint(map(exact_text, names or frame.columns))
 
 
 def dedup_keep_first(

@@ -10,7 +10,7 @@ from tidymill.functions.numbers import (
     parse_number,
 )
 from tidymill.functions.text import has_text
-from tidymill.operators.columns import column, rewrite_columns
+from tidymill.operators.columns import column, columns_of_type, rewrite_columns, select_columns
 
 _KINDS = ("missing", "whole", "decimal", "text")
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
@@ -54,8 +54,9 @@ def infer_types(frame: DataFrame) -> DataFrame:
 
 
 def apply_inferred_types(frame: DataFrame) -> DataFrame:
-    """Return the rows of an all-text frame under the types that :func:`infer_types` finds."""
-    types = dict(infer_types(frame).select("column_name", "inferred_type").collect())
+    """Give the text columns of a frame the types that :func:`infer_types` finds for them."""
+    texts = select_columns(frame, columns_of_type(frame, "string"))
+    types = dict(infer_types(texts).select("column_name", "inferred_type").collect())
     return rewrite_columns(
         frame, {name: _PARSERS[dtype] for name, dtype in types.items() if dtype in _PARSERS}
     )

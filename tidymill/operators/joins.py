@@ -13,7 +13,7 @@ _SALT_TYPES = ("int", "bigint", "double", "string", "date", "timestamp", "timest
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key; null matches null.
+    """Join ``rows`` to a ``table`` that has one or a few rows per key; null matches null.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The keys must have the same
     types on both sides. Spark broadcasts the table if it finds it small. For when it is not, the
@@ -38,11 +38,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def attach_parent(
-    children: DataFrame, parents: DataFrame, key: str, keep_orphans: bool = False
+    children: DataFrame,
+    parents: DataFrame,
+    key: str,
+    keep_orphans: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Copy the columns of the parent that ``key`` names onto each child.
 
-    A child whose key is null or unlisted is an orphan, which is dropped or else gets nulls.
+    A child whose key is null or unlisted is an orphan, which is dropped or else gets nulls. Parent
+    and child must also agree in the columns ``within``.
     """
     known = parents.filter(column(key).isNotNull())
-    return lookup(children, known, [key], "left" if keep_orphans else "inner")
+    return lookup(children, known, [key, *within], "left" if keep_orphans else "inner")

@@ -1,11 +1,13 @@
 """Strict parsing: a row with a cell that is filled but unreadable is set aside, not repaired."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidymill.functions.dates import parse_declared_date
 from tidymill.operators.columns import Rewrite, column, compute_once, select_columns, stack_cells
 from tidymill.operators.filters import any_of, is_missing
 
@@ -19,6 +21,11 @@ class Screen:
 
     parsers: Mapping[str, Rewrite]
 
+    def with_date_layouts(self, layouts: Sequence[str], *names: str) -> "Screen":
+        """Read the named columns by the caller's layouts instead, if there are any."""
+        declared = dict.fromkeys(names, partial(parse_declared_date, layouts=layouts))
+        return Screen({**self.parsers, **declared}) if layouts else self
+
     def _parse(self, raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """Add ``_parsed_<name>`` columns, and say for each name when its cell is unreadable."""
         names = [name for name, dtype in raw.dtypes if name in self.parsers and dtype == "string"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidymill.functions.text import blank_to_null
 from tidymill.operators.columns import column
+from tidymill.sources.storage import materialize
 
 # Block widths in bits, level by level. They leave 24 of a position's 64 bits to the last level.
 BLOCK_BITS = (16, 24)
@@ -31,6 +32,9 @@ def _look_back(frame: DataFrame, block_bits: Sequence[int]) -> DataFrame:
     blocked = frame.withColumn("_block", F.struct("_group", number))
     filled_at = F.when(F.col("_value").isNotNull(), F.col("_position"))
     summary = blocked.groupBy("_block").agg(F.max_by("_value", filled_at).alias("_value"))
+    if len(block_bits) > 1:
+        # The next level reads the summary twice, which must not mean reading all lines twice.
+        summary = materialize(summary, "block-summary")
     inherited = _look_back(summary.select("_block.*", "_value"), block_bits[1:]).select(
         F.struct("_group", "_position").alias("_block"), F.col("_preceding").alias("_inherited")
     )

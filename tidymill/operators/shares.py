@@ -19,11 +19,11 @@ def count_metric(frame: DataFrame, label: str) -> DataFrame:
 
 
 def share_of_total(frame: DataFrame, value: str, name: str, places: int = 4) -> DataFrame:
-    """Add each row's percentage of the sum over all rows; null if that sum is 0.
+    """Add each row's percentage of the sum over all rows; null if that sum is 0 or overflows.
 
     The sum is a scalar subquery, so the rows themselves are never shuffled.
     """
-    total = frame.agg(F.sum(column(value))).scalar()
+    total = frame.agg(F.try_sum(column(value))).scalar()
     return frame.withColumn(name, rounded_ratio(column(value), total, places, factor=100))
 
 

@@ -63,3 +63,44 @@ CLEANING_ATTRITION = union_all(
     for job, steps in _STEPS.items()
     for step_no, (before, step) in enumerate(zip(steps.values(), list(steps)[1:]), 1)
 )
+
+
+def _first_real(name: str, *layouts: tuple[str, str]) -> str:
+    """Read a cell by the first pair of a shape and a ``strptime`` format that takes it."""
+    cell = filled(name)
+    readings = [
+        f"if(regexp_full_match({cell}, '{shape}'), try_strptime({cell}, {formats}), NULL)"
+        for shape, formats in layouts
+    ]
+    return f"coalesce({', '.join(readings)})"
+
+
+_DOTTED, _ISO = r"\d\d?\.\d\d?\.\d{4}", r"\d{4}-\d\d-\d\d"
+_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ISO_DAY = _ISO, "'%Y-%m-%d'"
+_BILL_DATES = {
+    "issued": [(_DOTTED, "['%d.%m.%Y', '%m.%d.%Y']"), _ISO_DAY],
+    "due": [
+        (r"\pL+ \d\d?, \d{4}", "['%b %d, %Y', '%B %d, %Y']"),
+        (r"\d\d? \pL+ \d{4}", "['%d %b %Y', '%d %B %Y']"),
+    ],
+    "posted": [(f"{_ISO} {_TIME}", "'%Y-%m-%d %H:%M:%S'"), _ISO_DAY],
+    "paid": [(r"\d\d?/\d\d?/\d{4}", "'%m/%d/%Y'")],
+}
+_DAYS = ", ".join(f"{_first_real(n, *layouts)}::DATE AS {n}" for n, layouts in _BILL_DATES.items())
+_RECEIVED = _first_real("received_at", (rf"{_ISO}T{_TIME}[+-]\d\d:?\d\d", "'%Y-%m-%dT%H:%M:%S%z'"))
+_BILL_CELLS = [*_BILL_DATES, "received_at"]
+BILLS_DECLARED_DATE_LAYOUTS = rf"""
+SELECT * EXCLUDE (cells),
+    (cells - {" - ".join(f"({name} IS NOT NULL)::INT" for name in _BILL_CELLS)}) AS unread_cells
+FROM (
+    SELECT line_id, {_DAYS}, make_timestamp(epoch_us({_RECEIVED})) AS received_at,
+        {" + ".join(f"(length({filled(name)}) > 0)::INT" for name in _BILL_CELLS)} AS cells
+    FROM (
+        SELECT * REPLACE (
+            regexp_replace({filled("paid")}, '/(\d\d)$', '/20\1') AS paid,
+            regexp_replace({filled("received_at")}, '(T........)Z?$', '\1+00:00') AS received_at)
+        FROM vendor_bills
+    )
+)
+"""

@@ -1,22 +1,24 @@
 """Entry points for a first look at a new file or table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidymill.operators.date_layouts import parse_discovered_dates
+from tidymill.operators.declared_dates import DeclaredLayouts
 from tidymill.operators.inference import apply_inferred_types, infer_types
-from tidymill.operators.profile import profile_table
-from tidymill.sources.csv_files import read_csv_strings
+from tidymill.operators.profile import date_span, duplicate_count, profile_shape, profile_table
+from tidymill.sources.csv_files import (
+    read_csv_inferred,
+    read_csv_records,
+    read_csv_strings,
+    split_overlong,
+)
+from tidymill.sources.positions import with_record_numbers, with_source_order
 from tidymill.sources.storage import materialize
 from tidymill.sources.tables import open_table
 
 SAMPLE_ROWS = 3
 
 
-def _read_typed(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    cells = materialize(read_csv_strings(spark, path, encoding=encoding), "cells")
-    return apply_inferred_types(cells)
-
-
 def profile_input(
     spark: SparkSession, input_path: str, is_table: bool = False, encoding: str = "UTF-8"
 ) -> dict:
@@ -24,7 +26,7 @@ def profile_input(
     if is_table:
         rows = open_table(spark, input_path).read()
     else:
-        rows = _read_typed(spark, input_path, encoding)
+        rows = read_csv_inferred(spark, input_path, encoding=encoding)
     columns = profile_table(rows).collect()
     return {
         "rows": columns[0].row_count,
@@ -40,9 +42,63 @@ def infer_csv_types(spark: SparkSession, input_path: str, encoding: str = "UTF-8
     return {"columns": [column.asDict() for column in columns.orderBy("position").collect()]}
 
 
-def import_csv(spark: SparkSession, input_path: str, table: str, encoding: str = "UTF-8") -> dict:
-    """Store CSV files that have no schema as a table, finding number and date columns in them."""
-    typed = parse_discovered_dates(_read_typed(spark, input_path, encoding))
+def import_csv(
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    encoding: str = "UTF-8",
+    strict: bool = False,
+    discover_dates: bool = True,
+) -> dict:
+    """Store CSV files that have no schema as a table, finding number and date columns in them.
+
+    ``record_no`` keeps the order of the files. Records with surplus cells go, as raw text, to the
+    table ``<table>_rejected``; with ``strict`` they fail the job before it writes anything. A rerun
+    replaces both tables.
+    """
+    records = read_csv_records(spark, input_path, encoding=encoding)
+    if taken := {"record_no", "raw_record"} & set(records.columns):
+        raise ValueError(f"{input_path} has columns that the import needs itself: {sorted(taken)}")
+    stored = materialize(with_source_order(records, "_position"), "records")
+    cells, overlong = split_overlong(with_record_numbers(stored, "_position", "record_no"))
+    if strict and (record := overlong.first()):
+        raise ValueError(f"record {record.record_no} has surplus cells: {record.raw_record!r}")
+    typed = apply_inferred_types(cells)
     target = open_table(spark, table)
-    target.replace(typed)
-    return {"rows": target.read().count(), "columns": dict(typed.dtypes)}
+    rejected = target.sibling("_rejected")
+    target.replace(parse_discovered_dates(typed) if discover_dates else typed)
+    rejected.replace(overlong.select("record_no", "raw_record"))
+    shape = profile_shape(target.read()).collect()
+    return {
+        "records_read": stored.count(),
+        "rows": shape[0].row_count,
+        "rejected_records": rejected.read().count(),
+        "duplicate_rows": duplicate_count(target.read().drop("record_no")).first()[0],
+        "columns": {column.column_name: column.data_type for column in shape},
+    }
+
+
+def parse_declared_dates(
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    dates: dict | None = None,
+    times: dict | None = None,
+    encoding: str = "UTF-8",
+) -> dict:
+    """Store CSV files as a table, typing date and time columns by the layouts that you declare.
+
+    ``dates`` and ``times`` map columns to ordered layouts, as in ``{"due": ["MMM d, yyyy"]}``.
+    Reports each such column's span and its filled cells that fit no layout.
+    """
+    layouts = DeclaredLayouts(dates or {}, times or {})
+    if not (names := [*layouts.dates, *layouts.times]):
+        raise ValueError("declare the layouts of at least one column")
+    raw = materialize(read_csv_strings(spark, input_path, names, encoding=encoding), "cells")
+    target = open_table(spark, table)
+    target.replace(layouts.typed(raw))
+    unread = layouts.unread_counts(raw).first()
+    return {
+        name: date_span(target.read(), name).first().asDict() | {"unread_cells": unread[name]}
+        for name in names
+    }

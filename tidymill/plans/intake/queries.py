@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators.date_layouts import date_evidence, date_readings
+from tidymill.operators.declared_dates import DeclaredLayouts
 from tidymill.operators.filters import filter_in
 from tidymill.operators.inference import infer_types
 from tidymill.operators.merge import append_labelled
@@ -18,6 +19,16 @@ from tidymill.sources.tables import read_dataset
 
 TEXT_FILES = ("shipments", "page_insights", "campaigns")
 DATED_FILES = ("shipments", "online_sales", "store_orders", "ledger_exports")
+# How the systems behind the register of vendors' bills write their dates.
+BILL_LAYOUTS = DeclaredLayouts(
+    dates={
+        "issued": ["d.M.yyyy", "M.d.yyyy", "yyyy-MM-dd"],
+        "due": ["MMM d, yyyy", "d MMM yyyy"],
+        "posted": ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"],
+        "paid": ["M/d/yy", "M/d/yyyy"],
+    },
+    times={"received_at": ["yyyy-MM-ddTHH:mm:ssX", "yyyy-MM-ddTHH:mm:ss"]},
+)
 
 
 def _read_all(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -32,6 +43,14 @@ def csv_schema_inference(
     return append_labelled({name: infer_types(rows) for name, rows in tables.items()}, "dataset")
 
 
+def bills_declared_date_layouts(
+    spark: SparkSession, folder: str, layouts: DeclaredLayouts = BILL_LAYOUTS
+) -> DataFrame:
+    """Type the dates of the vendors' bills by declared layouts, counting the cells left unread."""
+    bills = read_dataset(spark, folder, "vendor_bills")
+    return layouts.typed(bills.select("line_id", *layouts.dates, *layouts.times))
+
+
 def date_layout_discovery(
     spark: SparkSession, folder: str, names: Sequence[str] = DATED_FILES
 ) -> DataFrame:

@@ -25,18 +25,12 @@ PREFIX_RULES = {
     "industry": {"crypto": "Crypto"},
     "country": {"United States": "United States"},
 }
-# Companies whose industry is known, whatever their records say.
-COMPANY_INDUSTRIES = {
-    "Lodgequil": "Travel",
-    "Motravund": "Transportation",
-    "Vapelorn": "Consumer",
-}
 
 
 def clean_layoffs(
     raw: DataFrame,
     prefix_rules: Mapping[str, Mapping[str, str]] = PREFIX_RULES,
-    company_industries: Mapping[str, str] | DataFrame = COMPANY_INDUSTRIES,
+    company_industries: Mapping[str, str] | DataFrame | None = None,
 ) -> DataFrame:
     """Remove copies, trim companies, type the date, unify variants and set known industries.
 
@@ -45,6 +39,8 @@ def clean_layoffs(
     records = rewrite_columns(dedup_rows(raw), {"company": trim_spaces, "date": parse_date_format})
     for name, rules in prefix_rules.items():
         records = canonicalize_prefix(records, name, rules)
+    if company_industries is None:
+        return records
     return override_by_key(records, "company", "industry", company_industries)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidymill.operators.filters import filter_equals_ci, filter_prefix_ci, find_missing
 from tidymill.operators.spelling import spelling_clusters
 from tidymill.plans.layoffs.cleaning import (
-    COMPANY_INDUSTRIES,
     PREFIX_RULES,
     backfill_industries,
     clean_layoffs,
@@ -28,7 +27,7 @@ def clean_layoffs_table(
     source: str,
     target: str,
     prefix_rules: dict = PREFIX_RULES,
-    company_industries: dict = COMPANY_INDUSTRIES,
+    company_industries: dict | None = None,
     backfill: bool = False,
 ) -> dict:
     """Build the clean layoffs table from the raw one, which stays untouched.

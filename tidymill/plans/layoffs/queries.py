@@ -13,6 +13,13 @@ from tidymill.operators.spelling import spelling_clusters
 from tidymill.plans.layoffs import cleaning
 from tidymill.sources.tables import dataset_table, read_dataset, scratch_table
 
+# Companies whose industry is known, whatever their records say.
+COMPANY_INDUSTRIES = {
+    "Lodgequil": "Travel",
+    "Motravund": "Transportation",
+    "Vapelorn": "Consumer",
+}
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, folder, "layoffs")
@@ -33,7 +40,7 @@ def layoffs_distinct_values(
 
 def layoffs_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Give the layoffs without copies, with unified labels and a typed date."""
-    return cleaning.clean_layoffs(_raw(spark, folder))
+    return cleaning.clean_layoffs(_raw(spark, folder), company_industries=COMPANY_INDUSTRIES)
 
 
 def layoffs_company_lookup(

@@ -4,13 +4,13 @@ A raw line has the file's eleven text cells, the ``export_no`` of its file and a
 ascends in file order. Unreadable dates and amounts become null. Cleaning needs no shuffle.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.functions.dates import parse_date_lenient
+from tidymill.functions.dates import parse_date_lenient, parse_declared_date
 from tidymill.functions.numbers import parse_accounting
 from tidymill.functions.text import (
     blank_to_null,
@@ -41,6 +41,8 @@ FILE_COLUMNS = (
     "balance",
 )
 REQUIRED_COLUMNS = ("category", "transaction_date", "transaction_type")
+# Headings and totals have neither of these.
+TRANSACTION_CELLS = ("transaction_type", "transaction_date")
 
 # What people and spreadsheets write in a cell that has no value.
 MISSING_MARKERS = (
@@ -104,9 +106,13 @@ def preclean_ledger(raw: DataFrame, markers: Collection[str] = MISSING_MARKERS)
     return fill_down(lines, ["export_no"], "line_id", "category")
 
 
-def parse_lines(raw: DataFrame, markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
-    """Type the dates and amounts of every line; none is dropped yet."""
-    return rewrite_columns(read_cells(raw, markers), _PARSERS)
+def parse_lines(
+    raw: DataFrame, markers: Collection[str] = MISSING_MARKERS, date_layouts: Sequence[str] = ()
+) -> DataFrame:
+    """Type the dates, month-first unless ``date_layouts`` are given, and amounts of every line."""
+    declared = {"transaction_date": partial(parse_declared_date, layouts=date_layouts)}
+    parsers = _PARSERS | declared if date_layouts else _PARSERS
+    return rewrite_columns(read_cells(raw, markers), parsers)
 
 
 def keep_rules() -> dict[str, Column]:
@@ -115,7 +121,7 @@ def keep_rules() -> dict[str, Column]:
     The first removes section headings and totals, which have neither a date nor a type.
     """
     return {
-        "no_date_and_type": any_filled(["transaction_type", "transaction_date"]),
+        "no_date_and_type": any_filled(TRANSACTION_CELLS),
         "no_category": F.col("category").isNotNull(),
     }
 
@@ -142,13 +148,14 @@ def clean_ledger(
     markers: Collection[str] = MISSING_MARKERS,
     drop_repeats: bool = False,
     split_accounts: bool = False,
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
     """Give the complete lines with typed cells and standard labels; absent columns are skipped.
 
     ``drop_repeats`` keeps only the first line of each transaction number within an export; lines
     without a number all stay. ``split_accounts`` adds the account's first level and its rest.
     """
-    lines = parse_lines(raw, markers).filter(all_of(keep_rules().values()))
+    lines = parse_lines(raw, markers, date_layouts).filter(all_of(keep_rules().values()))
     if drop_repeats and "num" in lines.columns:
         lines = _first_per_transaction(lines)
     lines = tidy_text(lines)

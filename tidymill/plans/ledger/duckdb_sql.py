@@ -64,10 +64,10 @@ WHERE category IS NOT NULL AND (transaction_date IS NOT NULL OR transaction_type
 """
 
 _REST_OF_ACCOUNT = "regexp_extract(item_split_account, '(?s):(.*)', 1)"
+ACCOUNT_LEVELS = f"""nullif({strip("split_part(item_split_account, ':', 1)")}, '') AS acct_level1,
+    nullif({strip(_REST_OF_ACCOUNT)}, '') AS acct_level2"""
 LEDGER_CLEAN_DEDUP_SPLIT = f"""
-SELECT * EXCLUDE (amount, balance),
-    nullif({strip("split_part(item_split_account, ':', 1)")}, '') AS acct_level1,
-    nullif({strip(_REST_OF_ACCOUNT)}, '') AS acct_level2, amount, balance
+SELECT * EXCLUDE (amount, balance), {ACCOUNT_LEVELS}, amount, balance
 FROM ({LEDGER_CLEAN})
 QUALIFY num IS NULL OR line_id = min(line_id) OVER (PARTITION BY export_no, num)
 """
@@ -169,6 +169,16 @@ REPLAYED_LEDGER = f"""
 UNION ALL BY NAME ({LEDGER_ROWS_TO_KEEP})
 """
 
+LEDGER_VERSION_HISTORY = f"""
+SELECT *, (dense_rank() OVER (PARTITION BY num ORDER BY export_no NULLS FIRST))::INT AS version_no,
+    min(export_no) OVER (PARTITION BY num ORDER BY export_no NULLS FIRST
+        GROUPS BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS replaced_by
+FROM (
+    SELECT * REPLACE ({EMPTY_AS_NULL}) FROM ({LEDGER_CLEAN})
+    UNION ALL BY NAME SELECT * EXCLUDE (export_date, run_timestamp) FROM ledger_target
+)
+"""
+
 LEDGER_MONTHLY_STATEMENT = f"""
 SELECT *, (sum(total_amount::DECIMAL(30, 2)) OVER (
     PARTITION BY category, year(month_start) ORDER BY month_start))::DOUBLE AS year_to_date

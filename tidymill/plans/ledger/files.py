@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Collection
+from itertools import pairwise
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -12,28 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tidymill.operators.columns import conform, select_columns
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, REQUIRED_COLUMNS
 from tidymill.sources.csv_files import read_csv_strings
-from tidymill.sources.positions import skip_files, source_files, with_source_order
+from tidymill.sources.positions import natural_order, skip_files, source_files, with_source_order
 from tidymill.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
+def _number_in(name: str) -> int | None:
+    """Join a name's groups of digits, giving each after the first at least two places."""
+    groups = re.findall("[0-9]+", name.partition(".csv")[0])
+    number = int("".join(group.zfill(2) for group in groups)) if groups else None
+    if groups and number >= 2**63:
+        raise ValueError(f"the number in the name {name!r} does not fit 64 bits")
+    return number
+
+
 def export_numbers(files: list[str], require_numbers: bool = False) -> list[int]:
     """Number the export that each file belongs to.
 
-    The number is the digits of the file's name, so ``ledger-2025-03.csv`` is export 202503. The
-    part files of a folder that Spark wrote are one export, named by that folder. If names do not
-    give distinct numbers, exports are counted in name order. Such numbers shift when files come
-    and go, which ``require_numbers`` rules out.
+    The number is made of the digits in the file's name, so ``ledger-2025-3.csv`` is export 202503.
+    The part files of a folder that Spark wrote are one export, named by that folder. Numbers that
+    contradict the natural order of the names are refused, since an old export could then replace a
+    newer one. If names do not give distinct numbers, exports are counted in name order. Such
+    numbers shift when files come and go, which ``require_numbers`` rules out.
     """
     paths = [PurePosixPath(unquote(file)) for file in files]
     names = [path.parent.name if re.match(r"part-\d+-", path.name) else path.name for path in paths]
-    digits = {name: re.sub("[^0-9]", "", name.partition(".csv")[0]) for name in names}
-    numbers = {name: int(found) for name, found in digits.items() if 0 < len(found) < 10}
-    if len(set(numbers.values())) < len(digits):
+    numbers = {name: _number_in(name) for name in names}
+    if len(set(numbers.values()) - {None}) < len(numbers):
         if require_numbers:
             raise ValueError("every export needs its own number in its name, like ledger-07.csv")
-        numbers = {name: number for number, name in enumerate(digits, 1)}
+        counted = {name: number for number, name in enumerate(numbers, 1)}
+        return [counted[name] for name in names]
+    for earlier, later in pairwise(sorted(numbers, key=natural_order)):
+        if numbers[earlier] > numbers[later]:
+            raise ValueError(f"{earlier} comes before {later} by name, but after it by number")
     return [numbers[name] for name in names]
 
 
@@ -52,12 +66,12 @@ def read_exports(
     if absent:
         log.warning("%s lacks the columns %s; skipping them", path, ", ".join(absent))
     if set(POSITION_COLUMNS) <= set(cells.columns):
-        lines = conform(cells, "line_id bigint, export_no int")
+        lines = conform(cells, "line_id bigint, export_no bigint")
         lines = lines.filter(~lines.export_no.isin(*skip))
     else:
         files = source_files(cells)
         numbers = export_numbers(files, require_numbers)
         wanted = skip_files(cells, [file for file, n in zip(files, numbers) if n in skip])
-        lines = with_source_order(wanted, per_file={"export_no": pa.array(numbers, pa.int32())})
+        lines = with_source_order(wanted, per_file={"export_no": pa.array(numbers, pa.int64())})
     in_file_order = list(dict.fromkeys([*POSITION_COLUMNS, *cells.columns]))
     return materialize(select_columns(lines, in_file_order), "ledger-lines")

@@ -11,12 +11,13 @@ from tidymill.operators.columns import add_absent_columns, conform
 from tidymill.operators.merge import key_changes, upsert, upsert_counts
 from tidymill.plans.ledger import cleaning, loading, reports
 from tidymill.plans.ledger.files import read_exports
+from tidymill.plans.ledger.history import ledger_as_of, version_history
 from tidymill.plans.ledger.suggestions import suggest_categories, suggestion_accuracy
 from tidymill.sources import staging
 from tidymill.sources.csv_files import export_snapshot, read_csv_strings, write_csv, write_reports
 from tidymill.sources.guards import require_apart
 from tidymill.sources.storage import materialize
-from tidymill.sources.tables import Table, open_table, read_or_empty, scan_table
+from tidymill.sources.tables import Table, open_table, read_or_empty, require_distinct, scan_table
 
 
 def _or_now(run_time: datetime | None) -> datetime:
@@ -47,16 +48,20 @@ def clean_ledger_files(
     markers: tuple[str, ...] = cleaning.MISSING_MARKERS,
     drop_repeats: bool = False,
     split_accounts: bool = False,
+    date_layouts: tuple[str, ...] = (),
 ) -> dict:
     """Clean accounting exports into a CSV folder in their line and column order.
 
-    Reports the run's summary, with unparsed dates and dropped lines, and the remaining nulls.
+    Reports the run's summary, with unparsed dates and dropped lines, and the remaining nulls. Dates
+    are month-first unless ``date_layouts`` such as ``d.M.yyyy`` are given.
     """
     require_apart(spark, input_path, output_path)
     raw = read_exports(spark, input_path)
-    lines = cleaning.clean_ledger(raw, markers, drop_repeats, split_accounts)
+    cleaned = cleaning.clean_ledger(raw, markers, drop_repeats, split_accounts, date_layouts)
+    lines = materialize(cleaned, "clean-lines")
     written = _write_in_line_order(lines, output_path)
-    summary = reports.ledger_summary(cleaning.parse_lines(raw, markers)).first().asDict()
+    parsed = cleaning.parse_lines(raw, markers, date_layouts)
+    summary = reports.ledger_summary(parsed).first().asDict()
     nulls = dict(reports.ledger_null_audit(lines).select("column_name", "null_count").collect())
     return summary | {"rows_written": written, "nulls": nulls}
 
@@ -91,9 +96,10 @@ def load_ledger_batch(
 ) -> dict:
     """Upsert a cleaned CSV batch into the warehouse table, creating the table if it is absent.
 
-    With ``dry_run`` the figures of the load are reported and no table changes.
+    Columns that the table lacks are added to it. With ``dry_run`` the figures of the load are
+    reported and no table changes.
     """
-    lines = materialize(read_csv_strings(spark, batch_path), "ledger-batch")
+    lines = read_csv_strings(spark, batch_path)
     if not dry_run:
         return loading.load_ledger(lines, open_table(spark, table), _or_now(run_time), keys)
     current = read_or_empty(_for_reading(spark, table), loading.TARGET_SCHEMA)
@@ -123,6 +129,31 @@ def replay_ledger_backlog(
     return {"exports_loaded": loaded, "final_rows": rows}
 
 
+def write_ledger_history(
+    spark: SparkSession, export_folder: str, opening_table: str, history_table: str
+) -> dict:
+    """Keep every version of each transaction that loading the exports would overwrite.
+
+    ``opening_table`` is the ledger before those exports and stays untouched. A rerun replaces the
+    history.
+    """
+    opening, history = _for_reading(spark, opening_table), open_table(spark, history_table)
+    if opening.exists():
+        require_distinct(opening, history)
+    raw = read_exports(spark, export_folder, require_numbers=True)
+    lines = cleaning.clean_ledger(add_absent_columns(raw, cleaning.FILE_COLUMNS))
+    history.replace(version_history(read_or_empty(opening, loading.TARGET_SCHEMA), lines))
+    return {"rows": history.read().count()}
+
+
+def export_ledger_as_of(
+    spark: SparkSession, history_table: str, export_no: int, output_path: str
+) -> dict:
+    """Write the ledger as it stood after a given export, read from its history, as CSV."""
+    ledger = ledger_as_of(open_table(spark, history_table).read(), export_no)
+    return {"rows": write_csv(ledger, output_path)}
+
+
 def export_ledger(
     spark: SparkSession,
     table: str,

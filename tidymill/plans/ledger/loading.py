@@ -1,28 +1,38 @@
 """Loading cleaned ledger lines into the warehouse table, replacing whole transactions.
 
 Every load goes through :mod:`tidymill.sources.staging`, so it can stop at any point and be run
-again.
+again. A ledger in a folder is partitioned by month, and a load rewrites only the months that lose
+or gain a line.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.dates import utc_literal
-from tidymill.operators.columns import add_absent_columns, conform, null_empty_text, select_columns
+from tidymill.operators.columns import (
+    add_absent_columns,
+    conform,
+    drop_columns,
+    null_empty_text,
+    select_columns,
+)
 from tidymill.operators.filters import filter_in
 from tidymill.operators.merge import (
     date_span_label,
+    rows_to_update,
     stamp_batch,
     upsert,
     upsert_counts,
     upsert_in_order,
 )
-from tidymill.plans.ledger.cleaning import FILE_COLUMNS
+from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS
 from tidymill.sources import staging
+from tidymill.sources.partitions import PARTITION, by_month, partitions_of
+from tidymill.sources.storage import ScratchTables
 from tidymill.sources.tables import Table, read_or_empty
 
 log = logging.getLogger(__name__)
@@ -36,13 +46,47 @@ LINE_SCHEMA = (
 TARGET_SCHEMA = f"{LINE_SCHEMA}, export_date string, run_timestamp timestamp_ntz"
 
 
+def ledger_month() -> Column:
+    """Give the partition of a ledger line."""
+    return by_month(F.col("transaction_date"))
+
+
+def months_touched(ledger: DataFrame, batch: DataFrame, keys: Sequence[str] = KEYS) -> list[int]:
+    """List the months in which a batch adds or replaces lines, reading only keys and dates."""
+    needed = list(dict.fromkeys([*keys, "transaction_date"]))
+    replaced = rows_to_update(select_columns(ledger, needed), batch, keys)
+    return partitions_of(replaced.unionByName(select_columns(batch, needed)), ledger_month())
+
+
 def _as_batch(lines: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """Give cleaned lines the ledger's columns and the ``carried`` ones, with empty text as null.
+    """Give cleaned lines the ledger's columns and then their others, with empty text as null.
 
-    The keys must be there: made up as nulls, they would replace every row without a key.
+    File positions go unless they are ``carried``. The keys must be there: made up as nulls, they
+    would replace every row without a key.
     """
+    lines = drop_columns(lines, set(POSITION_COLUMNS) - set(carried))
     complete = add_absent_columns(lines, [name for name in FILE_COLUMNS if name not in keys])
-    return null_empty_text(select_columns(complete, [*carried, *FILE_COLUMNS]))
+    in_order = list(dict.fromkeys([*FILE_COLUMNS, *lines.columns]))
+    return null_empty_text(select_columns(complete, in_order))
+
+
+def _stage_upsert(
+    batch: DataFrame,
+    target: Table,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    exports: Sequence[int] = (),
+) -> staging.StagedLoad:
+    """Stage what ``merge`` makes of the months that the batch touches.
+
+    A table that is not yet partitioned, or that gains a column, is rewritten as a whole.
+    """
+    current, months = read_or_empty(target, TARGET_SCHEMA), None
+    if target.is_partitioned() and set(batch.columns) <= {*current.columns, *POSITION_COLUMNS}:
+        months = months_touched(current, batch, keys)
+        current = target.read(partitions=months)
+    merged = merge(current).withColumn(PARTITION, ledger_month())
+    return staging.stage(merged, target, exports, months)
 
 
 def load_ledger(
@@ -50,17 +94,20 @@ def load_ledger(
 ) -> dict[str, int]:
     """Stamp cleaned lines as one batch and upsert it; return the figures of the load.
 
-    Lines that are still text are cast to the target's types. An absent target is created, while
-    one that cannot be read fails the load. An empty batch changes nothing.
+    Lines that are still text are cast to the target's types. Columns that the table lacks join it,
+    and those that the batch lacks are null on its rows. An absent target is created, while one that
+    cannot be read fails the load. An empty batch changes nothing. ``lines`` is computed once.
     """
     staging.recover(target)
     current = read_or_empty(target, TARGET_SCHEMA)
-    batch = conform(_as_batch(lines, keys), current.schema)
-    counts = upsert_counts(current, batch, keys).first().asDict()
-    log.info("loading into %s: %s", target, counts)
-    if counts["batch_rows"] or not target.exists():
-        stamped = stamp_batch(batch, "transaction_date", run_time)
-        staging.replace_table(upsert(current, stamped, keys), target)
+    with ScratchTables(target.spark) as scratch:
+        batch = scratch.store(conform(_as_batch(lines, keys), current.schema), "ledger-batch")
+        counts = upsert_counts(current, batch, keys).first().asDict()
+        log.info("loading into %s: %s", target, counts)
+        if counts["batch_rows"] or not target.exists():
+            stamped = stamp_batch(batch, "transaction_date", run_time)
+            load = _stage_upsert(stamped, target, keys, lambda rows: upsert(rows, stamped, keys))
+            staging.publish(load, target)
     return counts
 
 
@@ -90,8 +137,11 @@ def stage_exports(
     current = read_or_empty(target, TARGET_SCHEMA)
     chosen = _as_batch(filter_in(lines, "export_no", spans), KEYS, carried=["export_no"])
     batches = conform(chosen.withColumns(stamps), current.schema)
-    merged = upsert_in_order(current, batches, KEYS, "export_no")
-    return staging.stage(merged.drop("export_no"), target, list(spans))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return upsert_in_order(rows, batches, KEYS, "export_no").drop("export_no")
+
+    return _stage_upsert(batches, target, KEYS, merge, list(spans))
 
 
 def replay_exports(

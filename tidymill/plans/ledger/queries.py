@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.operators import merge
 from tidymill.plans.ledger import cleaning, reports
+from tidymill.plans.ledger.history import version_history
 from tidymill.plans.ledger.jobs import export_ledger
 from tidymill.plans.ledger.loading import KEYS, TARGET_SCHEMA, load_ledger
 from tidymill.plans.ledger.suggestions import suggest_categories
 from tidymill.sources.csv_files import list_snapshots, read_csv_typed
-from tidymill.sources.storage import scratch_folder
+from tidymill.sources.storage import ScratchTables, scratch_folder
 from tidymill.sources.tables import (
     clone_table,
     dataset_table,
+    existing_keys,
     read_dataset,
     read_or_empty,
     scratch_table,
@@ -35,6 +37,10 @@ def _target(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(dataset_table(spark, folder, "ledger_target"), TARGET_SCHEMA)
 
 
+def _target_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return existing_keys(dataset_table(spark, folder, "ledger_target"), "num string")
+
+
 def ledger_read_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Give every line as text, with the missing markers turned into nulls."""
     return cleaning.read_cells(_raw(spark, folder))
@@ -94,7 +100,7 @@ def ledger_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_upsert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report what loading all cleaned lines would do to the table."""
-    return merge.upsert_counts(_target(spark, folder), ledger_clean(spark, folder), KEYS)
+    return merge.upsert_counts(_target_keys(spark, folder), ledger_clean(spark, folder), KEYS)
 
 
 def ledger_key_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,17 +110,17 @@ def ledger_key_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_resent_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the transaction numbers of the table that the exports send again."""
-    return merge.common_keys(_target(spark, folder), ledger_clean(spark, folder), KEYS)
+    return merge.common_keys(_target_keys(spark, folder), ledger_clean(spark, folder), KEYS)
 
 
 def ledger_rows_to_update(spark: SparkSession, folder: str) -> DataFrame:
     """Give the cleaned lines that would replace transactions of the table."""
-    return merge.rows_to_update(ledger_clean(spark, folder), _target(spark, folder), KEYS)
+    return merge.rows_to_update(ledger_clean(spark, folder), _target_keys(spark, folder), KEYS)
 
 
 def ledger_rows_to_insert(spark: SparkSession, folder: str) -> DataFrame:
     """Give the cleaned lines of transactions that are new to the table."""
-    return merge.rows_to_insert(ledger_clean(spark, folder), _target(spark, folder), KEYS)
+    return merge.rows_to_insert(ledger_clean(spark, folder), _target_keys(spark, folder), KEYS)
 
 
 def ledger_rows_to_keep(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +143,15 @@ def ledger_upsert(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     return table.read(TARGET_SCHEMA)
 
 
+def ledger_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each transaction to a table, and give that table."""
+    history = scratch_table(spark, "ledger_history")
+    with ScratchTables(spark) as scratch:
+        lines = scratch.store(ledger_clean(spark, folder), "clean-lines")
+        history.replace(version_history(_target(spark, folder), lines))
+    return history.read()
+
+
 def ledger_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Give the monthly lines per category of the ledger as it stands after all exports."""
     lines = ledger_clean(spark, folder)

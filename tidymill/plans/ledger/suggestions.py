@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.operators.classifier import train_classifier
-from tidymill.plans.ledger.cleaning import keep_rules, parse_lines, tidy_text
+from tidymill.operators.filters import require_any
+from tidymill.plans.ledger.cleaning import TRANSACTION_CELLS, parse_lines, tidy_text
 
 
 def line_features() -> Column:
@@ -26,7 +27,7 @@ def line_features() -> Column:
 
 def transaction_lines(raw: DataFrame) -> DataFrame:
     """Clean the lines as usual, but keep those that only lack a category."""
-    return tidy_text(parse_lines(raw).filter(keep_rules()["no_date_and_type"]))
+    return tidy_text(require_any(parse_lines(raw), TRANSACTION_CELLS))
 
 
 def suggest_categories(raw: DataFrame) -> DataFrame:

@@ -102,21 +102,21 @@ def _accepted(raw: DataFrame, columns: Sequence[str], screen: Screen) -> DataFra
     return null_non_finite(null_empty_text(screen.accepted(select_columns(raw, columns))))
 
 
-def clean_shipments(raw: DataFrame) -> DataFrame:
+def clean_shipments(raw: DataFrame, screen: Screen = SHIPMENT_SCREEN) -> DataFrame:
     """Give the readable shipments standard labels, a date, money in cents and whole boxes."""
-    accepted = _accepted(raw, SHIPMENT_COLUMNS, SHIPMENT_SCREEN)
+    accepted = _accepted(raw, SHIPMENT_COLUMNS, screen)
     return update_columns(accepted, ["sales_person", "country", "product"], normalize_label)
 
 
-def clean_online_sales(raw: DataFrame) -> DataFrame:
+def clean_online_sales(raw: DataFrame, screen: Screen = ONLINE_SCREEN) -> DataFrame:
     """Give the readable web-shop orders standard labels, a date and money in cents."""
-    accepted = _accepted(raw, ONLINE_COLUMNS, ONLINE_SCREEN)
+    accepted = _accepted(raw, ONLINE_COLUMNS, screen)
     labelled = update_columns(accepted, ["product_name", "category", "region"], normalize_label)
     return update_columns(labelled, ["sales", "profit"], round_half_even)
 
 
-def _typed_store_lines(raw: DataFrame) -> DataFrame:
-    typed = STORE_SCREEN.typed(select_columns(raw, ["line_id", *STORE_COLUMNS]))
+def _typed_store_lines(raw: DataFrame, screen: Screen = STORE_SCREEN) -> DataFrame:
+    typed = screen.typed(select_columns(raw, ["line_id", *STORE_COLUMNS]))
     return null_non_finite(null_empty_text(typed))
 
 
@@ -129,13 +129,13 @@ def first_per_row_id(lines: DataFrame) -> DataFrame:
     return dedup_keep_first(lines, ["row_id"], ["line_id"])
 
 
-def clean_store_lines(raw: DataFrame) -> DataFrame:
+def clean_store_lines(raw: DataFrame, screen: Screen = STORE_SCREEN) -> DataFrame:
     """Clean the store's order lines, keeping each line's file position ``line_id``.
 
     Unreadable and incomplete lines go before repeats do, so a broken first copy of a row id never
     hides a later, corrected one.
     """
-    usable = _typed_store_lines(raw).filter(all_of(_store_rules().values()))
+    usable = _typed_store_lines(raw, screen).filter(all_of(_store_rules().values()))
     labelled = update_columns(first_per_row_id(usable), _STORE_LABELS, strip_title)
     ordered_on = F.col("order_date")
     derived = {f"order_{part}": value for part, value in date_parts(ordered_on).items()} | {

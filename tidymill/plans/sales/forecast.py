@@ -21,8 +21,8 @@ from tidymill.sources.storage import materialize
 SERIES = ["category", "region"]
 # The weight of a year against the one after it.
 YEAR_WEIGHT = 0.7
-# Growth beyond these limits is taken for thin data and not for a trend.
-GROWTH_LIMITS = (0.75, 1.35)
+# Growth is drawn toward none, as if this many more months had been seen without any.
+STEADY_MONTHS = 2
 
 
 def _weight() -> Column:
@@ -40,9 +40,11 @@ def _yearly_growth(history: DataFrame) -> float:
         (F.col("years_back") - 1).alias("years_back"), "month", F.col("sales").alias("before")
     )
     weighted = [exact_sum(_weight() * F.col(name)) for name in ("sales", "before")]
-    now, before = store.join(year_before, ["years_back", "month"]).agg(*weighted).first()
-    lowest, highest = GROWTH_LIMITS
-    return round(min(max(now / before, lowest), highest), 4) if before > 0 else 1.0
+    pairs = store.join(year_before, ["years_back", "month"])
+    now, before, months = pairs.agg(*weighted, F.count("*")).first()
+    if min(now, before) <= 0:
+        return 1.0
+    return round((now / before) ** (months / (months + STEADY_MONTHS)), 4)
 
 
 def _store_forecast(evidence: DataFrame) -> tuple[list[float], float]:

@@ -1,6 +1,10 @@
 """Entry points that clean the sales files from CSV to CSV, and report on them.
 
-Next to its output, a cleaning job writes the rejected rows, unchanged, to ``<output>_rejected``.
+Next to its output, a cleaning job writes the rejected rows, unchanged, to ``<output>_rejected``,
+and the raw text of records with surplus cells to ``<output>_malformed``; both count as rejected.
+With ``strict``, either fails the job before it writes anything. Dates are day-first unless
+``date_layouts`` are given. Files are parsed once, into scratch space, from where any number of
+tasks can clean them.
 """
 
 from typing import Literal
@@ -15,8 +19,11 @@ from tidymill.plans.sales.customers import customer_groups
 from tidymill.plans.sales.forecast import forecast_errors, forecast_sales
 from tidymill.sources.csv_files import (
     LATIN_1,
+    OVERLONG,
+    read_csv_records,
     read_csv_strings,
     read_csv_typed,
+    split_overlong,
     write_csv,
     write_reports,
 )
@@ -26,16 +33,24 @@ from tidymill.sources.storage import beside, materialize
 
 
 class UnreadableCellsError(ValueError):
-    """A strict run met cells that cannot be parsed. Nothing was written."""
+    """A strict run met cells or records that cannot be parsed. Nothing was written."""
 
 
-def _quarantine(raw: DataFrame, screen: Screen, output_path: str, strict: bool) -> int:
+def _quarantine(
+    records: DataFrame, screen: Screen, output_path: str, strict: bool
+) -> tuple[DataFrame, int]:
+    """Store the records and set the rejected ones aside; gives all that fit, and that number."""
+    raw, overlong = split_overlong(materialize(records, "sales-records"))
     if strict:
         cells = head_rows(screen.rejected_cells(raw), 5, "-cell_count", "column_name", "raw_value")
         worst = [f"{c.column_name}={c.raw_value!r} ({c.cell_count})" for c in cells.collect()]
         if worst:
             raise UnreadableCellsError(f"unreadable cells, commonest first: {', '.join(worst)}")
-    return write_csv(screen.rejected(raw), beside(output_path, "rejected"))
+        if record := overlong.first():
+            raise UnreadableCellsError(f"a record has surplus cells: {record.raw_record!r}")
+    rejected = write_csv(screen.rejected(raw.drop("line_id")), beside(output_path, "rejected"))
+    malformed = write_csv(overlong.select("raw_record"), beside(output_path, "malformed"))
+    return raw, rejected + malformed
 
 
 def _write_dated(cleaned: DataFrame, validation: DataFrame, date_name: str, path: str) -> dict:
@@ -46,31 +61,41 @@ def _write_dated(cleaned: DataFrame, validation: DataFrame, date_name: str, path
 
 
 def clean_shipments_file(
-    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    date_layouts: tuple[str, ...] = (),
 ) -> dict:
     """Clean shipment CSV files into a date-ordered CSV folder, with a validation report.
 
-    With ``strict``, any unreadable cell fails the job before it writes anything.
+    With ``strict``, any unreadable cell or overlong record fails the job before it writes anything.
     """
     require_apart(spark, input_path, output_path)
-    raw = read_csv_strings(spark, input_path, cleaning.SHIPMENT_COLUMNS)
-    rejected = _quarantine(raw, cleaning.SHIPMENT_SCREEN, output_path, strict)
-    cleaned = materialize(cleaning.clean_shipments(raw), "shipments")
+    screen = cleaning.SHIPMENT_SCREEN.with_date_layouts(date_layouts, "date")
+    records = read_csv_records(spark, input_path, cleaning.SHIPMENT_COLUMNS)
+    raw, rejected = _quarantine(records, screen, output_path, strict)
+    cleaned = materialize(cleaning.clean_shipments(raw, screen), "shipments")
     report = _write_dated(cleaned, reports.validate_shipments(cleaned), "date", output_path)
     return report | {"rejected_rows": rejected}
 
 
 def clean_online_sales_file(
-    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    date_layouts: tuple[str, ...] = (),
 ) -> dict:
     """Clean web-shop CSV files into a date-ordered CSV folder, with a validation report.
 
-    With ``strict``, any unreadable cell fails the job before it writes anything.
+    With ``strict``, any unreadable cell or overlong record fails the job before it writes anything.
     """
     require_apart(spark, input_path, output_path)
-    raw = read_csv_strings(spark, input_path, cleaning.ONLINE_COLUMNS)
-    rejected = _quarantine(raw, cleaning.ONLINE_SCREEN, output_path, strict)
-    cleaned = materialize(cleaning.clean_online_sales(raw), "online-sales")
+    screen = cleaning.ONLINE_SCREEN.with_date_layouts(date_layouts, "order_date")
+    records = read_csv_records(spark, input_path, cleaning.ONLINE_COLUMNS)
+    raw, rejected = _quarantine(records, screen, output_path, strict)
+    cleaned = materialize(cleaning.clean_online_sales(raw, screen), "online-sales")
     validation = reports.validate_online_sales(cleaned)
     report = _write_dated(cleaned, validation, "order_date", output_path)
     return report | {"rejected_rows": rejected}
@@ -94,24 +119,32 @@ def write_sales_dashboard(
     return write_reports(spark, charts, output_folder)
 
 
+def _store_lines(scan: DataFrame, *carried: str) -> DataFrame:
+    named = with_source_order(scan).withColumnRenamed("sub-category", "sub_category")
+    return select_columns(named, ["line_id", *cleaning.STORE_COLUMNS, *carried])
+
+
 def read_store_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read the store's raw Latin-1 files, with each line's file position in ``line_id``."""
-    lines = with_source_order(read_csv_strings(spark, path, encoding=LATIN_1))
-    named = lines.withColumnRenamed("sub-category", "sub_category")
-    return materialize(select_columns(named, ["line_id", *cleaning.STORE_COLUMNS]), "store-orders")
+    return materialize(_store_lines(read_csv_strings(spark, path, encoding=LATIN_1)), "store-lines")
 
 
 def clean_store_orders_file(
-    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    date_layouts: tuple[str, ...] = (),
 ) -> dict:
     """Clean the store's Latin-1 order files into UTF-8 CSV under the store's own headers.
 
-    With ``strict``, any unreadable cell fails the job before it writes anything.
+    With ``strict``, any unreadable cell or overlong record fails the job before it writes anything.
     """
     require_apart(spark, input_path, output_path)
-    raw = read_store_orders(spark, input_path)
-    rejected = _quarantine(raw.drop("line_id"), cleaning.STORE_SCREEN, output_path, strict)
-    in_file_order = cleaning.clean_store_lines(raw).orderBy("line_id").drop("line_id")
+    screen = cleaning.STORE_SCREEN.with_date_layouts(date_layouts, "order_date", "ship_date")
+    records = _store_lines(read_csv_records(spark, input_path, encoding=LATIN_1), OVERLONG)
+    raw, rejected = _quarantine(records, screen, output_path, strict)
+    in_file_order = cleaning.clean_store_lines(raw, screen).orderBy("line_id").drop("line_id")
     output = in_file_order.withColumnsRenamed(cleaning.STORE_HEADERS)
     rows = write_csv(output, output_path)
     return {"rows": rows, "rejected_rows": rejected, "columns": output.columns}

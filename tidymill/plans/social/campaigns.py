@@ -70,7 +70,7 @@ def objective_summary(campaigns: DataFrame) -> DataFrame:
     return campaigns.groupBy("objective").agg(
         F.count("campaign_id").alias("total_campaigns"),
         round_half_even(exact_sum(F.col("spend"))).alias("total_spend"),
-        *[F.sum(name).alias(f"total_{name}") for name in _COUNTS],
+        *[F.try_sum(name).alias(f"total_{name}") for name in _COUNTS],
         round_half_even(_mean("ctr_calculated")).alias("avg_ctr"),
         round_half_even(_mean("cpc_calculated")).alias("avg_cpc"),
         round_half_even(_mean("cpm")).alias("avg_cpm"),
@@ -82,7 +82,7 @@ def account_summary(campaigns: DataFrame) -> DataFrame:
     return campaigns.groupBy("account_name").agg(
         F.count("campaign_id").alias("total_campaigns"),
         exact_sum(F.col("spend")).alias("total_spend"),
-        F.sum("impressions").alias("total_impressions"),
-        F.sum("clicks").alias("total_clicks"),
+        F.try_sum("impressions").alias("total_impressions"),
+        F.try_sum("clicks").alias("total_clicks"),
         _mean("ctr_calculated").alias("avg_ctr"),
     )

@@ -1,57 +1,50 @@
 """Writing the five flat files from landed response pages."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidymill.concurrency import run_together
-from tidymill.operators.filters import filter_in
 from tidymill.plans.social import flatten
-from tidymill.plans.social.responses import ITEM_KEY, accepted_pages, failed_requests, page_items
+from tidymill.plans.social.responses import ITEM_KEY, Responses, read_response_pages
 from tidymill.sources.csv_files import write_csv, write_records
 from tidymill.sources.storage import join_path, materialize
 
 log = logging.getLogger(__name__)
 
-# For each flat file, the feed that it comes from and how that feed's items are flattened.
-_SOURCES = {
-    "own_posts": ("own_posts", flatten.flatten_posts),
-    "page_posts": ("page_posts", flatten.flatten_posts),
-    "page_insights": ("insights", flatten.explode_insights),
-    "campaigns": ("campaigns", flatten.flatten_campaigns),
-    "contacts": ("contacts", flatten.flatten_contacts),
-}
 
-
-def report_failures(pages: DataFrame, output_folder: str) -> DataFrame:
-    """Write each failed request with its error message to ``failed_requests``, and return them."""
-    failures = materialize(failed_requests(pages), "failed-requests")
+def report_failures(responses: Responses, output_folder: str) -> None:
+    """Write each failed request with its error message to ``failed_requests``."""
     path = join_path(output_folder, "failed_requests")
-    if count := write_csv(failures, path):
+    if count := write_csv(responses.failures(), path):
         log.warning("%d requests failed part way; their errors are in %s", count, path)
-    return failures
 
 
-def flatten_social_feeds(accepted: DataFrame) -> dict[str, DataFrame]:
-    """Flatten accepted pages, with owners attached, into the records of each flat file."""
+def flatten_social_feeds(responses: Responses) -> dict[str, DataFrame]:
+    """Give the records of each flat file.
+
+    Contacts are sorted as they were listed, because the next stage keeps the first of each.
+    """
     return {
-        name: flatten_items(page_items(filter_in(accepted, "feed", [feed])))
-        for name, (feed, flatten_items) in _SOURCES.items()
+        "own_posts": flatten.flatten_posts(responses, ["own_posts"]),
+        "page_posts": flatten.flatten_posts(responses, ["page_posts"]),
+        "page_insights": flatten.explode_insights(responses),
+        "campaigns": flatten.flatten_campaigns(responses),
+        "contacts": flatten.flatten_contacts(responses).orderBy(*ITEM_KEY),
     }
 
 
 def write_flat_files(pages: DataFrame, owners: DataFrame, output_folder: str) -> dict[str, bool]:
     """Write each flat file as a CSV folder and tell which count as written.
 
-    Files without records are skipped, except the own posts. Contacts are sorted as they were
-    listed, because the next stage keeps the first of each.
+    Files without records are skipped, except the own posts.
     """
-    failures = report_failures(pages, output_folder)
-    feeds = [feed for feed, _ in _SOURCES.values()]
-    accepted = accepted_pages(pages, owners, feeds, failures)
-    records = flatten_social_feeds(materialize(accepted, "accepted-pages", partition_by="feed"))
-    records["contacts"] = records["contacts"].orderBy(*ITEM_KEY)
+    responses = read_response_pages(pages, owners)
+    report_failures(responses, output_folder)
+    decided = replace(responses, accepted=materialize(responses.accepted, "accepted-pages"))
+    records = flatten_social_feeds(decided)
     writes = {
         name: partial(
             write_records,

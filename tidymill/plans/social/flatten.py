@@ -1,14 +1,16 @@
 """Flattening each feed's JSON items into records. A JSON null counts as absent.
 
-The functions take the items of ``read_response_pages`` for their feed, with owners attached, and
-keep each item's position. Nothing is stripped, parsed or deduplicated here.
+The functions take the result of ``read_response_pages``, with owners if the feed has any, and keep
+each item's position. Nothing is stripped, parsed or deduplicated here.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.documents import elements_at, integer_at, member_at, text_at
-from tidymill.plans.social.responses import ITEM_KEY
+from tidymill.plans.social.responses import ITEM_KEY, Responses
 
 _POST_FIELDS = ("post_id", "message", "created_time", "likes", "comments", "shares")
 _CAMPAIGN_SETTINGS = (
@@ -42,56 +44,68 @@ def _text(*members: str) -> Column:
     return text_at(F.col("item"), *[f"$.{member}" for member in members], default="")
 
 
-def _of_listed_owners(items: DataFrame) -> DataFrame:
-    return items.filter(F.col("owner_name").isNotNull())
+def _records(responses: Responses, items: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    return responses.keep_accepted(items.withColumns(fields).select("landing", "item_no", *fields))
+
+
+def _of_listed_owners(records: DataFrame, name: str, identifier: str) -> DataFrame:
+    listed = records.filter(F.col("owner_name").isNotNull())
+    return listed.withColumnsRenamed({"owner_name": name, "parent_id": identifier})
 
 
-def flatten_posts(items: DataFrame) -> DataFrame:
+def flatten_posts(
+    responses: Responses, feeds: Collection[str] = ("own_posts", "page_posts")
+) -> DataFrame:
     """Flatten own and page posts. A post without a message shows its story."""
     item, is_page_post = F.col("item"), F.col("feed") == "page_posts"
-    return items.filter(~is_page_post | F.col("owner_name").isNotNull()).select(
+    fields = {
+        "post_id": _text("id"),
+        "message": _text("message", "story"),
+        "created_time": _text("created_time"),
+        "likes": integer_at(item, "$.likes.summary.total_count", default=0),
+        "comments": integer_at(item, "$.comments.summary.total_count", default=0),
+        "shares": integer_at(item, "$.shares.count", default=0),
+    }
+    records = _records(responses, responses.items(*feeds), fields)
+    return records.filter(~is_page_post | F.col("owner_name").isNotNull()).select(
         *ITEM_KEY,
         "feed",
         F.when(is_page_post, F.col("owner_name")).alias("page_name"),
         F.when(is_page_post, F.col("parent_id")).alias("page_id"),
-        _text("id").alias("post_id"),
-        _text("message", "story").alias("message"),
-        _text("created_time").alias("created_time"),
-        integer_at(item, "$.likes.summary.total_count", default=0).alias("likes"),
-        integer_at(item, "$.comments.summary.total_count", default=0).alias("comments"),
-        integer_at(item, "$.shares.count", default=0).alias("shares"),
+        *fields,
     )
 
 
-def explode_insights(items: DataFrame) -> DataFrame:
+def explode_insights(responses: Responses) -> DataFrame:
     """Give one record per page, metric and reported day; ``value_no`` is the day's position."""
     readings = F.posexplode(elements_at(F.col("item"), "$.values")).alias("index", "reading")
-    metrics = _of_listed_owners(items).withColumn("metric", _text("name"))
-    return metrics.select("*", readings).select(
-        *ITEM_KEY,
-        (F.col("index") + 1).alias("value_no"),
-        F.col("owner_name").alias("page_name"),
-        F.col("parent_id").alias("page_id"),
-        "metric",
-        text_at(F.col("reading"), "$.value", default="0").alias("value"),
-        text_at(F.col("reading"), "$.end_time", default="").alias("end_time"),
-    )
-
-
-def flatten_campaigns(items: DataFrame) -> DataFrame:
-    """Give each campaign's account, settings and first block of figures, all as text."""
+    metrics = responses.items("insights").withColumn("metric", _text("name"))
+    fields = {
+        "value_no": F.col("index") + 1,
+        "metric": F.col("metric"),
+        "value": text_at(F.col("reading"), "$.value", default="0"),
+        "end_time": text_at(F.col("reading"), "$.end_time", default=""),
+    }
+    records = _records(responses, metrics.select("*", readings), fields)
+    owned = _of_listed_owners(records, "page_name", "page_id")
+    return owned.select(*ITEM_KEY, "value_no", *FLAT_FILES["page_insights"])
+
+
+def flatten_campaigns(responses: Responses) -> DataFrame:
+    """Give each campaign's account, settings and first block of figures, all as text as sent."""
     figures = member_at(F.col("item"), "$.insights.data[0]")
-    return _of_listed_owners(items).select(
-        *ITEM_KEY,
-        F.col("owner_name").alias("account_name"),
-        F.col("parent_id").alias("account_id"),
-        _text("id").alias("campaign_id"),
-        _text("name").alias("campaign_name"),
-        *[_text(name).alias(name) for name in _CAMPAIGN_SETTINGS],
-        *[text_at(figures, f"$.{name}", default="0").alias(name) for name in _CAMPAIGN_FIGURES],
-    )
-
-
-def flatten_contacts(items: DataFrame) -> DataFrame:
+    fields = {
+        "campaign_id": _text("id"),
+        "campaign_name": _text("name"),
+        **{name: _text(name) for name in _CAMPAIGN_SETTINGS},
+        **{name: text_at(figures, f"$.{name}", default="0") for name in _CAMPAIGN_FIGURES},
+    }
+    records = _records(responses, responses.items("campaigns"), fields)
+    owned = _of_listed_owners(records, "account_name", "account_id")
+    return owned.select(*ITEM_KEY, *FLAT_FILES["campaigns"])
+
+
+def flatten_contacts(responses: Responses) -> DataFrame:
     """Give each contact's id and name."""
-    return items.select(*ITEM_KEY, _text("id").alias("friend_id"), _text("name").alias("name"))
+    fields = {"friend_id": _text("id"), "name": _text("name")}
+    return _records(responses, responses.items("contacts"), fields).select(*ITEM_KEY, *fields)

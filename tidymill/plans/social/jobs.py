@@ -1,17 +1,21 @@
 """Entry points from landed API pages to flat files, and from flat files to reports.
 
-A landing folder holds the Parquet tables ``feed_responses`` and ``feed_owners``. The ends of a date
-window are UTC midnights and both are included.
+A landing folder holds JSON files as :mod:`tidymill.plans.social.landing` describes, or the Parquet
+tables ``feed_responses`` and ``feed_owners``. The ends of a date window are UTC midnights and both
+are included.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidymill.operators.columns import add_absent_columns, select_columns
+from tidymill.functions.dates import format_offset_time, parse_declared_time
+from tidymill.operators.columns import add_absent_columns, select_columns, update_columns
 from tidymill.operators.filters import DateWindow
 from tidymill.plans.social.extract import report_failures, write_flat_files
 from tidymill.plans.social.flatten import FLAT_FILES, flatten_posts
+from tidymill.plans.social.landing import RESPONSES_FOLDER, read_landed_json
 from tidymill.plans.social.posts import DEFAULT_WINDOW
 from tidymill.plans.social.responses import OWNERS_SCHEMA, RESPONSES_SCHEMA, read_response_pages
 from tidymill.plans.social.transforms import transform_page_posts, write_transformations
@@ -31,10 +35,13 @@ _OPTIONAL_COLUMNS = (
     "ctr",
     "cpc",
 )
+_TIME_COLUMNS = ("created_time", "end_time", "start_time", "stop_time")
 
 
 def read_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read the response pages and the owners of a landing folder under their declared schemas."""
+    if path_exists(spark, join_path(folder, RESPONSES_FOLDER)):
+        return read_landed_json(spark, folder)
     pages = dataset_table(spark, folder, "feed_responses").read(RESPONSES_SCHEMA)
     return pages, dataset_table(spark, folder, "feed_owners").read(OWNERS_SCHEMA)
 
@@ -52,6 +59,15 @@ def read_flat_file(spark: SparkSession, folder: str, name: str) -> DataFrame | N
     return select_columns(add_absent_columns(cells, optional), columns)
 
 
+def _with_feed_times(records: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Respell times in the declared layouts, if there are any, as the feeds spell theirs."""
+
+    def respell(text: Column) -> Column:
+        return format_offset_time(parse_declared_time(text, layouts))
+
+    return update_columns(records, _TIME_COLUMNS if layouts else (), respell)
+
+
 def extract_feeds(spark: SparkSession, landing_folder: str, output_folder: str) -> dict:
     """Turn landed API pages into the five flat CSV files and a list of the failed requests."""
     return {"written": write_flat_files(*read_landing(spark, landing_folder), output_folder)}
@@ -65,18 +81,37 @@ def transform_feeds(
     date_to: date = DEFAULT_WINDOW.end,
     files: tuple[str, ...] = tuple(FLAT_FILES),
     all_metrics: bool = False,
+    time_layouts: tuple[str, ...] = (),
 ) -> dict:
     """Transform the flat CSV files into their twelve outputs, replacing those of an earlier run.
 
     A missing file is skipped with a warning; any other failure to read stops the job. With
-    ``all_metrics``, the insights pivot gets a column for every metric found.
+    ``all_metrics``, the insights pivot gets a column for every metric found. Times are read as the
+    feeds write them, unless ``time_layouts`` such as ``yyyy-MM-ddTHH:mm:ssX`` are given.
     """
     found = {name: read_flat_file(spark, input_folder, name) for name in files}
-    present = {name: records for name, records in found.items() if records is not None}
+    present = {
+        name: _with_feed_times(records, time_layouts)
+        for name, records in found.items()
+        if records is not None
+    }
     window = DateWindow(date_from, date_to)
     return write_transformations(spark, present, output_folder, window, all_metrics)
 
 
+def run_social_flow(
+    spark: SparkSession,
+    landing_folder: str,
+    output_folder: str,
+    date_from: date = DEFAULT_WINDOW.start,
+    date_to: date = DEFAULT_WINDOW.end,
+) -> dict:
+    """Go from a landing folder to the flat files in ``flat``, and from those to ``reports``."""
+    flat, reports = join_path(output_folder, "flat"), join_path(output_folder, "reports")
+    extracted = extract_feeds(spark, landing_folder, flat)
+    return extracted | {"reports": transform_feeds(spark, flat, reports, date_from, date_to)}
+
+
 def summarize_landed_pages(
     spark: SparkSession,
     landing_folder: str,
@@ -85,7 +120,7 @@ def summarize_landed_pages(
     date_to: date = DEFAULT_WINDOW.end,
 ) -> dict:
     """Write the page posts, their summary and the failed requests straight from landed pages."""
-    pages, owners = read_landing(spark, landing_folder)
-    failures = report_failures(pages, output_folder)
-    records = flatten_posts(read_response_pages(pages, owners, ["page_posts"], failures))
+    responses = read_response_pages(*read_landing(spark, landing_folder))
+    report_failures(responses, output_folder)
+    records = flatten_posts(responses, ["page_posts"])
     return transform_page_posts(records, DateWindow(date_from, date_to)).write(output_folder)

@@ -1,6 +1,7 @@
 """Engagement on the account's own posts and on the posts of its pages."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ _DETAIL = ("post_id", "created_time", *COUNTS, "total_interactions")
 
 
 def engagement_metrics(posts: DataFrame) -> DataFrame:
-    """Add ``total_interactions`` and their weighted sum, ``engagement_score``."""
-    weighted = [F.col(name) * weight for name, weight in ENGAGEMENT_WEIGHTS.items()]
-    return posts.withColumns(
-        {"total_interactions": sum(map(F.col, COUNTS)), "engagement_score": sum(weighted)}
-    )
+    """Add ``total_interactions`` and the weighted ``engagement_score``; null beyond 64 bits."""
+    weighted = [F.try_multiply(name, F.lit(weight)) for name, weight in ENGAGEMENT_WEIGHTS.items()]
+    totals = {
+        "total_interactions": reduce(F.try_add, COUNTS),
+        "engagement_score": reduce(F.try_add, weighted),
+    }
+    return posts.withColumns(totals)
 
 
 def parse_posts(raw: DataFrame) -> DataFrame:
@@ -61,8 +64,8 @@ def page_post_detail(posts: DataFrame) -> DataFrame:
 def _totals(posts: DataFrame, keys: tuple[str, ...], averaged: Column, name: str) -> DataFrame:
     return posts.groupBy(*keys).agg(
         F.count("*").alias("total_posts"),
-        *[F.sum(count).alias(f"total_{count}") for count in COUNTS],
-        rounded_ratio(F.sum(averaged), F.count("*"), places=2).alias(name),
+        *[F.try_sum(count).alias(f"total_{count}") for count in COUNTS],
+        rounded_ratio(F.try_sum(averaged), F.count(averaged), places=2).alias(name),
     )
 
 

@@ -12,14 +12,19 @@ from tidymill.operators.filters import DateWindow, filter_in
 from tidymill.plans.social import campaigns, contacts, flatten, insights, posts
 from tidymill.plans.social.jobs import extract_feeds, read_landing
 from tidymill.plans.social.posts import DEFAULT_WINDOW
-from tidymill.plans.social.responses import ITEM_KEY, failed_requests, read_response_pages
+from tidymill.plans.social.responses import (
+    ITEM_KEY,
+    Responses,
+    failed_requests,
+    read_response_pages,
+)
 from tidymill.plans.social.transforms import write_transformations
 from tidymill.sources.csv_files import count_records, read_csv_typed, write_csv
 from tidymill.sources.storage import join_path, scratch_folder
 from tidymill.sources.tables import read_dataset
 
 
-def _owned_items(spark: SparkSession, folder: str, *feeds: str) -> DataFrame:
+def _with_owners(spark: SparkSession, folder: str, *feeds: str) -> Responses:
     return read_response_pages(*read_landing(spark, folder), feeds)
 
 
@@ -42,9 +47,9 @@ def _insights(spark: SparkSession, folder: str, window: DateWindow) -> DataFrame
 
 def feed_response_items(spark: SparkSession, folder: str) -> DataFrame:
     """List the items of each request, up to its first failed page."""
-    item_id = text_at(F.col("item"), "$.id").alias("item_id")
-    items = read_response_pages(_pages(spark, folder))
-    return items.select(*ITEM_KEY, "feed", "parent_id", item_id)
+    responses = read_response_pages(_pages(spark, folder))
+    ids = responses.items().withColumn("item_id", text_at(F.col("item"), "$.id")).drop("item")
+    return responses.keep_accepted(ids).select(*ITEM_KEY, "feed", "parent_id", "item_id")
 
 
 def feed_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,17 +59,17 @@ def feed_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_posts_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the landed own and page posts into records with their counts."""
-    return flatten.flatten_posts(_owned_items(spark, folder, "own_posts", "page_posts"))
+    return flatten.flatten_posts(_with_owners(spark, folder, "own_posts", "page_posts"))
 
 
 def feed_insights_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Unnest the landed insights into a record per page, metric and reported day."""
-    return flatten.explode_insights(_owned_items(spark, folder, "insights"))
+    return flatten.explode_insights(_with_owners(spark, folder, "insights"))
 
 
 def feed_campaigns_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the landed campaigns into records with account, settings and figures."""
-    return flatten.flatten_campaigns(_owned_items(spark, folder, "campaigns"))
+    return flatten.flatten_campaigns(_with_owners(spark, folder, "campaigns"))
 
 
 def feed_contacts_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +89,7 @@ def feed_to_page_summary(
     spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Go from landed pages straight to the engagement summary per page."""
-    parsed = posts.parse_posts(flatten.flatten_posts(_owned_items(spark, folder, "page_posts")))
+    parsed = posts.parse_posts(flatten.flatten_posts(_with_owners(spark, folder, "page_posts")))
     return posts.page_summary(posts.posts_in_window(parsed, window))
 
 

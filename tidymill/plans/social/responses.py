@@ -3,17 +3,23 @@
 A page is a ``request_id`` and ``page_no``; landed twice, it counts once. It *fails* if its body is
 not a JSON object or reports an ``error``. A listing cannot be trusted past a failure, so a page is
 *accepted* only if neither it nor a lower page of its request fails.
+
+Each body is parsed once, into scratch space. What is accepted is decided on the narrow columns
+stored there, and only the fields taken from the items are joined with that decision.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.functions.documents import elements_at, parse_object, text_at
+from tidymill.functions.documents import PARSER_SETTINGS, elements_at, parse_object, text_at
 from tidymill.operators.columns import compute_once
 from tidymill.operators.filters import delete_where, filter_in
 from tidymill.operators.joins import attach_parent, lookup
+from tidymill.session import session_settings
+from tidymill.sources.storage import materialize
 
 RESPONSES_SCHEMA = (
     "request_id bigint, feed string, parent_id string, page_no int, "
@@ -24,21 +30,17 @@ PAGE_KEY = ["request_id", "page_no"]
 ITEM_KEY = [*PAGE_KEY, "item_no"]
 
 
-def _with_document(pages: DataFrame) -> DataFrame:
-    # An object that repeats a member is valid JSON, but Spark refuses it unless told otherwise.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return compute_once(pages, {"document": parse_object(F.col("body"))}).drop("body")
-
-
-def page_verdicts(pages: DataFrame) -> DataFrame:
-    """Replace each landed page's body by ``failed``, ``error_message`` and its ``items`` count."""
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace each body by ``failed``, ``error_message`` and ``items``; needs PARSER_SETTINGS."""
+    name = F.format_string("page %s of request %s", "page_no", "request_id")
     document = F.col("document")
-    verdict = {
+    content = {
         "failed": document.isNull() | text_at(document, "$.error").isNotNull(),
         "error_message": text_at(document, "$.error.message"),
-        "items": F.coalesce(F.array_size(elements_at(document, "$.data")), F.lit(0)),
+        "items": elements_at(document, "$.data"),
     }
-    return _with_document(pages).withColumns(verdict).drop("document")
+    parsed = compute_once(pages, {"document": parse_object(F.col("body"), name)})
+    return parsed.withColumns(content).drop("body", "document")
 
 
 def first_failures(verdicts: DataFrame) -> DataFrame:
@@ -54,8 +56,31 @@ def first_failures(verdicts: DataFrame) -> DataFrame:
 
 
 def failed_requests(pages: DataFrame) -> DataFrame:
-    """Give the :func:`first_failures` among landed pages."""
-    return first_failures(page_verdicts(pages))
+    """Give the :func:`first_failures` among landed pages, without keeping their items."""
+    with session_settings(pages.sparkSession, PARSER_SETTINGS):
+        return materialize(first_failures(parse_pages(pages)), "failed-requests")
+
+
+@dataclass(frozen=True)
+class Responses:
+    """Every ``parsed`` page, and the one ``landing`` of each that is ``accepted``."""
+
+    parsed: DataFrame
+    accepted: DataFrame
+
+    def failures(self) -> DataFrame:
+        """Give the :func:`first_failures` among the pages that were parsed."""
+        return first_failures(self.parsed)
+
+    def items(self, *feeds: str) -> DataFrame:
+        """Give ``landing, item_no, item`` for some or all feeds, accepted or not."""
+        pages = filter_in(self.parsed, "feed", feeds) if feeds else self.parsed
+        items = pages.select("landing", F.posexplode("items").alias("item_no", "item"))
+        return items.withColumn("item_no", F.col("item_no") + 1)
+
+    def keep_accepted(self, records: DataFrame) -> DataFrame:
+        """Keep the records made of accepted items, and add their page's key, feed and owner."""
+        return records.join(self.accepted, "landing").drop("landing")
 
 
 def _pages_that_matter(pages: DataFrame, feeds: Collection[str]) -> DataFrame:
@@ -66,47 +91,31 @@ def _pages_that_matter(pages: DataFrame, feeds: Collection[str]) -> DataFrame:
     return pages.filter(is_wanted) if mixed.isEmpty() else pages
 
 
-def accepted_pages(
-    pages: DataFrame,
-    owners: DataFrame | None = None,
-    feeds: Collection[str] | None = None,
-    failures: DataFrame | None = None,
-) -> DataFrame:
-    """Give each accepted page of ``feeds`` once.
-
-    With ``owners``, ``owner_name`` is the name of the page or account asked about: ``''`` if it has
-    none and null if it is not listed. ``failures`` reuses a result of :func:`failed_requests`.
-
-    Requests and owners can be hot keys, so both are looked up on the page numbers alone. The bodies
-    are shuffled once, by page, and joined on that same unique key.
-    """
-    if failures is None:
-        failures = failed_requests(pages if feeds is None else _pages_that_matter(pages, feeds))
-    wanted = pages if feeds is None else filter_in(pages, "feed", feeds)
-    listed = wanted.select(*PAGE_KEY, "parent_id").distinct()
-    if owners is not None:
-        names = owners.select(
-            F.col("owner_id").alias("parent_id"), F.coalesce("name", F.lit("")).alias("owner_name")
-        )
-        listed = attach_parent(listed, names, "parent_id", keep_orphans=True)
-    checked = lookup(listed, failures.select("request_id", "first_failed_page"), ["request_id"])
-    accepted = delete_where(checked, F.col("page_no") >= F.col("first_failed_page"))
-    bodies = wanted.select(*PAGE_KEY, "feed", "body").dropDuplicates(PAGE_KEY)
-    return bodies.join(accepted.drop("first_failed_page"), PAGE_KEY)
-
-
-def page_items(accepted: DataFrame) -> DataFrame:
-    """Give a row for each element of a page's ``data``: the JSON ``item`` and its ``item_no``."""
-    elements = F.posexplode(elements_at(F.col("document"), "$.data")).alias("item_no", "item")
-    items = _with_document(accepted).select("*", elements).drop("document")
-    return items.withColumn("item_no", F.col("item_no") + 1)
+def _with_owner_names(pages: DataFrame, owners: DataFrame) -> DataFrame:
+    within = [name for name in owners.columns if name == "feed"]
+    name = F.coalesce("name", F.lit("")).alias("owner_name")
+    names = owners.select(F.col("owner_id").alias("parent_id"), *within, name)
+    return attach_parent(pages, names, "parent_id", keep_orphans=True, within=within)
 
 
 def read_response_pages(
-    pages: DataFrame,
-    owners: DataFrame | None = None,
-    feeds: Collection[str] | None = None,
-    failures: DataFrame | None = None,
-) -> DataFrame:
-    """Give the items of :func:`accepted_pages`: those of every request up to its first failure."""
-    return page_items(accepted_pages(pages, owners, feeds, failures))
+    pages: DataFrame, owners: DataFrame | None = None, feeds: Collection[str] | None = None
+) -> Responses:
+    """Parse landed pages, or just what ``feeds`` need, and accept each request up to a failure.
+
+    With ``owners``, ``owner_name`` is the name of the page or account asked about: ``''`` if it has
+    none and null if it is not listed. Owners that have a ``feed`` are listed for that feed only.
+    """
+    pages = pages if feeds is None else _pages_that_matter(pages, feeds)
+    with session_settings(pages.sparkSession, PARSER_SETTINGS):
+        numbered = parse_pages(pages).withColumn("landing", F.monotonically_increasing_id())
+        parsed = materialize(numbered, "parsed-pages")
+    listed = parsed.select("landing", *PAGE_KEY, "feed", "parent_id")
+    failures = first_failures(parsed).drop("error_message")
+    checked = lookup(listed, failures, ["request_id"])
+    accepted = (
+        delete_where(checked, F.col("page_no") >= F.col("first_failed_page"))
+        .groupBy(*PAGE_KEY, "feed", "parent_id")
+        .agg(F.min("landing").alias("landing"))
+    )
+    return Responses(parsed, accepted if owners is None else _with_owner_names(accepted, owners))

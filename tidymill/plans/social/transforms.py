@@ -1,11 +1,13 @@
 """The five transformations, each from one flat file to its outputs."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from operator import methodcaller
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.concurrency import run_together
@@ -13,31 +15,39 @@ from tidymill.operators.filters import DateWindow
 from tidymill.operators.profile import row_attrition
 from tidymill.plans.social import campaigns, contacts, insights, posts
 from tidymill.sources.csv_files import write_csv
-from tidymill.sources.storage import join_path
+from tidymill.sources.storage import join_path, materialize
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Transformation:
-    """Named ``outputs`` and an account of the rows removed, all built on the ``parsed`` rows."""
+    """Named ``outputs`` of the ``parsed`` rows that are left after the named ``steps``."""
 
     parsed: DataFrame
-    attrition: DataFrame
-    outputs: dict[str, DataFrame]
+    steps: dict[str, Callable[[DataFrame], DataFrame]]
+    outputs: dict[str, Callable[[DataFrame], DataFrame]]
 
     def write(self, output_folder: str) -> dict:
-        """Write each output as CSV, also when empty, parsing the input only once."""
-        self.parsed.persist()
-        try:
-            steps = [step.asDict() for step in self.attrition.collect()]
-            rows = {
-                name: write_csv(output, join_path(output_folder, name))
-                for name, output in self.outputs.items()
-            }
-        finally:
-            self.parsed.unpersist()
-        return {"steps": steps, "outputs": rows}
+        """Write each output as CSV, also when empty.
+
+        The input is parsed once. Rows are counted as they pass, and only those kept are stored.
+        """
+        counters = [Observation() for _ in range(len(self.steps) + 1)]
+        rows = self.parsed.observe(counters[0], F.count("*").alias("rows"))
+        for step, counter in zip(self.steps.values(), counters[1:]):
+            rows = step(rows).observe(counter, F.count("*").alias("rows"))
+        kept = materialize(rows, "kept-rows")
+        counts = pairwise(counter.get["rows"] for counter in counters)
+        steps = [
+            {"step": name, "rows_before": before, "rows_after": left, "rows_removed": before - left}
+            for name, (before, left) in zip(self.steps, counts)
+        ]
+        written = {
+            name: write_csv(output(kept), join_path(output_folder, name))
+            for name, output in self.outputs.items()
+        }
+        return {"steps": steps, "outputs": written}
 
 
 def window_attrition(parsed: DataFrame, time_name: str, window: DateWindow) -> DataFrame:
@@ -47,24 +57,22 @@ def window_attrition(parsed: DataFrame, time_name: str, window: DateWindow) -> D
 
 def transform_own_posts(raw: DataFrame, window: DateWindow) -> Transformation:
     """Give the account's own posts in the window, and their daily summary."""
-    parsed = posts.parse_posts(raw)
-    kept = posts.posts_in_window(parsed, window)
+    steps = {"date_window": partial(posts.posts_in_window, window=window)}
     outputs = {
-        "own_posts_transform": posts.own_post_detail(kept),
-        "own_posts_daily_summary": posts.daily_post_summary(kept),
+        "own_posts_transform": posts.own_post_detail,
+        "own_posts_daily_summary": posts.daily_post_summary,
     }
-    return Transformation(parsed, window_attrition(parsed, "created_time", window), outputs)
+    return Transformation(posts.parse_posts(raw), steps, outputs)
 
 
 def transform_page_posts(raw: DataFrame, window: DateWindow) -> Transformation:
     """Give the pages' posts in the window, and their summary per page."""
-    parsed = posts.parse_posts(raw)
-    kept = posts.posts_in_window(parsed, window)
+    steps = {"date_window": partial(posts.posts_in_window, window=window)}
     outputs = {
-        "page_posts_transform": posts.page_post_detail(kept),
-        "page_posts_summary": posts.page_summary(kept),
+        "page_posts_transform": posts.page_post_detail,
+        "page_posts_summary": posts.page_summary,
     }
-    return Transformation(parsed, window_attrition(parsed, "created_time", window), outputs)
+    return Transformation(posts.parse_posts(raw), steps, outputs)
 
 
 def transform_insights(
@@ -75,35 +83,35 @@ def transform_insights(
     The wide table has the standard metrics, or with ``all_metrics`` every one found in the data.
     """
     metrics = None if all_metrics else insights.STANDARD_METRICS
-    parsed = insights.parse_insights(raw)
-    kept = insights.insights_in_window(parsed, window)
+    steps = {"date_window": partial(insights.insights_in_window, window=window)}
     outputs = {
-        "insights_transform": insights.insight_detail(kept),
-        "insights_pivot": insights.pivot_metrics(kept, metrics),
-        "insights_daily_totals": insights.daily_metric_totals(kept),
+        "insights_transform": insights.insight_detail,
+        "insights_pivot": partial(insights.pivot_metrics, metrics=metrics),
+        "insights_daily_totals": insights.daily_metric_totals,
     }
-    return Transformation(parsed, window_attrition(parsed, "end_time", window), outputs)
+    return Transformation(insights.parse_insights(raw), steps, outputs)
 
 
 def transform_campaigns(raw: DataFrame, window: DateWindow) -> Transformation:
     """Give the reported campaigns, and their summaries per objective and per account."""
-    parsed = campaigns.parse_campaigns(raw)
-    kept = campaigns.reported_campaigns(parsed, window)
+    rules = campaigns.campaign_rules(window)
+    steps = {name: methodcaller("filter", rule) for name, rule in rules.items()}
     outputs = {
-        "campaigns_transform": kept,
-        "campaigns_by_objective": campaigns.objective_summary(kept),
-        "campaigns_by_account": campaigns.account_summary(kept),
+        "campaigns_transform": lambda kept: kept,
+        "campaigns_by_objective": campaigns.objective_summary,
+        "campaigns_by_account": campaigns.account_summary,
     }
-    return Transformation(parsed, row_attrition(parsed, campaigns.campaign_rules(window)), outputs)
+    return Transformation(campaigns.ad_ratios(campaigns.parse_campaigns(raw)), steps, outputs)
 
 
 def transform_contacts(raw: DataFrame) -> Transformation:
     """Give the contact list and its one-row summary."""
-    parsed = contacts.parse_contacts(raw)
-    kept = contacts.contact_list(parsed)
-    outputs = {"contacts_transform": kept, "contacts_summary": contacts.contacts_summary(kept)}
-    attrition = row_attrition(parsed, {}, dedup=("repeated_id", ["friend_id"]))
-    return Transformation(parsed, attrition, outputs)
+    steps = {"repeated_id": contacts.contact_list}
+    outputs = {
+        "contacts_transform": lambda kept: kept,
+        "contacts_summary": contacts.contacts_summary,
+    }
+    return Transformation(contacts.parse_contacts(raw), steps, outputs)
 
 
 def write_transformations(

@@ -4,27 +4,35 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The JVM only interprets longer methods; with this limit Spark splits the stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many steps, and every batch of a stream, then reuse the code generated before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "tidymill") -> SparkSession:
     """Return a UTC session; master, memory and catalog are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        # The JVM only interprets longer methods; with this limit Spark splits the stage instead.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,9 +1,14 @@
 """Header CSV in the common dialect: fields quoted with ``"`` and inner quotes doubled.
 
-Readers accept line breaks inside quotes by default. That keeps Spark from splitting a file, so
-pass ``multiline=False`` for very large files that hold no free text.
+A file with line breaks inside quotes cannot be split between tasks. What readers do about that is
+the session setting ``spark.tidymill.csv.lineBreaks``:
+
+* ``detect``, the default, searches all lines in parallel and splits the files if it finds none;
+* ``refuse`` does the same, but fails on the first that it finds;
+* ``allow`` skips the search and reads each file in one task.
 """
 
+import codecs
 import logging
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -18,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidymill.concurrency import run_together
 from tidymill.functions.dates import ISO_DATE, ISO_SECONDS
 from tidymill.operators.columns import (
-    column,
+    normalize_headers,
     normalized_names,
     null_markers,
     require_columns,
@@ -26,7 +31,7 @@ from tidymill.operators.columns import (
 )
 from tidymill.operators.inference import apply_inferred_types
 from tidymill.sources.guards import require_replaceable
-from tidymill.sources.storage import join_path, list_names, path_exists
+from tidymill.sources.storage import join_path, list_names, materialize, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -34,62 +39,115 @@ log = logging.getLogger(__name__)
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 DIALECT = {**_QUOTING, "header": True, "dateFormat": ISO_DATE, "timestampNTZFormat": ISO_SECONDS}
 LATIN_1 = "ISO-8859-1"
-
-
-def _refuse_surplus_cells(scan: DataFrame) -> DataFrame:
-    """Fail on a record with more cells than the header, which Spark would silently cut short.
-
-    ``_misfit`` holds the text of records of any other length. Short ones pass, padded with nulls.
-    """
-    cells = [f"cell_{index}" for index in range(len(scan.columns))]
-    reread = F.from_csv("_misfit", ", ".join(f"{cell} string" for cell in cells), _QUOTING)
-    failure = F.raise_error(F.concat(F.lit("a record has more cells than its header: "), "_misfit"))
-    first = scan.columns[0]
-    checked = F.when(reread[cells[-1]].isNotNull(), failure).otherwise(column(first))
-    return scan.withColumn(first, checked).drop("_misfit")
-
-
-def read_csv_strings(
+LINE_BREAKS_SETTING = "spark.tidymill.csv.lineBreaks"
+LINE_BREAK_MODES = ("detect", "refuse", "allow")
+# The column with the raw text of a record that has more cells than its header.
+OVERLONG = "_overlong"
+
+_OPENED_CELL = r'"(?:[^"]++|"")*+'
+_CELL_AND_COMMA = rf'(?:{_OPENED_CELL}"|(?!"))[^,]*+,'
+_ENDS_INSIDE_QUOTES = rf"\A(?:{_CELL_AND_COMMA})*+{_OPENED_CELL}\z"
+
+
+def line_break_mode(spark: SparkSession) -> str:
+    """Give the session's way with line breaks inside quotes."""
+    mode = spark.conf.get(LINE_BREAKS_SETTING, "detect")
+    if mode not in LINE_BREAK_MODES:
+        raise ValueError(f"{LINE_BREAKS_SETTING} must be one of {LINE_BREAK_MODES}, not {mode!r}")
+    return mode
+
+
+def _must_read_whole(spark: SparkSession, path: str | list[str], multiline: bool | None) -> bool:
+    """Tell whether files have to be read unsplit. ``multiline`` overrides the session's mode."""
+    mode = {None: line_break_mode(spark), True: "allow", False: "refuse"}[multiline]
+    if mode == "allow":
+        return True
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    broken = lines.filter(lines.value.contains('"') & lines.value.rlike(_ENDS_INSIDE_QUOTES))
+    found = broken.select("_metadata.file_path").first()
+    if found and mode == "refuse":
+        raise ValueError(f"{found.file_path} has a line break inside quotes and cannot be split")
+    return found is not None
+
+
+def read_csv_records(
     spark: SparkSession,
     path: str,
     declared: Collection[str] = (),
-    null_tokens: Collection[str] = (),
     encoding: str = "UTF-8",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a file, or all files under a folder, as text cells under normalised headers.
 
-    Nothing is inferred, so leading zeros stay and there is no extra pass. Empty cells and
-    ``null_tokens`` become null. The read fails if a ``declared`` column is absent, if headers
-    collide or differ between files, or if a record is too long: all would misplace cells.
+    Nothing is inferred, so leading zeros stay. Empty cells become null, and so do those that a
+    short record lacks. A record with surplus cells, even empty ones, has its raw text in the column
+    ``OVERLONG``, and its other cells mean nothing. The read fails if a ``declared`` column is
+    absent, or if headers collide or differ between files.
     """
-    encoding = LATIN_1 if re.fullmatch("latin[-_]?1", encoding, re.IGNORECASE) else encoding
-    options = {**DIALECT, "encoding": encoding, "multiLine": multiline, "recursiveFileLookup": True}
-    first_record = spark.read.options(**options).csv(path, header=False).first()
+    codec = codecs.lookup(encoding).name
+    # In the wide encodings, a byte that looks like a line end may be part of another character.
+    is_wide = codec.startswith(("utf-16", "utf-32"))
+    options = DIALECT | {
+        "encoding": LATIN_1 if codec == "iso8859-1" else encoding,
+        "multiLine": is_wide or _must_read_whole(spark, path, multiline),
+        "recursiveFileLookup": True,
+        # A parser that skips the unused columns does not notice how many there are.
+        "columnPruning": False,
+    }
+    first_record = spark.read.options(**options).csv(path, header=False, multiLine=True).first()
     if first_record is None:
         raise ValueError(f"{path} has no header line")
     headers = [header or f"column_{index}" for index, header in enumerate(first_record, 1)]
-    names = normalized_names(headers)
-    schema = StructType([StructField(header, StringType()) for header in [*headers, "_misfit"]])
+    normalized_names([*headers, OVERLONG])
+    schema = StructType([StructField(header, StringType()) for header in [*headers, OVERLONG]])
     # Spark checks each file's header unless told to enforce the schema, as unnamed columns need.
     scan = spark.read.options(**options).csv(
-        path, schema, enforceSchema=not all(first_record), columnNameOfCorruptRecord="_misfit"
+        path, schema, enforceSchema=not all(first_record), columnNameOfCorruptRecord=OVERLONG
     )
-    cells = _refuse_surplus_cells(scan.toDF(*names, "_misfit"))
-    require_columns(cells, declared)
-    return null_markers(cells, null_tokens)
+    records = normalize_headers(scan)
+    require_columns(records, declared)
+    misfit = F.btrim(F.col(OVERLONG), F.lit("\r\n"))
+    is_overlong = misfit.rlike(rf"\A(?:{_CELL_AND_COMMA}){{{len(headers)}}}+")
+    return records.withColumn(OVERLONG, F.when(is_overlong, misfit))
+
+
+def split_overlong(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide stored records into the cells of those that fit, and the others' ``raw_record``."""
+    fits = F.col(OVERLONG).isNull()
+    overlong = records.filter(~fits).withColumnRenamed(OVERLONG, "raw_record")
+    return records.filter(fits).drop(OVERLONG), overlong
+
+
+def read_csv_strings(
+    spark: SparkSession,
+    path: str,
+    declared: Collection[str] = (),
+    null_tokens: Collection[str] = (),
+    encoding: str = "UTF-8",
+    multiline: bool | None = None,
+) -> DataFrame:
+    """Give the cells of :func:`read_csv_records`, with ``null_tokens`` as nulls.
+
+    An overlong record fails the query. The test is a filter, so no choice of columns removes it.
+    """
+    records = read_csv_records(spark, path, declared, encoding, multiline)
+    # Naming a cell too keeps a mere count from reading the raw text alone, which Spark refuses.
+    record = F.coalesce(OVERLONG, records[0])
+    failure = F.concat(F.lit("a record has more cells than its header: "), record)
+    fitting = records.filter(F.assert_true(F.col(OVERLONG).isNull(), failure).cast("int").isNull())
+    return null_markers(fitting.drop(OVERLONG), null_tokens)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on a header or cell that misfits ``schema``."""
-    return spark.read.options(**DIALECT).csv(
-        path, schema=schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    whole = _must_read_whole(spark, path, None)
+    reader = spark.read.options(**DIALECT, multiLine=whole, columnPruning=False)
+    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read files that come without a schema, typing each column by all of its cells."""
-    return apply_inferred_types(read_csv_strings(spark, path, **options))
+    """Read files that come without a schema, once, and type each column by all of its cells."""
+    return apply_inferred_types(materialize(read_csv_strings(spark, path, **options), "cells"))
 
 
 def read_optional(
@@ -110,7 +168,8 @@ def read_optional(
 def count_records(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Read back the named outputs of a folder and give ``output, row_count``; 0 if absent."""
     paths = [join_path(folder, name) for name in list_names(spark, folder) if name in names]
-    records = spark.read.options(**DIALECT).csv(paths, schema="first_cell string", multiLine=True)
+    whole = _must_read_whole(spark, paths, None)
+    records = spark.read.options(**DIALECT).csv(paths, schema="first_cell string", multiLine=whole)
     output = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("output")
     zeros = spark.range(1).select(F.explode(F.lit(list(names))), F.lit(0))
     counted = records.select(output, F.lit(1).alias("records")).union(zeros)

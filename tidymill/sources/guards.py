@@ -4,6 +4,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidymill.sources.partitions import PARTITION
 from tidymill.sources.storage import list_names, path_exists, qualified_path
 
 # How the files begin that Spark's writers and committers leave in an output folder.
@@ -20,7 +21,7 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
 def require_earlier_output(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but the files of an earlier Spark write."""
     for name in list_names(spark, path):
-        if not name.startswith(_OUTPUT_PREFIXES):
+        if not name.startswith((*_OUTPUT_PREFIXES, f"{PARTITION}=")):
             raise FileExistsError(f"{path} holds {name!r}, which is not earlier output")
 
 

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
@@ -14,13 +14,14 @@ _SLOTS = 1 << 30
 _SCHEME = "^[^/]*/+"
 
 
-def _natural_order(path: str) -> list[str | int]:
+def natural_order(path: str) -> list[str | int]:
+    """Give a sort key under which the numbers in names compare as numbers."""
     return [int(part) if part.isdecimal() else part for part in re.split(r"(\d+)", path)]
 
 
 def source_files(scan: DataFrame) -> list[str]:
     """Return the files behind a frame by name, with ``part_2`` before ``part_10``."""
-    return sorted(scan.inputFiles(), key=_natural_order)
+    return sorted(scan.inputFiles(), key=natural_order)
 
 
 def _without_scheme(files: Iterable[str]) -> list[str]:
@@ -67,3 +68,19 @@ def with_source_order(
         .withColumn(name, slot * _ROWS_PER_SLOT + F.col("_row"))
         .drop("_path", "_file", "_slot", "_row")
     )
+
+
+def with_record_numbers(lines: DataFrame, position: str, name: str) -> DataFrame:
+    """Replace the stored positions of :func:`with_source_order` by numbers from 1 without gaps.
+
+    Positions have no gaps within a split, so only one row per split is summed up and broadcast.
+    """
+    slot = F.call_function("div", F.col(position), F.lit(_ROWS_PER_SLOT))
+    splits = lines.groupBy(slot.alias("_slot")).agg(
+        F.max(position).alias("_last"), F.count("*").alias("_rows")
+    )
+    shift = F.sum("_rows").over(Window.orderBy("_slot")) - F.col("_last")
+    shifts = F.broadcast(splits.select("_slot", shift.alias("_shift")))
+    numbered = lines.withColumn("_slot", slot).join(shifts, "_slot")
+    number = (F.col(position) + F.col("_shift")).alias(name)
+    return numbered.select(number, "*").drop(position, "_slot", "_shift")

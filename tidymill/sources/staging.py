@@ -1,8 +1,8 @@
 """Replacing a table with rows computed from that table, so that a stop at any point is harmless.
 
-The rows go to a staging table in the shared folder first. A journal, the table ``<name>_loads``,
-then notes where they are and which batches they hold. Only after that is the target overwritten,
-the load noted as published and the staging table dropped:
+The rows go to a staging table beside the target first. A journal, the table ``<name>_loads``, then
+notes where they are, which partitions they replace and which batches they hold. Only after that is
+the target overwritten, the load noted as published and the staging table dropped:
 
 * a stop before the first note leaves the target untouched;
 * after a later stop, :func:`recover` overwrites the target from the staging table again.
@@ -19,21 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.sources.guards import require_earlier_output
-from tidymill.sources.storage import discard_scratch, scratch_folder
+from tidymill.sources.storage import discard_scratch, new_folder
 from tidymill.sources.tables import FolderTable, Table
 
 log = logging.getLogger(__name__)
 
-_JOURNAL_SCHEMA = "number int, staging string, batches array<int>, published boolean"
+_JOURNAL_SCHEMA = (
+    "number int, staging string, batches array<bigint>, partitions array<bigint>, published boolean"
+)
 
 
 @dataclass(frozen=True, order=True)
 class StagedLoad:
-    """The complete contents of a table after its ``number``-th load, and the batches it adds."""
+    """A table's ``number``-th load: the new rows of some ``partitions``, or of the whole table."""
 
     number: int
     staging: str
     batches: tuple[int, ...] = ()
+    partitions: tuple[int, ...] | None = None
 
 
 def _journal(target: Table) -> Table:
@@ -44,7 +47,8 @@ def _note(target: Table, load: StagedLoad, published: bool) -> None:
     entry = target.spark.range(1, numPartitions=1).select(
         F.lit(load.number).alias("number"),
         F.lit(load.staging).alias("staging"),
-        F.lit(list(load.batches)).cast("array<int>").alias("batches"),
+        F.lit(list(load.batches)).cast("array<bigint>").alias("batches"),
+        F.lit(load.partitions and list(load.partitions)).cast("array<bigint>").alias("partitions"),
         F.lit(published).alias("published"),
     )
     _journal(target).append(entry)
@@ -55,7 +59,8 @@ def _read_journal(target: Table) -> tuple[set[StagedLoad], set[StagedLoad]]:
     journal = _journal(target)
     staged, published = set(), set()
     for entry in journal.read(_JOURNAL_SCHEMA).collect() if journal.exists() else []:
-        load = StagedLoad(entry.number, entry.staging, tuple(entry.batches))
+        partitions = entry.partitions and tuple(entry.partitions)
+        load = StagedLoad(entry.number, entry.staging, tuple(entry.batches), partitions)
         (published if entry.published else staged).add(load)
     return staged, published
 
@@ -64,25 +69,31 @@ def _next_number(published: set[StagedLoad]) -> int:
     return max((load.number for load in published), default=0) + 1
 
 
-def stage(rows: DataFrame, target: Table, batches: Sequence[int] = ()) -> StagedLoad:
-    """Write the next contents of ``target`` to a staging table without touching the target."""
+def stage(
+    rows: DataFrame,
+    target: Table,
+    batches: Sequence[int] = (),
+    partitions: Sequence[int] | None = None,
+) -> StagedLoad:
+    """Write the next contents of ``target``, or of one or more partitions, without touching it."""
     if isinstance(target, FolderTable):
         require_earlier_output(target.spark, target.path)
     _, published = _read_journal(target)
-    folder = scratch_folder(target.spark, "staging", keep=True)
+    folder = new_folder(target.spark, f"{target.location()}_staging")
     try:
         FolderTable(target.spark, folder).append(rows)
     except Exception:
         discard_scratch(target.spark, folder)
         raise
-    load = StagedLoad(_next_number(published), folder, tuple(batches))
+    partitions = partitions and tuple(partitions)
+    load = StagedLoad(_next_number(published), folder, tuple(batches), partitions)
     _note(target, load, published=False)
     return load
 
 
 def publish(load: StagedLoad, target: Table) -> None:
     """Overwrite the target from its staging table, which is dropped only after that succeeded."""
-    target.refill(FolderTable(target.spark, load.staging).read())
+    target.refill(target.spark.read.parquet(load.staging), load.partitions)
     _note(target, load, published=True)
     discard_scratch(target.spark, load.staging)
 

@@ -54,6 +54,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names inside a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -77,17 +87,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str, keep: bool = False) -> str:
-    """Make a new, empty folder in the shared folder.
-
-    It is removed when the application ends, unless ``keep`` asks that it outlive a failure.
-    """
-    path = join_path(shared_folder(spark), f"tidymill-{purpose}-{uuid.uuid4().hex}")
+def new_folder(spark: SparkSession, stem: str) -> str:
+    """Make an empty folder named ``stem`` and a unique ending, which outlives a failure."""
+    path = f"{stem}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     _own_folders.add(path)
-    if not keep:
-        file_system.deleteOnExit(location)
+    return path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
+    path = new_folder(spark, join_path(shared_folder(spark), f"tidymill-{purpose}"))
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
     return path
 
 
@@ -101,15 +114,15 @@ def discard_scratch(spark: SparkSession, path: str) -> None:
     _own_folders.discard(path)
 
 
-def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives later steps
-    column pruning and true size statistics. A ``partition_by`` column comes back last.
+    column pruning and true size statistics.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    frame.write.parquet(path, mode="append", partitionBy=partition_by)
+    frame.write.parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidymill.operators.columns import column, quoted, select_columns
 from tidymill.session import session_settings
 from tidymill.sources.guards import require_replaceable
-from tidymill.sources.storage import join_path, path_exists, qualified_path, scratch_folder
+from tidymill.sources.partitions import PARTITION
+from tidymill.sources.storage import (
+    join_path,
+    list_names,
+    path_exists,
+    qualified_path,
+    scratch_folder,
+)
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -44,8 +52,22 @@ class CatalogTable:
         """Create the table anew with the columns and rows given."""
         rows.write.saveAsTable(self.name, format="parquet", mode="overwrite")
 
-    def refill(self, rows: DataFrame) -> None:
-        """Replace all rows, keeping the location, partitioning and grants of an existing table."""
+    def is_partitioned(self) -> bool:
+        """Tell whether partitions can be replaced one by one; a catalog table's are its owner's."""
+        return False
+
+    def refill(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Replace all rows, keeping the location, partitioning and grants of an existing table.
+
+        Columns that the table lacks are added to it.
+        """
+        if partitions is not None:
+            raise ValueError(f"{self} can only be replaced as a whole")
+        rows = rows.drop(PARTITION)
+        known = {name.lower() for name in (self.read() if self.exists() else rows).columns}
+        fields = rows.schema.toNullable()
+        if added := [field for field in fields if field.name.lower() not in known]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
         # A dynamic overwrite would keep the partitions that have lost all their rows.
         with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
             self._insert(rows, overwrite=True)
@@ -60,6 +82,11 @@ class CatalogTable:
             self.spark.catalog.createTable(self.name, source="parquet", schema=rows.schema)
         select_columns(rows, self.read().columns).write.insertInto(self.name, overwrite)
 
+    def location(self) -> str:
+        """Name a path in the folder of the table's database, where its data lie by default."""
+        *_, database, name = [self.spark.catalog.currentDatabase(), *self.name.rsplit(".", 1)]
+        return join_path(self.spark.catalog.getDatabase(database).locationUri, name.strip("`"))
+
     def sibling(self, suffix: str) -> CatalogTable:
         """Return the table next to this one whose name ends in ``suffix``."""
         closing = "`" if self.name.endswith("`") else ""
@@ -80,14 +107,28 @@ class FolderTable:
         """Tell whether the folder is there; says nothing about whether it can be read."""
         return path_exists(self.spark, self.path)
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """Return all rows. Without a ``schema``, a folder that holds no data is unreadable."""
-        return self.spark.read.load(self.path, format="parquet", schema=schema)
+    def is_partitioned(self) -> bool:
+        """Tell whether partitions can be replaced one by one."""
+        return any(name.startswith(f"{PARTITION}=") for name in list_names(self.spark, self.path))
+
+    def read(
+        self, schema: str | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """Return the rows of some or all partitions.
+
+        Without a ``schema``, a folder that holds no data is unreadable.
+        """
+        schema = schema and f"{schema}, {PARTITION} bigint"
+        rows = self.spark.read.load(self.path, format="parquet", schema=schema)
+        if partitions is not None:
+            rows = rows.filter(F.col(PARTITION).isin(*partitions))
+        return rows.drop(PARTITION)
 
     def query(self, sql: str) -> DataFrame:
         """Run a query in which the folder has its name; nothing is left in the catalog."""
         name = quoted(PurePosixPath(self.path).stem)
-        rows = f"SELECT * FROM parquet.{quoted(self.path)}"
+        columns = f"* EXCEPT ({PARTITION})" if self.is_partitioned() else "*"
+        rows = f"SELECT {columns} FROM parquet.{quoted(self.path)}"
         return self.spark.sql(f"WITH {name} AS ({rows}) ({sql}\n)")
 
     def replace(self, rows: DataFrame) -> None:
@@ -95,14 +136,33 @@ class FolderTable:
         require_replaceable(rows, self.path)
         rows.write.parquet(self.path, mode="overwrite")
 
-    def refill(self, rows: DataFrame) -> None:
-        """Replace all rows; a folder has no definition to keep."""
-        self.replace(rows)
+    def refill(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Replace all rows or, leaving all other files as they are, those of some ``partitions``.
+
+        Rows that name their partition in the column ``partition_key`` are stored by it.
+        """
+        if PARTITION not in rows.columns or (partitions is None and rows.isEmpty()):
+            self.replace(rows.drop(PARTITION))
+            return
+        require_replaceable(rows, self.path)
+        written = Observation()
+        # Rebalancing gives a small partition one file and a large one many tasks.
+        balanced = rows.hint("rebalance", PARTITION)
+        writer = balanced.observe(written, F.collect_set(PARTITION).alias("filled")).write
+        writer.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=PARTITION)
+        for emptied in set(partitions or ()) - set(written.get["filled"]):
+            folder = join_path(self.path, f"{PARTITION}={emptied}")
+            rows.drop(PARTITION).limit(0).write.parquet(folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         rows.write.parquet(self.path, mode="append")
 
+    def location(self) -> str:
+        """Name the path of the table's data."""
+        return self.path.rstrip("/")
+
     def sibling(self, suffix: str) -> FolderTable:
         """Return the table next to this one whose name ends in ``suffix``."""
         return FolderTable(self.spark, self.path.rstrip("/") + suffix)

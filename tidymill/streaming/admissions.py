@@ -1,6 +1,6 @@
 """Keeping the dashboard cards per condition current as admissions arrive, counting copies once."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.functions.dates import parse_date_format
@@ -13,9 +13,10 @@ from tidymill.plans.admissions.cleaning import (
     repair_admissions,
     standardize_admissions,
 )
+from tidymill.sources.partitions import PARTITION, by_month, partitions_of
 from tidymill.streaming.base import FileStream
 
-_SURVIVORS_SCHEMA = f"{ADMISSIONS_SCHEMA}, copy_key binary, month int"
+_SURVIVORS_SCHEMA = f"{ADMISSIONS_SCHEMA}, copy_key binary, month bigint"
 _TALLIES_SCHEMA = (
     "medical_condition string, admissions bigint, billed bigint, billing double, stays bigint, "
     "stay_days bigint, abnormal bigint"
@@ -36,42 +37,48 @@ def _outranked(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     return rivals.groupBy("copy_key").agg(larger.alias("row")).select("row.*")
 
 
-def _per_condition(tallies: DataFrame) -> DataFrame:
-    return cards.add_up(tallies, "medical_condition")
-
-
 class AdmissionsStream(FileStream):
     """Keeps the ``survivors`` of each set of copies and the ``tallies`` behind the cards.
 
     A late copy can be smaller than its set's survivor and, spelled with another accent, belong to
     another condition. So each batch tallies its own survivors and, where a set was already known,
     takes the larger of the two rivals back out. Untouched admissions are never tallied again.
+
+    Copies share their month, by which survivors are stored. A batch reads only the keys of its own
+    months, and whole rows only from those months' files in which it found one of its keys.
     """
 
     schema = ADMISSIONS_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.survivors = self.table("survivors", _SURVIVORS_SCHEMA, _smallest_copies)
-        self.tallies = self.table("tallies", _TALLIES_SCHEMA, _per_condition)
+        self.survivors = self.log("survivors", _SURVIVORS_SCHEMA, F.col("month"))
+        self.tallies = self.table("tallies", _TALLIES_SCHEMA, F.lit(0).cast("bigint"))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        admitted_on = parse_date_format(fold_text(F.col("date_of_admission")))
-        month = F.year(admitted_on) * 100 + F.month(admitted_on)
+        month = by_month(parse_date_format(fold_text(F.col("date_of_admission"))))
         return arriving.withColumns({"copy_key": copy_key(arriving), "month": month})
 
+    def _possible_rivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Give the earlier survivors that lie in a file with a copy of some row of the batch."""
+        earlier = self.survivors.read(partitions_of(batch, F.col("month")))
+        folder = F.concat_ws("/", PARTITION, "batch_id")
+        keys = batch.select("copy_key").distinct()
+        matches = earlier.filter(F.col("batch_id") < batch_id).join(keys, "copy_key", "left_semi")
+        return earlier.filter(folder.isin(partitions_of(matches, folder)))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        month, seen = F.col("month"), Observation()
-        smallest = _smallest_copies(batch).observe(seen, F.collect_set(month).alias("months"))
-        arrived = self.survivors.commit(smallest, batch_id)
-        # Copies share their month, so Parquet can skip the stored rows of all other months.
-        earlier = self.survivors.changes(before=batch_id).filter(
-            month.isNull() | month.isin(seen.get["months"])
-        )
-        signed = append_labelled({1: arrived, -1: _outranked(earlier, arrived)}, "weight")
-        admissions = standardize_admissions(repair_admissions(signed))
-        change = cards.tally(admissions, "medical_condition", weight=F.col("weight"))
-        self.tallies.commit(change, batch_id)
+        arrived = _smallest_copies(batch)
+
+        def change() -> tuple[DataFrame, list[int]]:
+            outranked = _outranked(self._possible_rivals(batch, batch_id), arrived)
+            signed = append_labelled({1: arrived, -1: outranked}, "weight")
+            admissions = standardize_admissions(repair_admissions(signed))
+            added = cards.tally(admissions, "medical_condition", weight=F.col("weight"))
+            return cards.add_up(self.tallies.read().unionByName(added), "medical_condition"), [0]
+
+        self.tallies.update(batch_id, change)
+        self.survivors.append(arrived, batch_id)
 
     def read(self) -> DataFrame:
         return cards.cards_from(self.tallies.read().filter(F.col("admissions") > 0))

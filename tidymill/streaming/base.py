@@ -1,14 +1,15 @@
 """What all streams share: reading an inbox of files and resuming from a checkpoint."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidymill.sources.csv_files import DIALECT
+from tidymill.session import session_settings
+from tidymill.sources.csv_files import DIALECT, line_break_mode
 from tidymill.sources.guards import require_apart
 from tidymill.sources.storage import join_path
-from tidymill.streaming.incremental import IncrementalTable
+from tidymill.streaming.sinks import BatchLog, KeyedTable
 
 
 class FileStream(ABC):
@@ -17,16 +18,20 @@ class FileStream(ABC):
     # The columns of the arriving files.
     schema: str
     output_mode = "append"
+    # Settings that hold for the streaming query alone.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
-    ) -> IncrementalTable:
-        """Return one of this stream's stored tables."""
-        return IncrementalTable(self.spark, join_path(self.folder, name), schema, merge)
+    def table(self, name: str, schema: str, partition: Column) -> KeyedTable:
+        """Return a table of this stream whose rows later batches may replace."""
+        return KeyedTable(self.spark, join_path(self.folder, name), schema, partition)
+
+    def log(self, name: str, schema: str, partition: Column) -> BatchLog:
+        """Return a table of this stream that batches only add to."""
+        return BatchLog(self.spark, join_path(self.folder, name), schema, partition)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         """Do the part of the work that runs in the streaming query itself."""
@@ -40,6 +45,13 @@ class FileStream(ABC):
     def read(self) -> DataFrame:
         """Return the stored result as of the last batch."""
 
+    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """Read and transform a batch once, however many tables it goes to."""
+        try:
+            self.store(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     def run(
         self,
         inbox: str,
@@ -54,16 +66,20 @@ class FileStream(ABC):
         require_apart(self.spark, inbox, self.folder)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if file_format == "csv":
-            reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+            # Files cannot be probed before they arrive, so they are split only on request.
+            multiline = line_break_mode(self.spark) != "refuse"
+            strict = {"enforceSchema": False, "columnPruning": False, "mode": "FAILFAST"}
+            reader = reader.options(**DIALECT, **strict, multiLine=multiline)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
-            self.transform(reader.load(inbox, file_format, self.schema))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", join_path(self.folder, "checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(self.store)
-            .start()
-        )
+        with session_settings(self.spark, self.settings):
+            query = (
+                self.transform(reader.load(inbox, file_format, self.schema))
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", join_path(self.folder, "checkpoint"))
+                .trigger(**trigger)
+                .foreachBatch(self._store_cached)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:

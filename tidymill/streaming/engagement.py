@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidymill.operators.dedup import dedup_keep_first
 from tidymill.operators.filters import DateWindow, filter_in
 from tidymill.plans.social import posts
+from tidymill.sources.partitions import by_month
 from tidymill.streaming.base import FileStream
 
 _TOTALS_SCHEMA = (
@@ -20,7 +21,7 @@ def _latest_totals(totals: DataFrame) -> DataFrame:
 
 
 class EngagementStream(FileStream):
-    """A streaming aggregate per page and day, of which each batch stores the rows it changed.
+    """A streaming aggregate per page and day, whose changes go into the table ``totals``.
 
     The state is a few counters per page and day inside the date window, so it is bounded without a
     watermark and a post counts on its own day however late it comes.
@@ -32,14 +33,16 @@ class EngagementStream(FileStream):
     def __init__(self, spark: SparkSession, folder: str, window: DateWindow = posts.DEFAULT_WINDOW):
         super().__init__(spark, folder)
         self.window = window
-        self.totals = self.table("totals", _TOTALS_SCHEMA, _latest_totals)
+        self.totals = self.table("totals", _TOTALS_SCHEMA, by_month(F.col("date")))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         parsed = posts.parse_posts(filter_in(arriving, "feed", ["page_posts"]))
         return posts.page_summary(posts.posts_in_window(parsed, self.window), "date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.commit(batch, batch_id)
+        # Spark saves the aggregate's state only as the batch is read, which a repeat would skip.
+        batch.count()
+        self.totals.merge(batch, batch_id, _latest_totals)
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -1,15 +1,18 @@
 """Tracking each API request while its pages land: what is usable and what must be fetched again."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.functions.aggregates import sum_or_zero
-from tidymill.operators.dedup import dedup_keep_first
+from tidymill.functions.documents import PARSER_SETTINGS
 from tidymill.operators.filters import is_true
 from tidymill.operators.joins import lookup
-from tidymill.plans.social.responses import RESPONSES_SCHEMA, first_failures, page_verdicts
+from tidymill.plans.social.responses import RESPONSES_SCHEMA, first_failures, parse_pages
+from tidymill.sources.partitions import by_range, partitions_of
 from tidymill.streaming.base import FileStream
 
+# A partition of either table holds this many bits' worth of consecutive request ids.
+REQUEST_ID_BITS = 20
 _PAGES_SCHEMA = (
     "request_id bigint, page_no int, fetched_at timestamp_ntz, failed boolean, "
     "error_message string, items int"
@@ -35,37 +38,38 @@ def request_status(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _latest_status(statuses: DataFrame) -> DataFrame:
-    """A request's pages only ever grow, so its latest status is the one with the most."""
-    return dedup_keep_first(statuses, ["request_id"], [F.desc("pages_landed")])
-
-
 class FeedStatusStream(FileStream):
     """Keeps a short verdict on all landed ``pages`` and the ``status`` of each request.
 
     A failing page that lands late withdraws the higher pages counted before it, so a status cannot
-    simply be added to. Each batch works it out again for the requests it touches, from their
-    verdicts; no body is parsed twice.
+    simply be added to. Each batch works it out again for the requests it touches, from the
+    verdicts in their ranges of ids; no body is parsed twice.
     """
 
     schema = RESPONSES_SCHEMA
+    settings = PARSER_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pages = self.table("pages", _PAGES_SCHEMA, lambda verdicts: verdicts.distinct())
-        self.status = self.table("status", _STATUS_SCHEMA, _latest_status)
+        id_range = by_range(F.col("request_id"), REQUEST_ID_BITS)
+        self.pages = self.log("pages", _PAGES_SCHEMA, id_range)
+        self.status = self.table("status", _STATUS_SCHEMA, id_range)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return page_verdicts(arriving.drop("feed", "parent_id"))
+        parsed = parse_pages(arriving.drop("feed", "parent_id"))
+        return parsed.withColumn("items", F.coalesce(F.array_size("items"), F.lit(0)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        request, ids = F.col("request_id"), Observation()
-        observed = batch.observe(ids, F.min(request).alias("low"), F.max(request).alias("high"))
-        touched = self.pages.commit(observed, batch_id).select(request).distinct()
-        # Ids grow with time, so the range lets Parquet skip the verdicts on older requests.
-        in_range = self.pages.changes().filter(request.between(ids.get["low"], ids.get["high"]))
-        verdicts = lookup(in_range, touched, ["request_id"], "left_semi").distinct()
-        self.status.commit(request_status(verdicts), batch_id)
+        def change() -> tuple[DataFrame, list[int]]:
+            ranges = partitions_of(batch, self.pages.partition)
+            stored = self.pages.read(ranges).select(*batch.columns)
+            touched = batch.select("request_id").distinct()
+            verdicts = lookup(stored, touched, ["request_id"], "left_semi").distinct()
+            others = self.status.read(ranges).join(touched, "request_id", "left_anti")
+            return others.unionByName(request_status(verdicts)), ranges
+
+        self.pages.append(batch, batch_id)
+        self.status.update(batch_id, change)
 
     def read(self) -> DataFrame:
         return self.status.read()

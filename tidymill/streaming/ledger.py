@@ -1,22 +1,24 @@
 """Keeping the warehouse ledger current as export files land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidymill.operators.columns import null_empty_text
-from tidymill.operators.merge import latest_versions, upsert_in_order
-from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, clean_ledger
-from tidymill.plans.ledger.loading import KEYS, LINE_SCHEMA
+from tidymill.operators.merge import append_by_name, latest_versions
+from tidymill.plans.ledger.cleaning import FILE_COLUMNS, clean_ledger
+from tidymill.plans.ledger.loading import KEYS, LINE_SCHEMA, ledger_month, months_touched
+from tidymill.sources.partitions import PARTITION
+from tidymill.sources.storage import join_path, path_exists
+from tidymill.sources.tables import FolderTable, empty_frame
 from tidymill.streaming.base import FileStream
 
 _POSITIONS = "line_id bigint, export_no int"
-
-
-def _latest_exports(lines: DataFrame) -> DataFrame:
-    return latest_versions(lines, KEYS, "export_no")
+# Opening rows have no export number, and rank below any that an export can have.
+_BEFORE_ALL_EXPORTS = -(2**32)
 
 
 class LedgerStream(FileStream):
-    """Upserts cleaned lines, by transaction number, into a copy of the ledger's ``opening`` rows.
+    """Upserts cleaned lines, by transaction number, into the table ``ledger``, stored by month.
 
     The export number decides which lines stand, not their arrival. So the lines of one export
     all stay when they come apart, and an old export that comes late replaces nothing. A
@@ -27,21 +29,28 @@ class LedgerStream(FileStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.opening = self.table("opening", LINE_SCHEMA, lambda rows: rows)
-        self.lines = self.table("lines", f"{_POSITIONS}, {LINE_SCHEMA}", _latest_exports)
+        self.ledger = self.table("ledger", f"{_POSITIONS}, {LINE_SCHEMA}", ledger_month())
 
-    def start_from(self, ledger: DataFrame) -> None:
-        """Copy the rows that the ledger holds before any export, unless an earlier run did."""
-        if not self.opening.exists():
-            self.opening.commit(ledger.select(*FILE_COLUMNS), batch_id=0)
+    def start_from(self, opening: DataFrame) -> None:
+        """Copy the rows that the ledger holds before any export, unless the stream has begun."""
+        has_begun = path_exists(self.spark, join_path(self.folder, "checkpoint"))
+        if not has_begun and not opening.isEmpty():
+            no_lines = empty_frame(self.spark, self.ledger.schema)
+            rows = append_by_name([no_lines, opening.select(*FILE_COLUMNS)])
+            table = FolderTable(self.spark, self.ledger.path)
+            table.refill(rows.withColumn(PARTITION, ledger_month()))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return clean_ledger(arriving)
+        return null_empty_text(clean_ledger(arriving))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.commit(batch, batch_id)
+        def change() -> tuple[DataFrame, list[int]]:
+            months = months_touched(self.ledger.read(), batch)
+            version = F.coalesce("export_no", F.lit(_BEFORE_ALL_EXPORTS))
+            rivals = self.ledger.read(months).unionByName(batch).withColumn("version", version)
+            return latest_versions(rivals, KEYS, "version").drop("version"), months
+
+        self.ledger.update(batch_id, change)
 
     def read(self) -> DataFrame:
-        arrived = null_empty_text(self.lines.changes())
-        ledger = upsert_in_order(self.opening.read(), arrived, KEYS, "export_no")
-        return ledger.select(*POSITION_COLUMNS, *FILE_COLUMNS)
+        return self.ledger.read()

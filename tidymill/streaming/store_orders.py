@@ -1,10 +1,14 @@
 """Cleaning the store's order lines as they arrive, with one line per row id over all deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidymill.plans.sales.cleaning import STORE_SCREEN, clean_store_lines, first_per_row_id
+from tidymill.sources.partitions import by_range
 from tidymill.streaming.base import FileStream
 
+# A partition of the orders holds this many bits' worth of consecutive row ids.
+ROW_ID_BITS = 22
 _CLEAN_SCHEMA = (
     "line_id bigint, row_id bigint, order_id string, order_date date, order_year int, "
     "order_month int, order_quarter int, ship_date date, days_to_ship int, ship_mode string, "
@@ -30,12 +34,12 @@ class StoreOrdersStream(FileStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.orders = self.table("orders", _CLEAN_SCHEMA, first_per_row_id)
-        self.quarantine = self.table("quarantine", self.schema, lambda lines: lines.distinct())
+        self.orders = self.table("orders", _CLEAN_SCHEMA, by_range(F.col("row_id"), ROW_ID_BITS))
+        self.quarantine = self.log("quarantine", self.schema, F.lit(0))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.commit(STORE_SCREEN.rejected(batch), batch_id)
-        self.orders.commit(clean_store_lines(batch), batch_id)
+        self.quarantine.append(STORE_SCREEN.rejected(batch), batch_id)
+        self.orders.merge(clean_store_lines(batch), batch_id, first_per_row_id)
 
     def read(self) -> DataFrame:
         return self.orders.read()
