@@ -27,8 +27,8 @@ from tidymill.session import get_session
 from tidymill.sources.storage import ScratchTables
 from tidymill.sources.tables import read_dataset
 
-# A document in two languages stays; one that no language explains this share of does not.
-MIN_LANGUAGE_SCORE = 0.45
+# A document with a foreign quotation stays; one that is half in each of two languages does not.
+MIN_LANGUAGE_SCORE = 0.65
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
