@@ -27,9 +27,9 @@ ODD_TEXTS = [
     "x",
     "1234 !!! 5,6",
     "a\x00b \x00",
-    "no break   wide　 \u0085 spaces  \n end",
-    "İSTANBUL ΟΔΟΣ Straße é ́ ﬁ",
-    "日本語のテキスト。 😀👩‍👩‍👧 done",
+    "no\u00a0break \u2003 wide\u3000 \u0085 spaces\u00a0 \n end",
+    "İSTANBUL ΟΔΟΣ Straße e\u0301 \u0301 ﬁ",
+    "日本語のテキスト。 😀👩\u200d👩\u200d👧 done",
     "it's we'LL 'd.'s a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>",
     "a" * 3000,
     "ab " * 400,

@@ -20,7 +20,7 @@ from tidymill.llm.kernels.arrays import offsets_of
 from tidymill.llm.kernels.bpe_automaton import BpeAutomaton
 from tidymill.llm.support.tokens import TextEncoder, Vocabulary, tokenizer_file
 
-FRAGMENTS = [*"ab 1.,'s\n\t\r\x1c  \u0085́éΣ語", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"ab 1.,'s\n\t\r\x1c\u00a0\u2028\u0085\u0301éΣ語", "  ", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -70,6 +70,13 @@ def test_every_token_and_pairs_of_tokens_are_encoded_like_the_library(path, libr
     assert_like_library(TextEncoder(bpe.compile_vocabulary(path)), library, [*spelt, *pairs])
 
 
+def test_plain_words_of_every_known_letter_are_encoded_like_the_library(encoders, library):
+    rng, letters = random.Random(0), list(filter(str.isalpha, map(chr, range(0x600))))
+    words = [letter + "".join(rng.choices(letters + ["e"] * 999, k=3)) for letter in letters * 3]
+    for encoder in encoders:
+        assert_like_library(encoder, library, [*words, " ".join(words), "ΟΔΟΣ ǅ ẞ ſ ŉ"])
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_any_text_is_encoded_like_the_library(encoders, library, texts):

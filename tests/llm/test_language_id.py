@@ -64,7 +64,8 @@ def test_code_switched_text_is_labelled_stretch_by_stretch(spark, model):
 
 def test_a_very_long_text_is_judged_whole(spark, model):
     rng = random.Random(2)
-    (result,) = identify(spark, model, [speak(rng, "aa", 100_000) + " " + speak(rng, "bb", 200_000)])
+    text = speak(rng, "aa", 100_000) + " " + speak(rng, "bb", 200_000)
+    (result,) = identify(spark, model, [text])
     assert result.language == "bb" and result.score == pytest.approx(2 / 3, abs=0.02)
 
 
@@ -76,6 +77,13 @@ def test_only_texts_without_a_letter_are_undetermined(spark, small_batches, mode
             assert result == ("und", 0, [])
 
 
+def test_bytes_that_are_no_utf_8_are_not_letters(spark, model):
+    # Deliberately corrupted text, made up for the test.
+    broken = make_frame(spark, "text binary", [(b"karomi\xff tusenka \xc3",), (b"\xff",)])
+    found = identify_languages(broken, model).collect()
+    assert [row.identified.language for row in found] == ["aa", "und"]
+
+
 def test_without_labels_or_rows_nothing_is_identified(spark, model):
     unlabelled = make_frame(spark, "text string, lang string", [("words", None)])
     assert identify(spark, fit_language_model(unlabelled), ["words"]) == [("und", 0, [])]

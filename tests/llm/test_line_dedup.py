@@ -13,7 +13,7 @@ from tidymill.llm.line_dedup import dedup_lines
 
 def lined_corpus() -> list[tuple]:
     rng = random.Random(1)
-    spellings = [str, str.upper, " {}\t".format, "{}\r".format, "{} ".format]
+    spellings = [str, str.upper, " {}\t".format, "{}\r".format, "{}\u00a0".format]
 
     def line() -> str:
         number = int(rng.paretovariate(0.5))

@@ -19,7 +19,8 @@ def assert_like_brute_force(spark, rows, length):
     assert len(found) == len(rows)
     for doc_id, text, result in found:
         removed = expected[doc_id, text]
-        assert result.kept == bytes(b for b, gone in zip((text or "").encode(), removed) if not gone)
+        data = (text or "").encode()
+        assert result.kept == bytes(byte for byte, gone in zip(data, removed) if not gone)
         assert (result.n_bytes, result.n_removed) == (len(removed), sum(removed))
         assert result.spans == brute_force.spans_of(removed)
         flags = iter(removed)

@@ -123,5 +123,5 @@ def identify_languages(
     identify = partial(_identify, model=spark.sparkContext.broadcast(model))
     spans = "array<struct<start: long, length: long, language: string>>"
     fields = f"language string, score double, spans {spans}"
-    text = column(text_column).cast("string")
+    text = F.make_valid_utf8(column(text_column).cast("string"))
     return documents.withColumn(output, per_row(spark, identify, fields, text=text))
