@@ -53,4 +53,6 @@ class Corpus:
         """
         # Taking the caller's text from ``text`` keeps a second copy of it out of the join.
         values = {self._text_column: F.col("text"), output: result}
-        return self._caller.restore(self._rows.join(findings, DOCUMENT_KEY, "left"), values)
+        # Findings grow with the corpus, and compress so well that their files hide their true size.
+        joined = self._rows.join(findings.hint("merge"), DOCUMENT_KEY, "left")
+        return self._caller.restore(joined, values)
