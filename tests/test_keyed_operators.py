@@ -86,6 +86,12 @@ def test_a_lookup_spreads_a_key_that_holds_most_rows(spark, as_if_large):
     assert largest_task_share(joins.lookup(rows, table, ["key"])) < 0.35
 
 
+def test_a_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, as_if_large):
+    first_half = spark.range(40_000, numPartitions=2).filter("id < 20000")
+    rows, table = first_half.selectExpr("id", "id div 30000 AS key"), spark.range(50).toDF("key")
+    assert largest_task_share(joins.lookup(rows, table, ["key"])) < 0.35
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(ValueError, match="same types"):
         joins.lookup(spark.range(1), make_frame(spark, "id int", [(0,)]), ["id"])

@@ -88,9 +88,10 @@ def test_the_forecast_beats_the_flat_baseline(spark):
     assert errors.forecast_error <= 0.6 * errors.baseline_error
 
 
-def test_the_forecast_continues_a_clean_season_and_trend(spark):
+@pytest.mark.parametrize("growth", [1.25, 2.0, 0.5])
+def test_the_forecast_continues_a_clean_season_and_trend(spark, growth):
     def sold(size, year, month):
-        return size * month * 1.25 ** (year - 2021)
+        return size * month * growth ** (year - 2021)
 
     series = {"small": 64, "large": 640}
     rows = [

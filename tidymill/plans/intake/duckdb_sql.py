@@ -67,7 +67,7 @@ CLEANING_ATTRITION = union_all(
 
 def _first_real(name: str, *layouts: tuple[str, str]) -> str:
     """Read a cell by the first pair of a shape and a ``strptime`` format that takes it."""
-    cell = filled(name)
+    cell = f"regexp_replace({filled(name)}, '(^|[./ ])0000', 'no such year')"
     readings = [
         f"if(regexp_full_match({cell}, '{shape}'), try_strptime({cell}, {formats}), NULL)"
         for shape, formats in layouts

@@ -21,8 +21,6 @@ from tidymill.sources.storage import materialize
 SERIES = ["category", "region"]
 # The weight of a year against the one after it.
 YEAR_WEIGHT = 0.7
-# Growth is drawn toward none, as if this many more months had been seen without any.
-STEADY_MONTHS = 2
 
 
 def _weight() -> Column:
@@ -40,11 +38,8 @@ def _yearly_growth(history: DataFrame) -> float:
         (F.col("years_back") - 1).alias("years_back"), "month", F.col("sales").alias("before")
     )
     weighted = [exact_sum(_weight() * F.col(name)) for name in ("sales", "before")]
-    pairs = store.join(year_before, ["years_back", "month"])
-    now, before, months = pairs.agg(*weighted, F.count("*")).first()
-    if min(now, before) <= 0:
-        return 1.0
-    return round((now / before) ** (months / (months + STEADY_MONTHS)), 4)
+    now, before = store.join(year_before, ["years_back", "month"]).agg(*weighted).first()
+    return round(now / before, 4) if min(now, before) > 0 else 1.0
 
 
 def _store_forecast(evidence: DataFrame) -> tuple[list[float], float]:

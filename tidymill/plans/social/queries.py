@@ -89,8 +89,8 @@ def feed_to_page_summary(
     spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Go from landed pages straight to the engagement summary per page."""
-    parsed = posts.parse_posts(flatten.flatten_posts(_with_owners(spark, folder, "page_posts")))
-    return posts.page_summary(posts.posts_in_window(parsed, window))
+    records = flatten.flatten_posts(_with_owners(spark, folder, "page_posts"), ["page_posts"])
+    return posts.page_summary(posts.posts_in_window(posts.parse_posts(records), window))
 
 
 def contacts_transform(spark: SparkSession, folder: str) -> DataFrame:
