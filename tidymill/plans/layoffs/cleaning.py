@@ -45,7 +45,11 @@ def clean_layoffs(
 
 
 def search_layoffs(
-    raw: DataFrame, name: str, search: Callable[..., DataFrame], *terms: str
+    raw: DataFrame,
+    name: str,
+    search: Callable[..., DataFrame],
+    *terms: str,
+    clean: Callable[[DataFrame], DataFrame] = clean_layoffs,
 ) -> DataFrame:
     """Search a column of the clean records with a filter that ignores case and accents.
 
@@ -53,13 +57,15 @@ def search_layoffs(
     """
     if name == "company":
         trimmed = raw.withColumn("_trimmed", trim_spaces(F.col("company")))
-        return clean_layoffs(search(trimmed, "_trimmed", *terms).drop("_trimmed"))
-    return search(clean_layoffs(raw), name, *terms)
+        return clean(search(trimmed, "_trimmed", *terms).drop("_trimmed"))
+    return search(clean(raw), name, *terms)
 
 
-def lacking_industry(raw: DataFrame) -> DataFrame:
+def lacking_industry(
+    raw: DataFrame, clean: Callable[[DataFrame], DataFrame] = clean_layoffs
+) -> DataFrame:
     """Give the clean records without an industry; cleaning fills some gaps but makes none."""
-    return find_missing(clean_layoffs(find_missing(raw, "industry")), "industry")
+    return find_missing(clean(find_missing(raw, "industry")), "industry")
 
 
 def backfill_industries(clean: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, folder, "layoffs")
 
 
+def _clean(raw: DataFrame) -> DataFrame:
+    return cleaning.clean_layoffs(raw, company_industries=COMPANY_INDUSTRIES)
+
+
 def layoffs_stage_numbered(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the raw layoffs in scratch space and give the table that numbers each row's copies."""
     source = dataset_table(spark, folder, "layoffs")
@@ -40,7 +44,7 @@ def layoffs_distinct_values(
 
 def layoffs_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Give the layoffs without copies, with unified labels and a typed date."""
-    return cleaning.clean_layoffs(_raw(spark, folder), company_industries=COMPANY_INDUSTRIES)
+    return _clean(_raw(spark, folder))
 
 
 def layoffs_company_lookup(
@@ -50,19 +54,21 @@ def layoffs_company_lookup(
     values: Sequence[str] = ("lodgequil", "MOTRAVUND", "Vapelörn"),
 ) -> DataFrame:
     """Fetch the clean records of named companies, however they are cased or accented."""
-    return cleaning.search_layoffs(_raw(spark, folder), column, filter_equals_ci, *values)
+    raw = _raw(spark, folder)
+    return cleaning.search_layoffs(raw, column, filter_equals_ci, *values, clean=_clean)
 
 
 def layoffs_prefix_search(
     spark: SparkSession, folder: str, column: str = "company", prefix: str = "zindrél"
 ) -> DataFrame:
     """Find the clean records whose company starts with given letters."""
-    return cleaning.search_layoffs(_raw(spark, folder), column, filter_prefix_ci, prefix)
+    raw = _raw(spark, folder)
+    return cleaning.search_layoffs(raw, column, filter_prefix_ci, prefix, clean=_clean)
 
 
 def layoffs_missing_industry(spark: SparkSession, folder: str) -> DataFrame:
     """List the clean records that still lack an industry."""
-    return cleaning.lacking_industry(_raw(spark, folder))
+    return cleaning.lacking_industry(_raw(spark, folder), _clean)
 
 
 def layoffs_industry_backfill(spark: SparkSession, folder: str) -> DataFrame:
