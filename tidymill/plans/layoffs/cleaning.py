@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymill.functions.dates import parse_date_format
 from tidymill.functions.text import trim_spaces
-from tidymill.operators.columns import rewrite_columns
+from tidymill.operators.columns import compute_once, rewrite_columns
 from tidymill.operators.dedup import dedup_rows, number_duplicates
 from tidymill.operators.filters import find_missing
 from tidymill.operators.repairs import backfill_from_peers, canonicalize_prefix, override_by_key
@@ -65,7 +65,8 @@ def lacking_industry(
     raw: DataFrame, clean: Callable[[DataFrame], DataFrame] = clean_layoffs
 ) -> DataFrame:
     """Give the clean records without an industry; cleaning fills some gaps but makes none."""
-    return find_missing(clean(find_missing(raw, "industry")), "industry")
+    cleaned = compute_once(clean(find_missing(raw, "industry")), {"industry": F.col("industry")})
+    return find_missing(cleaned, "industry")
 
 
 def backfill_industries(clean: DataFrame) -> DataFrame:
