@@ -21,7 +21,7 @@ from tidymill.sources.storage import ScratchTables
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at once.
 CHUNK_BATCHES = 100
-# As the graph shrinks its tasks are kept this full, since fuller tasks find longer chains.
+# In every pass tasks are kept this full, since fuller tasks find longer chains.
 MIN_NODES_PER_TASK = 200_000
 
 
@@ -80,9 +80,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Each pass is written to the shared folder, so the
     plan stays short and a lost executor costs only its current tasks.
     """
-    edges = edges.toDF("a", "b").distinct()
     passes = []
     with ScratchTables(edges.sparkSession) as scratch:
+        edges = scratch.store(edges.toDF("a", "b"), "edges")
+        edges = edges.coalesce(edges.count() // MIN_NODES_PER_TASK + 1)
         for seed in count():
             stars = scratch.store(_local_stars(edges, seed), "stars")
             lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "centre"), "centre")).getField("centre")
