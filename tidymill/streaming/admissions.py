@@ -23,10 +23,6 @@ _TALLIES_SCHEMA = (
 )
 
 
-def _smallest_copies(rows: DataFrame) -> DataFrame:
-    return dedup_keep_first(rows, ["copy_key"], rows.columns)
-
-
 def _outranked(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each set on both sides, give the larger of its earlier survivor and its arrival."""
     row = F.struct(*arrived.columns)
@@ -59,26 +55,27 @@ class AdmissionsStream(FileStream):
         month = by_month(parse_date_format(fold_text(F.col("date_of_admission"))))
         return arriving.withColumns({"copy_key": copy_key(arriving), "month": month})
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return dedup_keep_first(batch, ["copy_key"], batch.columns)
+
     def _possible_rivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Give the earlier survivors that lie in a file with a copy of some row of the batch."""
         earlier = self.survivors.read(partitions_of(batch, F.col("month")))
         folder = F.concat_ws("/", PARTITION, "batch_id")
-        keys = batch.select("copy_key").distinct()
+        keys = batch.select("copy_key")
         matches = earlier.filter(F.col("batch_id") < batch_id).join(keys, "copy_key", "left_semi")
         return earlier.filter(folder.isin(partitions_of(matches, folder)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _smallest_copies(batch)
-
         def change() -> tuple[DataFrame, list[int]]:
-            outranked = _outranked(self._possible_rivals(batch, batch_id), arrived)
-            signed = append_labelled({1: arrived, -1: outranked}, "weight")
+            outranked = _outranked(self._possible_rivals(batch, batch_id), batch)
+            signed = append_labelled({1: batch, -1: outranked}, "weight")
             admissions = standardize_admissions(repair_admissions(signed))
             added = cards.tally(admissions, "medical_condition", weight=F.col("weight"))
             return cards.add_up(self.tallies.read().unionByName(added), "medical_condition"), [0]
 
         self.tallies.update(batch_id, change)
-        self.survivors.append(arrived, batch_id)
+        self.survivors.append(batch, batch_id)
 
     def read(self) -> DataFrame:
         return cards.cards_from(self.tallies.read().filter(F.col("admissions") > 0))

@@ -37,6 +37,10 @@ class FileStream(ABC):
         """Do the part of the work that runs in the streaming query itself."""
         return arriving
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch to the rows that can change the stored tables."""
+        return batch
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Update the stored tables. After a stop, this may be called again for the same batch."""
@@ -46,9 +50,10 @@ class FileStream(ABC):
         """Return the stored result as of the last batch."""
 
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        """Read and transform a batch once, however many tables it goes to."""
+        """Read, transform and condense a batch once, however many tables it goes to."""
+        batch = self.condense(batch).persist()
         try:
-            self.store(batch.persist(), batch_id)
+            self.store(batch, batch_id)
         finally:
             batch.unpersist()
 
