@@ -10,10 +10,9 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[
-    str,
-    Result,
-]:
+def run_together(
+    spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Run each task in its own thread, so that the tail of one job does not idle the cluster.
 
     The threads keep the caller's job group and scheduler pool. A failure is raised once all

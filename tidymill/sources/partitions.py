@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION = "partition_key"
+# Every partition's file has a fixed cost, so a write of few bytes still needs all cores.
+SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def by_month(day: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tidymill.operators.columns import column, quoted, select_columns
 from tidymill.session import session_settings
 from tidymill.sources.guards import require_replaceable
-from tidymill.sources.partitions import PARTITION
+from tidymill.sources.partitions import PARTITION, SPREAD_WRITES
 from tidymill.sources.storage import (
     join_path,
     list_names,
@@ -150,7 +150,8 @@ class FolderTable:
         balanced = rows.hint("rebalance", PARTITION)
         writer = balanced.observe(written, F.collect_set(PARTITION).alias("filled")).write
         writer.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=PARTITION)
+        with session_settings(rows.sparkSession, SPREAD_WRITES):
+            writer.parquet(self.path, mode="overwrite", partitionBy=PARTITION)
         for emptied in set(partitions or ()) - set(written.get["filled"]):
             folder = join_path(self.path, f"{PARTITION}={emptied}")
             rows.drop(PARTITION).limit(0).write.parquet(folder, mode="overwrite")

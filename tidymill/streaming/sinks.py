@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymill.session import session_settings
 from tidymill.sources import storage
-from tidymill.sources.partitions import PARTITION, partitions_of
+from tidymill.sources.partitions import PARTITION, SPREAD_WRITES, partitions_of
 from tidymill.sources.tables import FolderTable, empty_frame
 
 
@@ -85,4 +86,5 @@ class BatchLog:
         """Add a batch's rows, in place of any that an earlier attempt at it added."""
         placed = batch.withColumns({PARTITION: self.partition, "batch_id": F.lit(batch_id)})
         writer = placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION, "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        with session_settings(batch.sparkSession, SPREAD_WRITES):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
