@@ -4,13 +4,16 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tidymill.llm.kernels.arrays import binary_array, flat_bytes
+from tidymill.llm.kernels.arrays import binary_array, excerpts, flat_bytes
 
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(
     np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 )
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Words up to this length are hashed together, eight bytes per pass, and longer ones one by one.
+_SHORT_WORD_BYTES = 64
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -81,7 +84,23 @@ class Words:
         return words.dictionary, words.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """Give a 64-bit hash of every word."""
-        distinct, places = self.vocabulary()
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(distinct))[places]
+        """Give a 64-bit hash of every word, over all its bytes."""
+        # With this bit flipped only a space is zero, so zeros can fill up a word without ambiguity.
+        flipped = np.zeros(len(self.data) + 8, np.uint8)
+        np.bitwise_xor(self.data, 0x20, out=flipped[:-8])
+        eights = np.ndarray(len(self.data), "<u8", flipped, strides=(1,))
+
+        def read(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            return eights[starts] & _FIRST_BYTES.take(remaining, mode="clip")
+
+        lengths = self.ends - self.starts
+        hashes = mix(read(self.starts, lengths))
+        unfinished = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            remaining = lengths[unfinished] - done
+            following = read(self.starts[unfinished] + done, remaining)
+            hashes[unfinished] = mix(hashes[unfinished] + following)
+            unfinished = unfinished[remaining > 8]
+        long_words = excerpts(self.data, self.starts[unfinished], lengths[unfinished]).to_pylist()
+        hashes[unfinished] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64)
+        return hashes
