@@ -23,6 +23,15 @@ def test_a_fingerprint_with_a_third_of_all_records_overloads_no_partition():
     assert dealt["is_known"].flatten().to_pylist() == is_hot.tolist()
 
 
+def test_fingerprints_that_differ_only_in_their_highest_bits_stay_apart():
+    single, twice = 5 + (1 << 62), 5
+    records = pa.record_batch({"fingerprint": [twice, single, twice]})
+    dealt = repeats._deal(records, ["fingerprint"], 7)
+    received = dict(zip(dealt["target"], dealt["fingerprint"].to_pylist()))
+    assert received == {twice % 7: [twice, twice], single % 7: [single]}
+    assert not any(dealt["is_known"].flatten().to_pylist())
+
+
 def test_equal_neighbours_are_found_across_batches(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_RECORDS", 8)
     parts = [[1, 2], [2], [3, 4, 4], [5], [6], [6]]

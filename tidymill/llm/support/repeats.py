@@ -27,10 +27,21 @@ def _has_equal_neighbour(is_first: np.ndarray) -> np.ndarray:
     return ~is_first | ~np.append(is_first[1:], True)
 
 
+def _side_by_side(hashes: np.ndarray) -> np.ndarray:
+    """Give an order that brings equal hashes together and is the same on every machine.
+
+    Packing each position into its hash allows a plain sort, which is far cheaper than a stable one.
+    A stranger that agrees in the remaining bits can split a run, which only adds a witness.
+    """
+    position_bits = len(hashes).bit_length()
+    packed = np.sort(hashes << position_bits | np.arange(len(hashes)))
+    return packed & ((1 << position_bits) - 1)
+
+
 def _deal(block: pa.RecordBatch, keys: Sequence[str], partitions: int) -> Columns:
     """Split a block of records into one row of arrays per partition."""
     fingerprint = numbers(block, *keys)
-    order = np.argsort(fingerprint[0], kind="stable")
+    order = _side_by_side(fingerprint[0])
     is_first = run_starts(*(part[order] for part in fingerprint))
     is_known = np.empty(len(order), bool)
     is_known[order] = _has_equal_neighbour(is_first)
