@@ -39,6 +39,13 @@ def test_all_occurrences_go_and_the_rest_keeps_its_spacing(spark):
     assert {n: result.text for n, _, result in found} == {1: " x\ty  z", 2: "", 3: "A b c"}
 
 
+def test_the_remaining_words_can_be_joined_by_single_spaces(spark):
+    texts = [" x\ta b  c\ny \r\v\fz\n", "a\nb c", None, " \n", "p\x1cq\u00a0r\u0085 \0"]
+    frame = dedup_substrings(texts_frame(spark, enumerate(texts)), 3, keep_spacing=False)
+    found = {n: result.text for n, _, result in results(frame, "deduplicated")}
+    assert found == dict(enumerate(["x y z", "", None, "", texts[4]]))
+
+
 def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
     words = prose(random.Random(0), 400_000, vocabulary=10**6)
     rows = [(1, " ".join(words + words[:35]))]

@@ -109,10 +109,9 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the words that no repeated run of 35 words covers."""
-    words = F.trim(F.regexp_replace("deduplicated.text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    return dedup_substrings(_texts(spark, sf_dir), window=35).select(
+    return dedup_substrings(_texts(spark, sf_dir), window=35, keep_spacing=False).select(
         "doc_id",
         "deduplicated.n_words",
         "deduplicated.n_removed",
-        _sha256(words).alias("kept_sha256"),
+        _sha256(F.col("deduplicated.text")).alias("kept_sha256"),
     )

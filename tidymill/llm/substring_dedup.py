@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +104,7 @@ def _narrow(passages: pa.RecordBatch, window: int) -> Columns:
     }
 
 
-def _cut(rows: pa.RecordBatch, window: int) -> Columns:
+def _cut(rows: pa.RecordBatch, window: int, keep_spacing: bool) -> Columns:
     """Remove the words of the repeated windows, each with the white space that follows it."""
     words = Words(rows["text"])
     owners, ranges = arrays.flat_fields(rows["ranges"])
@@ -114,8 +115,11 @@ def _cut(rows: pa.RecordBatch, window: int) -> Columns:
     next_word = np.append(words.starts, len(words.data))[firsts + lengths]
     ends = np.minimum(next_word, words.text_offsets[owners + 1])
     kept = arrays.without_ranges(words.data, words.text_offsets, words.starts[firsts], ends)
+    text = arrays.as_text(kept, null_like=rows["text"])
+    if not keep_spacing:
+        text = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(text)), " ")
     return {
-        "text": arrays.as_text(kept, null_like=rows["text"]),
+        "text": text,
         "n_words": words.counts,
         "n_removed": np.bincount(owners, lengths, rows.num_rows),
         "spans": arrays.struct_lists(owners, rows.num_rows, start=starts, length=lengths),
@@ -125,6 +129,7 @@ def _cut(rows: pa.RecordBatch, window: int) -> Columns:
 def dedup_substrings(
     documents: DataFrame,
     window: int = 35,
+    keep_spacing: bool = True,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -137,8 +142,8 @@ def dedup_substrings(
     input, not on what is left.
 
     Every row comes back with the struct ``output``, which replaces a column of that name: the
-    remaining ``text`` with its spacing, ``n_words``, ``n_removed`` and the removed ``spans``,
-    counted in words from 0.
+    remaining ``text``, ``n_words``, ``n_removed`` and the removed ``spans``, counted in words from
+    0. Without ``keep_spacing``, the text is its remaining words joined by single spaces.
 
     A null or empty text has no words, and null stays null. Texts of any length are taken whole. A
     repeated row is one more occurrence of its text, whatever its id. A row without an id is not
@@ -162,6 +167,6 @@ def dedup_substrings(
                 break
         repeats = _repeated_windows(passages, lengths, window, DOCUMENT_KEY)
         repeats = scratch.result(repeats, "repeated-windows")
-    cut = partial(_cut, window=window)
+    cut = partial(_cut, window=window, keep_spacing=keep_spacing)
     result = per_row(corpus.spark, cut, _RESULT_FIELDS, text=F.col("text"), ranges=F.col("ranges"))
     return corpus.annotate(repeats, output, result)
