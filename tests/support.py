@@ -77,10 +77,10 @@ def assert_same_rows(actual, expected) -> None:
         ), f"got {got}, wanted {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """Compare a frame's schema and rows with DuckDB's answer over the raw tables of a folder."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str, tables=RAW_TABLES) -> None:
+    """Compare a frame's schema and rows with DuckDB's answer over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in RAW_TABLES:
+        for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         answer = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in answer.types]
