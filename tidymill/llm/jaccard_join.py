@@ -40,6 +40,7 @@ TILE_SETS = 512
 TILE_TOKENS = 250_000
 # The extension of the prefix in hash order, as a share of the threshold times the set's size.
 _EXTENSION = Fraction(1, 8)
+_MEETING = ["cell", "tile", "other_tile"]
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +131,7 @@ def _in_frequency_order(classes: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Give ``cell, set_id, n_tokens`` so that any two similar sets share a cell.
+    """Give ``cell, set_id, label, n_tokens`` so that any two similar sets share a cell.
 
     If a token is the first that two sets share, the tokens from it on bound their overlap and so
     the partner's size. That bound is the ``reach``; sets out of everyone's reach are left out.
@@ -138,11 +139,12 @@ def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.posexplode(F.slice("tokens", 1, _prefix_length(threshold))).alias("place", "token")
     postings = sets.select(
         "set_id",
+        "label",
         "size",
         F.size("tokens").cast("long").alias("n_tokens"),
         (F.col("support") / F.col("size")).alias("typicality"),
         "tokens",
-    ).select("set_id", "size", "n_tokens", "typicality", prefix)
+    ).select("set_id", "label", "size", "n_tokens", "typicality", prefix)
     reach = _floor_of(F.col("n_tokens") - F.col("place"), 1 + 1 / threshold) - F.col("size")
     buckets = postings.groupBy("token").agg(
         F.count("*").alias("holders"),
@@ -153,14 +155,13 @@ def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         lookup(postings, buckets.filter(F.col("holders") > 1), ["token"], "inner")
         .filter((reach >= F.col("least_size")) & (F.col("size") <= F.col("widest_reach")))
-        .select("cell", "set_id", "n_tokens")
+        .select("cell", "set_id", "label", "n_tokens")
         .distinct()
     )
 
 
-def _tiles_for(is_member: Column) -> Column:
-    """Aggregate the number of tiles that some members of a cell need; 0 if there are none."""
-    sets, tokens = F.count_if(is_member), F.sum(F.when(is_member, F.col("n_tokens")).otherwise(0))
+def _tiles_for(sets: Column, tokens: Column) -> Column:
+    """Give the number of tiles that so many sets with so many tokens need; 0 for no sets."""
     return F.least(F.greatest(F.ceil(sets / TILE_SETS), F.ceil(tokens / TILE_TOKENS)), sets)
 
 
@@ -173,35 +174,36 @@ def _first_meetings(members: DataFrame) -> DataFrame:
     own, last = _tile_of(F.col("tiles")), F.col("tiles") - 1
     visited = F.when(F.col("set_id") == F.col("cell"), F.sequence(F.lit(0), last))
     visits = members.select("*", F.explode(visited.otherwise(F.array(own))).alias("tile"))
-    return visits.select("cell", "set_id", "tile", F.col("tile").alias("other_tile"))
+    return visits.select("cell", "set_id", "label", "tile", F.col("tile").alias("other_tile"))
+
+
+def _meetings(members: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Send each set from its ``own`` tile to meet each of its cell's first ``partners`` tiles."""
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    return members.select("*", own.alias("own"), partner.alias("partner")).withColumns(
+        {"tile": F.least("own", "partner"), "other_tile": F.greatest("own", "partner")}
+    )
 
 
 def _remaining_meetings(members: DataFrame) -> DataFrame:
     """Pair each tile of strays, the sets outside their cell's largest group, with every tile."""
-    largest = (
-        members.groupBy("cell", "label")
-        .count()
-        .groupBy("cell")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+    groups = members.groupBy("cell", "label").agg(
+        F.count("*").alias("sets"), F.sum("n_tokens").alias("tokens")
     )
-    is_stray = F.col("label") != F.col("largest")
-    members = lookup(members, largest, ["cell"])
-    counts = members.groupBy("cell").agg(
-        _tiles_for(is_stray).alias("stray_tiles"), _tiles_for(~is_stray).alias("main_tiles")
+    largest = F.max(F.struct("sets", "label", "tokens"))
+    outside = (F.sum(name) - largest[name] for name in ("sets", "tokens"))
+    cells = groups.groupBy("cell").agg(
+        largest["label"].alias("largest"),
+        _tiles_for(largest["sets"], largest["tokens"]).alias("main_tiles"),
+        _tiles_for(*outside).alias("stray_tiles"),
     )
+    is_stray = F.col("label") != F.col("largest")
     strays, main = F.col("stray_tiles"), F.col("main_tiles")
-    own = F.when(is_stray, _tile_of(strays)).otherwise(strays + _tile_of(main))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + main).otherwise(strays) - 1)
-    return (
-        lookup(members, counts.filter(strays > 0), ["cell"], "inner")
-        .select("cell", "set_id", own.alias("own"), F.explode(partners).alias("partner"))
-        .select(
-            "cell",
-            "set_id",
-            F.least("own", "partner").alias("tile"),
-            F.greatest("own", "partner").alias("other_tile"),
-        )
-    )
+    return _meetings(
+        lookup(members, cells.filter(strays > 0), ["cell"], "inner"),
+        own=F.when(is_stray, _tile_of(strays)).otherwise(strays + _tile_of(main)),
+        partners=F.when(is_stray, strays + main).otherwise(strays),
+    ).select(*_MEETING, "set_id", "label")
 
 
 def _link_tiles(rows: pa.RecordBatch, threshold: Fraction, orders: int) -> Columns:
@@ -224,10 +226,10 @@ def _merge_classes(
 ) -> DataFrame:
     """Give ``digest, label`` with the smallest label that each distinct set reaches."""
 
-    def components(meetings: DataFrame, labelled_sets: DataFrame) -> DataFrame:
+    def components(meetings: DataFrame) -> DataFrame:
         links = map_groups(
-            meetings.join(labelled_sets, "set_id"),
-            ["cell", "tile", "other_tile"],
+            meetings.join(sets.drop("label"), "set_id"),
+            _MEETING,
             partial(_link_tiles, threshold=threshold, orders=orders),
             "label long, root long",
         )
@@ -235,16 +237,14 @@ def _merge_classes(
 
     sets = scratch.store(_in_frequency_order(classes, threshold), "ordered-sets")
     members = scratch.store(_cell_members(sets, threshold), "cell-members")
-    cells = members.groupBy("cell").agg(_tiles_for(F.lit(True)).alias("tiles"))
+    cells = members.groupBy("cell").agg(_tiles_for(F.count("*"), F.sum("n_tokens")).alias("tiles"))
     members = lookup(members, cells, ["cell"])
-    first = components(_first_meetings(members), sets)
+    first = components(_first_meetings(members))
     labels = _relabelled(classes.select("digest", "label"), first)
     if cells.filter(F.col("tiles") > 1).isEmpty():
         return labels
-    tiled = members.filter(F.col("tiles") > 1)
-    sets = scratch.store(_relabelled(sets, first).join(tiled, "set_id", "left_semi"), "tiled-sets")
-    tiled = scratch.store(tiled.join(sets.select("set_id", "label"), "set_id"), "tiled-members")
-    return _relabelled(labels, components(_remaining_meetings(tiled), sets))
+    tiled = scratch.store(_relabelled(members.filter(F.col("tiles") > 1), first), "tiled-members")
+    return _relabelled(labels, components(_remaining_meetings(tiled)))
 
 
 def jaccard_groups(
