@@ -83,20 +83,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     with ScratchTables(edges.sparkSession) as scratch:
         edges = scratch.store(edges.toDF("a", "b"), "edges")
-        edges = edges.coalesce(edges.count() // MIN_NODES_PER_TASK + 1)
+        tasks = edges.count() // MIN_NODES_PER_TASK + 1
         for seed in count():
-            stars = scratch.store(_local_stars(edges, seed), "stars")
+            stars = scratch.store(_local_stars(edges.coalesce(tasks), seed), "stars")
             lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "centre"), "centre")).getField("centre")
             labels = stars.groupBy("node").agg(
                 lowest.alias("component"), (F.min("centre") != F.max("centre")).alias("is_torn")
             )
-            labels = scratch.store(labels, "labels")
+            labels = scratch.store(labels.coalesce(tasks), "labels")
             nodes, torn = labels.select(F.count("node"), F.count_if("is_torn")).first()
             passes.append(labels.drop("is_torn"))
             # Stars that share no node are whole components.
             if not torn:
                 break
-            edges = _contract(stars, passes[-1]).coalesce(nodes // MIN_NODES_PER_TASK + 1)
+            edges, tasks = _contract(stars, passes[-1]), nodes // MIN_NODES_PER_TASK + 1
         components = passes.pop()
         for labels in reversed(passes):
             components = _relabel(labels, "component", components)
