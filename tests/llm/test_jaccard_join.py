@@ -51,6 +51,20 @@ def test_no_link_is_lost_between_tiles(spark, small_batches, monkeypatch, seed):
     assert_like_brute_force(spark, edited_copies(seed))
 
 
+@pytest.mark.parametrize("rows", [edited_copies(3), []], ids=["tiles", "empty"])
+def test_links_are_counted_once_however_often_sets_meet(spark, monkeypatch, rows):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 5)
+    sets = [brute_force.shingles(text) for doc_id, text in rows if doc_id is not None]
+    components = brute_force.jaccard_components(rows)
+    found = results(jaccard_groups(texts_frame(spark, rows), count_links=True), "group")
+    assert len(found) == len(rows)
+    for doc_id, text, group in found:
+        own = brute_force.shingles(text)
+        others = sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1
+        assert group.n_links == (None if doc_id is None else others if own else 0)
+        assert group.component_id == components.get(doc_id)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second = prose(random.Random(1), 104), prose(random.Random(2), 104)
     rows = enumerate(map(" ".join, [first, first[:84], second, second[:83]]))

@@ -13,8 +13,10 @@ filters of several orders before it verifies anything:
 No pairs are written, only links that span the groups. A large cell is cut into tiles, which first
 meet its typical set; that connects most of a crowd of near copies in linear work. Only the sets
 left outside the cell's largest group are then compared with all its tiles, so no link is lost.
+To count each document's links as well, all tiles of a cell meet, and tasks report only counts.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -27,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from tidymill.llm.kernels import arrays
 from tidymill.llm.kernels.hashing import Words, window_hashes
-from tidymill.llm.kernels.prefix_filters import link_similar
+from tidymill.llm.kernels.prefix_filters import PrefixIndex, link_similar, similar_sets
 from tidymill.llm.support.corpus import DOCUMENT_KEY, DOCUMENT_KEY_FIELDS, Corpus
 from tidymill.llm.support.groups import smallest_reachable
 from tidymill.llm.support.repeats import repeated_records
@@ -206,45 +208,87 @@ def _remaining_meetings(members: DataFrame) -> DataFrame:
     ).select(*_MEETING, "set_id", "label")
 
 
+def _flat_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+
+
 def _link_tiles(rows: pa.RecordBatch, threshold: Fraction, orders: int) -> Columns:
     sizes, support = numbers(rows, "size", "support")
     rows = rows.take(np.argsort(-support / sizes))
     sizes, labels = numbers(rows, "size", "label")
-    tokens = rows["tokens"].flatten().to_numpy().view(np.uint64)
-    lengths = rows["tokens"].value_lengths().to_numpy()
-    roots = link_similar(tokens, lengths, sizes, labels, threshold, orders)
+    roots = link_similar(*_flat_lists(rows["tokens"]), sizes, labels, threshold, orders)
     return {"label": labels[labels != roots], "root": roots[labels != roots]}
 
 
+def _count_tile_links(rows: pa.RecordBatch, threshold: Fraction, orders: int) -> Columns:
+    """Count the links between two tiles, or within one. A pair counts in its first common cell."""
+    sizes, copies, own, set_ids = numbers(rows, "size", "copies", "own", "set_id")
+    is_one_tile = rows["tile"][0] == rows["other_tile"][0]
+    earlier_cells = PrefixIndex(*_flat_lists(rows["earlier_cells"]))
+
+    def counts_here(row: int) -> np.ndarray:
+        return (is_one_tile | (own != own[row])) & ~earlier_cells.partners(row)
+
+    n_links = np.zeros(rows.num_rows, np.int64)
+    tokens, lengths = _flat_lists(rows["tokens"])
+    for row, linked in similar_sets(tokens, lengths, sizes, threshold, orders, counts_here):
+        n_links[row] += copies[linked].sum()
+        n_links[linked] += copies[row]
+    return {"set_id": set_ids[n_links > 0], "n_links": n_links[n_links > 0]}
+
+
 def _relabelled(frame: DataFrame, components: DataFrame) -> DataFrame:
     found = lookup(frame, components.withColumnRenamed("node", "label"), ["label"])
     return found.withColumn("label", F.coalesce("component_id", "label")).drop("component_id")
 
 
-def _merge_classes(
-    classes: DataFrame, threshold: Fraction, orders: int, scratch: ScratchTables
-) -> DataFrame:
-    """Give ``digest, label`` with the smallest label that each distinct set reaches."""
-
-    def components(meetings: DataFrame) -> DataFrame:
-        links = map_groups(
-            meetings.join(sets.drop("label"), "set_id"),
-            _MEETING,
-            partial(_link_tiles, threshold=threshold, orders=orders),
-            "label long, root long",
+class _Cells:
+    """The distinct sets of a corpus, dealt into the cells in which similar ones meet."""
+
+    def __init__(
+        self, classes: DataFrame, threshold: Fraction, orders: int, scratch: ScratchTables
+    ) -> None:
+        self._classes, self._scratch = classes, scratch
+        self._filters = {"threshold": threshold, "orders": orders}
+        self._sets = scratch.store(_in_frequency_order(classes, threshold), "ordered-sets")
+        members = scratch.store(_cell_members(self._sets, threshold), "cell-members")
+        tiles = _tiles_for(F.count("*"), F.sum("n_tokens"))
+        self._tiles = members.groupBy("cell").agg(tiles.alias("tiles"))
+        self._members = lookup(members, self._tiles, ["cell"])
+
+    def _compare(self, meetings: DataFrame, function: Callable, schema: str) -> DataFrame:
+        sets = meetings.join(self._sets.drop("label"), "set_id")
+        return map_groups(sets, _MEETING, partial(function, **self._filters), schema)
+
+    def _components(self, meetings: DataFrame) -> DataFrame:
+        links = self._compare(meetings, _link_tiles, "label long, root long")
+        return self._scratch.store(smallest_reachable(links), "components")
+
+    def labels(self) -> DataFrame:
+        """Give ``digest, label`` with the smallest label that each distinct set reaches."""
+        first = self._components(_first_meetings(self._members))
+        labels = _relabelled(self._classes.select("digest", "label"), first)
+        is_tiled = F.col("tiles") > 1
+        if self._tiles.filter(is_tiled).isEmpty():
+            return labels
+        tiled = _relabelled(self._members.filter(is_tiled), first)
+        tiled = self._scratch.store(tiled, "tiled-members")
+        return _relabelled(labels, self._components(_remaining_meetings(tiled)))
+
+    def link_counts(self) -> DataFrame:
+        """Give ``digest, n_links``: how many other rows are similar to a row with each set."""
+        visited = self._members.groupBy("set_id").agg(F.collect_list("cell").alias("cells"))
+        members = (
+            self._members.join(visited, "set_id")
+            .join(self._classes.select("set_id", "copies"), "set_id")
+            .withColumn("earlier_cells", F.filter("cells", lambda cell: cell < F.col("cell")))
         )
-        return scratch.store(smallest_reachable(links), "components")
-
-    sets = scratch.store(_in_frequency_order(classes, threshold), "ordered-sets")
-    members = scratch.store(_cell_members(sets, threshold), "cell-members")
-    cells = members.groupBy("cell").agg(_tiles_for(F.count("*"), F.sum("n_tokens")).alias("tiles"))
-    members = lookup(members, cells, ["cell"])
-    first = components(_first_meetings(members))
-    labels = _relabelled(classes.select("digest", "label"), first)
-    if cells.filter(F.col("tiles") > 1).isEmpty():
-        return labels
-    tiled = scratch.store(_relabelled(members.filter(F.col("tiles") > 1), first), "tiled-members")
-    return _relabelled(labels, components(_remaining_meetings(tiled)))
+        meetings = _meetings(members, _tile_of(F.col("tiles")), F.col("tiles"))
+        meetings = meetings.select(*_MEETING, "set_id", "own", "copies", "earlier_cells")
+        counts = self._compare(meetings, _count_tile_links, "set_id long, n_links long")
+        totals = counts.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+        n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+        return self._classes.join(totals, "set_id", "left").select("digest", n_links)
 
 
 def jaccard_groups(
@@ -253,6 +297,7 @@ def jaccard_groups(
     shingle_words: int = 5,
     orders: int = 3,
     *,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     output: str = "group",
@@ -266,6 +311,9 @@ def jaccard_groups(
 
     Every row comes back with the struct ``output``, which replaces a column of that name:
     ``n_shingles`` and ``component_id``, the smallest id that the document reaches by links.
+    ``count_links`` adds ``n_links``, the exact number of other rows that it links with directly,
+    repeated ones included. That verifies every link, so its time grows with the square of the
+    number of different texts in a crowd of near copies; a task still holds only two tiles.
 
     A text that is null or has no words has an empty set and links with nothing. Texts of any length
     are taken whole. Rows equal in id and text get equal results, and different texts under one id
@@ -281,13 +329,22 @@ def jaccard_groups(
         classes = (
             sets.filter(is_candidate)
             .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("label"), F.first("tokens").alias("tokens"))
+            .agg(
+                F.min("doc_id").alias("label"),
+                F.count("*").alias("copies"),
+                F.first("tokens").alias("tokens"),
+            )
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        labels = _merge_classes(scratch.store(classes, "distinct-sets"), exact, orders, scratch)
+        cells = _Cells(scratch.store(classes, "distinct-sets"), exact, orders, scratch)
+        found = cells.labels()
+        if count_links:
+            found = found.join(cells.link_counts(), "digest")
         sets = sets.drop("tokens")
-        alone = sets.filter(~is_candidate).withColumn("label", F.col("doc_id"))
-        groups = lookup(sets.filter(is_candidate), labels, ["digest"]).unionByName(alone)
-        groups = scratch.result(groups.drop("digest").dropDuplicates(DOCUMENT_KEY), "groups")
-    result = F.struct(F.col("size").alias("n_shingles"), F.col("label").alias("component_id"))
-    return corpus.annotate(groups, output, result)
+        linked = lookup(sets.filter(is_candidate), found, ["digest"])
+        unlinked = {"label": F.col("doc_id"), "n_links": F.lit(0)}
+        alone = sets.filter(~is_candidate).withColumns(unlinked)
+        groups = linked.union(alone.select(linked.columns)).drop("digest")
+        groups = scratch.result(groups.dropDuplicates(DOCUMENT_KEY), "groups")
+    fields = [F.col("size").alias("n_shingles"), F.col("label").alias("component_id")]
+    return corpus.annotate(groups, output, F.struct(*fields, *["n_links"] * count_links))

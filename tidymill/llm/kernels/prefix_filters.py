@@ -4,6 +4,7 @@ Two sets that reach a Jaccard threshold share a token of their prefixes under ev
 tokens. Each order therefore rules out pairs on its own, and only pairs that pass all are verified.
 """
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -46,37 +47,57 @@ def prefix_indexes(
     return [PrefixIndex(ordered[in_prefix], prefix_lengths) for ordered in (tokens, *shuffled)]
 
 
-def link_similar(
+def similar_sets(
     tokens: np.ndarray,
     lengths: np.ndarray,
     sizes: np.ndarray,
-    labels: np.ndarray,
     threshold: Fraction,
     orders: int,
-) -> np.ndarray:
-    """Give each set the smallest label that it reaches through similar sets and equal labels.
+    wanted: Callable[[int], np.ndarray],
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Give each set with the later ones that are similar to it, among those that ``wanted`` marks.
 
     A set of ``sizes[i]`` tokens lists only the ``lengths[i]`` that some other set has, all sets in
-    one global order; the unlisted ones come first in every order. Pairs that are connected already
-    are not verified, so a tile of near copies costs about one verification per set.
+    one global order; the unlisted ones come first in every order.
     """
     above, below = threshold.as_integer_ratio()
     prefix_lengths = lengths + 1 + (-sizes * above // below)
     indexes = prefix_indexes(tokens, lengths, prefix_lengths, orders)
     distinct, places = np.unique(tokens, return_inverse=True)
     members = _bit_rows(owners_of(lengths), places, (len(sizes), len(distinct)))
-    labels = labels.copy()
     for row in range(len(sizes) - 1):
         least_overlap = -(-(sizes + sizes[row]) * above // (above + below))
         is_candidate = np.minimum(lengths, lengths[row]) >= least_overlap
-        is_candidate &= labels != labels[row]
-        is_candidate[:row] = False
+        is_candidate &= wanted(row)
+        is_candidate[: row + 1] = False
         for index in indexes:
             if is_candidate.any():
                 is_candidate &= index.partners(row)
         others = np.flatnonzero(is_candidate)
         overlaps = np.bitwise_count(members[others] & members[row]).sum(axis=1, dtype=np.int64)
         if len(linked := others[overlaps >= least_overlap[others]]):
-            merged = np.append(labels[linked], labels[row])
-            labels[np.isin(labels, merged, kind="sort")] = merged.min()
+            yield row, linked
+
+
+def link_similar(
+    tokens: np.ndarray,
+    lengths: np.ndarray,
+    sizes: np.ndarray,
+    labels: np.ndarray,
+    threshold: Fraction,
+    orders: int,
+) -> np.ndarray:
+    """Give each set the smallest label that it reaches through similar sets and equal labels.
+
+    Pairs that are connected already are not verified, so a tile of near copies costs about one
+    verification per set.
+    """
+    labels = labels.copy()
+
+    def is_apart(row: int) -> np.ndarray:
+        return labels != labels[row]
+
+    for row, linked in similar_sets(tokens, lengths, sizes, threshold, orders, is_apart):
+        merged = np.append(labels[linked], labels[row])
+        labels[np.isin(labels, merged, kind="sort")] = merged.min()
     return labels
