@@ -38,6 +38,13 @@ def test_a_valid_page_that_cannot_be_parsed_is_an_error_and_not_a_failed_page(sp
         parse_pages(pages_of(spark, "contacts", '{"a": 1, "a": 2}')).collect()
 
 
+def test_a_very_deep_page_is_an_error_if_valid_and_a_failed_page_if_not(spark):
+    cut_short = '{"data": ' + "[" * 5_000
+    with pytest.raises(Exception, match="page 1 of request 7 is valid but cannot be parsed"):
+        parse_pages(pages_of(spark, "contacts", cut_short + "]" * 5_000 + "}")).collect()
+    assert parse_pages(pages_of(spark, "contacts", cut_short)).first().failed
+
+
 def test_numbers_keep_the_spelling_that_they_were_sent_in(spark):
     sent = ["12.50", "100.00", "1e2", "-0", "12", "-1.0E-3", "1" * 50]
     values = ", ".join(f'{{"note": "1.10,\\" 2.0]", "value": {number} }}' for number in sent)

@@ -15,6 +15,8 @@ _STRICT = {
     "maxNumLen": "2147483647",
     "maxStringLen": "2147483647",
 }
+# Skipping over content needs no stack, so unlike building a document it is safe at any depth.
+_SKIPPING = _STRICT | {"maxNestingDepth": "2147483647"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A number that would come back spelt otherwise: a fraction, an exponent, -0 or a very long integer.
 _FRAGILE_NUMBER = (
@@ -29,8 +31,8 @@ def parse_object(text: Column, name: Column | str = "a document") -> Column:
     """Parse text that is exactly one JSON object; null for anything else.
 
     Numbers other than plain integers become strings, so that they keep their spelling. A valid
-    object that Spark cannot hold, one of over 128 MiB, fails the query under its ``name`` and is
-    never taken for invalid. Run the query under ``PARSER_SETTINGS``.
+    object that Spark cannot hold, one of over 128 MiB or nested 1,000 deep, fails the query under
+    its ``name`` and is never taken for invalid. Run the query under ``PARSER_SETTINGS``.
 
     Spark's parser stops after the first value and would overlook whatever follows it. So the text
     is parsed as a member of a list that has to end with the text's own hash, which no text holds.
@@ -38,19 +40,20 @@ def parse_object(text: Column, name: Column | str = "a document") -> Column:
     end_mark = F.sha2(text, 256)
     quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
 
-    def parsed(member: Column, member_type: str) -> Column:
+    def parsed(member: Column, member_type: str, options: dict[str, str]) -> Column:
         listed = F.concat(F.lit("["), member, F.lit(',{"end mark":"'), end_mark, F.lit('"}]'))
-        return F.from_json(listed, f"array<{member_type}>", _STRICT)
+        return F.from_json(listed, f"array<{member_type}>", options)
 
     def checked(members: Column) -> Column:
         is_whole = text_at(F.get(members, 1), "$['end mark']") == end_mark
         # This second parse only skips over the content, and runs only where the first has failed.
-        is_valid = F.get(parsed(text, "struct<`end mark`: string>"), 1)["end mark"] == end_mark
+        skipped = parsed(text, "struct<`end mark`: string>", _SKIPPING)
+        is_valid = F.get(skipped, 1)["end mark"] == end_mark
         too_large = F.raise_error(F.concat(F.lit(name), F.lit(" is valid but cannot be parsed")))
         return F.when(is_whole, members[0]).when(is_valid, too_large)
 
     # Passing the list through a lambda parses it once, however often it is looked at.
-    document = F.transform(F.array(parsed(quoted, "variant")), checked)[0]
+    document = F.transform(F.array(parsed(quoted, "variant", _STRICT)), checked)[0]
     return F.when(text.rlike(r"\A\s*\{"), document)
 
 
