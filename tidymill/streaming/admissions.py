@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymill.concurrency import run_together
 from tidymill.functions.dates import parse_date_format
 from tidymill.functions.folding import fold_text
 from tidymill.operators.dedup import copy_key, dedup_keep_first
@@ -67,15 +68,20 @@ class AdmissionsStream(FileStream):
         return earlier.filter(folder.isin(partitions_of(matches, folder)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # The earlier survivors' files are listed here, before the batch adds its own beside them.
+        outranked = _outranked(self._possible_rivals(batch, batch_id), batch)
+
         def change() -> tuple[DataFrame, list[int]]:
-            outranked = _outranked(self._possible_rivals(batch, batch_id), batch)
             signed = append_labelled({1: batch, -1: outranked}, "weight")
             admissions = standardize_admissions(repair_admissions(signed))
             added = cards.tally(admissions, "medical_condition", weight=F.col("weight"))
             return cards.add_up(self.tallies.read().unionByName(added), "medical_condition"), [0]
 
-        self.tallies.update(batch_id, change)
-        self.survivors.append(batch, batch_id)
+        writes = {
+            "tallies": lambda: self.tallies.update(batch_id, change),
+            "survivors": lambda: self.survivors.append(batch, batch_id),
+        }
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         return cards.cards_from(self.tallies.read().filter(F.col("admissions") > 0))
