@@ -93,17 +93,10 @@ def _argument_options(annotation: type) -> dict:
     return {"type": _READERS.get(annotation, annotation)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Make a job's required parameters positional and the others options."""
-    parser = argparse.ArgumentParser(prog="tidymill", description="Clean, load and report on data.")
-    parser.add_argument(
-        "--line-breaks",
-        choices=LINE_BREAK_MODES,
-        help="line breaks inside quotes keep a CSV file from being split: search for them (the "
-        "default), fail on them, or skip the search and read each file whole",
-    )
+def add_commands(parser: argparse.ArgumentParser, jobs: dict[str, Callable[..., dict]]) -> None:
+    """Make each job a command, with its required parameters positional and the others options."""
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -120,9 +113,26 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=parameter.default, **options)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """Describe the options that all commands share, and the commands."""
+    parser = argparse.ArgumentParser(prog="tidymill", description="Clean, load and report on data.")
+    parser.add_argument(
+        "--line-breaks",
+        choices=LINE_BREAK_MODES,
+        help="line breaks inside quotes keep a CSV file from being split: search for them (the "
+        "default), fail on them, or skip the search and read each file whole",
+    )
+    add_commands(parser, COMMANDS)
     return parser
 
 
+def print_report(report: dict) -> None:
+    """Print a job's report as JSON."""
+    print(json.dumps(report, indent=2, ensure_ascii=False, default=str))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its report as JSON."""
     arguments = vars(build_parser().parse_args(argv))
@@ -131,5 +141,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tidymill").setLevel(logging.INFO)
     spark = get_session(f"tidymill {command}")
     with session_settings(spark, {LINE_BREAKS_SETTING: line_breaks} if line_breaks else {}):
-        report = COMMANDS[command](spark, **arguments)
-    print(json.dumps(report, indent=2, ensure_ascii=False, default=str))
+        print_report(COMMANDS[command](spark, **arguments))
