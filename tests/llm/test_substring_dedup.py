@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import overlapping_corpus, prose, results, texts_frame
+from tests.support import shuffle_volume
 from tidymill.llm.substring_dedup import dedup_substrings, level_lengths
 
 
@@ -56,3 +57,30 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ".join(map(str, range(99))))]])
 def test_nothing_happens_without_candidates(spark, rows):
     assert_like_brute_force(spark, rows, 35)
+
+
+@pytest.mark.parametrize("vocabulary", [2, 5000])
+def test_copies_edits_and_excerpts_of_one_text_find_each_other(spark, small_batches, vocabulary):
+    rng = random.Random(vocabulary)
+    texts = []
+    for copies in [1, 2, 3, 12] * 3:
+        words = prose(rng, 300, vocabulary)
+        edited = [word if rng.random() < 0.98 else "edit" for word in words]
+        excerpts = [words[rng.randrange(250) :][:length] for length in (34, 35, 36, 50)]
+        texts += [" ".join(text) for text in [*[words] * copies, edited, *excerpts]]
+    assert_like_brute_force(spark, list(enumerate(texts)), 35)
+    assert_like_brute_force(spark, list(enumerate(rng.sample(texts, len(texts)))), 35)
+
+
+def test_copied_text_is_not_shuffled_window_by_window(spark, tmp_path):
+    rng = random.Random(0)
+    texts = [" ".join(prose(rng, 10_000)) for _ in range(10)] * 2
+    texts_frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents")
+    documents = spark.read.parquet(f"{tmp_path}/documents")
+
+    def remove_all():
+        removed = dedup_substrings(documents).select("deduplicated.n_removed").collect()
+        assert removed == [(10_000,)] * 20
+
+    # The fingerprint of a window alone takes 16 bytes.
+    assert 0 < shuffle_volume(spark, remove_all)["bytes"] < 16 * 200_000

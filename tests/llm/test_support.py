@@ -11,7 +11,7 @@ from tidymill.llm.jaccard_join import jaccard_groups
 from tidymill.llm.line_dedup import dedup_lines
 from tidymill.llm.substring_dedup import dedup_substrings
 from tidymill.llm.suffix_dedup import dedup_suffixes
-from tidymill.llm.support import repeats, tasks
+from tidymill.llm.support import buckets, repeats, tasks
 
 
 def test_a_fingerprint_with_a_third_of_all_records_overloads_no_partition():
@@ -40,6 +40,14 @@ def test_equal_neighbours_are_found_across_batches(monkeypatch):
     assert kept["key"].to_pylist() == [2, 2, 4, 4, 5, 6, 6]
 
 
+def test_a_bucket_stays_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(buckets, "HELD_RECORDS", 2)
+    parts = [np.array(part) for part in ([0, 1, 11], [21], [31, 2], [3, 13, 4])]
+    batches = [pa.record_batch(buckets._bundle(part, part, 10)) for part in parts]
+    pieces = buckets.whole_buckets(batches, parts[0].dtype)
+    assert [piece.tolist() for piece in pieces] == [[0, 1, 11, 21, 31], [2, 3, 13], [4]]
+
+
 def test_slices_are_bounded_but_never_cut_a_text(monkeypatch):
     monkeypatch.setattr(tasks, "SLICE_BYTES", 10)
     batch = pa.record_batch({"text": ["abcdef", None, "abcdef", "x" * 50, "", "y"]})

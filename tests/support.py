@@ -3,7 +3,9 @@
 import csv
 import math
 import os
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -94,6 +96,25 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_volume(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """Run a job and add up the ``rows`` and ``bytes`` that all its stages shuffle."""
+    context = spark.sparkContext
+    tag = uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for n in jobs for stage in context.statusTracker().getJobInfo(n).stageIds}
+    volume = Counter()
+    for stage in filter(context.statusTracker().getStageInfo, stages):
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        volume.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+    return volume
+
+
 def write_file(path: Path, text: str, encoding: str = "utf-8") -> str:
     """Write text as it is, creating the folder, and return the path."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -36,6 +36,16 @@ def window_hashes(hashes: np.ndarray, length: int, covered: int = 1, seed: int =
     return hashes
 
 
+def span_hashes(
+    hashes: np.ndarray, covered: int, starts: np.ndarray, lengths: np.ndarray | int, longest: int
+) -> np.ndarray:
+    """Hash some spans of ``covered`` to ``longest`` units, given those of all the shortest."""
+    spans = np.full(len(starts), lengths, np.uint64)
+    for offset in range(0, longest, covered):
+        spans = mix(spans * _GOLDEN + hashes[starts + np.minimum(offset, lengths - covered)])
+    return spans
+
+
 def byte_window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash every window of ``length`` bytes of data that is at least that long."""
     if length < 8:

@@ -2,16 +2,20 @@
 
 A window can only repeat if the shorter windows inside it do. Each level counts windows of one
 length over the corpus, and only those that repeat are extended to twice that length: 9, 18 and then
-35 words by default. After a level, just the passages that still hold candidates are carried on, so
-the costly count of full windows sees little more than the duplicated text.
+35 words by default. After a level, just the passages that still hold candidates are carried on.
 
-A full window is represented at the first level by its minimizer, the short window in it with the
-least hash. Equal full windows have equal minimizers and extend them alike, so none is missed, and
-neighbours share theirs, so the first level shuffles one record per 14 words.
+A full window is represented at each level by a probe: at first its minimizer, the short window in
+it with the least hash. Equal full windows have equal minimizers and extend them alike, so none is
+missed. Neighbours that share a probe form a run, and a level shuffles one record per run, which is
+one per 14 words at the first.
+
+A run that occurs twice word for word is settled at once, since all its windows repeat. One copy of
+it is carried on only if an unsettled run may share its probe. So the costly count of full windows
+sees the edges of duplicated text, and not all of it once per copy.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,10 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.llm.kernels import arrays
-from tidymill.llm.kernels.hashing import Words, window_hashes, window_minima
+from tidymill.llm.kernels.hashing import Words, mix, span_hashes, window_hashes, window_minima
+from tidymill.llm.support.buckets import into_buckets, whole_buckets
 from tidymill.llm.support.corpus import DOCUMENT_KEY, DOCUMENT_KEY_FIELDS, Corpus
-from tidymill.llm.support.repeats import repeated_records
-from tidymill.llm.support.tasks import Columns, map_texts, numbers, per_row
+from tidymill.llm.support.repeats import BLOCK_RECORDS
+from tidymill.llm.support.tasks import (
+    Batches,
+    Columns,
+    blocks,
+    map_batches,
+    map_texts,
+    numbers,
+    per_row,
+    slices,
+)
 from tidymill.sources.storage import ScratchTables
 
 # Shorter windows repeat by chance, so counting them would rule out little.
@@ -32,9 +46,19 @@ SHORTEST_LEVEL = 8
 # A passage is the part of a document that begins at its word number ``first_word``.
 _PASSAGE_KEY = [*DOCUMENT_KEY, "first_word"]
 _PASSAGE_KEY_FIELDS = f"{DOCUMENT_KEY_FIELDS}, first_word int"
+_RANGES = "array<struct<start: int, count: int>>"
 _RESULT_FIELDS = (
     "text string, n_words long, n_removed long, spans array<struct<start: long, length: long>>"
 )
+# What is known of ``count`` full windows of a passage, of which the first begins at word ``start``.
+_FINDING = np.dtype(
+    [("doc_id", "<i8")]
+    + [(name, "<i4") for name in ("variant", "first_word", "start", "count")]
+    + [("repeated", "?"), ("carried", "?")]
+)
+# A collision of probes only costs work; the words of a run are compared by 128 bits.
+_RUN_KEY = ["probe", "fingerprint", "confirmation"]
+_RUN = np.dtype([(name, "<u8") for name in _RUN_KEY] + _FINDING.descr)
 
 
 def level_lengths(window: int) -> list[int]:
@@ -45,52 +69,116 @@ def level_lengths(window: int) -> list[int]:
     return lengths
 
 
-def _probes(passages: pa.RecordBatch, lengths: Sequence[int], window: int) -> dict[str, np.ndarray]:
-    """Fingerprint the windows of the last of ``lengths`` that stand for the full windows.
-
-    Each stands for ``count`` full windows, of which the first begins at word ``start``.
-    """
+def _runs(passages: pa.RecordBatch, lengths: Sequence[int], window: int) -> pa.RecordBatch:
+    """Fingerprint each run of full windows and its probe, which has the last of ``lengths``."""
     words = Words(passages["text"])
     hashes = words.hashes()
+    shortest, length = lengths[0], lengths[-1]
+    ranking, naming = (window_hashes(hashes, shortest, seed=seed) for seed in range(2))
     counts = np.maximum(words.counts - window + 1, 0)
     starts = arrays.expand_ranges(words.offsets[:-1], counts)
-    probes = window_minima(window_hashes(hashes, lengths[0]), window - lengths[0] + 1)[starts]
+    probes = window_minima(ranking, window - shortest + 1)[starts]
     for short, long in pairwise(lengths):
         # A window grows to the right, or to the left where its full window ends too soon.
         grown_left = np.maximum(probes - (long - short), starts)
         probes = np.where(probes + long <= starts + window, probes, grown_left)
     firsts, run_lengths = arrays.runs(probes)
-    owners, probes = arrays.owners_of(counts)[firsts], probes[firsts]
-    records = {name: passages[name].to_numpy()[owners] for name in _PASSAGE_KEY}
-    records["start"] = (records["first_word"] + starts[firsts] - words.offsets[owners]).astype("i4")
-    records["count"] = run_lengths.astype("i4")
-    for seed, name in enumerate(_fingerprint_columns(lengths[-1], window)):
-        records[name] = window_hashes(hashes, lengths[-1], seed=seed + 1)[probes].view(np.int64)
-    return records
+    starts, probes = starts[firsts], probes[firsts]
+    owners = np.searchsorted(words.offsets, starts, side="right") - 1
+    runs = {name: passages[name].to_numpy()[owners] for name in _PASSAGE_KEY}
+    runs["start"] = (runs["first_word"] + starts - words.offsets[owners]).astype("i4")
+    runs["count"] = run_lengths.astype("i4")
+    runs["probe"] = span_hashes(naming, shortest, probes, length, length)
+    spans = (shortest, starts, run_lengths + window - 1, 2 * window - length)
+    runs["fingerprint"] = span_hashes(naming, *spans)
+    runs["confirmation"] = span_hashes(ranking, *spans)
+    return pa.record_batch(runs)
 
 
-def _fingerprint_columns(length: int, window: int) -> list[str]:
-    """A collision below the last level only costs work; the last one compares 128 bits."""
-    return ["fingerprint", "confirmation"] if length == window else ["fingerprint"]
+def _in_company(*keys: np.ndarray) -> np.ndarray:
+    """Mark the sorted elements whose keys another one has too."""
+    _, sizes = arrays.runs(*keys)
+    return np.repeat(sizes > 1, sizes)
 
 
-def _repeated_windows(
-    passages: DataFrame, lengths: Sequence[int], window: int, group: Sequence[str]
-) -> DataFrame:
-    """Run one level; gives per ``group`` the ranges of full windows that survive it."""
-    keys = _fingerprint_columns(lengths[-1], window)
-    fields = ", ".join(f"{key} long" for key in keys)
-    survivors = repeated_records(
-        passages,
-        partial(_probes, lengths=lengths, window=window),
-        f"{fields}, {_PASSAGE_KEY_FIELDS}, start int, count int",
-        keys,
+def _match(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort runs and settle those that have a copy; also marks the first among each run's copies.
+
+    That is the one in the earliest document, so the runs that are carried on tend to be neighbours.
+    """
+    order = np.argsort(runs["probe"])
+    is_tied = _in_company(runs["probe"][order])
+    tied = runs.take(order[is_tied])
+    names = [*_RUN_KEY, *DOCUMENT_KEY, "start"]
+    order[is_tied] = order[is_tied][np.lexsort([tied[name] for name in reversed(names)])]
+    runs = runs.take(order)
+    keys = [runs[name] for name in _RUN_KEY]
+    runs["repeated"] |= _in_company(*keys)
+    return runs, arrays.run_starts(*keys)
+
+
+def _address(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Give a block's runs and the hashes to deal them by, which no common probe can make uneven.
+
+    One witness per probe goes to the probe's bucket. Where different runs share a probe, one copy
+    of each is carried on in any case, and the witness says so. These go by their fingerprint, which
+    at the last level is the probe. Further copies are settled and may go anywhere.
+    """
+    runs = np.zeros(block.num_rows, _RUN)
+    for name in block.column_names:
+        runs[name] = block[name].to_numpy()
+    runs, is_first = _match(runs)
+    runs["carried"][is_first] = _in_company(runs["probe"][is_first])
+    hashes = np.where(arrays.run_starts(runs["probe"]), runs["probe"], runs["fingerprint"])
+    hashes[~is_first] += np.arange(np.count_nonzero(~is_first), dtype=np.uint64)
+    return runs, hashes
+
+
+def _judge(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the runs of whole buckets that repeat or are carried on, and their documents' hashes."""
+    runs, is_first = _match(runs)
+    firsts, sizes = arrays.runs(runs["probe"])
+    is_open = runs["carried"] | (np.repeat(sizes > 1, sizes) & ~runs["repeated"])
+    runs["carried"] = is_first & np.repeat(np.logical_or.reduceat(is_open, firsts), sizes)
+    found = runs.compress(runs["repeated"] | runs["carried"])[list(_FINDING.names)].astype(_FINDING)
+    return found, mix((found["doc_id"] + found["variant"]).view(np.uint64))
+
+
+def _per_passage(findings: np.ndarray) -> Columns:
+    """Unite the findings of whole passages into ranges of full windows."""
+    findings = findings.take(np.lexsort([findings[name] for name in _PASSAGE_KEY]))
+    firsts, sizes = arrays.runs(*(findings[name] for name in _PASSAGE_KEY))
+    columns = {name: findings[name][firsts] for name in _PASSAGE_KEY}
+    ranges = arrays.owners_of(sizes), findings["start"], findings["count"]
+    for kind in ("repeated", "carried"):
+        owners, starts, counts = arrays.merge_ranges(*(part[findings[kind]] for part in ranges))
+        columns[kind] = arrays.struct_lists(owners, len(firsts), start=starts, count=counts)
+    return columns
+
+
+def _level(passages: DataFrame, lengths: Sequence[int], window: int) -> DataFrame:
+    """Give per passage the ranges of full windows known to be ``repeated``, and ``carried`` on."""
+
+    def send(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        runs = (_runs(rows, lengths, window) for rows in slices(batches))
+        return map(_address, blocks(runs, BLOCK_RECORDS))
+
+    # Sorting makes a task that is run again choose the same witnesses.
+    by_probe = into_buckets(passages.sortWithinPartitions(*_PASSAGE_KEY), send)
+    by_document = into_buckets(by_probe, lambda batches: map(_judge, whole_buckets(batches, _RUN)))
+    return map_batches(
+        by_document,
+        lambda batches: map(_per_passage, whole_buckets(batches, _FINDING)),
+        f"{_PASSAGE_KEY_FIELDS}, repeated {_RANGES}, carried {_RANGES}",
     )
-    return survivors.groupBy(*group).agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
+
+
+def _ranges(findings: DataFrame, kind: str) -> DataFrame:
+    return findings.filter(F.size(kind) > 0).select(*_PASSAGE_KEY, F.col(kind).alias("ranges"))
 
 
 def _narrow(passages: pa.RecordBatch, window: int) -> Columns:
-    """Cut out one passage for each unbroken run of surviving full windows."""
+    """Cut out one passage for each unbroken range of full windows that are carried on."""
     words = Words(passages["text"])
     owners, ranges = arrays.flat_fields(passages["ranges"])
     owners, starts, counts = arrays.merge_ranges(owners, ranges["start"], ranges["count"])
@@ -155,17 +243,21 @@ def dedup_substrings(
     lengths = level_lengths(window)
     with ScratchTables(corpus.spark) as scratch:
         passages = corpus.texts.withColumn("first_word", F.lit(0))
-        for level in range(1, len(lengths)):
-            survivors = _repeated_windows(passages, lengths[:level], window, _PASSAGE_KEY)
+        settled = []
+        for level, length in enumerate(lengths, 1):
+            findings = scratch.store(_level(passages, lengths[:level], window), "judged-windows")
+            settled.append(_ranges(findings, "repeated"))
+            carried = _ranges(findings, "carried")
+            if length == window or carried.isEmpty():
+                break
             narrowed = map_texts(
-                passages.join(survivors, _PASSAGE_KEY),
+                passages.join(carried.hint("merge"), _PASSAGE_KEY),
                 partial(_narrow, window=window),
                 f"{_PASSAGE_KEY_FIELDS}, text binary",
             )
             passages = scratch.store(narrowed, "candidate-passages")
-            if passages.isEmpty():
-                break
-        repeats = _repeated_windows(passages, lengths, window, DOCUMENT_KEY)
+        ranges = F.flatten(F.collect_list("ranges")).alias("ranges")
+        repeats = reduce(DataFrame.union, settled).groupBy(*DOCUMENT_KEY).agg(ranges)
         repeats = scratch.result(repeats, "repeated-windows")
     cut = partial(_cut, window=window, keep_spacing=keep_spacing)
     result = per_row(corpus.spark, cut, _RESULT_FIELDS, text=F.col("text"), ranges=F.col("ranges"))
