@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from tidymill.operators.joins import lookup
 from tidymill.operators.shares import count_by
+from tidymill.operators.skew import shuffle_partitions
 from tidymill.sources.storage import materialize
 
 SMOOTHING = 4.0
+# At most this many votes, those of the commonest features, are sent to every executor.
+BROADCAST_VOTES = 100_000
+# A task adds up about this many scores, which it can hold in memory.
+SCORES_PER_TASK = 500_000
 
 
 def _points(score: Column) -> Column:
@@ -26,27 +31,49 @@ def _points(score: Column) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``votes`` has a row per feature and label seen with it; ``fallback`` is the commonest."""
+    """``votes`` has a row per feature, with a vote for each of the labels seen with it.
+
+    No feature has more than ``widest`` votes. ``common`` repeats the rows of the commonest
+    features, and ``fallback`` is an empty vote for the commonest label.
+    """
 
     votes: DataFrame
+    common: DataFrame
+    widest: int
     fallback: Column
 
+    def _cast_votes(self, sets: DataFrame, partitions: int) -> DataFrame:
+        """Give one row per ``vote`` that a ``_set`` of features gets, partitioned by set.
+
+        Common features are in most sets and vote for most labels, so their votes are added only
+        after the shuffle. Just the few votes of the other features have to travel.
+        """
+        # Every set also mentions the null feature, which finds no vote and so takes the fallback.
+        feature = F.explode(F.array_append("_features", F.lit(None).cast("string")))
+        mentions = sets.select("_set", feature.alias("feature"))
+        common = F.broadcast(self.common.withColumnRenamed("votes", "common_votes"))
+        rare = mentions.dropna().join(common, "feature", "left_anti")
+        fetched = lookup(rare, self.votes, ["feature"], "inner").drop("feature")
+        vote = F.explode(F.coalesce("votes", "common_votes", F.array(self.fallback)))
+        return (
+            mentions.unionByName(fetched, allowMissingColumns=True)
+            .repartition(partitions, "_set")
+            .join(common, "feature", "left")
+            .select("_set", vote.alias("vote"))
+        )
+
     def predict(self, rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
         """Give each row's unique ``keys`` and its ``label``, null only if nothing was trained.
 
         Only labels that share a feature with the row are scored, and the commonest one, which
-        beats all the rest on its prior. Each distinct set of features is scored once, and its votes
-        are added up in the tasks that look them up.
+        beats all the rest on its prior. Each distinct set of features is scored once, in one task.
         """
         described = rows.select(*keys, F.sort_array(features).alias("_features"))
         digest = F.unhex(F.md5(F.to_json("_features")))
         described = materialize(described.withColumn("_set", digest), "feature-sets")
-        # Every set also mentions the null feature, which finds no vote and so takes the fallback.
-        feature = F.explode(F.array_append("_features", F.lit(None).cast("string")))
-        mentions = described.select("_set", "_features").distinct().select("_set", feature)
+        tasks = max(shuffle_partitions(rows), described.count() * self.widest // SCORES_PER_TASK)
         scores = (
-            lookup(mentions.toDF("_set", "feature"), self.votes, ["feature"])
-            .select("_set", F.coalesce("vote", self.fallback).alias("vote"))
+            self._cast_votes(described.select("_set", "_features").distinct(), tasks)
             .groupBy("_set", "vote.label")
             .agg((F.max("vote.prior") + F.sum("vote.points")).alias("score"))
         )
@@ -72,8 +99,18 @@ def train_classifier(examples: DataFrame, features: Column, label: Column) -> Cl
 
     shares = labels.select("label", (F.col("n") / F.lit(total)).alias("share"))
     seen = lookup(counts.filter(F.col("feature").isNotNull()), shares, ["label"], "inner")
-    votes = seen.select("feature", vote(F.col("label"), F.col("share"), F.col("n")).alias("vote"))
-    # Stored, so that Spark knows the model's true size and broadcasts it only if it is small.
-    votes = materialize(votes, "votes")
+    per_feature = seen.groupBy("feature").agg(
+        F.collect_list(vote(F.col("label"), F.col("share"), F.col("n"))).alias("votes"),
+        F.sum("n").alias("examples"),
+    )
+    votes = materialize(per_feature, "votes")
+    widest = votes.agg(F.max(F.size("votes"))).first()[0] or 1
+    common = votes.orderBy(F.desc("examples"), "feature").limit(BROADCAST_VOTES // widest)
     top_share = F.lit(most / total if total else 1.0)
-    return Classifier(votes, vote(F.lit(commonest).cast("string"), top_share, F.lit(0)))
+    return Classifier(
+        # Votes compress so well that a model too large to broadcast can have small files.
+        votes=votes.drop("examples").hint("merge"),
+        common=materialize(common.drop("examples"), "common-votes"),
+        widest=widest,
+        fallback=vote(F.lit(commonest).cast("string"), top_share, F.lit(0)),
+    )
