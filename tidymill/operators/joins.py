@@ -10,6 +10,8 @@ from tidymill.operators.filters import all_of
 from tidymill.operators.skew import pieces_per_key
 
 _SALT_TYPES = ("int", "bigint", "double", "string", "date", "timestamp", "timestamp_ntz")
+# Keys are marked in a bitmap of at most this many 64-bit words, however many keys there are.
+MARK_WORDS = 1 << 19
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,6 +39,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_salt", *renamed.values())
 
 
+def split_by_marks(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those that cannot match ``table`` and those that may.
+
+    Each key of the table sets one bit, chosen by its hash, in a broadcast bitmap. Only the rows
+    whose bit is set need a :func:`lookup`. A crowded bitmap makes these more, but loses no match.
+    The keys must have the same types on both sides, and ``rows`` is read once for each part.
+    """
+    types = dict(rows.dtypes)
+    # Equal values of other types, such as collated text, need not have equal hashes.
+    hashed = F.xxhash64(F.lit(0), *[column(key) for key in keys if types[key] in _SALT_TYPES])
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(MARK_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    marks = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    probed = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
+    is_marked = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
+    unmarked, marked = probed.filter(~is_marked), probed.filter(is_marked)
+    return unmarked.drop(*marks.columns), marked.drop(*marks.columns)
+
+
 def attach_parent(
     children: DataFrame,
     parents: DataFrame,

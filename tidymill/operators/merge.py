@@ -17,7 +17,7 @@ from tidymill.functions.dates import format_datetime, utc_literal
 from tidymill.functions.numbers import round_half_even
 from tidymill.operators.columns import column, select_columns
 from tidymill.operators.filters import delete_where
-from tidymill.operators.joins import lookup
+from tidymill.operators.joins import lookup, split_by_marks
 
 
 def append_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,8 +52,10 @@ def rows_to_insert(batch: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
 
 def rows_to_keep(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the target rows that the batch leaves alone."""
-    return lookup(target, _distinct_keys(batch, keys), keys, "left_anti")
+    """Return the target rows that the batch leaves alone; most of them are never shuffled."""
+    sent = _distinct_keys(batch, keys)
+    untouched, contested = split_by_marks(target, sent, keys)
+    return untouched.union(lookup(contested, sent, keys, "left_anti"))
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tidymill.operators.columns import conform, select_columns
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS, REQUIRED_COLUMNS
 from tidymill.sources.csv_files import read_csv_strings
 from tidymill.sources.positions import natural_order, skip_files, source_files, with_source_order
-from tidymill.sources.storage import materialize
+from tidymill.sources.storage import COMPACT, materialize
 
 log = logging.getLogger(__name__)
 
@@ -74,4 +74,4 @@ def read_exports(
         wanted = skip_files(cells, [file for file, n in zip(files, numbers) if n in skip])
         lines = with_source_order(wanted, per_file={"export_no": pa.array(numbers, pa.int64())})
     in_file_order = list(dict.fromkeys([*POSITION_COLUMNS, *cells.columns]))
-    return materialize(select_columns(lines, in_file_order), "ledger-lines")
+    return materialize(select_columns(lines, in_file_order), "ledger-lines", **COMPACT)

@@ -16,7 +16,7 @@ from tidymill.plans.ledger.suggestions import suggest_categories, suggestion_acc
 from tidymill.sources import staging
 from tidymill.sources.csv_files import export_snapshot, read_csv_strings, write_csv, write_reports
 from tidymill.sources.guards import require_apart
-from tidymill.sources.storage import materialize
+from tidymill.sources.storage import COMPACT, materialize
 from tidymill.sources.tables import Table, open_table, read_or_empty, require_distinct, scan_table
 
 
@@ -58,7 +58,7 @@ def clean_ledger_files(
     require_apart(spark, input_path, output_path)
     raw = read_exports(spark, input_path)
     cleaned = cleaning.clean_ledger(raw, markers, drop_repeats, split_accounts, date_layouts)
-    lines = materialize(cleaned, "clean-lines")
+    lines = materialize(cleaned, "clean-lines", **COMPACT)
     written = _write_in_line_order(lines, output_path)
     parsed = cleaning.parse_lines(raw, markers, date_layouts)
     summary = reports.ledger_summary(parsed).first().asDict()

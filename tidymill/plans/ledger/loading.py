@@ -32,7 +32,7 @@ from tidymill.operators.merge import (
 from tidymill.plans.ledger.cleaning import FILE_COLUMNS, POSITION_COLUMNS
 from tidymill.sources import staging
 from tidymill.sources.partitions import PARTITION, by_month, partitions_of
-from tidymill.sources.storage import ScratchTables
+from tidymill.sources.storage import COMPACT, ScratchTables
 from tidymill.sources.tables import Table, read_or_empty
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def load_ledger(
     """
     staging.recover(target)
     current = read_or_empty(target, TARGET_SCHEMA)
-    with ScratchTables(target.spark) as scratch:
+    with ScratchTables(target.spark, **COMPACT) as scratch:
         batch = scratch.store(conform(_as_batch(lines, keys), current.schema), "ledger-batch")
         counts = upsert_counts(current, batch, keys).first().asDict()
         log.info("loading into %s: %s", target, counts)

@@ -7,9 +7,15 @@ from each row, so this library's readers leave it out; to any other reader it is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidymill.session import session_settings
+
 PARTITION = "partition_key"
 # Every partition's file has a fixed cost, so a write of few bytes still needs all cores.
 SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task that writes the rows it has read sorts them by partition, and this much fits its memory.
+DIRECT_WRITES = {"spark.sql.files.maxPartitionBytes": "32m"}
+# Files with fewer rows than this on average are worth a shuffle that joins them.
+MIN_FILE_ROWS = 10_000
 
 
 def by_month(day: Column) -> Column:
@@ -25,3 +31,10 @@ def by_range(number: Column, bits: int) -> Column:
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
     """List the partitions that the rows fall into."""
     return sorted(number for (number,) in rows.select(partition).distinct().collect())
+
+
+def rows_per_file(rows: DataFrame) -> float:
+    """Give the mean rows of the files that a write without a shuffle would make; 0 for no rows."""
+    files = rows.select(F.spark_partition_id().alias("task"), PARTITION).groupBy("task", PARTITION)
+    with session_settings(rows.sparkSession, DIRECT_WRITES):
+        return files.count().agg(F.avg("count")).first()[0] or 0

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.sources.guards import require_earlier_output
-from tidymill.sources.storage import discard_scratch, new_folder
+from tidymill.sources.storage import COMPACT, discard_scratch, new_folder
 from tidymill.sources.tables import FolderTable, Table
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def stage(
     _, published = _read_journal(target)
     folder = new_folder(target.spark, f"{target.location()}_staging")
     try:
-        FolderTable(target.spark, folder).append(rows)
+        FolderTable(target.spark, folder).append(rows, **COMPACT)
     except Exception:
         discard_scratch(target.spark, folder)
         raise

@@ -10,6 +10,9 @@ from tidymill.session import session_settings
 
 log = logging.getLogger(__name__)
 
+# Write options for passing copies of whole tables: few bytes, in row groups that tasks can share.
+COMPACT = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Scratch folders made by this process: the only paths that the library ever removes.
@@ -114,7 +117,7 @@ def discard_scratch(spark: SparkSession, path: str) -> None:
     _own_folders.discard(path)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives later steps
@@ -122,7 +125,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    frame.write.parquet(path, mode="append")
+    frame.write.options(**options).parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -133,8 +136,9 @@ class ScratchTables:
     its largest step and not of all steps.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, **options: str) -> None:
         self._spark = spark
+        self._options = options
         self._folders: list[str] = []
 
     def __enter__(self) -> "ScratchTables":
@@ -155,5 +159,5 @@ class ScratchTables:
 
     def _write(self, frame: DataFrame, path: str) -> DataFrame:
         with session_settings(self._spark, _FREE_SHUFFLE_FILES):
-            frame.write.parquet(path, mode="append")
+            frame.write.options(**self._options).parquet(path, mode="append")
         return self._spark.read.schema(frame.schema).parquet(path)

@@ -13,7 +13,13 @@ from pyspark.sql.types import StructType
 from tidymill.operators.columns import column, quoted, select_columns
 from tidymill.session import session_settings
 from tidymill.sources.guards import require_replaceable
-from tidymill.sources.partitions import PARTITION, SPREAD_WRITES
+from tidymill.sources.partitions import (
+    DIRECT_WRITES,
+    MIN_FILE_ROWS,
+    PARTITION,
+    SPREAD_WRITES,
+    rows_per_file,
+)
 from tidymill.sources.storage import (
     join_path,
     list_names,
@@ -139,26 +145,30 @@ class FolderTable:
     def refill(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Replace all rows or, leaving all other files as they are, those of some ``partitions``.
 
-        Rows that name their partition in the column ``partition_key`` are stored by it.
+        Rows that name their partition in the column ``partition_key`` are stored by it. They are
+        shuffled only if their files would be small otherwise, which a pass over that column tells.
         """
-        if PARTITION not in rows.columns or (partitions is None and rows.isEmpty()):
+        file_rows = rows_per_file(rows) if PARTITION in rows.columns else None
+        if file_rows is None or (partitions is None and not file_rows):
             self.replace(rows.drop(PARTITION))
             return
         require_replaceable(rows, self.path)
         written = Observation()
-        # Rebalancing gives a small partition one file and a large one many tasks.
-        balanced = rows.hint("rebalance", PARTITION)
-        writer = balanced.observe(written, F.collect_set(PARTITION).alias("filled")).write
+        placed, settings = rows, DIRECT_WRITES
+        if file_rows < MIN_FILE_ROWS:
+            # Rebalancing gives a small partition one file and a large one many tasks.
+            placed, settings = rows.hint("rebalance", PARTITION), SPREAD_WRITES
+        writer = placed.observe(written, F.collect_set(PARTITION).alias("filled")).write
         writer.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
-        with session_settings(rows.sparkSession, SPREAD_WRITES):
+        with session_settings(rows.sparkSession, settings):
             writer.parquet(self.path, mode="overwrite", partitionBy=PARTITION)
         for emptied in set(partitions or ()) - set(written.get["filled"]):
             folder = join_path(self.path, f"{PARTITION}={emptied}")
             rows.drop(PARTITION).limit(0).write.parquet(folder, mode="overwrite")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **options: str) -> None:
         """Add rows, creating the table if need be."""
-        rows.write.parquet(self.path, mode="append")
+        rows.write.options(**options).parquet(self.path, mode="append")
 
     def location(self) -> str:
         """Name the path of the table's data."""
