@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, make_frame, shuffle_volume
 from tidymill.operators import joins, merge
 from tidymill.plans.ledger.loading import TARGET_SCHEMA, load_ledger
+from tidymill.session import session_settings
 from tidymill.sources.partitions import PARTITION
 from tidymill.sources.tables import FolderTable, empty_frame
+from tidymill.streaming.ledger import LedgerStream
 
 MEMO_BYTES = 128
 
@@ -57,3 +59,16 @@ def test_a_refill_without_a_shuffle_replaces_only_its_partitions(spark, tmp_path
     rows = spark.range(40_000, numPartitions=1).withColumn(PARTITION, F.col("id") % 2)
     assert shuffle_volume(spark, lambda: table.refill(rows, [0, 1, 2]))["rows"] < 100
     assert [table.read(partitions=[n]).count() for n in range(4)] == [20_000, 20_000, 0, 1]
+
+
+def test_a_stream_batch_does_not_shuffle_the_lines_that_it_leaves(spark, large_ledger, tmp_path):
+    stream, size = LedgerStream(spark, f"{tmp_path}/state"), large_ledger.count()
+    stream.start_from(large_ledger)
+    cells = {"category": "Rent", "transaction_date": "01/06/2024", "num": "7"}
+    lines = [{"line_id": n, "export_no": export, **cells} for n, export in enumerate([2, 1, 2])]
+    batch = stream.transform(make_frame(spark, stream.schema, lines))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        volume = shuffle_volume(spark, lambda: stream.store(batch, 0))
+    assert stream.read().count() == size + 1
+    assert_same_rows(stream.read().filter("num = '7'").select("line_id"), [(0,), (2,)])
+    assert 0 < volume["bytes"] < size * MEMO_BYTES / 2

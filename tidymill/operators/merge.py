@@ -63,10 +63,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return append_by_name([rows_to_keep(target, batch, keys), batch])
 
 
-def latest_versions(batches: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_versions(
+    batches: DataFrame, keys: Sequence[str], version: str, stored: bool = False
+) -> DataFrame:
     """Keep, for each key, all rows of its highest version.
 
-    Only the keys that come in several versions are looked up, and those are usually few.
+    Only the keys that come in several versions are looked up, and those are usually few. Batches
+    that are ``stored`` are read once more, which keeps most other rows out of the shuffle.
     """
     number = column(version)
     resent = (
@@ -75,7 +78,14 @@ def latest_versions(batches: DataFrame, keys: Sequence[str], version: str) -> Da
         .filter(F.col("_oldest") < F.col("_newest"))
         .drop("_oldest")
     )
-    return delete_where(lookup(batches, resent, keys), number < F.col("_newest")).drop("_newest")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return delete_where(lookup(rows, resent, keys), number < F.col("_newest")).drop("_newest")
+
+    if not stored:
+        return newest(batches)
+    untouched, contested = split_by_marks(batches, resent, keys)
+    return untouched.union(newest(contested))
 
 
 def upsert_in_order(

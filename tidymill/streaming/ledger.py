@@ -48,7 +48,7 @@ class LedgerStream(FileStream):
             months = months_touched(self.ledger.read(), batch)
             version = F.coalesce("export_no", F.lit(_BEFORE_ALL_EXPORTS))
             rivals = self.ledger.read(months).unionByName(batch).withColumn("version", version)
-            return latest_versions(rivals, KEYS, "version").drop("version"), months
+            return latest_versions(rivals, KEYS, "version", stored=True).drop("version"), months
 
         self.ledger.update(batch_id, change)
 

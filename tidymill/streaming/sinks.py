@@ -41,7 +41,8 @@ class KeyedTable:
         mark = storage.join_path(staged.path, f"_batch-{batch_id}")
         if not storage.path_exists(self.spark, mark):
             rows, partitions = change()
-            rows.withColumn(PARTITION, self.partition).write.parquet(staged.path, mode="overwrite")
+            writer = rows.withColumn(PARTITION, self.partition).write.options(**storage.COMPACT)
+            writer.parquet(staged.path, mode="overwrite")
             storage.write_bytes(self.spark, listing, json.dumps(partitions).encode())
             storage.write_bytes(self.spark, mark, b"")
         if partitions := json.loads(storage.read_bytes(self.spark, listing)):
